@@ -1,0 +1,57 @@
+"""The only places where data leaves the executors or is broadcast. Each checks the size first."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from riskloom.sources.storage import shared_folder
+
+MAX_SMALL_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 << 20
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder. The result outlives any executor."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
+    """A DataFrame of a few rows known to the caller, such as a model's bins. It starts no Python worker."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def collect_small(df: DataFrame, what: str, max_rows: int = MAX_SMALL_ROWS) -> list[Row]:
+    """All rows of a table that is small by design. If it is not, fail rather than run out of memory."""
+    table = df.limit(max_rows + 1).toArrow()
+    if table.num_rows > max_rows:
+        raise ValueError(f"Expected at most {max_rows:,} rows of {what}, but there are more.")
+    return [Row(**record) for record in table.to_pylist()]
+
+
+def lookup_table(df: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFrame:
+    """Compute a table of per-group parameters once, to be joined to the rows of those groups.
+
+    It is broadcast if it proves small. Otherwise there are many groups, and it is checkpointed for a
+    shuffle join in which adaptive execution splits the partitions of any hot group.
+    """
+    table = df.limit(max_rows + 1).toArrow()
+    if table.num_rows <= max_rows and table.nbytes <= MAX_BROADCAST_BYTES:
+        return F.broadcast(df.sparkSession.createDataFrame(table, df.schema))
+    return materialize(df)
+
+
+def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on grouping columns, where null is a group like any other."""
+    aliases = {name: f"_group_{name}" for name in by}
+    same_group = reduce(and_, [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()])
+    return rows.join(per_group.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
