@@ -16,12 +16,13 @@ def available() -> dict[str, str]:
     return {entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8") for entry in found}
 
 
-def _needed_by(name: str) -> list[str]:
+def steps(name: str) -> list[str]:
+    """The files that ``name`` builds on, each after those it reads, and ``name`` last."""
     read = [other for other in re.findall(r"(?:FROM|JOIN) (\w+)", available()[name]) if other in available()]
-    return list(dict.fromkeys(step for other in read for step in [*_needed_by(other), other]))
+    return list(dict.fromkeys([step for other in read for step in steps(other)] + [name]))
 
 
 def statement(name: str) -> str:
     """One self-contained statement for ``name``."""
-    steps = ",\n".join(f"{step} AS (\n{available()[step]})" for step in [*_needed_by(name), name])
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    named = ",\n".join(f"{step} AS (\n{available()[step]})" for step in steps(name))
+    return f"WITH {named}\nSELECT * FROM {name}"
