@@ -1,6 +1,7 @@
 """Watch the population that a model is applied to, and stress it."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,18 +86,21 @@ def check_against_baseline(batch: DataFrame, baseline_dir: str, threshold: float
     return indices.join(stored, "feature", "left_semi").select("feature", "n_current", "n_bins", "psi", "alert")
 
 
+class StressResult(NamedTuple):
+    """Both PDs and segments per application, and the PSI that monitoring would show for the shifts and the PD."""
+
+    scores: DataFrame
+    drift: DataFrame
+
+
 def stress_portfolio(
     portfolio: DataFrame,
     model: Model,
     out_dir: str,
     shifts: Mapping[str, Shift] = DOWNTURN,
     threshold: float = ALERT_ABOVE,
-) -> tuple[DataFrame, DataFrame]:
-    """Score a portfolio before and after ``shifts``.
-
-    Stores and returns ``stressed_scores``, with both PDs and segments per application, and ``stress_drift``,
-    the PSI and alert that monitoring would show for each shifted feature and for the PD.
-    """
+) -> StressResult:
+    """Score a portfolio before and after ``shifts``, and store ``stressed_scores`` and ``stress_drift``."""
     watched = [name for name in shifts if name in portfolio.columns]
 
     def snapshot(df: DataFrame, name: str) -> DataFrame:
@@ -111,7 +115,7 @@ def stress_portfolio(
         *[risk_segment(F.col(moment)[PD]).alias(f"segment_{moment}") for moment in moments],
     )
     drift = feature_stability(pairs.select("before.*"), pairs.select("after.*"), threshold=threshold)
-    return (
+    return StressResult(
         write_table(scores, out_dir, "stressed_scores"),
         write_table(drift.select("feature", *PSI_COLUMNS), out_dir, "stress_drift"),
     )

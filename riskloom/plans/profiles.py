@@ -58,7 +58,7 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same summary for the raw payment history, in one pass, with quartiles of bounded rank error."""
+    """Counts, mean, spread and extremes of the raw payment history, with quartiles of bounded rank error."""
     payments = read_table(spark, data_dir, "installments_payments")
     return describe(payments, PAYMENT_COLUMNS, exact=False).withColumnRenamed("feature", "column_name")
 

@@ -15,6 +15,7 @@ from riskloom.operators.history import roll_up_installments
 from riskloom.operators.requests import REQUEST_FEATURES, REQUEST_ID
 from riskloom.operators.scoring import DECISION_COLUMNS
 from riskloom.plans import inputs
+from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.storage import is_complete, output_folder
 from riskloom.sources.tables import read_table, table_path
 from riskloom.streaming import payments, requests
@@ -22,8 +23,8 @@ from riskloom.streaming.feeds import read_feed
 from riskloom.streaming.sinks import read_result
 
 
-def _request_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, data_dir, "score_requests")
+def _feed(spark: SparkSession, data_dir: str, table: str = "score_requests") -> DataFrame:
+    return read_feed(spark, table_path(data_dir, table), SCHEMAS[table])
 
 
 def stream_request_scoring(
@@ -31,7 +32,7 @@ def stream_request_scoring(
 ) -> DataFrame:
     """Exactly one answer per request: the champion's decision, or why the request was refused."""
     out_dir, model = output_folder(spark, out_dir), inputs.champion(spark, data_dir)
-    requests.start_scoring(_request_feed(spark, data_dir), model, out_dir, interval=interval).awaitTermination()
+    requests.start_scoring(_feed(spark, data_dir), model, out_dir, interval=interval).awaitTermination()
 
     decision = "pd double, score int, segment string, risk_up string, risk_down string, model_version string"
     answered = read_result(spark, out_dir, RESPONSES, f"request_id bigint, {decision}")
@@ -48,7 +49,7 @@ def stream_outcome_counts(
 ) -> DataFrame:
     """The running count of accepted and refused requests."""
     out_dir = output_folder(spark, out_dir)
-    requests.start_outcome_counts(_request_feed(spark, data_dir), out_dir, interval=interval).awaitTermination()
+    requests.start_outcome_counts(_feed(spark, data_dir), out_dir, interval=interval).awaitTermination()
     return read_result(spark, out_dir, requests.OUTCOME_COUNTS, "status string, n bigint")
 
 
@@ -57,7 +58,7 @@ def stream_pd_histogram(
 ) -> DataFrame:
     """The running cumulative histogram of the PDs given to requests."""
     out_dir, model = output_folder(spark, out_dir), inputs.champion(spark, data_dir)
-    requests.start_pd_histogram(_request_feed(spark, data_dir), model, out_dir, interval=interval).awaitTermination()
+    requests.start_pd_histogram(_feed(spark, data_dir), model, out_dir, interval=interval).awaitTermination()
     columns = "upper_bound double, n bigint, n_total bigint, pd_sum double"
     return read_result(spark, out_dir, requests.PD_HISTOGRAM, columns)
 
@@ -71,7 +72,7 @@ def stream_daily_drift(
     if not is_complete(spark, table_path(out_dir, BASELINE_TABLE)):
         store_baseline(population, out_dir)
     baseline = FrozenBaseline.from_table(read_table(spark, out_dir, BASELINE_TABLE), numeric_features(population))
-    requests.start_daily_drift(_request_feed(spark, data_dir), baseline, out_dir, interval=interval).awaitTermination()
+    requests.start_daily_drift(_feed(spark, data_dir), baseline, out_dir, interval=interval).awaitTermination()
     columns = "request_date date, feature string, n_current bigint, psi double, alert boolean"
     return read_result(spark, out_dir, requests.DAILY_DRIFT, columns)
 
@@ -81,7 +82,7 @@ def stream_daily_segments(
 ) -> DataFrame:
     """Daily volume, risk mix and requested credit of scored requests."""
     out_dir, model = output_folder(spark, out_dir), inputs.champion(spark, data_dir)
-    requests.start_daily_segments(_request_feed(spark, data_dir), model, out_dir, interval=interval).awaitTermination()
+    requests.start_daily_segments(_feed(spark, data_dir), model, out_dir, interval=interval).awaitTermination()
     columns = "request_date date, segment string, n bigint, share double, mean_pd double, amt_credit_sum double"
     return read_result(spark, out_dir, requests.DAILY_SEGMENTS, columns)
 
@@ -91,6 +92,6 @@ def stream_installments_rollup(
 ) -> DataFrame:
     """Each client's 14 payment features, kept current in a stored table."""
     out_dir, table = output_folder(spark, out_dir), "installments_payments"
-    payments.start_payment_features(read_feed(spark, data_dir, table), out_dir, interval=interval).awaitTermination()
+    payments.start_payment_features(_feed(spark, data_dir, table), out_dir, interval=interval).awaitTermination()
     columns = roll_up_installments(read_table(spark, data_dir, table)).schema
     return read_result(spark, out_dir, payments.PAYMENT_FEATURES, columns)

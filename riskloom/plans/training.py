@@ -30,7 +30,7 @@ def boosted_trees_fit(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def categorical_trees_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The same for trees that see each text feature as the leak-free default rate of its category."""
+    """Fit and store boosted trees that see each text feature as the leak-free default rate of its category."""
     return _fit_and_predict(spark, data_dir, out_dir, CATEGORICAL_TREES)
 
 
@@ -67,7 +67,7 @@ def boosted_trees_tuning(
 def categorical_trees_tuning(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, trials: int = TRIALS
 ) -> DataFrame:
-    """The same search for the trees on category default rates, which are relearned in every fold."""
+    """Search the parameters of the trees on category default rates, which are relearned in every fold."""
     setting = ["learning_rate", "depth", "l2", "split_noise"]
     return _trials(spark, data_dir, out_dir, CATEGORICAL_TREES, trials).select("trial", *setting, "cv_auc", "is_best")
 

@@ -6,12 +6,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from riskloom.operators.requests import REQUEST_ID
 from riskloom.session import session_setting
-from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.storage import is_file, join_path
-from riskloom.sources.tables import table_path
 
 # A backlog is worked off in batches of this size, so a restart repeats a bounded amount of work.
 MAX_BATCH_BYTES = 64 << 30
@@ -20,14 +19,13 @@ _STATE_STORE = "spark.sql.streaming.stateStore"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_feed(spark: SparkSession, folder: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
-    """Source table ``name`` as a stream: the files that it has now, and then those that are added."""
-    path = table_path(folder, name)
+def read_feed(spark: SparkSession, path: str, schema: StructType, *, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet table as a stream: the files that it has now, and then those that are added."""
     if is_file(spark, path):
         # The file source takes a directory or a pattern, but not the plain name of a file.
-        path = table_path(folder, f"{{{name}}}")
+        path = f"{path[:-1]}[{path[-1]}]"
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
-    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(path)
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
 def first_deliveries(requests: DataFrame) -> DataFrame:

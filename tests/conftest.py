@@ -1,8 +1,16 @@
 import pytest
 
+from riskloom.session import session_setting
 from tests.support import local_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     return local_session(tmp_path_factory.mktemp("shared"))
+
+
+@pytest.fixture
+def many_ranges(spark):
+    """Keep tiny shuffle partitions apart, as large ones would be."""
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield

@@ -76,3 +76,33 @@ def pairwise_auc(labels, scores) -> float:
 
 def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def ridge_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Intercept and coefficients under a penalty of half their squared sum, by damped Newton steps."""
+    design = np.column_stack([np.ones(len(labels)), features])
+    penalty = np.diag([0.0] + [1.0] * features.shape[1])
+    weights = np.zeros(design.shape[1])
+    for _ in range(150):
+        p = 1 / (1 + np.exp(-design @ weights))
+        curvature = design.T @ (design * (p * (1 - p))[:, None]) + penalty
+        weights -= 0.5 * np.linalg.solve(curvature, design.T @ (p - labels) + penalty @ weights)
+    return weights
+
+
+def planted_signal(spark, rows: int = 3_000):
+    """Made-up labelled applications in which ``signal``, its absence and ``kind`` matter, and the rest does not."""
+    generator = np.random.default_rng(7)
+    signal, noise = generator.normal(size=(2, rows))
+    absent = generator.random(rows) < 0.1
+    kind = generator.choice(np.array(["a", "b", "it's", None]), rows)
+    log_odds = np.where(absent, 1.5, 2 * signal) + 1.5 * (kind == "a") - 2
+    table = {
+        "sk_id_curr": np.arange(rows),
+        "signal": pa.array(signal, mask=absent),
+        "noise": noise,
+        "kind": kind,
+        "employer": [f"e{number}" for number in generator.zipf(1.5, rows)],
+        "target": (generator.random(rows) < 1 / (1 + np.exp(-log_odds))).astype(np.int8),
+    }
+    return spark.createDataFrame(pa.table(table))
