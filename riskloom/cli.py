@@ -3,17 +3,20 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import astuple, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.functions.risk import HIGH_FROM, MEDIUM_FROM, SCORE_SCALE, PointScale
 from riskloom.jobs import evaluation, exploration, ingest, mart, monitoring, retraining, scoring, training
 from riskloom.models import Model
 from riskloom.operators.applications import labelled_rows
 from riskloom.operators.catalog import catalog_of
 from riskloom.operators.drift import ALERT_ABOVE, DOWNTURN, Shift
+from riskloom.operators.explain import REASONS_PER_SIDE
 from riskloom.operators.rollups import RollupSpec, roll_up
 from riskloom.operators.sampling import SEED, TEST_SHARE
+from riskloom.operators.scoring import ScoringPolicy
 from riskloom.operators.tuning import TRIALS, TUNING_ROWS
 from riskloom.plans.directory import named_queries
 from riskloom.session import build_session
@@ -45,8 +48,24 @@ OPTIONS = {
     "trials": {"type": int, "default": TRIALS, "help": "settings to try per tree model (default: %(default)s)"},
     "tuning-rows": {"type": int, "default": TUNING_ROWS, "help": "rows to tune on (default: %(default)s)"},
     "sample": {"type": int, "help": "train on this many rows only, as a trial run"},
+    "patience": {"type": int, "help": "stop boosting after this many trees without a better ranking (slower)"},
     "params": {"help": "JSON file of tree parameters, as tuning writes it"},
     "calibrated": {"action": "store_true", "help": "pass the PD through the model's calibrator"},
+    "scale": {
+        "nargs": 3,
+        "type": float,
+        "default": astuple(SCORE_SCALE),
+        "metavar": ("POINTS", "ODDS", "DOUBLING"),
+        "help": "the score at given good-to-bad odds, and the points that double the odds (default: %(default)s)",
+    },
+    "segments": {
+        "nargs": 2,
+        "type": float,
+        "default": (MEDIUM_FROM, HIGH_FROM),
+        "metavar": ("MEDIUM", "HIGH"),
+        "help": "the PDs at which these segments start (default: %(default)s)",
+    },
+    "reasons": {"type": int, "default": REASONS_PER_SIDE, "help": "reasons each way (default: %(default)s)"},
     "interval": {"help": "keep running, with a batch this often, such as '30 seconds'"},
     "batch": {"help": "Parquet table of current mart features (default: the mart's unlabelled rows)"},
     "threshold": {"type": float, "default": ALERT_ABOVE, "help": "alert above this PSI (default: %(default)s)"},
@@ -58,6 +77,10 @@ def _model(spark: SparkSession, args: Args) -> Model:
     return ModelRegistry(spark, args.model).load(args.alias)
 
 
+def _policy(args: Args) -> ScoringPolicy:
+    return ScoringPolicy(args.calibrated, PointScale(*args.scale), *args.segments, args.reasons)
+
+
 def _training_options(args: Args) -> training.TrainingOptions:
     return training.TrainingOptions(**{f.name: getattr(args, f.name) for f in fields(training.TrainingOptions)})
 
@@ -77,7 +100,7 @@ def _rollup(spark: SparkSession, args: Args) -> DataFrame:
     """Roll a history table up by a specification of your own."""
     spec = RollupSpec.from_dict(read_json(spark, args.spec))
     features = roll_up(read_table(spark, args.data, spec.source), spec)
-    return catalog_of(write_table(features, args.out, f"{spec.prefix}_features").drop(spec.key))
+    return catalog_of(write_table(features, args.out, "rollup").drop(spec.key))
 
 
 def _explore(spark: SparkSession, args: Args) -> DataFrame:
@@ -109,19 +132,19 @@ def _export(spark: SparkSession, args: Args) -> None:
 def _score_requests(spark: SparkSession, args: Args) -> DataFrame:
     """Validate and score a batch of requests."""
     requests = spark.read.schema(SCHEMAS["score_requests"]).parquet(args.input)
-    return scoring.answer_requests(requests, _model(spark, args), args.out, calibrated=args.calibrated)
+    return scoring.answer_requests(requests, _model(spark, args), args.out, _policy(args))
 
 
 def _score_portfolio(spark: SparkSession, args: Args) -> DataFrame:
     """Score every application of the stored mart."""
     portfolio = mart.read_mart(spark, args.mart)
-    return scoring.score_applications(portfolio, _model(spark, args), args.out, calibrated=args.calibrated)
+    return scoring.score_applications(portfolio, _model(spark, args), args.out, _policy(args))
 
 
 def _stream_requests(spark: SparkSession, args: Args) -> None:
     """Validate and score requests as their files arrive."""
     feed, model = read_feed(spark, args.input, SCHEMAS["score_requests"]), _model(spark, args)
-    start_scoring(feed, model, args.out, calibrated=args.calibrated, interval=args.interval).awaitTermination()
+    start_scoring(feed, model, args.out, _policy(args), interval=args.interval).awaitTermination()
 
 
 def _drift(spark: SparkSession, args: Args) -> DataFrame:
@@ -149,7 +172,8 @@ def _query(spark: SparkSession, args: Args) -> DataFrame:
     return write_table(result, args.out, "result")
 
 
-_TRAINING = ("registry", "tune", "trials", "tuning-rows", "sample", "seed")
+_SCORING = ("alias", "calibrated", "scale", "segments", "reasons")
+_TRAINING = ("registry", "tune", "trials", "tuning-rows", "sample", "patience", "seed")
 
 COMMANDS = {
     "ingest": (_ingest, ("raw", "staging")),
@@ -160,9 +184,9 @@ COMMANDS = {
     "evaluate": (_evaluate, ("mart", "out", "params", "registry", "seed")),
     "promote": (_promote, ("model", "version", "alias")),
     "export": (_export, ("model", "out", "alias")),
-    "score-requests": (_score_requests, ("input", "model", "out", "alias", "calibrated")),
-    "score-portfolio": (_score_portfolio, ("mart", "model", "out", "alias", "calibrated")),
-    "stream-requests": (_stream_requests, ("input", "model", "out", "alias", "calibrated", "interval")),
+    "score-requests": (_score_requests, ("input", "model", "out", *_SCORING)),
+    "score-portfolio": (_score_portfolio, ("mart", "model", "out", *_SCORING)),
+    "stream-requests": (_stream_requests, ("input", "model", "out", *_SCORING, "interval")),
     "drift": (_drift, ("mart", "model", "out", "alias", "batch", "threshold")),
     "stress": (_stress, ("mart", "model", "out", "alias", "shifts", "threshold")),
     "retrain": (_retrain, ("data", "out", *_TRAINING)),

@@ -2,7 +2,7 @@
 
 import sys
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
@@ -29,10 +29,10 @@ def parse_whole_number(text: Column) -> Column:
     return F.when(plain != "", plain.try_cast("bigint")).when(is_whole, number.try_cast("bigint"))
 
 
-def evaluated_once(value: Column) -> Column:
-    """``value`` as a column that later filters and projections read instead of recomputing.
+def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly ``value``, which later filters then read instead of recomputing it.
 
     Catalyst copies an ordinary column's expression into every filter that is pushed past it, which would
     parse the same text many times. It does not look through a generator.
     """
-    return F.explode_outer(F.array(value))
+    return df.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))

@@ -1,4 +1,4 @@
-"""Pick the strongest contributions to a decision and put them into words."""
+"""Put the contributions to a decision into words."""
 
 import re
 
@@ -11,22 +11,6 @@ NEGLIGIBLE = 1e-9
 _OUTSIDE_RATING = re.compile(r"ext_source_(\d+)", re.IGNORECASE)
 
 
-def strongest_reasons(contributions: Column, n_features: int, top: int) -> Column:
-    """Up to ``top`` largest positive contributions, then up to ``top`` most negative, strongest first.
-
-    The result is an ``array<struct<contribution, feature_no>>``. Ties go to the earlier feature.
-    """
-
-    def side(sign: int) -> Column:
-        tie_break = F.sequence(F.lit(0), F.lit(-sign * max(n_features - 1, 0)))
-        pairs = F.arrays_zip(contributions.alias("contribution"), tie_break.alias("feature_no"))
-        leaders = F.slice(F.sort_array(pairs, asc=sign < 0), 1, top)
-        return F.filter(leaders, lambda pair: sign * pair["contribution"] >= NEGLIGIBLE)
-
-    raising = F.transform(side(1), lambda pair: pair.withField("feature_no", -pair["feature_no"]))
-    return F.concat(raising, side(-1))
-
-
 def direction(contribution: Column) -> Column:
     """Whether a contribution ``increases`` or ``decreases`` risk."""
     return F.when(contribution > 0, "increases").otherwise("decreases")

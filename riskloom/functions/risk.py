@@ -11,6 +11,10 @@ from riskloom.functions.numeric import clip
 # A PD of exactly 0 or 1 has no finite odds, so scores keep this distance from both.
 PD_MARGIN = 1e-6
 
+# The PDs from which an application is of medium and of high risk.
+MEDIUM_FROM = 0.05
+HIGH_FROM = 0.15
+
 DAYS_PER_YEAR = 365
 
 # The highest age of each band, and its name.
@@ -50,7 +54,7 @@ def credit_score(pd: Column, scale: PointScale = SCORE_SCALE) -> Column:
     return F.rint(scale.points(F.log(bounded / (1 - bounded)))).cast("int")
 
 
-def risk_segment(pd: Column, medium_from: float = 0.05, high_from: float = 0.15) -> Column:
+def risk_segment(pd: Column, medium_from: float = MEDIUM_FROM, high_from: float = HIGH_FROM) -> Column:
     """``low``, ``medium`` or ``high``; null for a null PD."""
     return F.when(pd < medium_from, "low").when(pd < high_from, "medium").when(pd >= high_from, "high")
 

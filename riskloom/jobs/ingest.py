@@ -1,5 +1,6 @@
 """Stage delivered CSV data as Parquet, so that later jobs read typed, pruned columns."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial, reduce
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from riskloom.columns import KEY
+from riskloom.columns import KEY, LABEL
 from riskloom.functions.text import quoted, string_array
 from riskloom.operators.small_tables import materialize
 from riskloom.session import run_concurrently
@@ -19,6 +20,11 @@ from riskloom.sources.tables import read_raw_tables, table_path, write_table
 # Files that may be delivered under another spelling than their table's.
 FILE_NAMES = {"pos_cash_balance": "POS_CASH_balance"}
 
+# A delivery may leave out any column of its table but these.
+ESSENTIAL_COLUMNS = frozenset({KEY, LABEL, "sk_id_bureau"})
+
+log = logging.getLogger(__name__)
+
 
 def _delivery(spark: SparkSession, raw_dir: str, table: str) -> str | None:
     paths = (join_path(raw_dir, f"{name}.csv") for name in (table, FILE_NAMES.get(table, table)))
@@ -36,7 +42,13 @@ def stage_raw_tables(spark: SparkSession, raw_dir: str, staging_dir: str) -> dic
         raise FileNotFoundError(f"Neither staged in {staging_dir} nor delivered to {raw_dir}: {', '.join(missing)}.")
 
     def stage(table: str) -> None:
-        write_table(read_csv(spark, deliveries[table], RAW_SCHEMAS[table]), staging_dir, table)
+        rows = read_csv(spark, deliveries[table], RAW_SCHEMAS[table])
+        absent = [name for name in RAW_SCHEMAS[table].names if name not in rows.columns]
+        if ESSENTIAL_COLUMNS.intersection(absent):
+            raise ValueError(f"{deliveries[table]} lacks the columns {', '.join(absent)}.")
+        if absent:
+            log.warning("%s lacks the columns %s, which will be null.", deliveries[table], ", ".join(absent))
+        write_table(rows, staging_dir, table)
 
     run_concurrently(spark, [partial(stage, table) for table in pending])
     return read_raw_tables(spark, staging_dir)

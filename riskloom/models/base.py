@@ -61,12 +61,13 @@ class Model(ABC):
     def inputs(self, df: DataFrame) -> dict[str, str]:
         """A SQL expression per feature that reads it from ``df`` with the type that the model expects.
 
-        Columns that ``df`` lacks, NaN and text that is no number all become null; other columns are ignored.
+        Columns that ``df`` lacks and text that is no number become null. Models treat NaN like null.
         """
-        present, text = set(df.columns), self.text_inputs
+        types, text = dict(df.dtypes), self.text_inputs
 
         def read(name: str) -> str:
-            source = quoted(name) if name in present else "null"
-            return f"cast({source} as string)" if name in text else f"nanvl(try_cast({source} as double), null)"
+            wanted = "string" if name in text else "double"
+            source = quoted(name) if name in types else "null"
+            return source if types.get(name) == wanted else f"try_cast({source} as {wanted})"
 
         return {name: read(name) for name in self.feature_names}

@@ -25,15 +25,13 @@ class Bin(NamedTuple):
     categories: Sequence[str] | None = None
     woe: float = 0.0
 
-    def condition(self, value: str) -> str:
-        """SQL that is true where ``value`` falls in this bin."""
-        if self.bin_no == NULL_BIN:
-            return f"{value} is null"
+    def condition(self, value: str, taken_below: float | None = None) -> str:
+        """SQL that is true where ``value`` falls in this bin, given that it is not below ``taken_below``."""
         if self.categories is not None:
             return f"{value} in ({', '.join(map(sql_string, self.categories)) or 'null'})"
-        bounds = ((">=", self.low), ("<", self.high))
+        bounds = ((">=", None if self.low == taken_below else self.low), ("<", self.high))
         tests = [f"{value} {sign} {sql_double(bound)}" for sign, bound in bounds if bound is not None]
-        return " and ".join(tests) or f"{value} is not null"
+        return " and ".join(tests) or "true"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -54,11 +52,19 @@ class Scorecard(Model):
         return {feature.name: feature.coef for feature in self.features} | {"intercept": self.intercept}
 
     def _look_up(self, df: DataFrame, result: Callable[[Bin], str], otherwise: str) -> list[Column]:
-        inputs = self.inputs(df)
-        branches = {name: ["when false then null"] for name in inputs}
-        for entry in self.bins:
-            branches[entry.feature].append(f"when {entry.condition(inputs[entry.feature])} then {result(entry)}")
-        return [F.expr(f"case {' '.join(cases)} else {otherwise} end") for cases in branches.values()]
+        text = self.text_inputs
+
+        def cases(feature: str, value: str) -> Column:
+            bins = sorted(entry for entry in self.bins if entry.feature == feature)
+            is_missing = f"{value} is null" if feature in text else f"{value} is null or isnan({value})"
+            if_missing = result(bins.pop(0)) if bins and bins[0].bin_no == NULL_BIN else otherwise
+            branches, taken_below = [f"when {is_missing} then {if_missing}"], None
+            for entry in bins:
+                branches.append(f"when {entry.condition(value, taken_below)} then {result(entry)}")
+                taken_below = entry.high if entry.low == taken_below else taken_below
+            return F.expr(f"case {' '.join(branches)} else {otherwise} end")
+
+        return [cases(feature, value) for feature, value in self.inputs(df).items()]
 
     def bin_numbers(self, df: DataFrame) -> list[Column]:
         """Per feature, the bin that takes the row's value; null if none does."""

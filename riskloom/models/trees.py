@@ -38,6 +38,11 @@ def _decode(column: pa.Array, rates: dict[str | None, float] | None) -> np.ndarr
     return np.take([rates.get(entry, rates[None]) for entry in entries], text.indices.to_numpy())
 
 
+def _one_list_per_row(columns: np.ndarray) -> pa.ListArray:
+    width, rows = columns.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, columns.T.ravel())
+
+
 @dataclass(frozen=True, kw_only=True)
 class TreeEnsemble(Model):
     """Log-odds are the intercept plus the value of the leaf reached in each tree."""
@@ -91,12 +96,21 @@ class TreeEnsemble(Model):
 
         return self._on_batches(df, add_leaves, "double")
 
+    def staged_log_odds(self, df: DataFrame) -> Column:
+        """An array with the log-odds after the first tree, after the first two, and so on."""
+        trees, intercept = self.trees, float(self.intercept)
+
+        def add_leaves(batch: Batch, rows: int) -> pa.Array:
+            leaves = [np.broadcast_to(leaf_values(tree, batch), rows) for tree in trees]
+            return _one_list_per_row(intercept + np.cumsum(leaves, axis=0))
+
+        return self._on_batches(df, add_leaves, "array<double>")
+
     def contributions(self, df: DataFrame) -> Column:
         trees, features = self.trees, self.feature_names
 
         def attribute(batch: Batch, rows: int) -> pa.Array:
-            values = shapley_values(trees, batch, features, rows).T.ravel()
-            values[np.abs(values) < NEGLIGIBLE] = 0.0
-            return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * len(features), values)
+            values = shapley_values(trees, batch, features, rows)
+            return _one_list_per_row(np.where(np.abs(values) < NEGLIGIBLE, 0.0, values))
 
         return self._on_batches(df, attribute, "array<double>")

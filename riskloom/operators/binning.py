@@ -29,12 +29,13 @@ from riskloom.operators.long_form import (
     with_feature_name,
 )
 from riskloom.operators.ordering import running_totals, with_bin, with_rank
-from riskloom.operators.quantiles import covering, exact_quantiles
+from riskloom.operators.quantiles import covering, quantiles
 from riskloom.operators.small_tables import lookup_table
 
 FINE_BINS = 20
-# Supervised binning chooses among more cut points than the fine table shows.
+# Supervised binning chooses among more cut points than the fine table shows. They need not be evenly spaced.
 CANDIDATE_BINS = 40
+CANDIDATE_RANK_ERROR = 0.005
 MIN_BIN_SHARE = 0.05
 MIN_INFORMATION_VALUE = 0.02
 
@@ -74,11 +75,11 @@ def with_evidence(bins: DataFrame, totals: ClassTotals) -> DataFrame:
     return bins.withColumns({"woe": woe, "iv": (good_share - bad_share) * woe})
 
 
-def _quantile_bins(labelled: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
+def _quantile_bins(labelled: DataFrame, features: Sequence[str], bins: int, rank_error: float = 0.0) -> DataFrame:
     """Counts and extremes in right-closed bins between distinct quantiles. Nulls have a null ``bin_no``."""
-    quantiles = exact_quantiles(numeric_values(labelled, features), PER_FEATURE, bins, covering)
+    cuts = quantiles(numeric_values(labelled, features), PER_FEATURE, bins, covering, rank_error=rank_error)
     edges = F.transform(distinct_ascending(F.slice("quantiles", 2, bins - 1)), just_above)
-    layout = lookup_table(quantiles.select(FEATURE_NO, edges.alias("edges")))
+    layout = lookup_table(cuts.select(FEATURE_NO, edges.alias("edges")))
     cells = numeric_cells(labelled, features, [LABEL]).join(layout, FEATURE_NO, "left")
     return (
         with_bin(cells, "value", F.col("edges"), bins - 1, right_closed=True)
@@ -148,7 +149,7 @@ def bin_numbers(
         return pd.DataFrame(rows)
 
     bins = (
-        _quantile_bins(labelled, features, CANDIDATE_BINS)
+        _quantile_bins(labelled, features, CANDIDATE_BINS, CANDIDATE_RANK_ERROR)
         .groupBy(FEATURE_NO)
         .applyInPandas(merge, f"{FEATURE_NO} int, bin_no int, low double, high double, n bigint, bads bigint")
     )

@@ -6,7 +6,7 @@ from pyspark.sql.types import NumericType
 
 from riskloom.columns import KEY
 from riskloom.functions.numeric import just_above, just_below
-from riskloom.functions.reasons import direction, readable_number, reason_label, reason_text, strongest_reasons
+from riskloom.functions.reasons import NEGLIGIBLE, direction, readable_number, reason_label, reason_text
 from riskloom.functions.text import quoted, string_array
 from riskloom.models import Model
 from riskloom.operators.long_form import FEATURE_NO, with_feature_name
@@ -41,6 +41,27 @@ def rank_features(df: DataFrame, model: Model, report_size: int = 15) -> DataFra
     )
 
 
+def with_strongest(df: DataFrame, contributions: str, n_features: int, top: int) -> DataFrame:
+    """Add ``strongest``: up to ``top`` largest positive contributions, then up to ``top`` most negative.
+
+    Each entry has its ``contribution`` and a ``place``, whose magnitude is the feature's position. The sign
+    of ``place`` only serves to let the earlier feature win a tie in either direction.
+    """
+    sides = {"_raising": 1, "_lowering": -1}
+
+    def leaders(sign: int) -> Column:
+        places = F.sequence(F.lit(0), F.lit(-sign * max(n_features - 1, 0)))
+        pairs = F.arrays_zip(F.col(contributions).alias("contribution"), places.alias("place"))
+        return F.slice(F.sort_array(pairs, asc=sign < 0), 1, top)
+
+    def significant(side: str) -> Column:
+        counts = [F.when(sides[side] * F.get(side, i)["contribution"] >= NEGLIGIBLE, i + 1) for i in range(top)]
+        return F.slice(side, 1, F.coalesce(*reversed(counts), F.lit(0)))
+
+    ranked = df.withColumns({side: leaders(sign) for side, sign in sides.items()})
+    return ranked.withColumn("strongest", F.concat(*map(significant, sides))).drop(*sides)
+
+
 def _feature_values(df: DataFrame, model: Model, kind: str) -> Column:
     """The row's numeric (``double``) or other (``string``) inputs in model order, null for the rest."""
     wanted = {f.name for f in df.schema if isinstance(f.dataType, NumericType) == (kind == "double")}
@@ -58,7 +79,7 @@ def reasons_from(df: DataFrame, contributions: str, model: Model, top: int = REA
     labels = string_array(reason_label(feature.name, feature.label) for feature in model.features)
 
     def explained(reason: Column) -> Column:
-        number, contribution = reason[FEATURE_NO], reason["contribution"]
+        number, contribution = F.abs(reason["place"]), reason["contribution"]
         value = F.coalesce(F.get("_texts", number), readable_number(F.get("_numbers", number)))
         return F.struct(
             F.get(names, number).alias("feature"),
@@ -68,18 +89,16 @@ def reasons_from(df: DataFrame, contributions: str, model: Model, top: int = REA
         )
 
     def named(sign: int) -> Column:
-        picked = F.transform("_top", lambda r: F.when(sign * r["contribution"] > 0, F.get(names, r[FEATURE_NO])))
-        return F.array_join(picked, ",")
-
-    helpers = {
-        "_top": strongest_reasons(F.col(contributions), len(model.features), top),
-        "_numbers": _feature_values(df, model, "double"),
-        "_texts": _feature_values(df, model, "string"),
-    }
+        entries = [F.get("strongest", i) for i in range(2 * top)]
+        picked = [F.when(sign * entry["contribution"] > 0, F.get(names, F.abs(entry["place"]))) for entry in entries]
+        return F.concat_ws(",", *picked)
+
+    values = {"_numbers": _feature_values(df, model, "double"), "_texts": _feature_values(df, model, "string")}
     return (
-        df.withColumns(helpers)
-        .withColumns({"risk_up": named(1), "risk_down": named(-1), "reasons": F.transform("_top", explained)})
-        .drop(contributions, *helpers)
+        with_strongest(df, contributions, len(model.features), top)
+        .withColumns(values)
+        .withColumns({"risk_up": named(1), "risk_down": named(-1), "reasons": F.transform("strongest", explained)})
+        .drop(contributions, "strongest", *values)
     )
 
 

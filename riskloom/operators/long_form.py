@@ -19,7 +19,8 @@ PER_FEATURE = (FEATURE_NO,)
 def _unpivot(df: DataFrame, cells: Sequence[str], kind: str, name: str, keep: Sequence[str]) -> DataFrame:
     packed = df.selectExpr(*keep, f"cast(array({', '.join(cells)}) as array<{kind}>) as _cells")
     rows = packed.select(*keep, F.posexplode_outer("_cells").alias(FEATURE_NO, name))
-    return rows if cells else rows.limit(0)
+    # A plain posexplode would make Catalyst build the array a second time, just to test that it is not empty.
+    return (rows if cells else rows.limit(0)).fillna({FEATURE_NO: 0})
 
 
 def numeric_cells(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -13,6 +13,7 @@ from riskloom.columns import KEY, LABEL, PD
 from riskloom.functions.numeric import double_array, exact
 from riskloom.functions.risk import credit_score, risk_segment
 from riskloom.operators.ordering import running_totals, with_bin
+from riskloom.operators.small_tables import materialize
 
 RANKING_METRICS = ("roc_auc", "gini", "ks", "pr_auc")
 
@@ -93,9 +94,9 @@ def sketched_discrimination(scored: DataFrame, by: Sequence[str] = (), max_error
     """
     steps = int(4 / max_error)
     shares = double_array((step + 0.5) / steps for step in range(steps))
-    sketches = scored.groupBy(*by, LABEL).agg(
-        F.count("*").alias("size"), F.percentile_approx(PD, shares, 2 * steps).alias("quantiles")
-    )
+    sketch = F.percentile_approx(PD, shares, 2 * steps).alias("quantiles")
+    # A sketch depends on the order of merging, so it is stored rather than redone after a lost executor.
+    sketches = materialize(scored.groupBy(*by, LABEL).agg(F.count("*").alias("size"), sketch))
     step, size = F.col("step"), F.col("size")
     weight = F.round((step + 1) * size / steps).cast("bigint") - F.round(step * size / steps).cast("bigint")
     tallies = (

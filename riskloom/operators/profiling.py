@@ -17,7 +17,7 @@ from riskloom.operators.long_form import (
     with_feature_name,
 )
 from riskloom.operators.ordering import with_bin, with_rank
-from riskloom.operators.quantiles import exact_quantiles, nearest, sketched_quantiles
+from riskloom.operators.quantiles import covering, nearest, quantiles
 from riskloom.operators.small_tables import collect_small, local_table
 
 
@@ -49,24 +49,19 @@ def missingness(df: DataFrame) -> DataFrame:
     )
 
 
-def describe(df: DataFrame, features: Sequence[str] | None = None, *, exact: bool = True) -> DataFrame:
+def describe(df: DataFrame, features: Sequence[str] | None = None, *, rank_error: float = 0.0) -> DataFrame:
     """Count, nulls, mean, sample deviation, extremes and quartiles of numeric columns.
 
-    Quartiles are values of the data. With ``exact=False`` they come from a sketch, which saves two passes.
+    Quartiles are values of the data. Allowing them a ``rank_error`` usually saves a pass.
     """
     features = numeric_features(df) if features is None else features
     values = numeric_values(df, features)
     n, lowest, highest = F.count("*"), F.min("value"), F.max("value")
-    moments = [
-        n.alias("n"),
-        F.avg("value").alias("mean"),
-        F.when(lowest < highest, F.stddev_samp("value")).when(n > 1, 0.0).alias("std"),
-    ]
-    if exact:
-        quartiles = exact_quantiles(values, PER_FEATURE, 4, nearest).drop("n")
-        summary = values.groupBy(FEATURE_NO).agg(*moments).join(quartiles, FEATURE_NO)
-    else:
-        summary = values.groupBy(FEATURE_NO).agg(*moments, sketched_quantiles("value", 4).alias("quantiles"))
+    moments = values.groupBy(FEATURE_NO).agg(
+        F.avg("value").alias("mean"), F.when(lowest < highest, F.stddev_samp("value")).when(n > 1, 0.0).alias("std")
+    )
+    quartiles = quantiles(values, PER_FEATURE, 4, covering if rank_error else nearest, rank_error=rank_error)
+    summary = moments.join(quartiles, FEATURE_NO)
 
     filled = F.coalesce("n", F.lit(0))
     names = ("min_value", "p25", "p50", "p75", "max_value")

@@ -1,8 +1,11 @@
-"""Exact quantiles without sorting the data, and sketched ones for when a single pass has to do.
+"""Quantiles without sorting the data: exact, or within a given rank error.
 
 Spark's ``percentile`` gathers every distinct value of a group in one task. Here a first pass counts the
 values in the cells of a fixed logarithmic grid, which shows in which cell each wanted position lies. A
-second pass shuffles only the distinct values inside those few cells.
+second pass shuffles only the distinct values inside those few cells. It is skipped for a cell that holds
+a single value, or so few that its extremes are within the allowed error.
+
+Unlike a sketch, the result does not depend on the order or the partitioning of the rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,18 +13,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import double_array
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.small_tables import join_groups, lookup_table
 
-CELLS_PER_DOUBLING = 128
-# Every finite double lies between 2 ** -1100 and 2 ** 1100.
-MAX_DOUBLINGS = 1100
+CELLS_PER_E_FOLD = 512
+# The natural logarithm of every finite, positive double lies between -750 and 750.
+MAX_LOGARITHM = 750
 # A cell with more values than this is sorted by many tasks instead of one.
 MAX_VALUES_PER_TASK = 5_000_000
 
-# A sketched quantile is off by at most n / SKETCH_ACCURACY positions.
-SKETCH_ACCURACY = 4_000
+# The rank error of the approximate reports, as a share of the values.
+RANK_ERROR = 0.001
 
 # Given n values, k and the number of parts: `parts` times the zero-based position of quantile k / parts.
 Position = Callable[[Column, Column, int], Column]
@@ -47,9 +49,9 @@ def _floor_divide(dividend: Column, divisor: int) -> Column:
 
 
 def _grid_cell(value: Column) -> Column:
-    """A cell number that never falls as the value rises. There are under 600,000 cells."""
-    doublings = F.least(F.log2(F.abs(value)), F.lit(MAX_DOUBLINGS)) + MAX_DOUBLINGS
-    return (F.signum(value) * doublings * CELLS_PER_DOUBLING).cast("int")
+    """A cell number that never falls as the value rises. There are about 1.5 million cells at most."""
+    logarithm = F.least(F.log(F.abs(value)), F.lit(MAX_LOGARITHM)) + MAX_LOGARITHM
+    return F.coalesce((F.signum(value) * logarithm * CELLS_PER_E_FOLD).cast("int"), F.lit(0))
 
 
 def _wanted_cells(cells: DataFrame, by: Sequence[str], parts: int, position: Position) -> DataFrame:
@@ -66,42 +68,52 @@ def _wanted_cells(cells: DataFrame, by: Sequence[str], parts: int, position: Pos
             (scaled % parts / parts).alias("weight"),
         )
 
-    # Only quantiles close to the cell's own share of the data can fall into it.
-    nearby = F.sequence(
-        F.greatest(F.floor((start - 1) * parts / n), F.lit(0)),
-        F.least(F.ceil((start + size + 1) * parts / n), F.lit(parts)),
-    )
+    # Every way of placing a quantile stays within two positions of k * n / parts.
+    first_k = F.greatest(F.ceil((start - 2) * parts / n), F.lit(0))
+    last_k = F.least(F.floor((start + size + 2) * parts / n), F.lit(parts))
+    nearby = F.when(first_k <= last_k, F.sequence(first_k, last_k))
     wanted = F.filter(F.transform(nearby, want), lambda w: (w["last"] >= 0) & (w["first"] < size))
     return (
         cells.groupBy(*by, "cell")
-        .agg(F.count("*").alias("cell_size"))
+        .agg(F.count("*").alias("cell_size"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
         .withColumns({"n": F.sum(size).over(group), "cell_start": F.sum(size).over(group.orderBy("cell")) - size})
-        .select(*by, "cell", "n", size, wanted.alias("wanted"))
+        .select(*by, "cell", "n", size, "lowest", "highest", wanted.alias("wanted"))
         .where(F.size("wanted") > 0)
     )
 
 
-def exact_quantiles(
+def quantiles(
     values: DataFrame,
     by: Sequence[str],
     parts: int,
     position: Position = interpolated,
     *,
+    rank_error: float = 0.0,
     max_values_per_task: int = MAX_VALUES_PER_TASK,
 ) -> DataFrame:
     """Per group: ``n`` and ``quantiles``, the ``parts + 1`` quantiles of ``value`` from minimum to maximum.
 
-    ``value`` must be a double that is neither null nor NaN. ``values`` is read twice.
+    ``value`` must be a double that is neither null nor NaN. With ``rank_error``, a value up to that share
+    of ``n`` positions away may stand in for the wanted one; minimum and maximum stay exact.
     """
-    cell = [*by, "cell"]
+    cell, size = [*by, "cell"], F.col("cell_size")
     cells = values.select(*by, "value", _grid_cell(F.col("value")).alias("cell"))
     wanted_cells = lookup_table(_wanted_cells(cells, by, parts, position))
 
-    inside = join_groups(cells, wanted_cells.select(*cell), cell, "left_semi")
-    distinct = inside.groupBy(*cell, "value").agg(F.count("*").alias("copies"))
-    if wanted_cells.where(F.col("cell_size") > max_values_per_task).isEmpty():
-        ascending = Window.partitionBy(*cell).orderBy("value")
-        ranked = distinct.withColumn("copies_so_far", F.sum("copies").over(ascending))
+    is_settled = (F.col("lowest") == F.col("highest")) | (size <= 2 * rank_error * F.col("n"))
+    half = _floor_divide(size, 2)
+    extremes = F.stack(F.lit(2), F.col("lowest"), size - half, F.col("highest"), half).alias("value", "copies")
+    open_cells = wanted_cells.where(~is_settled)
+    inside = join_groups(cells, open_cells.select(*cell), cell, "left_semi").select(*cell, "value", F.lit(1))
+    distinct = (
+        wanted_cells.where(is_settled)
+        .select(*cell, extremes)
+        .union(inside)
+        .groupBy(*cell, "value")
+        .agg(F.sum("copies").alias("copies"))
+    )
+    if open_cells.where(size > max_values_per_task).isEmpty():
+        ranked = distinct.withColumn("copies_so_far", F.sum("copies").over(Window.partitionBy(*cell).orderBy("value")))
     else:
         ranked = running_totals(distinct, cell, [F.col("value")], ["copies"])
 
@@ -112,17 +124,9 @@ def exact_quantiles(
         join_groups(ranked, wanted_cells, cell)
         .select(*by, "n", "value", "copies", end, F.inline("wanted"))
         .where((F.col("first") < end) & (F.col("last") >= end - F.col("copies")))
+        .repartition(*by)
         .groupBy(*by, "n", "k", "weight")
         .agg(quantile.alias("quantile"))
         .groupBy(*by, "n")
         .agg(F.sort_array(F.collect_list("quantile")).alias("quantiles"))
     )
-
-
-def sketched_quantiles(value: str, parts: int) -> Column:
-    """Aggregate: the exact minimum, ``parts - 1`` approximate quantiles and the exact maximum.
-
-    The quantiles are values of the data. The sketch has a bounded size and combines on the map side.
-    """
-    inner = F.percentile_approx(value, double_array(k / parts for k in range(1, parts)), SKETCH_ACCURACY)
-    return F.concat(F.array(F.min(value)), inner, F.array(F.max(value)))

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.parsing import evaluated_once, parse_decimal, parse_whole_number
+from riskloom.functions.parsing import parse_decimal, parse_whole_number, with_column_once
+from riskloom.functions.text import string_array
 from riskloom.operators.applications import FORM_FEATURES, NO_JOB_FLAG, RATIOS, form_features
 
 REQUEST_ID = "request_id"
@@ -21,10 +22,6 @@ _JSON_STRING = r'\G([^"]*+")((?:[^"\\]++|\\.)*+")'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _unmarked(value: Column) -> Column:
-    return F.substr(value, F.lit(len(_MARK) + 1))
-
-
 @dataclass(frozen=True)
 class Field:
     """A request field: how a number is parsed (None for text), what values it allows, and if it is needed."""
@@ -65,17 +62,20 @@ REQUEST_FEATURES = [*REQUEST_COLUMNS, NO_JOB_FLAG, *RATIOS]
 
 
 def _with_members(requests: DataFrame) -> DataFrame:
-    """Add ``_names`` and ``_values`` of the body's members, last first; null unless it is one JSON object.
+    """Add ``_sent``, the known fields as marked text, and ``_unknown``; null unless the body is one object.
 
     The parser ignores what follows the first value. So the body is read as the first element of an array,
     whose second element must be an end marker with an unmarked key, which no body can contain.
     """
     marked = F.regexp_replace("body", _JSON_STRING, f"$1{_MARK}$2")
-    objects = F.from_json(F.concat(F.lit("["), marked, F.lit(',{"":0}]')), "array<map<string,string>>", _STRICT_JSON)
-    members = F.when(F.map_contains_key(F.get("_objects", 1), ""), F.get("_objects", 0))
-    return requests.withColumn("_objects", evaluated_once(objects)).withColumns(
-        {"_names": F.reverse(F.map_keys(members)), "_values": F.reverse(F.map_values(members))}
+    members = ", ".join(f"`{_MARK}{name}` string" for name in FIELDS)
+    objects = F.from_json(
+        F.concat(F.lit("["), marked, F.lit(',{"done":true}]')), f"array<struct<{members}, done boolean>>", _STRICT_JSON
     )
+    unknown = F.array_except(F.json_object_keys("body"), string_array(FIELDS))
+    parsed = F.struct(F.get("_objects", 0).alias("_sent"), unknown.alias("_unknown"))
+    read = with_column_once(requests, "_objects", objects)
+    return with_column_once(read, "_parsed", F.when(F.get("_objects", 1)["done"], parsed)).select("*", "_parsed.*")
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -84,35 +84,19 @@ def check_requests(requests: DataFrame) -> DataFrame:
     ``violations`` names the offending fields, sorted and separated by commas, or is ``body`` if that is not
     one JSON object. Numbers may be quoted, and of a repeated field the last one counts.
     """
-    kept = requests.columns
-    marked_names = {name: F.lit(_MARK + name) for name in FIELDS}
-    unknown = F.array_except("_names", F.array(*marked_names.values()))
-    raw = _with_members(requests).select(
-        *kept,
-        unknown.alias("_unknown"),
-        *[
-            F.get("_values", (F.array_position("_names", key) - 1).cast("int")).alias(f"_raw_{name}")
-            for name, key in marked_names.items()
-        ],
-    )
-
     texts, values, offences = {}, {}, []
     for name, field in FIELDS.items():
-        sent, text, value = F.col(f"_raw_{name}"), F.col(f"_text_{name}"), F.col(name.lower())
-        string = F.when(sent.startswith(_MARK), _unmarked(sent))
-        texts[f"_text_{name}"] = F.coalesce(string, sent) if field.parse else string
+        sent, text, value = F.col("_sent")[_MARK + name], F.col(f"_text_{name}"), F.col(name.lower())
+        string = F.when(sent.startswith(_MARK), F.substr(sent, F.lit(len(_MARK) + 1)))
+        texts[f"_text_{name}"] = string.otherwise(sent) if field.parse else string
         values[name.lower()] = field.parse(text) if field.parse else text
         offends = F.when(sent.isNull(), field.required).otherwise(~field.allows(value).eqNullSafe(True))
         offences.append(F.when(offends, name))
 
-    offending = F.sort_array(F.concat(F.transform("_unknown", _unmarked), F.array_compact(F.array(*offences))))
-    checked = (
-        raw.withColumns(texts)
-        .withColumns(values)
-        .withColumn("_offending", evaluated_once(F.coalesce(offending, F.array(F.lit("body")))))
-    )
-    return checked.select(
-        *kept,
+    offending = F.sort_array(F.concat("_unknown", F.array_compact(F.array(*offences))))
+    typed = _with_members(requests).withColumns(texts).withColumns(values)
+    return with_column_once(typed, "_offending", F.coalesce(offending, F.array(F.lit("body")))).select(
+        *requests.columns,
         *REQUEST_COLUMNS,
         (F.size("_offending") == 0).alias("accepted"),
         F.array_join("_offending", ",").alias("violations"),

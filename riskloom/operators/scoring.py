@@ -1,35 +1,55 @@
 """Score applications. Scoring is row-wise, so it needs no shuffle and works on streams as on tables."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import LABEL, PD
-from riskloom.functions.risk import credit_score, risk_segment
+from riskloom.functions.risk import HIGH_FROM, MEDIUM_FROM, SCORE_SCALE, PointScale, credit_score, risk_segment
 from riskloom.models import Model
 from riskloom.operators.explain import REASONS_PER_SIDE, reasons_from
 
 DECISION_COLUMNS = (PD, "score", "segment", "risk_up", "risk_down", "model_version")
 
 
-def with_score_and_segment(df: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class ScoringPolicy:
+    """The lender's choices in turning a model's output into a decision.
+
+    With ``calibrated``, PD, score and segment follow the model's calibrator. Reasons always explain the
+    raw model.
+    """
+
+    calibrated: bool = False
+    scale: PointScale = SCORE_SCALE
+    medium_from: float = MEDIUM_FROM
+    high_from: float = HIGH_FROM
+    reasons_per_side: int = REASONS_PER_SIDE
+
+
+DEFAULT_POLICY = ScoringPolicy()
+CALIBRATED = ScoringPolicy(calibrated=True)
+
+
+def with_score_and_segment(df: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     """Add the whole-number ``score`` and the risk ``segment`` that belong to ``pd``."""
-    return df.withColumns({"score": credit_score(F.col(PD)), "segment": risk_segment(F.col(PD))})
+    segment = risk_segment(F.col(PD), policy.medium_from, policy.high_from)
+    return df.withColumns({"score": credit_score(F.col(PD), policy.scale), "segment": segment})
 
 
-def score_rows(df: DataFrame, model: Model, *, calibrated: bool = False, top: int = REASONS_PER_SIDE) -> DataFrame:
+def score_rows(df: DataFrame, model: Model, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     """Add ``raw_pd``, ``pd``, ``score``, ``segment``, ``model_version`` and the columns of ``reasons_from``.
 
-    With ``calibrated``, PD, score and segment follow the model's calibrator; reasons always explain the raw
-    model. Features that ``df`` lacks are null. Columns that the caller does not select are never computed.
+    Features that ``df`` lacks are null. Columns that the caller does not select are never computed.
     """
-    if calibrated and model.calibrator is None:
+    if policy.calibrated and model.calibrator is None:
         raise ValueError(f"Calibration was asked for, but model version {model.version} has no calibrator.")
     predicted = df.withColumns({"raw_pd": model.pd(df), "_parts": model.contributions(df)})
-    pd = model.calibrator.apply(F.col("raw_pd")) if calibrated else F.col("raw_pd")
+    pd = model.calibrator.apply(F.col("raw_pd")) if policy.calibrated else F.col("raw_pd")
     labelled = predicted.withColumns({PD: pd, "model_version": F.lit(model.version).cast("string")})
-    return reasons_from(with_score_and_segment(labelled), "_parts", model, top)
+    return reasons_from(with_score_and_segment(labelled, policy), "_parts", model, policy.reasons_per_side)
 
 
 def predictions_of(df: DataFrame, models: Sequence[Model]) -> DataFrame:

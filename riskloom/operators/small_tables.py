@@ -1,12 +1,10 @@
 """The only places where data leaves the executors or is broadcast. Each checks the size first."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import and_
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -53,5 +51,10 @@ def lookup_table(df: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFrame:
 def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on grouping columns, where null is a group like any other."""
     aliases = {name: f"_group_{name}" for name in by}
-    same_group = reduce(and_, [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()])
-    return rows.join(per_group.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
+
+    def matches(name: str) -> Column:
+        # Null-safe keys are much slower to look up, so they are used only where nulls can occur.
+        own, other = F.col(name), F.col(aliases[name])
+        return own.eqNullSafe(other) if rows.schema[name].nullable else own == other
+
+    return rows.join(per_group.withColumnsRenamed(aliases), [matches(name) for name in by], how).drop(*aliases.values())

@@ -8,7 +8,7 @@ from riskloom.operators import explain
 from riskloom.operators.applications import labelled_rows
 from riskloom.operators.long_form import FEATURE_NO
 from riskloom.operators.requests import REQUEST_ID
-from riskloom.operators.scoring import score_rows
+from riskloom.operators.scoring import CALIBRATED, score_rows
 from riskloom.plans import inputs
 
 
@@ -33,7 +33,7 @@ def reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def extreme_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled applications with the highest and lowest calibrated PD, and their strongest reasons."""
     model = inputs.champion(spark, data_dir)
-    scored = score_rows(labelled_rows(inputs.mart(spark, data_dir)), model, calibrated=True)
+    scored = score_rows(labelled_rows(inputs.mart(spark, data_dir)), model, CALIBRATED)
     return explain.explain_extremes(scored, model, PD).select(
         "case_name", "reason_no", KEY, F.col(PD).alias("calibrated_pd"), "feature", "contribution", "direction"
     )

@@ -14,7 +14,7 @@ from riskloom.operators.requests import REQUEST_ID, accepted_features, distinct_
 from riskloom.operators.sampling import with_split
 from riskloom.operators.small_tables import materialize
 from riskloom.sources.registry import CHALLENGER, CHAMPION, ModelRegistry
-from riskloom.sources.tables import read_raw_tables, read_table
+from riskloom.sources.tables import read_raw_tables, read_table, scratch_table
 
 PER_MODEL = ("model_name",)
 PER_MODEL_AND_COHORT = ("model_name", "cohort")
@@ -46,8 +46,8 @@ def labelled_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``labelled_mart`` with its ``split``."""
-    return with_split(labelled_mart(spark, data_dir))
+    """The mart's labelled rows with their ``split``, computed once for the many passes of a fit."""
+    return with_split(scratch_table(labelled_rows(mart(spark, data_dir))))
 
 
 def outcomes(spark: SparkSession, data_dir: str, cohort: str | None = None, also: Sequence[str] = ()) -> DataFrame:

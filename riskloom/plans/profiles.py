@@ -8,6 +8,7 @@ from riskloom.functions.risk import age_band
 from riskloom.jobs.exploration import explore_mart, key_histograms
 from riskloom.jobs.mart import store_mart
 from riskloom.operators.profiling import class_balance, describe, label_correlations, missingness, placeholder_share
+from riskloom.operators.quantiles import RANK_ERROR
 from riskloom.operators.small_tables import materialize
 from riskloom.plans import inputs
 from riskloom.sources.storage import output_folder
@@ -60,7 +61,7 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, mean, spread and extremes of the raw payment history, with quartiles of bounded rank error."""
     payments = read_table(spark, data_dir, "installments_payments")
-    return describe(payments, PAYMENT_COLUMNS, exact=False).withColumnRenamed("feature", "column_name")
+    return describe(payments, PAYMENT_COLUMNS, rank_error=RANK_ERROR).withColumnRenamed("feature", "column_name")
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

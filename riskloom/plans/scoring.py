@@ -9,7 +9,7 @@ from riskloom.jobs.scoring import answer_requests, score_applications, screen_re
 from riskloom.operators.applications import labelled_rows
 from riskloom.operators.metrics import calibration_errors, discrimination
 from riskloom.operators.requests import REQUEST_FEATURES, REQUEST_ID
-from riskloom.operators.scoring import predictions_of, score_rows, segment_matrix, with_score_and_segment
+from riskloom.operators.scoring import CALIBRATED, predictions_of, score_rows, segment_matrix, with_score_and_segment
 from riskloom.operators.small_tables import local_table, materialize
 from riskloom.plans import inputs
 from riskloom.sources.registry import CHALLENGER, CHAMPION, ModelRegistry
@@ -35,7 +35,7 @@ def score_request_batch(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def calibrated_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and calibrated PD of each valid request, with the score and segment of the calibrated one."""
-    scored = score_rows(inputs.accepted_requests(spark, data_dir), inputs.champion(spark, data_dir), calibrated=True)
+    scored = score_rows(inputs.accepted_requests(spark, data_dir), inputs.champion(spark, data_dir), CALIBRATED)
     return scored.select(REQUEST_ID, "raw_pd", PD, "score", "segment")
 
 

@@ -13,4 +13,4 @@ shares AS (
 )
 SELECT feature, psi, alert, drift_rank FROM mart_psi
 UNION ALL
-SELECT 'pd', sum((a - e) * ln(a / e)) AS psi, psi > 0.2, NULL FROM shares
+SELECT 'pd', coalesce(sum((a - e) * ln(a / e)) FILTER (isfinite(a + e)), 0) AS psi, psi > 0.2, NULL FROM shares

@@ -1,9 +1,10 @@
 -- What the trees are applied to: the mart as it is, with form fields only and under stress, and the requests.
-WITH cells AS (SELECT * FROM mart_cells WHERE feature IN (SELECT feature FROM model_features))
+WITH cells AS (SELECT * FROM mart_cells WHERE feature IN (SELECT feature FROM model_features)),
+form AS (SELECT first(COLUMNS(*)) AS "\0" FROM request_features)
 SELECT 'mart' AS population, sk_id_curr AS id, feature, number, text FROM cells
 UNION ALL
 SELECT 'form', sk_id_curr, feature, if(on_form, number, NULL), if(on_form, text, NULL)
-FROM (SELECT *, feature IN (SELECT feature FROM request_cells) AS on_form FROM cells)
+FROM (SELECT *, list_contains((SELECT json_keys(to_json(form)) FROM form), feature) AS on_form FROM cells)
 UNION ALL
 SELECT 'stress', sk_id_curr, feature,
     CASE

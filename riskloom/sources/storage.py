@@ -1,5 +1,6 @@
 """Paths, small text files and the shared scratch folder, on any file system that Spark can reach."""
 
+import atexit
 import json
 import tempfile
 import threading
@@ -18,18 +19,37 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="riskloom-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it gets a temporary folder that lasts
+    as long as the process.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-            if not folder and not context.master.startswith("local"):
-                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="riskloom-"))
+        current = context.getCheckpointDir() or ""
+        if configured and not current.startswith(join_path(_qualified(spark, configured), "")):
+            context.setCheckpointDir(configured)
+        elif not current and context.master.startswith("local"):
+            context.setCheckpointDir(_temporary_folder())
+        elif not current:
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         return context.getCheckpointDir()
 
 
@@ -38,11 +58,6 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or join_path(shared_folder(spark), f"output-{uuid.uuid4().hex[:12]}")
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     files, location = _locate(spark, path)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.schemas import RAW_SCHEMAS, SCHEMAS
-from riskloom.sources.storage import join_path
+from riskloom.sources.storage import join_path, output_folder
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,6 +31,11 @@ def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Compute a wide table once into the shared scratch space. Unlike a checkpoint, it is read by column."""
+    return write_table(df, output_folder(df.sparkSession, None), "scratch")
+
+
 def write_jdbc(
     df: DataFrame, url: str, table: str, *, connections: int = 16, options: Mapping[str, str] | None = None
 ) -> None:

@@ -12,7 +12,7 @@ from riskloom.models import Model
 from riskloom.operators.drift import ALERT_ABOVE, FrozenBaseline
 from riskloom.operators.long_form import numeric_cells, with_feature_name
 from riskloom.operators.requests import accepted_features, check_requests, refused
-from riskloom.operators.scoring import score_rows
+from riskloom.operators.scoring import DEFAULT_POLICY, ScoringPolicy, score_rows
 from riskloom.operators.small_tables import local_table
 from riskloom.sources.storage import exists
 from riskloom.sources.tables import table_path, write_table
@@ -36,14 +36,19 @@ def _accepted(requests: DataFrame) -> DataFrame:
 
 
 def start_scoring(
-    requests: DataFrame, model: Model, out_dir: str, *, calibrated: bool = False, interval: str | None = None
+    requests: DataFrame,
+    model: Model,
+    out_dir: str,
+    policy: ScoringPolicy = DEFAULT_POLICY,
+    *,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append an answer to ``responses`` for each valid request, and each other one to the ``quarantine``."""
 
     def answer(checked: DataFrame, batch_id: int) -> None:
         checked.persist()
         try:
-            append_once(responses_to(checked, model, calibrated), batch_id, out_dir, RESPONSES)
+            append_once(responses_to(checked, model, policy), batch_id, out_dir, RESPONSES)
             append_once(refused(checked), batch_id, out_dir, QUARANTINE)
         finally:
             checked.unpersist()

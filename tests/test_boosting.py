@@ -6,8 +6,15 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from riskloom.models import TreeEnsemble
-from riskloom.operators.boosting import BOOSTED_TREES, TreeParams, boost, export_nodes, fit_trees, prepare_training
+from riskloom.operators.boosting import (
+    BOOSTED_TREES,
+    TreeParams,
+    best_stage,
+    boost,
+    export_trees,
+    fit_trees,
+    prepare_training,
+)
 from riskloom.operators.explain import rank_features
 from riskloom.operators.sampling import with_split
 from riskloom.operators.tuning import BOOSTED_SPACE, Search, cross_validate_trees, draw_settings
@@ -24,9 +31,7 @@ def test_exported_trees_predict_what_mllib_predicts(spark, category_rates):
     held_back = F.col("sk_id_curr") % 4 == 0
     data = prepare_training(rows, held_back, category_rates)
     fitted = boost(data, params)
-    model = TreeEnsemble(
-        features=data.features, intercept=0.0, nodes=export_nodes(data, fitted), category_rates=data.category_rates
-    )
+    model = export_trees(data, fitted)
     assert model.text_inputs == {"kind", "employer"}
 
     by_mllib = fitted.transform(data.vectors.where(held_back)).select(
@@ -60,6 +65,22 @@ def test_mart_trees_rank_well_are_centred_and_can_be_reloaded(spark, tmp_path, q
     assert len(model.features) == 120
 
 
+def test_patience_bridges_a_dip_only_of_its_own_length():
+    areas = [0.6, 0.7, 0.7, 0.65, 0.8]
+    assert [best_stage(areas, patience) for patience in (1, 2, 3)] == [2, 2, 5]
+
+
+def test_a_patient_fit_keeps_the_trees_that_rank_the_stopping_rows_best(spark):
+    rows, held_back = planted_signal(spark), F.col("sk_id_curr") % 4 == 0
+    params = replace(QUICK, patience=3, max_trees=30)
+    data = prepare_training(rows, held_back, category_rates=False)
+    every_tree = export_trees(data, boost(data, params))
+    labels, stages = zip(*tuples(rows.where(held_back).select("target", every_tree.staged_log_odds(rows))), strict=True)
+    kept = best_stage([pairwise_auc(labels, stage) for stage in np.transpose(stages)], 3)
+    assert 1 < kept < 30
+    assert fit_trees(rows, params, decides_stop=held_back).trees == every_tree.trees[:kept]
+
+
 def test_cross_validation_ignores_the_holdout(spark):
     split = with_split(planted_signal(spark))
     tampered = split.withColumn("target", F.expr("if(split = 'test', 1 - target, target)"))

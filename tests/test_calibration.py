@@ -5,7 +5,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskloom.kernels.fitting import pool_violators
-from riskloom.operators.calibration import apply_isotonic, calibrator_from, compare_calibrators, fit_isotonic, fit_sigmoid
+from riskloom.operators.calibration import (
+    apply_isotonic,
+    calibrator_from,
+    compare_calibrators,
+    fit_isotonic,
+    fit_sigmoid,
+)
 from riskloom.operators.small_tables import local_table
 from riskloom.plans import inputs, validation
 from riskloom.session import session_setting

@@ -17,13 +17,13 @@ from tests.support import data_dir, tuples
 COLUMNS = "id bigint, amount double, note string"
 
 AWKWARD_TEXT = [
-    *(" padded ", "\ttab", " ", "007", "xna", " XNA", "null", "#comment", "Mühle 😀", "﻿mark", "long" * 20_000),
-    *("a,b", ",", '"', '""', 'say "hi"', '"quoted"', '",', "back\\slash", "ends\\", '\\"', "\\,"),
+    *(" padded ", "\ttab", " ", "007", "xna", " XNA", "null", "#comment", "Mühle 😀", "\ufeffmark", "long" * 20_000),
+    *("a,b", ",", '"', '""', 'say "hi"', '"quoted"', '",', "back\\slash", "ends\\", '\\"', "\\,", "nul\x00", "\u2028"),
 ]
 LINE_BREAKS = ["two\nlines", "windows\r\nbreak", "lone\rreturn", "\n", "\n\nblank lines\n\n", 'quote"\n"break']
 
 
-@pytest.mark.parametrize("texts", [AWKWARD_TEXT, AWKWARD_TEXT + LINE_BREAKS], ids=["single lines", "line breaks"])
+@pytest.mark.parametrize("texts", [AWKWARD_TEXT, AWKWARD_TEXT + LINE_BREAKS, *([text] for text in LINE_BREAKS)])
 def test_text_and_numbers_survive_a_trip_through_csv(spark, tmp_path, texts):
     rows = [(2**62 + no, no / 7 * 1e-9, text) for no, text in enumerate(texts)] + [(None, None, None)] * 2
     table = local_table(spark, rows, COLUMNS)
@@ -40,10 +40,21 @@ def test_both_null_tokens_count_quoted_or_not(spark, tmp_path, line_end):
     assert tuples(read_csv(spark, str(tmp_path / "t.csv"))) == expected
 
 
-def test_a_file_with_other_columns_is_refused(spark, tmp_path):
-    (tmp_path / "t.csv").write_text("amount,id,note\n1,2,x\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        tuples(read_csv(spark, str(tmp_path / "t.csv"), StructType.fromDDL(COLUMNS)))
+def test_columns_are_found_by_name(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("Amount,EXTRA,ID\n1,x,2\n")
+    rows = read_csv(spark, str(tmp_path / "t.csv"), StructType.fromDDL(COLUMNS))
+    assert (rows.columns, tuples(rows)) == (["id", "amount"], [(2, 1.0)])
+
+
+@pytest.mark.parametrize(
+    ("second_file", "complaint"),
+    [("amount,id,note\n1,2,x\n", "header does not conform"), ("id,amount,note\n1,two,x\n", "MALFORMED")],
+)
+def test_unequal_headers_and_malformed_records_are_refused(spark, tmp_path, second_file, complaint):
+    (tmp_path / "a.csv").write_text("id,amount,note\n1,2,x\n")
+    (tmp_path / "b.csv").write_text(second_file)
+    with pytest.raises(Py4JJavaError, match=complaint):
+        tuples(read_csv(spark, str(tmp_path), StructType.fromDDL(COLUMNS)))
 
 
 def deliver(folder, tables):
@@ -64,6 +75,10 @@ def test_staging_reuses_finished_tables_and_redoes_unfinished_ones(spark, tmp_pa
     with pytest.raises(FileNotFoundError, match=r": pos_cash_balance\.$"):
         stage_raw_tables(spark, str(tmp_path / "raw"), str(staging))
 
+    (tmp_path / "raw" / "POS_CASH_balance.csv").write_text("CLIENT,SK_DPD\n1,1\n")
+    with pytest.raises(ValueError, match="lacks the columns sk_id_curr"):
+        stage_raw_tables(spark, str(tmp_path / "raw"), str(staging))
+
     deliver(tmp_path / "raw", ["POS_CASH_balance"])
     for raw_dir in ("raw", "nothing delivered"):
         staged = stage_raw_tables(spark, str(tmp_path / raw_dir), str(staging))

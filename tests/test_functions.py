@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.dates import utc_date, utc_month
 from riskloom.functions.numeric import distinct_ascending, double_array, floor_at_zero, interpolate, safe_divide
 from riskloom.functions.parsing import parse_decimal, parse_integer, parse_whole_number
-from riskloom.functions.reasons import readable_number, reason_label, strongest_reasons
+from riskloom.functions.reasons import readable_number, reason_label
 from riskloom.functions.risk import PointScale, age_band, credit_score, risk_segment
 from riskloom.functions.text import string_array, unknown_to_null
 from riskloom.operators.small_tables import local_table
@@ -95,21 +95,6 @@ def test_reason_labels():
     assert reason_label("ext_source_3_mean", None) == "ext_source_3_mean"
 
 
-@pytest.mark.parametrize(
-    ("contributions", "expected"),
-    [
-        ([0.5, 0.3, -0.4, -0.1], [0, 1, 2, 3]),
-        ([0.1, 0.2, 0.3, 0.0], [2, 1]),
-        ([0.2, 0.2, 0.2, -1e-12], [0, 1]),
-        ([-0.2, -0.2, -0.2, -0.3], [3, 0]),
-        ([0.0, 0.0, 0.0, 0.0], []),
-    ],
-)
-def test_strongest_reasons_balance_signs_and_break_ties_by_position(apply, contributions, expected):
-    picked = apply(lambda parts: strongest_reasons(parts, 4, 2), [contributions], "array<double>")[0]
-    assert picked == [{"contribution": contributions[no], "feature_no": no} for no in expected]
-
-
 def test_parsers_are_strict(apply):
     junk = ["", " 1", "1 ", "1\n", "NaN", "Infinity", "1e999", "1d", "0x10", "1,000", "1_0", "٣", ".", "-", None]
     for parser in (parse_integer, parse_decimal, parse_whole_number):

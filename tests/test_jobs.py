@@ -115,7 +115,7 @@ def test_the_remaining_commands_store_their_results(spark, mart_dir, tmp_path):
     run("stream-requests", input=f"{source}/score_requests.parquet", model=source, alias="challenger", out=tmp_path)
     run("rollup", data=source, spec=tmp_path / "spec.json", out=tmp_path)
     run("query", "target_rate", data=source, out=tmp_path)
-    for table in ("scores", "stressed_scores", "responses", "b_features", "result"):
+    for table in ("scores", "stressed_scores", "responses", "rollup", "result"):
         assert not read_table(spark, str(tmp_path), table).isEmpty()
     with pytest.raises(SystemExit, match="Neither staged"):
         run("ingest", raw=tmp_path, staging=tmp_path)

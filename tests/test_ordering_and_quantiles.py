@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.ordering import running_totals, with_bin, with_rank
 from riskloom.operators.profiling import describe, histograms, label_correlations, missingness, placeholder_share
-from riskloom.operators.quantiles import covering, exact_quantiles, interpolated, nearest
+from riskloom.operators.quantiles import covering, interpolated, nearest, quantiles
 from riskloom.operators.small_tables import local_table
 from riskloom.plans.profiles import numeric_summary_approx
 from riskloom.sources.tables import read_table
@@ -56,9 +56,9 @@ def test_ranks_treat_noise_as_ties_and_put_nulls_last(spark):
 def test_exact_quantiles_equal_those_of_the_sorted_values(spark, many_ranges, position, parts, max_values_per_task):
     samples = awkward_samples()
     rows = local_table(spark, [(g, x) for g, sample in samples.items() for x in sample], "g string, value double")
-    found = tuples(exact_quantiles(rows, ["g"], parts, position, max_values_per_task=max_values_per_task))
+    found = tuples(quantiles(rows, ["g"], parts, position, max_values_per_task=max_values_per_task))
     assert {group for group, _, _ in found} == set(samples)
-    for group, n, quantiles in found:
+    for group, n, values in found:
         ordered, k = np.sort(samples[group]), np.arange(parts + 1)
         below, beyond = np.divmod(k * (n - 1), parts)
         expected = {
@@ -66,21 +66,32 @@ def test_exact_quantiles_equal_those_of_the_sorted_values(spark, many_ranges, po
             nearest: ordered[np.floor(k * (n - 1) / parts + 0.5).astype(int)],
             covering: ordered[np.maximum(np.ceil(k * n / parts).astype(int) - 1, 0)],
         }[position]
-        assert (n, quantiles) == (len(ordered), pytest.approx(expected, rel=1e-13, abs=0))
+        assert (n, values) == (len(ordered), pytest.approx(expected, rel=1e-13, abs=0))
+
+
+@pytest.mark.parametrize("rank_error", [0.001, 0.02, 0.5])
+def test_approximate_quantiles_are_values_within_the_rank_error(spark, rank_error):
+    samples = awkward_samples() | {"dense": np.random.default_rng(6).uniform(1, 1.2, 20_000)}
+    rows = local_table(spark, [(g, x) for g, sample in samples.items() for x in sample], "g string, value double")
+    for group, n, values in tuples(quantiles(rows, ["g"], 10, covering, rank_error=rank_error)):
+        ordered = np.sort(samples[group])
+        assert (values[0], values[10]) == (ordered[0], ordered[-1])
+        for k, value in enumerate(values):
+            assert np.abs(np.flatnonzero(ordered == value) + 1 - k * n / 10).min() <= rank_error * n + 1
 
 
 def test_summaries_of_empty_single_and_constant_columns(spark):
     rows = [(None, 4.0, 0.1), (None, float("nan"), 0.1), (None, None, 0.1)]
     table = local_table(spark, rows, "empty double, single double, constant double")
-    for exact in (True, False):
-        assert tuples(describe(table, exact=exact), "feature", "n", "null_count", "std", "p50") == [
+    for rank_error in (0.0, 0.1):
+        assert tuples(describe(table, rank_error=rank_error), "feature", "n", "null_count", "std", "p50") == [
             ("constant", 3, 0, 0.0, 0.1),
             ("empty", 0, 3, None, None),
             ("single", 1, 2, None, 4.0),
         ]
 
 
-def test_sketched_quartiles_stay_within_their_rank_error(spark):
+def test_approximate_quartiles_stay_within_their_rank_error(spark):
     payments = read_table(spark, data_dir("sf0.1"), "installments_payments").toArrow()
     summary = numeric_summary_approx(spark, data_dir("sf0.1")).collect()
     assert len(summary) == 4

@@ -3,7 +3,7 @@ from dataclasses import replace
 import pytest
 
 from riskloom.models import CategoryRate, SigmoidMap
-from riskloom.operators.scoring import score_rows
+from riskloom.operators.scoring import CALIBRATED, score_rows
 from riskloom.sources.registry import ModelNotFoundError, ModelRegistry
 from tests.support import data_dir
 
@@ -48,4 +48,4 @@ def test_a_missing_model_is_a_clear_error(spark, tmp_path):
 
 def test_calibration_is_not_silently_skipped(spark):
     with pytest.raises(ValueError, match="no calibrator"):
-        score_rows(spark.range(1), ModelRegistry(spark, data_dir("sf0.001")).load("challenger"), calibrated=True)
+        score_rows(spark.range(1), ModelRegistry(spark, data_dir("sf0.001")).load("challenger"), CALIBRATED)

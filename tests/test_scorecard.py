@@ -2,10 +2,15 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from riskloom.operators.sampling import with_folds, with_split
-from riskloom.operators.scorecard import cross_validate_scorecard, evidence_rows, fit_scorecard, points_table, with_points
+from riskloom.operators.scorecard import (
+    cross_validate_scorecard,
+    evidence_rows,
+    fit_scorecard,
+    points_table,
+    with_points,
+)
 from riskloom.operators.small_tables import local_table
 from riskloom.plans import inputs, scorecards
 from riskloom.sources.csv_files import read_csv

@@ -7,9 +7,10 @@ from itertools import combinations, count
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.functions.risk import PointScale
 from riskloom.models import CategoryRate, Feature, IsotonicMap, Node, TreeEnsemble
-from riskloom.operators.explain import count_adverse_reasons, explain_extremes, rank_features
-from riskloom.operators.scoring import score_rows
+from riskloom.operators.explain import count_adverse_reasons, explain_extremes, rank_features, with_strongest
+from riskloom.operators.scoring import CALIBRATED, ScoringPolicy, score_rows
 from riskloom.operators.small_tables import local_table
 from tests.support import tuples
 
@@ -89,6 +90,21 @@ def test_log_odds_and_shapley_values_equal_their_definitions(spark, features, de
         assert model.base_value + sum(row.parts) == pytest.approx(row.z, abs=1e-8)
 
 
+@pytest.mark.parametrize(
+    ("contributions", "expected"),
+    [
+        ([0.5, 0.3, -0.4, -0.1], [0, 1, 2, 3]),
+        ([0.1, 0.2, 0.3, 0.0], [2, 1]),
+        ([0.2, 0.2, 0.2, -1e-12], [0, 1]),
+        ([-0.2, -0.2, -0.2, -0.3], [3, 0]),
+        ([0.0, 0.0, 0.0, 0.0], []),
+    ],
+)
+def test_strongest_reasons_balance_signs_and_break_ties_by_position(spark, contributions, expected):
+    picked = with_strongest(local_table(spark, [(contributions,)], "parts array<double>"), "parts", 4, 2).first()
+    assert [(part, abs(place)) for part, place in picked.strongest] == [(contributions[no], no) for no in expected]
+
+
 def stump(tree_no, feature, threshold, left, right):
     return [
         Node(tree_no, 0, feature, threshold, null_left=True, left_no=1, right_no=2, cover=2),
@@ -113,7 +129,7 @@ INPUTS = "sk_id_curr int, ext_source_3 double, amt_credit bigint, kind string"
 
 
 def test_a_decision_comes_with_readable_reasons(spark):
-    answer = score_rows(local_table(spark, [(1, 0.15, None, "risky")], INPUTS), STUMPS, calibrated=True).first()
+    answer = score_rows(local_table(spark, [(1, 0.15, None, "risky")], INPUTS), STUMPS, CALIBRATED).first()
     assert answer.raw_pd == pytest.approx(1 / (1 + math.exp(1.4)))
     assert (answer.segment, answer.model_version) == ("medium", "9")
     assert (answer.risk_up, answer.risk_down) == ("ext_source_3,kind", "amt_credit")
@@ -124,6 +140,12 @@ def test_a_decision_comes_with_readable_reasons(spark):
     ]
 
 
+def test_the_policy_sets_scale_segments_and_the_number_of_reasons(spark):
+    policy = ScoringPolicy(scale=PointScale(100, 1, 10), medium_from=0.2, high_from=0.4, reasons_per_side=1)
+    answer = score_rows(local_table(spark, [(1, 0.15, None, "risky")], INPUTS), STUMPS, policy).first()
+    assert (answer.score, answer.segment, answer.risk_up) == (120, "low", "ext_source_3")
+
+
 def test_inputs_are_aligned_with_the_model(spark):
     rows = local_table(
         spark, [(1, "x", "5000"), (2, "x", "lots"), (3, "x", "NaN")], "no int, extra string, amt_credit string"
@@ -135,7 +157,7 @@ def test_portfolio_explanations(spark):
     rows = local_table(
         spark, [(4, 0.1, 5000, None), (3, 0.2, 6000, None), (2, 0.9, 10, "other"), (1, 0.9, 10, "risky")], INPUTS
     )
-    scored = score_rows(rows, STUMPS, calibrated=True)
+    scored = score_rows(rows, STUMPS, CALIBRATED)
     assert set(tuples(explain_extremes(scored, STUMPS, "pd"), "case_name", "sk_id_curr")) == {
         ("highest", 3), ("lowest", 1)
     }
