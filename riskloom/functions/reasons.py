@@ -46,7 +46,7 @@ def readable_number(value: Column) -> Column:
         .when(F.abs(value) >= 1e15, _whole_number(F.rint(value)))
         .when(F.abs(value) >= 100, F.rint(value).cast("bigint").cast("string"))
         .when(F.abs(three_digits) >= 1e-4, formatted(three_digits, "0.######"))
-        .otherwise(F.lower(formatted(value, "0.##E00")))
+        .otherwise(F.translate(formatted(value, "0.##E00"), "E", "e"))
     )
 
 

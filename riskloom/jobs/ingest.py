@@ -10,10 +10,10 @@ from pyspark.sql.types import StringType
 
 from riskloom.columns import KEY, LABEL
 from riskloom.functions.text import quoted, string_array
-from riskloom.operators.small_tables import materialize
 from riskloom.session import run_concurrently
 from riskloom.sources.csv_files import parse_lines, read_csv
 from riskloom.sources.schemas import RAW_SCHEMAS
+from riskloom.sources.scratch import materialize
 from riskloom.sources.storage import exists, is_complete, join_path
 from riskloom.sources.tables import read_raw_tables, table_path, write_table
 

@@ -22,9 +22,9 @@ from riskloom.operators.drift import (
     shared_features,
     with_drift_rank,
 )
-from riskloom.operators.small_tables import materialize
 from riskloom.sources.registry import CHAMPION, ModelRegistry
 from riskloom.sources.reports import write_report
+from riskloom.sources.scratch import materialize
 from riskloom.sources.storage import join_path
 from riskloom.sources.tables import read_table, write_table
 

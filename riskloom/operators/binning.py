@@ -30,7 +30,7 @@ from riskloom.operators.long_form import (
 )
 from riskloom.operators.ordering import running_totals, with_bin, with_rank
 from riskloom.operators.quantiles import covering, quantiles
-from riskloom.operators.small_tables import lookup_table
+from riskloom.sources.small_tables import lookup_table
 
 FINE_BINS = 20
 # Supervised binning chooses among more cut points than the fine table shows. They need not be evenly spaced.

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 
 from riskloom.columns import feature_columns
-from riskloom.operators.small_tables import local_table
+from riskloom.sources.small_tables import local_table
 
 SCHEMA_VERSION = 1
 

@@ -11,7 +11,7 @@ from riskloom.functions.text import quoted, string_array
 from riskloom.models import Model
 from riskloom.operators.long_form import FEATURE_NO, with_feature_name
 from riskloom.operators.ordering import with_rank
-from riskloom.operators.small_tables import materialize
+from riskloom.sources.scratch import materialize
 
 REASONS_PER_SIDE = 3
 REASONS_PER_EXAMPLE = 6

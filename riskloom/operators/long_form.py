@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.text import NULL_CATEGORY, quoted
-from riskloom.operators.small_tables import local_table
+from riskloom.sources.small_tables import local_table
 
 FEATURE_NO = "feature_no"
 PER_FEATURE = (FEATURE_NO,)

@@ -3,12 +3,19 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.columns import KEY
+from riskloom.columns import IS_TRAIN, KEY, LABEL, feature_columns
 from riskloom.operators import history
 from riskloom.operators.applications import prepare_applications
 
 
+def _bundled(df: DataFrame, name: str) -> DataFrame:
+    """The features of ``df`` as one struct, which each join copies as a block instead of field by field."""
+    features = feature_columns(df)
+    return df.withColumn(name, F.struct(*features)).drop(*features)
+
+
 def assemble_mart(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Join the applications to the five history roll-ups.
 
@@ -18,14 +25,14 @@ def assemble_mart(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each history is reduced to one row per client before it is joined, which removes hot keys and leaves
     it partitioned by client. The applications are shuffled once, and all five joins share one stage.
     """
-    rollups = [
-        history.roll_up_bureau(tables["bureau"], tables["bureau_balance"]),
-        history.roll_up_previous(tables["previous_application"]),
-        history.roll_up_installments(tables["installments_payments"]),
-        history.roll_up_pos(tables["pos_cash_balance"]),
-        history.roll_up_cards(tables["credit_card_balance"]),
-    ]
-    mart = prepare_applications(tables["application_train"], tables["application_test"])
-    for rollup in rollups:
-        mart = mart.join(rollup.hint("merge"), KEY, "left")
-    return mart
+    rollups = {
+        "bureau": history.roll_up_bureau(tables["bureau"], tables["bureau_balance"]),
+        "previous": history.roll_up_previous(tables["previous_application"]),
+        "installments": history.roll_up_installments(tables["installments_payments"]),
+        "pos": history.roll_up_pos(tables["pos_cash_balance"]),
+        "cards": history.roll_up_cards(tables["credit_card_balance"]),
+    }
+    mart = _bundled(prepare_applications(tables["application_train"], tables["application_test"]), "form")
+    for name, rollup in rollups.items():
+        mart = mart.join(_bundled(rollup, name).hint("merge"), KEY, "left")
+    return mart.select(KEY, "form.*", IS_TRAIN, LABEL, *[f"{name}.*" for name in rollups])

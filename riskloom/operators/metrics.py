@@ -13,7 +13,7 @@ from riskloom.columns import KEY, LABEL, PD
 from riskloom.functions.numeric import double_array, exact
 from riskloom.functions.risk import credit_score, risk_segment
 from riskloom.operators.ordering import running_totals, with_bin
-from riskloom.operators.small_tables import materialize
+from riskloom.sources.scratch import materialize
 
 RANKING_METRICS = ("roc_auc", "gini", "ks", "pr_auc")
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import just_below
-from riskloom.operators.small_tables import join_groups, materialize
+from riskloom.sources.scratch import materialize
+from riskloom.sources.small_tables import join_groups
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column], counts: Sequence[str]) -> DataFrame:

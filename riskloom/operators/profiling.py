@@ -9,16 +9,10 @@ from riskloom.columns import LABEL, numeric_features
 from riskloom.functions.numeric import share_or_zero
 from riskloom.functions.text import quoted
 from riskloom.operators.applications import NO_JOB_PLACEHOLDER, labelled_rows
-from riskloom.operators.long_form import (
-    FEATURE_NO,
-    PER_FEATURE,
-    for_every_feature,
-    numeric_values,
-    with_feature_name,
-)
+from riskloom.operators.long_form import FEATURE_NO, PER_FEATURE, for_every_feature, numeric_values, with_feature_name
 from riskloom.operators.ordering import with_bin, with_rank
 from riskloom.operators.quantiles import covering, nearest, quantiles
-from riskloom.operators.small_tables import collect_small, local_table
+from riskloom.sources.small_tables import collect_small, local_table
 
 
 def class_balance(df: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordering import running_totals
-from riskloom.operators.small_tables import join_groups, lookup_table
+from riskloom.sources.small_tables import join_groups, lookup_table
 
 CELLS_PER_E_FOLD = 512
 # The natural logarithm of every finite, positive double lies between -750 and 750.

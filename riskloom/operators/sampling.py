@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import FOLD, KEY, LABEL, SPLIT, SPLIT_ROLE
 from riskloom.operators.applications import labelled_rows
-from riskloom.operators.small_tables import collect_small, local_table
+from riskloom.sources.small_tables import collect_small, local_table
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -25,8 +25,8 @@ CALIBRATION_SHARE = 0.2
 EARLY_STOP_SHARE = 0.15
 MIN_HOLDOUT_SAMPLE = 500
 
-# The leading bits of the hash name one of 4,096 equally filled buckets.
-BUCKET_BITS = 12
+# The leading bits of the hash name one of 1,024 equally filled buckets.
+BUCKET_BITS = 10
 
 # From the size of each class to the sizes of its parts.
 PartSizes = Callable[[Mapping[int, int]], Mapping[int, list[int]]]

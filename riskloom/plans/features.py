@@ -9,7 +9,7 @@ from riskloom.operators import history
 from riskloom.operators.encoding import learn_dictionary, with_codes
 from riskloom.operators.rollups import Measure, RollupSpec, Tally, roll_up
 from riskloom.plans import inputs
-from riskloom.sources.storage import output_folder
+from riskloom.sources.scratch import output_folder
 from riskloom.sources.tables import read_table
 
 # A specification as a user would write it. Not every feed has penalties; that entry is then skipped.

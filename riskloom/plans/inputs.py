@@ -12,9 +12,9 @@ from riskloom.operators.mart import assemble_mart
 from riskloom.operators.metrics import with_outcomes
 from riskloom.operators.requests import REQUEST_ID, accepted_features, distinct_requests
 from riskloom.operators.sampling import with_split
-from riskloom.operators.small_tables import materialize
 from riskloom.sources.registry import CHALLENGER, CHAMPION, ModelRegistry
-from riskloom.sources.tables import read_raw_tables, read_table, scratch_table
+from riskloom.sources.scratch import materialize, scratch_table
+from riskloom.sources.tables import read_raw_tables, read_table
 
 PER_MODEL = ("model_name",)
 PER_MODEL_AND_COHORT = ("model_name", "cohort")

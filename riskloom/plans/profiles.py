@@ -9,9 +9,8 @@ from riskloom.jobs.exploration import explore_mart, key_histograms
 from riskloom.jobs.mart import store_mart
 from riskloom.operators.profiling import class_balance, describe, label_correlations, missingness, placeholder_share
 from riskloom.operators.quantiles import RANK_ERROR
-from riskloom.operators.small_tables import materialize
 from riskloom.plans import inputs
-from riskloom.sources.storage import output_folder
+from riskloom.sources.scratch import materialize, output_folder
 from riskloom.sources.tables import read_table
 
 PAYMENT_COLUMNS = ("days_instalment", "days_entry_payment", "amt_instalment", "amt_payment")

@@ -10,10 +10,10 @@ from riskloom.operators.applications import labelled_rows
 from riskloom.operators.binning import bin_categories, bin_numbers, class_totals, fine_evidence, rank_by_information
 from riskloom.operators.explain import reason_rows, with_reasons
 from riskloom.operators.sampling import in_train
-from riskloom.operators.small_tables import local_table, materialize
 from riskloom.plans import inputs
 from riskloom.sources.registry import ModelRegistry
-from riskloom.sources.storage import output_folder
+from riskloom.sources.scratch import materialize, output_folder
+from riskloom.sources.small_tables import local_table
 
 
 def numeric_binning(spark: SparkSession, data_dir: str) -> DataFrame:

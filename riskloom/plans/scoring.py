@@ -10,10 +10,10 @@ from riskloom.operators.applications import labelled_rows
 from riskloom.operators.metrics import calibration_errors, discrimination
 from riskloom.operators.requests import REQUEST_FEATURES, REQUEST_ID
 from riskloom.operators.scoring import CALIBRATED, predictions_of, score_rows, segment_matrix, with_score_and_segment
-from riskloom.operators.small_tables import local_table, materialize
 from riskloom.plans import inputs
 from riskloom.sources.registry import CHALLENGER, CHAMPION, ModelRegistry
-from riskloom.sources.storage import output_folder
+from riskloom.sources.scratch import materialize, output_folder
+from riskloom.sources.small_tables import local_table
 from riskloom.sources.tables import read_table
 
 

@@ -15,7 +15,7 @@ from riskloom.operators.sampling import (
     with_split,
 )
 from riskloom.plans import inputs
-from riskloom.sources.storage import output_folder
+from riskloom.sources.scratch import output_folder
 from riskloom.sources.tables import read_table, write_table
 
 

@@ -16,7 +16,8 @@ from riskloom.operators.requests import REQUEST_FEATURES, REQUEST_ID
 from riskloom.operators.scoring import DECISION_COLUMNS
 from riskloom.plans import inputs
 from riskloom.sources.schemas import SCHEMAS
-from riskloom.sources.storage import is_complete, output_folder
+from riskloom.sources.scratch import output_folder
+from riskloom.sources.storage import is_complete
 from riskloom.sources.tables import read_table, table_path
 from riskloom.streaming import payments, requests
 from riskloom.streaming.feeds import read_feed

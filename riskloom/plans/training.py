@@ -14,7 +14,7 @@ from riskloom.operators.sampling import in_train
 from riskloom.operators.tuning import TRIALS, cross_validate_trees, tune_trees
 from riskloom.plans import inputs
 from riskloom.sources.registry import ModelRegistry
-from riskloom.sources.storage import output_folder
+from riskloom.sources.scratch import output_folder
 
 
 def _fit_and_predict(spark: SparkSession, data_dir: str, out_dir: str | None, params: TreeParams) -> DataFrame:

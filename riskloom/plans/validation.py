@@ -9,7 +9,7 @@ from riskloom.jobs.evaluation import store_calibration
 from riskloom.operators import fairness, metrics
 from riskloom.operators.calibration import apply_isotonic, compare_calibrators, fit_isotonic, fit_sigmoid
 from riskloom.plans.inputs import PER_MODEL, PER_MODEL_AND_COHORT, outcomes
-from riskloom.sources.storage import output_folder
+from riskloom.sources.scratch import output_folder
 from riskloom.sources.tables import read_table
 
 HOLDOUT = "holdout"

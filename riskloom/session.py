@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Parsing and explaining cost much per byte, so even small shuffles are worth spreading over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM never compiles a method above 8,000 bytes, so stages over many features must be split up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Folds and micro-batches repeat the same stages, more of them than the default cache holds.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models import Bin, CategoryRate, Feature, IsotonicMap, Model, Node, Scorecard, SigmoidMap, TreeEnsemble
-from riskloom.operators.small_tables import collect_small, local_table
+from riskloom.sources.small_tables import collect_small, local_table
 from riskloom.sources.storage import exists
 from riskloom.sources.tables import table_path
 

@@ -1,4 +1,4 @@
-"""The only places where data leaves the executors or is broadcast. Each checks the size first."""
+"""Collect and broadcast tables of parameters and results, always behind a check of their size."""
 
 from collections.abc import Iterable, Sequence
 from typing import Any
@@ -9,18 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskloom.sources.storage import shared_folder
+from riskloom.sources.scratch import materialize
 
 MAX_SMALL_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder. The result outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows known to the caller, such as a model's bins. It starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

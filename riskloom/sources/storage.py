@@ -1,18 +1,10 @@
-"""Paths, small text files and the shared scratch folder, on any file system that Spark can reach."""
+"""Paths and small text files, on any file system that Spark can reach."""
 
-import atexit
 import json
-import tempfile
-import threading
-import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-_choosing_folder = threading.Lock()
-
 
 def join_path(folder: str, *names: str) -> str:
     """Join path parts with slashes, which suits URIs as well as local paths."""
@@ -24,40 +16,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI."""
     files, location = _locate(spark, path)
     return files.makeQualified(location).toString()
 
 
-def _temporary_folder() -> str:
-    folder = tempfile.TemporaryDirectory(prefix="riskloom-", ignore_cleanup_errors=True)
-    atexit.register(folder.cleanup)
-    return folder.name
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a session on a single machine may leave the setting out; it gets a temporary folder that lasts
-    as long as the process.
-    """
-    context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
-    with _choosing_folder:
-        current = context.getCheckpointDir() or ""
-        if configured and not current.startswith(join_path(_qualified(spark, configured), "")):
-            context.setCheckpointDir(configured)
-        elif not current and context.master.startswith("local"):
-            context.setCheckpointDir(_temporary_folder())
-        elif not current:
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        return context.getCheckpointDir()
-
-
-def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """``out_dir`` if one is given, else a new folder in the shared scratch space."""
-    return out_dir or join_path(shared_folder(spark), f"output-{uuid.uuid4().hex[:12]}")
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     files, location = _locate(spark, path)

@@ -13,7 +13,7 @@ from riskloom.operators.drift import ALERT_ABOVE, FrozenBaseline
 from riskloom.operators.long_form import numeric_cells, with_feature_name
 from riskloom.operators.requests import accepted_features, check_requests, refused
 from riskloom.operators.scoring import DEFAULT_POLICY, ScoringPolicy, score_rows
-from riskloom.operators.small_tables import local_table
+from riskloom.sources.small_tables import local_table
 from riskloom.sources.storage import exists
 from riskloom.sources.tables import table_path, write_table
 from riskloom.streaming.feeds import first_deliveries, start

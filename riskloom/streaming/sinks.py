@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.small_tables import collect_small, local_table
+from riskloom.sources.small_tables import collect_small, local_table
 from riskloom.sources.storage import exists, join_path, write_text
 from riskloom.sources.tables import table_path, write_table
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from riskloom.kernels.fitting import best_monotone_cuts
 from riskloom.operators.binning import bin_categories, bin_numbers, fine_evidence, rank_by_information
-from riskloom.operators.small_tables import local_table
 from riskloom.plans import inputs, scorecards
+from riskloom.sources.small_tables import local_table
 from tests.support import data_dir, tuples
 
 

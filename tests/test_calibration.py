@@ -12,9 +12,9 @@ from riskloom.operators.calibration import (
     fit_isotonic,
     fit_sigmoid,
 )
-from riskloom.operators.small_tables import local_table
 from riskloom.plans import inputs, validation
 from riskloom.session import session_setting
+from riskloom.sources.small_tables import local_table
 from riskloom.sources.tables import read_table
 from tests.support import data_dir, ridge_logistic, tuples
 

@@ -7,10 +7,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
 from riskloom.jobs.ingest import stage_raw_tables
-from riskloom.operators.small_tables import local_table
 from riskloom.plans.features import application_csv_load
 from riskloom.sources.csv_files import parse_lines, read_csv, write_csv
 from riskloom.sources.schemas import RAW_SCHEMAS
+from riskloom.sources.small_tables import local_table
 from riskloom.sources.tables import read_table
 from tests.support import data_dir, tuples
 

@@ -3,8 +3,8 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import encoding
 from riskloom.operators.encoding import CategoryStatistics, Vocabulary, learn_dictionary, with_codes
-from riskloom.operators.small_tables import local_table
 from riskloom.plans.training import category_default_rates
+from riskloom.sources.small_tables import local_table
 from tests.support import data_dir, planted_signal, tuples
 
 

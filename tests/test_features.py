@@ -9,8 +9,8 @@ from riskloom.operators import history
 from riskloom.operators.applications import prepare_applications
 from riskloom.operators.catalog import catalog_of
 from riskloom.operators.rollups import STATISTICS, Measure, RollupSpec, Statistic, roll_up
-from riskloom.operators.small_tables import local_table
 from riskloom.plans import features, inputs
+from riskloom.sources.small_tables import local_table
 from riskloom.sources.tables import write_jdbc
 from tests.support import data_dir, tuples
 

@@ -11,7 +11,7 @@ from riskloom.functions.parsing import parse_decimal, parse_integer, parse_whole
 from riskloom.functions.reasons import readable_number, reason_label
 from riskloom.functions.risk import PointScale, age_band, credit_score, risk_segment
 from riskloom.functions.text import string_array, unknown_to_null
-from riskloom.operators.small_tables import local_table
+from riskloom.sources.small_tables import local_table
 
 
 @pytest.fixture

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import metrics
 from riskloom.operators.fairness import gaps_between_groups, gaps_by_cutoff, group_rates
-from riskloom.operators.small_tables import local_table
 from riskloom.plans import validation
+from riskloom.sources.small_tables import local_table
 from tests.support import data_dir, pairwise_auc, tuples
 
 SCORED = "target int, pd double"

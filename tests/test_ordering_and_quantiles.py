@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from riskloom.operators.ordering import running_totals, with_bin, with_rank
 from riskloom.operators.profiling import describe, histograms, label_correlations, missingness, placeholder_share
 from riskloom.operators.quantiles import covering, interpolated, nearest, quantiles
-from riskloom.operators.small_tables import local_table
 from riskloom.plans.profiles import numeric_summary_approx
+from riskloom.sources.small_tables import local_table
 from riskloom.sources.tables import read_table
 from tests.support import data_dir, tuples
 

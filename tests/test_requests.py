@@ -4,8 +4,8 @@ import json
 
 from riskloom.jobs.scoring import answer_requests, screen_requests
 from riskloom.operators.requests import accepted_features, check_requests
-from riskloom.operators.small_tables import local_table
 from riskloom.plans import inputs
+from riskloom.sources.small_tables import local_table
 from riskloom.sources.tables import read_table
 from tests.support import data_dir, tuples
 

@@ -18,10 +18,10 @@ from riskloom.operators.ordering import running_totals
 from riskloom.operators.requests import accepted_features
 from riskloom.operators.sampling import with_split
 from riskloom.operators.scoring import score_rows
-from riskloom.operators.small_tables import collect_small, join_groups, lookup_table
 from riskloom.plans import features, inputs, scorecards, validation
 from riskloom.session import run_concurrently, session_setting
-from riskloom.sources.storage import shared_folder
+from riskloom.sources.scratch import shared_folder
+from riskloom.sources.small_tables import collect_small, join_groups, lookup_table
 from riskloom.sources.tables import read_table
 from tests.support import data_dir, physical_plan, tuples
 

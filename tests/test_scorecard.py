@@ -11,10 +11,10 @@ from riskloom.operators.scorecard import (
     points_table,
     with_points,
 )
-from riskloom.operators.small_tables import local_table
 from riskloom.plans import inputs, scorecards
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.registry import ModelRegistry
+from riskloom.sources.small_tables import local_table
 from tests.support import data_dir, pairwise_auc, planted_signal, ridge_logistic, tuples
 
 

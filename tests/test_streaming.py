@@ -9,9 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.operators.history import roll_up_installments
-from riskloom.operators.small_tables import local_table
 from riskloom.plans import streams
 from riskloom.sources.schemas import SCHEMAS
+from riskloom.sources.small_tables import local_table
 from riskloom.sources.tables import read_table
 from riskloom.streaming import requests, sinks
 from riskloom.streaming.feeds import read_feed

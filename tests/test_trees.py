@@ -11,7 +11,7 @@ from riskloom.functions.risk import PointScale
 from riskloom.models import CategoryRate, Feature, IsotonicMap, Node, TreeEnsemble
 from riskloom.operators.explain import count_adverse_reasons, explain_extremes, rank_features, with_strongest
 from riskloom.operators.scoring import CALIBRATED, ScoringPolicy, score_rows
-from riskloom.operators.small_tables import local_table
+from riskloom.sources.small_tables import local_table
 from tests.support import tuples
 
 TEXTS = ["a", "b", "c", "A", None]
