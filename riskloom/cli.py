@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, fields
 
@@ -167,9 +168,9 @@ def _retrain(spark: SparkSession, args: Args) -> DataFrame:
 
 def _query(spark: SparkSession, args: Args) -> DataFrame:
     """Run a ready-made query and store its result as the table ``result``."""
-    stores_more = "out_dir" in inspect.signature(args.query).parameters
-    result = args.query(spark, args.data, **({"out_dir": args.out} if stores_more else {}))
-    return write_table(result, args.out, "result")
+    given = vars(args) | {"out_dir": args.out}
+    options = {name: given[name] for name in inspect.signature(args.query).parameters if name in given}
+    return write_table(args.query(spark, args.data, **options), args.out, "result")
 
 
 _SCORING = ("alias", "calibrated", "scale", "segments", "reasons")
@@ -209,13 +210,16 @@ def build_parser() -> argparse.ArgumentParser:
         _add_command(commands, name, run, options).set_defaults(run=run)
     queries = _add_command(commands, "query", _query).add_subparsers(required=True, metavar="name")
     for name, query in named_queries().items():
-        _add_command(queries, name, query, ("data", "out")).set_defaults(run=_query, query=query)
+        own = [option for option in inspect.signature(query).parameters if option in ("interval", "seed", "trials")]
+        _add_command(queries, name, query, ("data", "out", *own)).set_defaults(run=_query, query=query)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand and show the first rows of its result."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("riskloom").setLevel(logging.INFO)
     try:
         result = args.run(SparkSession.getActiveSession() or build_session(), args)
     except (FileNotFoundError, ModelNotFoundError) as missing:

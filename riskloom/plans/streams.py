@@ -11,7 +11,6 @@ from riskloom.columns import numeric_features
 from riskloom.jobs.monitoring import BASELINE_TABLE, store_baseline
 from riskloom.jobs.scoring import QUARANTINE, RESPONSES
 from riskloom.operators.drift import FrozenBaseline
-from riskloom.operators.history import roll_up_installments
 from riskloom.operators.requests import REQUEST_FEATURES, REQUEST_ID
 from riskloom.operators.scoring import DECISION_COLUMNS
 from riskloom.plans import inputs
@@ -92,7 +91,6 @@ def stream_installments_rollup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Each client's 14 payment features, kept current in a stored table."""
-    out_dir, table = output_folder(spark, out_dir), "installments_payments"
-    payments.start_payment_features(_feed(spark, data_dir, table), out_dir, interval=interval).awaitTermination()
-    columns = roll_up_installments(read_table(spark, data_dir, table)).schema
-    return read_result(spark, out_dir, payments.PAYMENT_FEATURES, columns)
+    out_dir, feed = output_folder(spark, out_dir), _feed(spark, data_dir, "installments_payments")
+    payments.start_payment_features(feed, out_dir, interval=interval).awaitTermination()
+    return payments.read_payment_features(spark, out_dir)

@@ -34,6 +34,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the visible entries of ``folder``; none if it does not exist."""
+    files, location = _locate(spark, folder)
+    names = [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
+    return [name for name in names if not name.startswith((".", "_"))]
+
+
 def is_complete(spark: SparkSession, table_path: str) -> bool:
     """Whether a write to ``table_path`` ran to its end. Spark adds the marker file last."""
     return exists(spark, join_path(table_path, "_SUCCESS"))

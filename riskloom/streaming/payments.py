@@ -2,24 +2,31 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.columns import KEY
-from riskloom.operators.history import roll_up_installments
+from riskloom.operators.history import INSTALLMENTS, roll_up_installments
+from riskloom.sources.schemas import SCHEMAS
+from riskloom.sources.small_tables import local_table
+from riskloom.sources.storage import join_path
 from riskloom.streaming.feeds import start
-from riskloom.streaming.sinks import UPSERT_BUCKETS, upsert
+from riskloom.streaming.sinks import read_upserted, upsert
 
 PAYMENT_FEATURES = "payment_features"
 
 
-def start_payment_features(
-    payments: DataFrame, out_dir: str, *, buckets: int = UPSERT_BUCKETS, interval: str | None = None
-) -> StreamingQuery:
+def start_payment_features(payments: DataFrame, out_dir: str, *, interval: str | None = None) -> StreamingQuery:
     """Keep ``payment_features`` equal to the batch roll-up of all payments so far.
 
     The same aggregation runs with running sums, counts and extremes as its state, so no payment is read
     twice. After each batch, the clients that it changed are upserted.
     """
-    write = partial(upsert, out_dir=out_dir, name=PAYMENT_FEATURES, key=KEY, buckets=buckets)
+    write = partial(upsert, folder=join_path(out_dir, PAYMENT_FEATURES), key=KEY)
     return start(roll_up_installments(payments), "update", write, out_dir, PAYMENT_FEATURES, interval)
+
+
+def read_payment_features(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The stored table, one row per client, as of the last finished batch."""
+    columns = roll_up_installments(local_table(spark, [], SCHEMAS[INSTALLMENTS.source])).schema
+    return read_upserted(spark, join_path(out_dir, PAYMENT_FEATURES), KEY, columns)

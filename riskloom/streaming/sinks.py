@@ -1,18 +1,20 @@
-"""Idempotent writes of micro-batches to plain Parquet tables."""
+"""Idempotent writes of micro-batches to Parquet."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.sources.small_tables import collect_small, local_table
-from riskloom.sources.storage import exists, join_path, write_text
+from riskloom.sources.small_tables import local_table
+from riskloom.sources.storage import exists, is_complete, join_path, list_folder
 from riskloom.sources.tables import table_path, write_table
 
 BATCH_ID = "batch_id"
-BUCKET = "bucket"
 
-# An upsert rewrites only the buckets that hold a changed key. A bucket may have any number of files.
-UPSERT_BUCKETS = 16
+# Reading an upserted table opens at most this many parts, so a key has at most this many versions.
+MAX_UPSERT_PARTS = 200
+_SNAPSHOT = "snapshot"
 
 
 def read_result(spark: SparkSession, out_dir: str, name: str, schema: str | StructType) -> DataFrame:
@@ -32,23 +34,41 @@ def append_once(rows: DataFrame, batch_id: int, out_dir: str, name: str) -> None
     replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)), out_dir, name, BATCH_ID)
 
 
-def upsert(changed: DataFrame, batch_id: int, out_dir: str, name: str, key: str, buckets: int = UPSERT_BUCKETS) -> None:
-    """Replace or add the rows of ``changed`` by ``key``. ``buckets`` must stay the same for a table's life.
+def _current_parts(spark: SparkSession, folder: str, before_batch: float = math.inf) -> list[str]:
+    """The finished parts of an upserted table, from the newest back to its latest snapshot."""
+    parts = []
+    for name in sorted(list_folder(spark, folder), reverse=True):
+        if int(name.partition("-")[0]) < before_batch and is_complete(spark, join_path(folder, name)):
+            parts.append(join_path(folder, name))
+            if _SNAPSHOT in name:
+                break
+    return parts
+
+
+def _newest_per_key(versions: DataFrame, key: str) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc(BATCH_ID)))
+    return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
 
-    Parquet cannot swap files atomically, and a stop halfway would lose the unchanged rows of a bucket. So
-    the new contents are first written in full beside the table, and a replay copies them in from there.
+def upsert(changed: DataFrame, batch_id: int, folder: str, key: str) -> None:
+    """Replace or add the rows of ``changed`` by ``key`` in the table that ``read_upserted`` returns.
+
+    Rewriting the table for every batch would cost more the longer the stream has run. So a batch stores only
+    its changed rows, until the changes since the last snapshot outnumber its rows or lie in too many parts.
+    Then it writes a new snapshot, and all earlier parts may be expired.
     """
-    spark, pending = changed.sparkSession, f"{name}_pending"
-    changed = changed.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).persist()
-    try:
-        # This also makes the stream commit its state, so it must run on a replay too.
-        touched = [row[BUCKET] for row in collect_small(changed.groupBy(BUCKET).count(), "buckets", buckets)]
-        merged_marker = join_path(table_path(out_dir, pending), f"_batch_{batch_id}")
-        if not exists(spark, merged_marker):
-            stored = read_result(spark, out_dir, name, changed.schema).where(F.col(BUCKET).isin(touched))
-            merged = stored.join(changed, key, "left_anti").unionByName(changed)
-            write_table(merged.hint("rebalance", BUCKET), out_dir, pending)
-            write_text(spark, merged_marker, "")
-        replace_partitions(read_result(spark, out_dir, pending, changed.schema), out_dir, name, BUCKET)
-    finally:
-        changed.unpersist()
+    spark, rows = changed.sparkSession, changed.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+    stored = spark.read.schema(rows.schema).parquet
+    parts = _current_parts(spark, folder, batch_id)
+    outgrown = len(parts) > 1 and stored(*parts[:-1]).count() >= stored(parts[-1]).count()
+    is_snapshot = not parts or outgrown or len(parts) >= MAX_UPSERT_PARTS
+    if is_snapshot and parts:
+        rows = _newest_per_key(stored(*parts).union(rows), key)
+    write_table(rows, folder, f"{batch_id:012d}-{_SNAPSHOT if is_snapshot else 'changes'}")
+
+
+def read_upserted(spark: SparkSession, folder: str, key: str, schema: StructType) -> DataFrame:
+    """The current row of every key that ``upsert`` has stored in ``folder``."""
+    parts = _current_parts(spark, folder)
+    versions = spark.read.parquet(*parts) if parts else local_table(spark, [], schema)
+    return (_newest_per_key(versions, key) if len(parts) > 1 else versions).select(schema.names)

@@ -15,6 +15,7 @@ from riskloom.sources.small_tables import local_table
 from riskloom.sources.tables import read_table
 from riskloom.streaming import requests, sinks
 from riskloom.streaming.feeds import read_feed
+from riskloom.streaming.payments import read_payment_features
 from tests.support import assert_same_table, data_dir, tuples
 
 # Each stream with its source table, and the module and function through which it writes.
@@ -24,7 +25,7 @@ STREAMS = {
     "stream_pd_histogram": ("score_requests", requests, "write_table"),
     "stream_daily_drift": ("score_requests", requests, "replace_partitions"),
     "stream_daily_segments": ("score_requests", requests, "replace_partitions"),
-    "stream_installments_rollup": ("installments_payments", sinks, "replace_partitions"),
+    "stream_installments_rollup": ("installments_payments", sinks, "write_table"),
 }
 
 
@@ -75,39 +76,38 @@ def test_a_stream_without_input_has_an_empty_result(spark, tmp_path, name):
     assert result == ([(bound, 0, 0, 0.0) for bound in requests.PD_BOUNDS] if name == "stream_pd_histogram" else [])
 
 
-def test_an_upsert_survives_a_crash_between_removing_and_adding_files(spark, tmp_path, monkeypatch):
-    feed, out_dir = Feed(tmp_path / "in", "installments_payments"), tmp_path / "out"
+def test_a_half_written_upsert_is_never_read_and_is_redone(spark, tmp_path, monkeypatch):
+    feed, out_dir = Feed(tmp_path / "in", "installments_payments"), str(tmp_path / "out")
 
-    def lose_files_and_crash(*_):
-        for file in (out_dir / "payment_features.parquet").glob("bucket=*/*.parquet"):
-            file.unlink()
+    def write_half_and_crash(_, folder, name):
+        (Path(folder) / f"{name}.parquet").mkdir()
+        (Path(folder) / f"{name}.parquet" / "part-0.parquet").write_text("cut off")
         raise OSError("made-up crash")
 
     feed.deliver(0)
-    streams.stream_installments_rollup(spark, str(feed.folder), str(out_dir))
+    before = tuples(streams.stream_installments_rollup(spark, str(feed.folder), out_dir))
     feed.deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(sinks, "replace_partitions", lose_files_and_crash)
-        streams.stream_installments_rollup(spark, str(feed.folder), str(out_dir))
+        patch.setattr(sinks, "write_table", write_half_and_crash)
+        streams.stream_installments_rollup(spark, str(feed.folder), out_dir)
+    assert tuples(read_payment_features(spark, out_dir)) == before
+
     expected = roll_up_installments(read_table(spark, str(feed.folder), "installments_payments"))
-    assert_same_table(
-        streams.stream_installments_rollup(spark, str(feed.folder), str(out_dir)).toArrow(), expected.toArrow()
-    )
-
-
-def test_an_upsert_rewrites_only_the_buckets_of_changed_keys(spark, tmp_path):
-    def files():
-        return set((tmp_path / "t.parquet").glob("bucket=*/*.parquet"))
-
-    sinks.upsert(
-        local_table(spark, [(key, "old") for key in range(100)], "k int, v string"), 0, str(tmp_path), "t", "k"
-    )
-    before = files()
-    sinks.upsert(local_table(spark, [(7, "new")], "k int, v string"), 1, str(tmp_path), "t", "k")
-    assert len(before - files()) == 1
-    assert tuples(sinks.read_result(spark, str(tmp_path), "t", "k int, v string")) == [
-        (key, "new" if key == 7 else "old") for key in range(100)
-    ]
+    resumed = streams.stream_installments_rollup(spark, str(feed.folder), out_dir)
+    assert_same_table(resumed.toArrow(), expected.toArrow())
+
+
+def test_upserts_store_only_changes_until_a_snapshot_is_due(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_UPSERT_PARTS", 4)
+    batches = [range(10), [7], range(5, 15), [0], [], [1], [1, 20], [2]]
+    expected = {}
+    for batch_id, keys in enumerate(batches):
+        changed = local_table(spark, [(key, batch_id) for key in keys], "k int, v int")
+        for _ in ("first attempt", "replay"):
+            sinks.upsert(changed, batch_id, str(tmp_path), "k")
+        expected |= dict.fromkeys(keys, batch_id)
+        assert tuples(sinks.read_upserted(spark, str(tmp_path), "k", changed.schema)) == sorted(expected.items())
+    assert [pq.read_table(part).num_rows for part in sorted(tmp_path.iterdir())] == [10, 1, 10, 15, 0, 1, 2, 16]
 
 
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
