@@ -25,7 +25,7 @@ def stratified_split(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def modeling_dataset(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """The mart's labelled rows with their side of the split: what every model is fitted and judged on."""
+    """The mart's labelled rows with their side of the split: what every model is fitted and measured on."""
     return attach_split(inputs.mart(spark, data_dir), with_split(inputs.labels(spark, data_dir), seed=seed))
 
 

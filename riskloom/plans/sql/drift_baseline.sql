@@ -7,7 +7,8 @@ deciles AS (
     FROM sorted
 ),
 edges AS (
-    SELECT * FROM deciles QUALIFY coalesce(edge - lag(edge) OVER (PARTITION BY feature ORDER BY edge) > 1e-9 * abs(edge), true)
+    SELECT * FROM deciles
+    QUALIFY coalesce(edge - lag(edge) OVER (PARTITION BY feature ORDER BY edge) > 1e-9 * abs(edge), true)
 ),
 bins AS (
     SELECT feature, (row_number() OVER rising - 1)::INT AS bin_no, if(bin_no > 0, edge, NULL) AS low,

@@ -2,7 +2,8 @@ WITH scores AS (
     SELECT is_train, pd FROM champion_predictions JOIN application_features ON id = sk_id_curr WHERE population = 'mart'
 ),
 deciles AS (
-    SELECT list_sort(list_distinct(quantile_cont(pd, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1])))[2:-2] AS edges
+    SELECT list_sort(list_distinct(quantile_cont(pd, [0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1])))[2:-2]
+        AS edges
     FROM scores WHERE is_train
 ),
 shares AS (

@@ -1,4 +1,6 @@
-WITH dated AS (SELECT *, date_trunc('month', make_timestamp(epoch_us(scored_at)))::DATE AS month_start FROM labelled_scores),
+WITH dated AS (
+    SELECT *, date_trunc('month', make_timestamp(epoch_us(scored_at)))::DATE AS month_start FROM labelled_scores
+),
 ranked AS (
     SELECT model_name, month_start, target, pd,
         nullif(sum(target) OVER whole, 0) AS p,

@@ -10,7 +10,8 @@ ranked AS (
         sum(target) OVER falling AS tp,
         sum(1 - target) OVER falling AS fp,
         (rank() OVER falling + tp + fp) / 2 AS mid_rank,
-        avg(pd - target) OVER (PARTITION BY model_version, len([i FOR i IN range(1, 10) IF i * 0.1::DOUBLE <= pd])) AS gap
+        avg(pd - target) OVER (PARTITION BY model_version, len([i FOR i IN range(1, 10) IF i * 0.1::DOUBLE <= pd]))
+            AS gap
     FROM predictions JOIN application_train USING (sk_id_curr)
     WINDOW whole AS (PARTITION BY model_version), falling AS (PARTITION BY model_version ORDER BY pd DESC)
 )

@@ -1,6 +1,8 @@
 -- The champion's Shapley values from their definition, summed over every subset of a leaf's features.
 -- Paths have at most four features, and shorter ones are padded with features that change nothing.
-WITH splits AS (SELECT tree_no, node_no, leaf_value, unnest(splits, max_depth := 2) FROM tree_paths WHERE model_alias = 'champion'),
+WITH splits AS (
+    SELECT tree_no, node_no, leaf_value, unnest(splits, max_depth := 2) FROM tree_paths WHERE model_alias = 'champion'
+),
 players AS (
     SELECT tree_no, node_no, leaf_value, feature, product(share) AS share,
         row_number() OVER (PARTITION BY tree_no, node_no ORDER BY feature) - 1 AS seat
@@ -32,6 +34,7 @@ sums AS (
 SELECT population, id, feature, feature_no, label, number, text,
     if(abs(total) >= 1e-9, total, 0) AS contribution,
     if(contribution > 0, 'increases', 'decreases') AS direction,
-    row_number() OVER (PARTITION BY population, id, sign(contribution) ORDER BY -abs(contribution), feature_no) AS strength
+    row_number() OVER (PARTITION BY population, id, sign(contribution) ORDER BY -abs(contribution), feature_no)
+        AS strength
 FROM tree_inputs JOIN model_features USING (feature) LEFT JOIN sums USING (population, id, feature)
 WHERE model_alias = 'champion' AND population IN ('mart', 'request')

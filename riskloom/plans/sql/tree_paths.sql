@@ -2,8 +2,8 @@
 WITH RECURSIVE nodes AS (SELECT model_alias, unnest(nodes, max_depth := 2) FROM model_registry),
 walk AS (
     SELECT *,
-        []::STRUCT(feature VARCHAR, threshold DOUBLE, categories VARCHAR[], null_left BOOL, went_left BOOL, share DOUBLE)[]
-            AS splits
+        []::STRUCT(feature VARCHAR, threshold DOUBLE, categories VARCHAR[], null_left BOOL,
+            went_left BOOL, share DOUBLE)[] AS splits
     FROM nodes WHERE node_no = 0
     UNION ALL
     SELECT child.*, list_append(parent.splits, {

@@ -3,7 +3,8 @@ WITH RECURSIVE nodes AS (SELECT model_alias, unnest(nodes, max_depth := 2) FROM
 walk AS (
     SELECT population, id, root.model_alias, root.tree_no, 0 AS node_no
     FROM (
-        SELECT *, unnest((SELECT list({model_alias: model_alias, tree_no: tree_no}) FROM nodes WHERE node_no = 0)) AS root
+        SELECT *,
+            unnest((SELECT list({model_alias: model_alias, tree_no: tree_no}) FROM nodes WHERE node_no = 0)) AS root
         FROM (SELECT DISTINCT population, id FROM tree_inputs)
     )
     UNION ALL

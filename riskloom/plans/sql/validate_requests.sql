@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH tested AS (
     SELECT request_id, field, type = 'NULL' AS is_null, isfinite(number) AS is_number,
         number = floor(number) AND abs(number) < 2 ** 63 AS is_integer,
         CASE
@@ -18,7 +18,7 @@ WITH judged AS (
     FROM request_members
 ),
 sent AS (
-    SELECT request_id, list(field) AS fields, list(field) FILTER (passes IS NOT TRUE) AS wrong FROM judged GROUP BY ALL
+    SELECT request_id, list(field) AS fields, list(field) FILTER (passes IS NOT TRUE) AS wrong FROM tested GROUP BY ALL
 ),
 verdicts AS (
     SELECT request_id,

@@ -65,6 +65,25 @@ def test_mart_trees_rank_well_are_centred_and_can_be_reloaded(spark, tmp_path, q
     assert len(model.features) == 120
 
 
+@pytest.mark.parametrize("category_rates", [False, True])
+@pytest.mark.parametrize("feature", ["double(id) as x", "string(id) as tag"])
+def test_a_tiny_table_with_only_numbers_or_only_text_can_be_fitted(spark, feature, category_rates):
+    rows = spark.range(12).selectExpr("id as sk_id_curr", "int(id < 3) as target", feature)
+    model = fit_trees(rows, replace(QUICK, category_rates=category_rates), decides_stop=F.lit(False))
+    assert rows.agg(F.avg(model.pd(rows))).first()[0] == pytest.approx(0.25, abs=0.002)
+
+
+def test_without_stopping_rows_all_trees_are_fitted(spark):
+    assert len(fit_trees(planted_signal(spark), QUICK, decides_stop=F.lit(False)).trees) == QUICK.max_trees
+
+
+def test_a_fold_without_defaults_is_left_out_of_the_mean(spark):
+    split = planted_signal(spark, 90).withColumns({"target": F.expr("int(sk_id_curr < 2)"), "split": F.lit("train")})
+    *folds, mean = [area for _, area in tuples(cross_validate_trees(split, QUICK), "fold", "roc_auc")]
+    assert folds.count(None) == 1
+    assert mean == pytest.approx(sum(area or 0.0 for area in folds) / 2)
+
+
 def test_patience_bridges_a_dip_only_of_its_own_length():
     areas = [0.6, 0.7, 0.7, 0.65, 0.8]
     assert [best_stage(areas, patience) for patience in (1, 2, 3)] == [2, 2, 5]
