@@ -18,12 +18,13 @@ from riskloom.operators.ordering import running_totals
 from riskloom.operators.requests import accepted_features
 from riskloom.operators.sampling import with_split
 from riskloom.operators.scoring import score_rows
-from riskloom.plans import features, inputs, scorecards, validation
+from riskloom.plans import drift, features, inputs, scorecards, validation
 from riskloom.session import run_concurrently, session_setting
+from riskloom.sources import small_tables
 from riskloom.sources.scratch import shared_folder
 from riskloom.sources.small_tables import collect_small, join_groups, lookup_table
 from riskloom.sources.tables import read_table
-from tests.support import data_dir, physical_plan, tuples
+from tests.support import assert_same_table, data_dir, physical_plan, tuples
 
 NO_AUTOMATIC_BROADCAST = ("spark.sql.autoBroadcastJoinThreshold", "-1")
 
@@ -92,6 +93,14 @@ def test_a_lookup_table_is_broadcast_only_if_it_is_small(spark):
         collect_small(table, "parameters", 49)
 
 
+@pytest.mark.parametrize("query", [drift.score_psi, validation.calibration_report, validation.fairness_gaps])
+def test_results_are_the_same_when_no_lookup_table_is_small_enough(spark, monkeypatch, query):
+    with_broadcasts = query(spark, data_dir("sf0.01")).toArrow()
+    monkeypatch.setattr(small_tables, "MAX_BROADCAST_BYTES", -1)
+    with session_setting(spark, *NO_AUTOMATIC_BROADCAST):
+        assert_same_table(query(spark, data_dir("sf0.01")).toArrow(), with_broadcasts)
+
+
 def test_checkpoints_go_to_the_configured_folder_and_a_cluster_must_name_one(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
