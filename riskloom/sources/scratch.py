@@ -4,13 +4,18 @@ import atexit
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.storage import join_path, qualified
+from riskloom.session import session_setting
+from riskloom.sources.storage import join_path, qualified, temporary_subfolder
 from riskloom.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _choosing_folder = threading.Lock()
 
@@ -32,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
         current = context.getCheckpointDir() or ""
         if configured and not current.startswith(join_path(qualified(spark, configured), "")):
             context.setCheckpointDir(configured)
-        elif not current and context.master.startswith("local"):
+        elif not current and context.master.partition("[")[0] == "local":
             context.setCheckpointDir(_temporary_folder())
         elif not current:
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
@@ -58,3 +63,26 @@ def materialize(df: DataFrame) -> DataFrame:
 def scratch_table(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, as Parquet. That pays for a wide table of which many passes need few columns."""
     return write_table(df, new_folder(df.sparkSession), "scratch")
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """The intermediate tables of one computation."""
+
+    folder: str
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once, as Parquet that can be read until the workspace closes."""
+        return write_table(df, self.folder, uuid.uuid4().hex[:12])
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """Room in the shared folder for a computation of many steps, given back when the ``with`` block ends.
+
+    Inside the block, each step's shuffle files go as soon as its table is stored. Keep the final result with
+    ``scratch_table``.
+    """
+    with temporary_subfolder(spark, shared_folder(spark)) as folder:
+        with session_setting(spark, RELEASE_SHUFFLES_SETTING, "true"):
+            yield Workspace(folder)

@@ -1,6 +1,9 @@
 """Paths and small text files, on any file system that Spark can reach."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -41,6 +44,18 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names if not name.startswith((".", "_"))]
 
 
+@contextmanager
+def temporary_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a random name in ``parent``, and remove that folder again after the ``with`` block."""
+    path = join_path(parent, f"work-{uuid.uuid4().hex}")
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+    try:
+        yield path
+    finally:
+        files.delete(location, True)
+
+
 def is_complete(spark: SparkSession, table_path: str) -> bool:
     """Whether a write to ``table_path`` ran to its end. Spark adds the marker file last."""
     return exists(spark, join_path(table_path, "_SUCCESS"))
