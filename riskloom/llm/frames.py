@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.sources.small_tables import MAX_BROADCAST_BYTES
+
 # Words are separated by ASCII white space: the blank, and the tab up to the carriage return.
-BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -17,7 +18,10 @@ def text_of(name: str) -> Column:
 
 def words_of(text: Column) -> Column:
     """The words of a text, in order."""
-    return F.array_remove(F.split(text, BLANKS), "")
+    # Plain replacements and a split on one character are several times faster than a regular expression.
+    for white_space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(white_space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def row_key(id_col: str, text_col: str) -> Column:
@@ -60,6 +64,12 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if len(df.inputFiles()) == 1 else df
 
 
+def broadcast_if_small(per_group: DataFrame) -> DataFrame:
+    """Broadcast a stored table if it proves small. Otherwise adaptive execution splits the hot keys of its join."""
+    n_bytes = per_group.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(per_group) if n_bytes <= MAX_BROADCAST_BYTES else per_group
+
+
 def in_groups(df: DataFrame, key: str, *order: str) -> DataFrame:
     """Bring the rows of each ``key`` next to each other, for ``batches.whole_groups``."""
     return df.repartition(task_count(df), key).sortWithinPartitions(key, *order)

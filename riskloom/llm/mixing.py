@@ -12,10 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import WORD, spread, text_of, unused_name, with_computed
+from riskloom.llm.frames import WORD, broadcast_if_small, spread, text_of, unused_name, with_computed
 from riskloom.sources.scratch import Workspace, scratch_table, workspace
 
-MAX_BROADCAST_BYTES = 32 << 20
 MAX_NEWTON_STEPS = 100
 # Documents queue for an extra copy in the order of a 60-bit ticket, whose first bits name a section of the queue.
 TICKET_BITS, SECTION_BITS = 60, 12
@@ -90,7 +89,7 @@ def mix_documents(
     described = with_computed(spread(docs), doc, _described(size, id_col, source_col))
     with workspace(docs.sparkSession) as work:
         sources = scratch_table(_solve(work.store(described.select(f"{doc}.*")), weights, params, work))
-    per_source = _if_small(sources.select(F.struct("*").alias(plan)))
+    per_source = broadcast_if_small(sources.select(F.struct("*").alias(plan)))
     joined = described.join(per_source, F.col(doc)["group"] == F.col(plan)["group"])
     copies = _copies(F.col(doc), F.col(plan), params)
     return joined.withColumn(copy_col, F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies)))).drop(doc, plan)
@@ -102,12 +101,6 @@ def _described(size: Column | None, id_col: str, source_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.struct(F.col(source_col).alias("source")).alias("group"), size.alias("size"))
 
 
-def _if_small(per_source: DataFrame) -> DataFrame:
-    """Broadcast a table if it proves small. Otherwise adaptive execution splits the hot sources of the join."""
-    n_bytes = per_source.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(per_source) if n_bytes <= MAX_BROADCAST_BYTES else per_source
-
-
 def _solve(sized: DataFrame, weights: DataFrame, params: MixParams, work: Workspace) -> DataFrame:
     """Per source: ``source_size``, ``target``, the ``multiplier``, and the ``last_ticket`` that is rounded up."""
     # Documents of one source and size have one rate, so the solver needs only their number.
@@ -192,7 +185,7 @@ def _last_tickets(sized: DataFrame, sources: DataFrame, params: MixParams) -> Da
     Totals per section of the queue show in which one the target is reached. Only that section is sorted.
     """
     rate = _rate(F.col("size"), F.struct("multiplier", "target", "source_size"), params)
-    queue = with_computed(sized.join(_if_small(sources), "group"), "rate", rate)
+    queue = with_computed(sized.join(broadcast_if_small(sources), "group"), "rate", rate)
     queue = queue.withColumn("ticket", _ticket(F.struct("id", "size"), F.col("rate"), params))
     queue = queue.withColumn("section", F.shiftright("ticket", TICKET_BITS - SECTION_BITS))
 
@@ -219,5 +212,5 @@ def _copies(doc: Column, source: Column, params: MixParams) -> Column:
 
 def _with_copies(sized: DataFrame, sources: DataFrame, params: MixParams) -> DataFrame:
     doc, source = F.struct("id", "size"), F.struct("multiplier", "target", "source_size", "last_ticket")
-    joined = sized.join(_if_small(sources), "group")
+    joined = sized.join(broadcast_if_small(sources), "group")
     return joined.withColumns({"rate": _rate(F.col("size"), source, params), "copies": _copies(doc, source, params)})

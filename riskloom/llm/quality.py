@@ -3,21 +3,23 @@
 Everything is a built-in Spark expression. A document is measured within its own row, so texts are not shuffled.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.frames import WORD, let, spread, text_of, with_computed, words_of
-from riskloom.sources.scratch import scratch_table
+from riskloom.llm.frames import WORD, broadcast_if_small, let, spread, text_of, with_computed, words_of
+from riskloom.sources.scratch import Workspace, scratch_table, workspace
 
 REPEAT_WINDOW = 8
-MAX_COMMON_WORD_BYTES = 32
-MAX_BROADCAST_WORDS = 200_000
+# The common words of a language are its most frequent short ones: articles, prepositions and the like.
+MAX_COMMON_WORD_CHARS = 4
 
 # Character classes besides the blank and "any other". Each is counted in what the earlier ones leave over.
 CHARACTER_CLASSES = {
-    "letters": r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}",
+    "letters": r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
     "capitals": r"\p{L}",
     "breaks": r"\x09-\x0D",
     "stops": r".,;:",
@@ -25,38 +27,56 @@ CHARACTER_CLASSES = {
     "exclamations": r"!?",
     "digits": r"\p{N}",
 }
+# Spelled out, these are matched by a bit set, which is far faster than a Unicode category.
+_LATIN_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.islower())
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """Limits on repetition, and on the two Jensen-Shannon distances, which lie between 0 and 1.
 
-    Histograms of little text are mostly noise, so the distances count only from ``min_histogram_chars`` characters
-    and ``min_histogram_words`` words on.
+    Histograms of little text are mostly noise. So the distances count only from ``min_histogram_chars`` characters
+    and ``min_histogram_words`` words on, and their limits are widened by the sampling error at a text's length.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_char_distance: float = 0.27
-    max_word_distance: float = 0.34
+    max_char_distance: float = 0.17
+    max_word_distance: float = 0.2
     min_histogram_chars: int = 100
-    min_histogram_words: int = 80
+    min_histogram_words: int = 40
+    n_common_words: int = 16
 
 
-def _with_char_counts(df: DataFrame) -> DataFrame:
-    """Add ``char_counts``, a struct with the number of characters of ``text`` in each class."""
+def _char_counts(text: Column) -> Column:
+    """The number of blanks, of each of the ``CHARACTER_CLASSES``, and of all other characters."""
 
     def peel(rest: Column, lengths: list[Column], classes: list[str]) -> Column:
         if not classes:
-            return F.array(*lengths, F.length(rest), F.lit(0))
+            return F.array(*lengths, F.lit(0))
         fewer = F.regexp_replace(rest, f"[{classes[0]}]+", "")
-        return let(fewer, lambda left: peel(left, [*lengths, F.length(rest)], classes[1:]))
+        return let(fewer, lambda left: peel(left, [*lengths, F.length(left)], classes[1:]))
 
-    patterns = list(CHARACTER_CLASSES.values())
-    remaining = let(F.replace("text", F.lit(" ")), lambda solid: peel(solid, [F.length("text")], patterns))
-    names = ["blanks", *CHARACTER_CLASSES, "others"]
-    counts = let(remaining, lambda left: F.struct(*[(left[i] - left[i + 1]).alias(name) for i, name in enumerate(names)]))
-    return with_computed(df, "char_counts", counts)
+    n_blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    unusual = F.regexp_replace(text, f"[ {_LATIN_LETTERS}]+", "")
+    left = peel(unusual, [F.length(text), F.length(text) - n_blanks], list(CHARACTER_CLASSES.values()))
+    return let(left, lambda n: F.array(*[n[i] - n[i + 1] for i in range(len(CHARACTER_CLASSES) + 2)]))
+
+
+def _word_counts(words: Column, common_words: Column) -> Column:
+    """How often each of the common words occurs, and then all others."""
+
+    def uses(listed: Column, word: Column) -> Column:
+        entry = F.concat(F.lit("\n"), word, F.lit(" "))
+        return ((F.octet_length(listed) - F.octet_length(F.replace(listed, entry))) / F.octet_length(entry)).cast("int")
+
+    short = F.concat(F.lit("\n"), F.array_join(F.filter(words, _is_short), " \n"), F.lit(" "))
+    counts = let(short, lambda listed: F.transform(common_words, lambda word: uses(listed, word)))
+    return let(counts, lambda own: F.array_append(own, F.size(words) - _total(own).cast("int")))
+
+
+def _is_short(word: Column) -> Column:
+    return F.length(word) <= MAX_COMMON_WORD_CHARS
 
 
 def _total(counts: Column) -> Column:
@@ -83,114 +103,136 @@ def duplicate_lines(text: Column) -> Column:
 
 
 def repeated_words(words: Column) -> Column:
-    """How many of ``words``, a plain column, lie in a window of ``REPEAT_WINDOW`` words that occurs twice."""
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
+    """How many of ``words``, a plain column, lie in a window of ``REPEAT_WINDOW`` words that occurs twice.
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
-
-    def equal_to_a_neighbour(ordered: Column) -> Column:
-        def twin(entry: Column, i: Column) -> Column:
-            return (entry["text"] == F.get(ordered, i - 1)["text"]) | (entry["text"] == F.get(ordered, i + 1)["text"])
+    Windows are first told apart by a hash of a few of their words. Only those that are not are compared in full.
+    """
 
-        return F.filter(ordered, twin)["start"]
+    def with_a_twin(entries: Column, value: Callable[[Column], Column]) -> Column:
+        def among(ordered: Column) -> Column:
+            def has_twin(entry: Column, i: Column) -> Column:
+                return (value(entry) == value(F.get(ordered, i - 1))) | (value(entry) == value(F.get(ordered, i + 1)))
 
-    def covered(found: Column) -> Column:
-        return _total(F.transform(found, lambda start, i: F.least(start - F.get(found, i - 1), F.lit(REPEAT_WINDOW))))
+            return F.filter(ordered, has_twin)
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda text, i: F.struct(text.alias("text"), i.alias("start"))))
-        sorted_count = let(F.sort_array(let(ordered, equal_to_a_neighbour)), covered)
-        # Most texts repeat nothing, which a hash set shows sooner than a sort.
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), sorted_count)
+        return let(F.sort_array(entries), among)
 
-    return F.zeroifnull(F.when(F.size(words) > REPEAT_WINDOW, let(F.transform(starts, window), count)))
+    def spelled_out(start: Column) -> Column:
+        return F.struct(F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ").alias("text"), start.alias("start"))
 
+    def covered(starts: Column) -> Column:
+        return _total(F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW))))
 
-def language_references(
-    docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", n_common: int = 16
-) -> DataFrame:
-    """What each ``lang`` looks like over all of ``docs``, which may be the corpus itself or a trusted one.
+    def count(hashes: Column) -> Column:
+        tagged = F.transform(hashes, lambda value, start: F.shiftleft(value, 32) + start)
+        suspects = with_a_twin(tagged, lambda entry: F.shiftright(entry, 32))
+        windows = F.transform(suspects, lambda entry: spelled_out(entry.bitwiseAND(0x7FFFFFFF).cast("int")))
+        repeated = with_a_twin(windows, lambda window: window["text"])
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(F.sort_array(repeated["start"]), covered))
 
-    ``reference_chars`` counts the character classes. ``reference_words`` counts each of the ``n_common`` most frequent
-    words, listed in ``common_words``, and then all other words. Ties follow the alphabet. Null is a language too.
-    """
-    texts = spread(docs.select(F.col(lang_col).alias("lang"), text_of(text_col).alias("text")))
-    classes = _with_char_counts(texts).select("lang", "char_counts.*")
-    chars = classes.groupBy("lang").agg(F.array(*[F.sum(name) for name in classes.columns[1:]]).alias("reference_chars"))
-
-    # The empty word, which no text has, carries the number of all words and so ranks first.
-    listed = with_computed(texts, "words", words_of(F.col("text")))
-    listed = listed.select("lang", F.size("words").alias("n"), F.array_append("words", "").alias("words"))
-    words = listed.select("lang", "n", F.explode_outer("words").alias("word"))
-    words = words.where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
-    counts = words.groupBy("lang", "word").agg(F.sum(F.when(F.col("word") == "", F.col("n")).otherwise(1)).alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    top = counts.withColumn("rank", rank).where(F.col("rank") <= n_common + 1)
-    top = top.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("rank", "word", "n"))).alias("top"))
-
-    common = F.slice("top", 2, n_common)
-    others = F.col("top")[0]["n"] - _total(common["n"]).cast("long")
-    usage = top.select(
-        F.col("lang").alias("language"),
-        common["word"].alias("common_words"),
-        F.array_append(common["n"], others).alias("reference_words"),
-    )
-    return scratch_table(chars.join(usage, F.col("lang").eqNullSafe(F.col("language"))).drop("language"))
+    starts, probes = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), (0, 2, 5, REPEAT_WINDOW - 1)
+    hashes = F.transform(starts, lambda start: F.xxhash64(*[F.get(words, start + probe) for probe in probes]))
+    return F.coalesce(F.when(F.size(words) > REPEAT_WINDOW, let(hashes, count)), F.lit(0))
 
 
 def judge_quality(
     docs: DataFrame,
     rules: QualityRules = QualityRules(),
-    references: DataFrame | None = None,
+    trusted: DataFrame | None = None,
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> DataFrame:
-    """One row per row of ``docs``: its id, counts, distances from the ``language_references``, and verdicts.
+    """One row per row of ``docs``: its id, counts, distances from the reference of its language, and verdicts.
 
     The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``. ``base_failed``
     marks a text that is too short or too repetitive. Any other is ``kept``, unless ``char_distance`` or
-    ``word_distance`` is beyond its limit. Without ``references``, those of ``docs`` themselves are used.
+    ``word_distance`` is beyond its limit.
 
-    Null is an empty text, which fails. A distance is null, and not held against a text, if the text is empty or its
-    language has no reference. Rows are judged one by one, however long or often repeated. Other columns are ignored.
+    The references are the summed histograms of the ``trusted`` texts, by default of ``docs`` themselves. They are
+    taken twice, the second time without the texts that the first reference rejects, so that junk does not shape them.
+
+    Null is an empty text, which fails, and also a language of its own. A distance is null, and not held against a
+    text, if the text is empty or its language has no reference. Equally frequent common words follow the alphabet.
+    Rows are judged one by one, however long or often repeated. Other columns are ignored.
     """
-    if references is None:
-        references = language_references(docs, text_col=text_col, lang_col=lang_col)
-    n_listed = references.agg(F.sum(F.size("reference_words"))).first()[0] or 0
-    references = references.withColumnRenamed("lang", "language")
-    references = F.broadcast(references) if n_listed <= MAX_BROADCAST_WORDS else references
-
-    texts = spread(docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), text_of(text_col).alias("text")))
-    texts = texts.join(references, F.col("lang").eqNullSafe(F.col("language")), "left")
-    texts = with_computed(_with_char_counts(texts), "words", words_of(F.col("text")))
-
-    words, chars = F.col("words"), F.col("char_counts")
-    char_counts = F.array(*[chars[name] for name in texts.schema["char_counts"].dataType.names])
-    uses = F.transform("common_words", lambda word: F.size(words) - F.size(F.array_remove(words, word)))
-    word_counts = let(uses, lambda own: F.array_append(own, F.size(words) - _total(own).cast("int")))
+
+    def texts_of(table: DataFrame, row_id: Column) -> DataFrame:
+        language = F.struct(F.col(lang_col).alias("lang")).alias("language")
+        return spread(table.select(row_id.alias("id"), language, text_of(text_col).alias("text")))
+
+    texts = texts_of(docs, F.col(id_col))
+    models = texts if trusted is None else texts_of(trusted, F.lit(0))
+    with workspace(docs.sparkSession) as work:
+        common = broadcast_if_small(work.store(_common_words(models, rules)))
+        measured = work.store(_measure(texts, common, rules))
+        models = (measured if trusted is None else work.store(_measure(models, common, rules))).where("not base_failed")
+        typical = _judge(models, _references(models, work), rules).where("kept")
+        judged = _judge(measured, _references(typical, work), rules)
+        counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+        verdicts = ["base_failed", "kept", "char_distance", "word_distance"]
+        return scratch_table(judged.select(F.col("id").alias(id_col), *counts, *verdicts))
+
+
+def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """The ``common_words`` of each language. Spark takes the top few of every task before it gathers a language."""
+    words = texts.select("language.lang", F.explode_outer(words_of(F.col("text"))).alias("word"))
+    counts = words.where(_is_short(F.col("word"))).groupBy("lang", "word").count()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= rules.n_common_words)
+    listed = top.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("common_words"))
+    return listed.select(F.struct("lang").alias("language"), "common_words")
+
+
+def _measure(texts: DataFrame, common: DataFrame, rules: QualityRules) -> DataFrame:
+    """Reduce each text to its counts, its ``char_counts`` and ``word_counts``, and ``base_failed``."""
+    text, words, chars = F.col("text"), F.col("words"), F.col("char_counts")
+    texts = with_computed(texts.join(common, "language", "left"), "char_counts", _char_counts(text))
+    place = {name: number for number, name in enumerate(["blanks", *CHARACTER_CLASSES])}
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length("text") - chars["blanks"] - chars["breaks"],
-        "n_symbols": chars["symbols"],
-        "n_dup_lines": duplicate_lines(F.col("text")),
+        "word_chars": F.length(text) - chars[place["blanks"]] - chars[place["breaks"]],
+        "n_symbols": chars[place["symbols"]],
+        "n_dup_lines": duplicate_lines(text),
         "n_repeat_words": repeated_words(words),
     }
-    measures = F.struct(
+    measured = with_computed(texts, "words", words_of(text)).select(
+        "id",
+        "language",
         *[count.cast("long").alias(name) for name, count in counts.items()],
-        js_distance(char_counts, F.col("reference_chars")).alias("char_distance"),
-        js_distance(word_counts, F.col("reference_words")).alias("word_distance"),
-        F.length("text").alias("n_chars"),
+        "char_counts",
+        _word_counts(words, F.col("common_words")).alias("word_counts"),
     )
-    measured = with_computed(texts, "measures", measures).select("id", "measures.*")
-
     n_words = F.col("n_words")
-    failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    odd_chars = (F.col("n_chars") >= rules.min_histogram_chars) & (F.col("char_distance") > rules.max_char_distance)
-    odd_words = (n_words >= rules.min_histogram_words) & (F.col("word_distance") > rules.max_word_distance)
-    kept = ~failed & ~F.coalesce(odd_chars | odd_words, F.lit(False))
-    return measured.select(
-        F.col("id").alias(id_col), *counts, failed.alias("base_failed"), kept.alias("kept"), "char_distance", "word_distance"
-    )
+    too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
+    return measured.withColumn("base_failed", (n_words < rules.min_words) | too_repetitive)
+
+
+def _references(measured: DataFrame, work: Workspace) -> DataFrame:
+    """Per language, ``char_reference`` and ``word_reference``: the sums of the histograms."""
+    n_classes = len(CHARACTER_CLASSES) + 2
+    both = F.concat("char_counts", F.coalesce("word_counts", F.array()))
+    sums = measured.select("language", F.posexplode(both)).groupBy("language", "pos").agg(F.sum("col").alias("n"))
+    sums = sums.groupBy("language").agg(F.sort_array(F.collect_list(F.struct("pos", "n")))["n"].alias("sums"))
+    chars, words = F.slice("sums", 1, n_classes), F.slice("sums", n_classes + 1, F.size("sums"))
+    references = sums.select("language", chars.alias("char_reference"), words.alias("word_reference"))
+    return broadcast_if_small(work.store(references))
+
+
+def _judge(measured: DataFrame, references: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add both distances and ``kept``."""
+
+    def is_odd(kind: str, least: int, limit: float) -> Column:
+        n = _total(F.col(f"{kind}_counts"))
+        # Twice the divergence that a histogram of n draws from the reference itself has on average.
+        noise = F.try_divide(F.size(f"{kind}_counts") - 1, 4 * math.log(2) * n)
+        return (n >= least) & (F.col(f"{kind}_distance") > F.sqrt(limit**2 + noise))
+
+    distances = {
+        f"{kind}_distance": js_distance(F.col(f"{kind}_counts"), F.col(f"{kind}_reference")) for kind in ("char", "word")
+    }
+    odd_chars = is_odd("char", rules.min_histogram_chars, rules.max_char_distance)
+    odd_words = is_odd("word", rules.min_histogram_words, rules.max_word_distance)
+    kept = ~F.col("base_failed") & ~F.coalesce(odd_chars | odd_words, F.lit(False))
+    return measured.join(references, "language", "left").withColumns(distances).withColumn("kept", kept)
