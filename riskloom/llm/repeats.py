@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import by_bytes, byte_view, lists_from, portions, ranges, run_bounds, whole_groups
-from riskloom.llm.frames import in_groups, row_key, spread, type_of, unused_name
+from riskloom.llm.batches import by_bytes, byte_view, lists_from, offsets_of, portions, ranges, run_bounds, whole_groups
+from riskloom.llm.frames import in_groups, let, row_key, spread, type_of, unused_name
 from riskloom.llm.run_index import RunLengthIndex
 from riskloom.sources.scratch import Workspace, scratch_table, workspace
 
@@ -161,23 +161,26 @@ def _stretches(passages: DataFrame, anchor_bytes: int, params: RepeatParams, wor
     fits = (uses <= params.anchor_limit) | F.lit(anchor_bytes == params.min_bytes)
     shard = F.when(fits, F.min(F.hash("passage")))
     shared = anchors.groupBy("anchor").agg(uses.alias("uses"), shard.alias("shard")).where("uses > 1")
-    windows = F.array_sort(F.collect_set(F.struct("first", "last", "shard"))).alias("windows")
+    windows = let(F.sort_array(F.collect_set(F.struct("first", "last", "shard"))), _joined).alias("windows")
     wanted = anchors.join(shared.hint("shuffle_hash"), "anchor").groupBy("passage").agg(windows)
 
-    def continues(earlier, later):
-        return F.coalesce((earlier["last"] + 1 == later["first"]) & earlier["shard"].eqNullSafe(later["shard"]), F.lit(False))
-
-    opening = F.filter("windows", lambda window, i: ~continues(F.get("windows", i - 1), window))
-    closing = F.filter("windows", lambda window, i: ~continues(window, F.get("windows", i + 1)))
-    joined = F.zip_with(opening, closing, lambda one, other: one.withField("last", other["last"]))
-    wanted = wanted.select("passage", joined.alias("windows"))
-
     data = F.substring("data", F.col("first") + 1, F.col("last") - F.col("first") + params.min_bytes)
-    cut = passages.join(wanted.hint("shuffle_hash"), "passage").select("passage", "copies", "data", F.inline("windows"))
+    cut = passages.join(wanted.hint("shuffle_hash"), "passage").select("*", F.inline_outer("windows"))
     cut = cut.select("passage", F.col("first").alias("offset"), "shard", "copies", data.alias("data"))
     return cut.withColumn("stretch", F.unhex(F.sha1("data")))
 
 
+def _joined(windows: Column) -> Column:
+    """Ascending ranges of windows, with neighbours that go to the same shard made one."""
+
+    def continues(earlier: Column, later: Column) -> Column:
+        return (earlier["last"] + 1).eqNullSafe(later["first"]) & earlier["shard"].eqNullSafe(later["shard"])
+
+    opening = F.filter(windows, lambda window, i: ~continues(F.get(windows, i - 1), window))
+    closing = F.filter(windows, lambda window, i: ~continues(window, F.get(windows, i + 1)))
+    return F.zip_with(opening, closing, lambda one, other: one.withField("last", other["last"]))
+
+
 def _anchors(passages: pa.Array, anchor_bytes: int, min_bytes: int) -> pa.Array:
     """Per passage, the runs of windows with one ``anchor``: their ``first`` and ``last`` start, and its ``places``."""
     data, offsets = byte_view(passages)
@@ -194,7 +197,9 @@ def _anchors(passages: pa.Array, anchor_bytes: int, min_bytes: int) -> pa.Array:
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
 
     n_windows = np.diff(offsets) - (min_bytes - 1)
-    starts = np.union1d(run_bounds(lowest)[:-1], offsets[:-1])
+    changes = np.append(True, lowest[1:] != lowest[:-1])
+    changes[offsets[:-1]] = True
+    starts = np.flatnonzero(changes)
     owners = np.searchsorted(offsets, starts, "right") - 1
     inside = starts - offsets[owners] < n_windows[owners]
     starts, owners = starts[inside], owners[inside]
@@ -206,6 +211,21 @@ def _anchors(passages: pa.Array, anchor_bytes: int, min_bytes: int) -> pa.Array:
     return lists_from(owners, len(passages), pa.StructArray.from_arrays(fields, ["anchor", "first", "last", "places"]))
 
 
+def _long_matches(shards: pa.RecordBatch, bounds: np.ndarray, min_bytes: int) -> np.ndarray:
+    """For each byte of some whole shards, whether a repeated window starts there."""
+    data, offsets = byte_view(shards["data"])
+    sizes, copied = np.diff(offsets), shards["copies"].to_numpy() > 1
+    long = np.zeros(len(data), bool)
+    # Equal passages arrive merged, and match each other throughout. A shard of nothing else has no open question.
+    indexed = np.repeat(~np.logical_and.reduceat(copied, bounds[:-1]), np.diff(bounds))
+    if indexed.any():
+        chosen = np.repeat(indexed, sizes)
+        index = RunLengthIndex.build(data[chosen], offsets_of(sizes[indexed]))
+        long[chosen] = index.matching_statistics(min_bytes) == min_bytes
+    long[ranges(offsets[:-1][copied], sizes[copied] - (min_bytes - 1))] = True
+    return long
+
+
 def _search_shards(passages: DataFrame, min_bytes: int) -> DataFrame:
     """Index a few whole shards at a time, and mark where the matching statistics reach ``min_bytes``."""
 
@@ -213,13 +233,8 @@ def _search_shards(passages: DataFrame, min_bytes: int) -> DataFrame:
         for shards, bounds in whole_groups(batches, "shard"):
             for first, last in portions(byte_view(shards["data"])[1][bounds], INDEX_BYTES):
                 batch = shards[bounds[first] : bounds[last]]
-                data, offsets = byte_view(batch["data"])
-                long = RunLengthIndex.build(data, offsets).matching_statistics(min_bytes) == min_bytes
-                # Equal passages were indexed once; each matches its copies from end to end.
-                copied = np.flatnonzero(batch["copies"].to_numpy() > 1)
-                long[ranges(offsets[copied], np.diff(offsets)[copied] - (min_bytes - 1))] = True
-
-                windows = np.flatnonzero(long)
+                offsets = byte_view(batch["data"])[1]
+                windows = np.flatnonzero(_long_matches(batch, bounds[first : last + 1] - bounds[first], min_bytes))
                 owners = np.searchsorted(offsets, windows, "right") - 1
                 runs = run_bounds(owners, windows - np.arange(len(windows)))
                 starts = (windows - offsets[owners]).astype(np.int32)

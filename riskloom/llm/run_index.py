@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from riskloom.llm.batches import offsets_of, run_bounds
+from riskloom.llm.batches import run_bounds
 
 # Symbols are bytes plus one, which leaves zero to end a passage. Seven of them fit into a sort key.
 SYMBOL_BITS = 9
@@ -55,18 +55,17 @@ def _common_lengths(text: np.ndarray, left: np.ndarray, right: np.ndarray, limit
 
 @dataclass(frozen=True)
 class RunLengthIndex:
-    """Run ``j`` of the transform repeats ``heads[j]`` in the rows from ``bounds[j]`` up to ``bounds[j + 1]``.
+    """Run ``j`` of the transform is ``lengths[j]`` times the symbol ``heads[j]``.
 
-    ``firsts`` and ``lasts`` are the suffixes in the first and last row of each run. Row ``i`` of the first rows
-    holds the suffix that starts at ``ends[i]``, the end of a passage.
+    ``firsts`` and ``lasts`` are the suffixes in the first and last row of each run, all that is kept of the suffix
+    array.
     """
 
     text: np.ndarray
     heads: np.ndarray
-    bounds: np.ndarray
+    lengths: np.ndarray
     firsts: np.ndarray
     lasts: np.ndarray
-    ends: np.ndarray
 
     @classmethod
     def build(cls, data: np.ndarray, offsets: np.ndarray) -> "RunLengthIndex":
@@ -75,33 +74,27 @@ class RunLengthIndex:
         suffixes = suffix_array(text)
         transform = text[suffixes - 1]
         bounds = run_bounds(transform)
-        samples = suffixes[bounds[:-1]], suffixes[bounds[1:] - 1], suffixes[: len(offsets) - 1].copy()
-        return cls(text, transform[bounds[:-1]], bounds, *samples)
+        return cls(text, transform[bounds[:-1]], np.diff(bounds), suffixes[bounds[:-1]], suffixes[bounds[1:] - 1])
 
     def matching_statistics(self, limit: int) -> np.ndarray:
         """For each byte, the length, up to ``limit``, of the longest string that starts there and also elsewhere.
 
-        That match is with the suffix in the row above or below. All passages are streamed backwards at once by the
-        last-to-first mapping. Inside a run a neighbour is preceded by the same byte, so the match grows by one. At
-        the end of a run, the new neighbour is the sampled end of the nearest run of that byte.
+        That match is with the suffix in the row above or below. The text is streamed backwards. Inside a run, the
+        neighbouring suffix is preceded by the same byte, so the match just grows by one. At the end of a run, the new
+        neighbour is the sampled end of the nearest run of that byte, and only there is text compared.
         """
         by_head = np.argsort(self.heads, kind="stable")
-        shift = np.empty(len(by_head), np.int64)
-        shift[by_head] = offsets_of(np.diff(self.bounds)[by_head])[:-1] - self.bounds[by_head]
-        above, below = np.zeros((2, len(by_head)), np.int32)
         earlier, later = by_head[:-1], by_head[1:]
-        above[later] = below[earlier] = _common_lengths(self.text, self.lasts[earlier] - 1, self.firsts[later] - 1, limit)
-
-        lengths = np.zeros(len(self.text), np.int32)
-        rows, positions = np.arange(len(self.ends)), self.ends
-        up = down = np.zeros(len(rows), np.int32)
-        while len(rows):
-            runs = np.searchsorted(self.bounds, rows, "right") - 1
-            going = np.flatnonzero(self.heads[runs])
-            if len(going) < len(rows):
-                rows, runs, positions, up, down = rows[going], runs[going], positions[going], up[going], down[going]
-            up = np.where(rows == self.bounds[runs], above[runs], up + 1)
-            down = np.where(rows + 1 == self.bounds[runs + 1], below[runs], down + 1)
-            rows, positions = rows + shift[runs], positions - 1
-            lengths[positions] = np.maximum(up, down)
-        return np.minimum(lengths[self.text != 0], limit)
+        above, below = np.zeros((2, len(by_head)), np.int32)
+        above[later] = _common_lengths(self.text, self.lasts[earlier] - 1, self.firsts[later] - 1, limit)
+        below[earlier] = above[later]
+
+        positions = np.arange(len(self.text), dtype=np.int32)
+
+        def match_ends(samples: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+            ends = np.where(self.text == 0, positions, len(positions))
+            ends[samples - 1] = positions[samples - 1] + lengths
+            return np.minimum.accumulate(ends[::-1])[::-1]
+
+        ends = np.maximum(match_ends(self.firsts, above), match_ends(self.lasts, below))
+        return np.minimum(ends - positions, limit)[self.text != 0]
