@@ -18,9 +18,7 @@ from riskloom.llm.batches import byte_view, ranges, run_bounds, scramble
 
 DECAY = 0.6
 MAX_SKIPPED = 2
-# The normalised kernel is raised to this power, so that words which merely share a syllable are far apart.
-DEGREE = 3
-WORDS_AT_ONCE = 512
+WORDS_AT_ONCE = 128
 SENTENCES_AT_ONCE = 1024
 CODE_BITS = 48
 
@@ -59,23 +57,29 @@ class Landmarks:
         self.words = list(words)
         features = subsequences(pa.array(self.words, pa.string()))
         order = np.argsort(features.codes, kind="stable")
-        self.owners, self.weights = features.owners[order], features.weights[order]
-        self.bounds = run_bounds(features.codes[order])
-        self.codes = pa.array(features.codes[order][self.bounds[:-1]])
+        bounds = run_bounds(features.codes[order])
+        self.codes, self.starts, self.n_holders = features.codes[order][bounds[:-1]], bounds[:-1], np.diff(bounds)
+        self.holders, self.weights = features.owners[order], features.weights[order]
 
     def kernel_blocks(self, words: pa.Array) -> Iterator[np.ndarray]:
-        """The kernel matrix of ``words`` and landmarks, a few rows at a time."""
-        for first in range(0, max(len(words), 1), WORDS_AT_ONCE):
-            block = words[first : first + WORDS_AT_ONCE]
-            owners, codes, weights = subsequences(block)
-            entries = pc.index_in(codes, self.codes).fill_null(-1).to_numpy()
+        """The kernel matrix of ``words`` and landmarks, in blocks of rows that fit the processor's cache."""
+        width = len(self.words)
+        for start in range(0, max(len(words), 1), 16 * WORDS_AT_ONCE):
+            some = words[start : start + 16 * WORDS_AT_ONCE]
+            owners, codes, weights = subsequences(some)
+            entries = pc.index_in(codes, pa.array(self.codes)).fill_null(-1).to_numpy()
             shared = np.flatnonzero(entries >= 0)
-            n_holders = np.diff(self.bounds)[entries[shared]]
-            ours, theirs = np.repeat(shared, n_holders), ranges(self.bounds[entries[shared]], n_holders)
-            shape = len(block), len(self.words)
-            cells = owners[ours] * shape[1] + self.owners[theirs]
-            cosines = np.bincount(cells, weights[ours] * self.weights[theirs], shape[0] * shape[1]).astype(np.float32)
-            yield np.multiply.reduce([cosines] * DEGREE).reshape(shape)
+            owners, entries, weights = owners[shared], entries[shared], weights[shared]
+            for first in range(0, max(len(some), 1), WORDS_AT_ONCE):
+                height = min(WORDS_AT_ONCE, len(some) - first)
+                own = slice(*np.searchsorted(owners, [first, first + height]))
+                n_holders = self.n_holders[entries[own]]
+                theirs = ranges(self.starts[entries[own]], n_holders)
+                cells = np.repeat((owners[own] - first) * width, n_holders) + self.holders.take(theirs)
+                products = np.repeat(weights[own], n_holders) * self.weights.take(theirs)
+                cosines = np.bincount(cells, products, height * width).astype(np.float32).reshape(height, width)
+                # Cubing keeps it a kernel, and moves words that merely share a syllable far apart.
+                yield cosines * cosines * cosines
 
     def kernel(self, words: pa.Array) -> np.ndarray:
         """The kernel matrix of a bounded number of ``words`` and the landmarks."""
@@ -101,11 +105,16 @@ class KernelMachine:
         # Values on a binary grid add up exactly, so that a margin does not depend on the batch it is computed in.
         return np.round(np.concatenate([np.einsum("wl,l->w", block, self.coefficients) for block in blocks]) * 4096) / 4096
 
-    def margins(self, sentences: pa.ListArray) -> np.ndarray:
-        """The margin of each list of words."""
-        words = pc.dictionary_encode(sentences.flatten())
-        values = self.word_values(words.dictionary)[words.indices.to_numpy()]
-        return self.bias + np.bincount(pc.list_parent_indices(sentences), values, len(sentences))
+    def margins(self, sentences: Sequence[pa.ListArray]) -> list[np.ndarray]:
+        """The margins of several portions of sentences, which are lists of dictionary-encoded words."""
+        words = [portion.flatten() for portion in sentences]
+        distinct = pc.dictionary_encode(pa.concat_arrays([own.dictionary for own in words]))
+        values = self.word_values(distinct.dictionary)[distinct.indices.to_numpy()]
+        values = np.split(values, np.cumsum([len(own.dictionary) for own in words])[:-1])
+        return [
+            self.bias + np.add.reduceat(known[own.indices.to_numpy()], portion.offsets.to_numpy()[:-1], dtype=float)
+            for portion, own, known in zip(sentences, words, values, strict=True)
+        ]
 
 
 def fit_machine(landmarks: Landmarks, sentences: pa.ListArray, signs: np.ndarray, costs: np.ndarray) -> KernelMachine:
@@ -118,8 +127,9 @@ def fit_machine(landmarks: Landmarks, sentences: pa.ListArray, signs: np.ndarray
     for first in range(0, len(sentences), SENTENCES_AT_ONCE):
         block = sentences[first : first + SENTENCES_AT_ONCE]
         words, starts = pc.dictionary_encode(block.flatten()), block.offsets.to_numpy()
-        kernel, indices = landmarks.kernel(words.dictionary), np.split(words.indices.to_numpy(), starts[1:-1] - starts[0])
-        features[first : first + len(block), :-1] = np.stack([kernel[own].sum(0) for own in indices]) @ whitening
+        kernel = landmarks.kernel(words.dictionary)
+        sums = [kernel[own].sum(0) for own in np.split(words.indices.to_numpy(), starts[1:-1] - starts[0])]
+        features[first : first + len(block), :-1] = np.stack(sums) @ whitening
     features *= signs[:, None]
 
     def shortfalls(weights: np.ndarray) -> np.ndarray:

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import byte_view, offsets_of, portions, ranges, run_bounds
+from riskloom.functions.numeric import sigmoid
+from riskloom.llm.batches import byte_view, portions, ranges, run_bounds
 from riskloom.llm.frames import spread, task_count, text_of
 from riskloom.llm.string_kernel import KernelMachine, Landmarks, fit_machine
 from riskloom.sources.scratch import Workspace, workspace
@@ -25,9 +26,11 @@ BATCH_BYTES = 1 << 23
 MAX_WORD_CHARS = 48
 MAX_SENTENCE_WORDS = 32
 CUES_PER_TEXT = 3
+STEM_CHARS = 4
 # The log-likelihood ratio from which a word's bias towards toxic texts is not put down to chance.
 CUE_EVIDENCE = 7.5
 DISGUISE_COST = 0.1
+EVIDENCE = ["peak", "hits", "density"]
 
 
 @dataclass(frozen=True)
@@ -35,12 +38,12 @@ class ToxicityParams:
     """Bounds on the fit, and the machine's penalty ``cost`` for a sentence inside the margin.
 
     The fit sees about ``max_texts`` labelled texts of each class, chosen by a hash of the text. From these it takes
-    up to ``max_sentences`` toxic sentences, as many look-alike clean ones, and as many ordinary ones.
+    up to ``max_sentences`` toxic sentences, as many clean ones, and as many harmless words that look like insults.
     """
 
     max_texts: int = 8_000
     max_sentences: int = 6_000
-    n_landmarks: int = 512
+    n_landmarks: int = 256
     cost: float = 10.0
     seed: int = 42
 
@@ -79,43 +82,42 @@ def split_sentences(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
     Signs and digits inside words are dropped. Overlong words and sentences are divided, never shortened.
     """
     words, closing, offsets = _words(texts)
-    bounds = _subdivided(np.union1d(np.flatnonzero(closing) + 1, offsets), MAX_SENTENCE_WORDS)
+    opening = np.append(False, closing)
+    opening[offsets] = True
+    bounds = _subdivided(np.flatnonzero(opening), MAX_SENTENCE_WORDS)
     return pa.ListArray.from_arrays(bounds, words), np.searchsorted(bounds, offsets)
 
 
-def _in_portions(texts: pa.Array) -> Iterator[pa.Array]:
-    return (texts[first:last] for first, last in portions(byte_view(texts)[1], BATCH_BYTES))
-
-
 def _evidence(machine: KernelMachine, text: Column) -> Column:
-    """The ``peak`` margin of a text's sentences, and the ``mass`` of all that come near the toxic side."""
+    """The ``EVIDENCE`` in a text: its highest margin, and the hits in all its sentences, also per hundred words."""
 
-    @F.arrow_udf("peak double, mass double")
+    @F.arrow_udf(", ".join(f"{name} double" for name in EVIDENCE))
     def judge_sentences(texts: pa.Array) -> pa.Array:
-        peaks, masses = [np.zeros(0)], [np.zeros(0)]
-        for sentences, offsets in map(split_sentences, _in_portions(texts)):
-            margins = machine.margins(sentences)
-            peaks.append(np.clip(np.maximum.reduceat(margins, offsets[:-1]), -1, 1))
-            masses.append(np.log1p(np.add.reduceat(np.maximum(margins + 0.5, 0), offsets[:-1])))
-        return pa.StructArray.from_arrays([np.concatenate(peaks), np.concatenate(masses)], ["peak", "mass"])
+        split = [split_sentences(texts[first:last]) for first, last in portions(byte_view(texts)[1], BATCH_BYTES)]
+        found = []
+        for (sentences, offsets), margins in zip(split, machine.margins([own for own, _ in split]), strict=True):
+            hits = np.add.reduceat(np.clip(margins + 0.5, 0, 3) / 1.5, offsets[:-1])
+            n_words = np.diff(sentences.offsets.to_numpy()[offsets])
+            peak = np.clip(np.maximum.reduceat(margins, offsets[:-1]), -1, 1)
+            found.append([peak, np.log1p(hits), np.log1p(100 * hits / np.maximum(n_words, 20))])
+        return pa.StructArray.from_arrays(list(np.hstack(found)), EVIDENCE)
 
     return judge_sentences(text)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sentence machine, and the logistic curve that turns its margins into the probability of a toxic label."""
+    """The sentence machine, and the logistic curve that turns its evidence into the probability of a toxic label."""
 
     machine: KernelMachine
     intercept: float
-    per_peak: float
-    per_mass: float
+    slopes: tuple[float, ...]
 
     def score(self, text_col: str = "text") -> Column:
         """The probability, from 0 to 1, for the whole of a text. Null is an empty text, which holds no insult."""
         evidence = _evidence(self.machine, text_of(text_col))
-        log_odds = self.intercept + self.per_peak * evidence["peak"] + self.per_mass * evidence["mass"]
-        return 1 / (1 + F.exp(-log_odds))
+        log_odds = sum((slope * evidence[name] for name, slope in zip(EVIDENCE, self.slopes, strict=True)), self.intercept)
+        return sigmoid(log_odds)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text", score_col: str = "score") -> DataFrame:
@@ -141,9 +143,13 @@ def fit_toxicity(
     with workspace(labelled.sparkSession) as work:
         sample = _sample(rows, params, work)
         sentences = work.store(_sentences(sample))
-        machine = _fit_sentences(sentences, _cue_words(sentences, sample, params, work), params)
+        usage = work.store(_usage(sentences))
+        prior = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+        cues = [] if prior in (None, 0, 1) else _cue_words(sentences, usage, prior, params)
+        machine = _fit_sentences(sentences, usage, cues, params)
         judged = sample.select("toxic", _evidence(machine, F.col("text")).alias("evidence")).select("toxic", "evidence.*")
-        return ToxicityModel(machine, *_calibrate(judged.toArrow()))
+        intercept, *slopes = _calibrate(judged.toArrow())
+    return ToxicityModel(machine, intercept, tuple(slopes))
 
 
 def _sample(rows: DataFrame, params: ToxicityParams, work: Workspace) -> DataFrame:
@@ -168,60 +174,62 @@ def _sentences(sample: DataFrame) -> DataFrame:
     return sample.mapInArrow(list_sentences, "digest long, toxic boolean, words array<string>")
 
 
-def _cue_words(sentences: DataFrame, sample: DataFrame, params: ToxicityParams, work: Workspace) -> list[str]:
+def _forms(sentences: DataFrame) -> DataFrame:
+    """Each ``word`` of each text in two forms: as it is, and as a stem, which pools the evidence of a word family."""
+    words = sentences.select("digest", "toxic", F.explode("words").alias("word")).where("word != ''")
+    stem = F.when(F.length("word") > STEM_CHARS, F.concat(F.left("word", F.lit(STEM_CHARS)), F.lit("-")))
+    return words.withColumn("form", F.explode(F.array("word", stem))).where("form is not null")
+
+
+def _usage(sentences: DataFrame) -> DataFrame:
+    """Per ``form``, the number of texts that hold it, ``n_texts``, and how many of them are toxic, ``n_toxic``."""
+    uses = _forms(sentences).drop("word").distinct()
+    return uses.groupBy("form").agg(F.count("*").alias("n_texts"), F.count_if("toxic").alias("n_toxic"))
+
+
+def _cue_words(sentences: DataFrame, usage: DataFrame, prior: float, params: ToxicityParams) -> list[str]:
     """Each toxic text votes for its few words with the strongest bias towards toxic texts.
 
     Voting keeps out the many words that a toxic text merely shares with its near copies.
     """
-    prior = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-    if prior in (None, 0, 1):
-        return []
-    uses = sentences.select("digest", "toxic", F.explode("words").alias("word")).where("word != ''")
-    toxic, total = F.count_if("toxic"), F.count("*")
-    evidence = toxic * F.log(toxic / total / prior) + F.zeroifnull((total - toxic) * F.log((1 - toxic / total) / (1 - prior)))
-    biased = uses.distinct().groupBy("word").agg((toxic / total).alias("share"), total.alias("n"), evidence.alias("evidence"))
-    biased = work.store(biased.where((F.col("share") >= (1 + prior) / 2) & (F.col("n") > 1)))
+    share = F.col("n_toxic") / F.col("n_texts")
+    divergence = share * F.log(share / prior) + F.zeroifnull((1 - share) * F.log((1 - share) / (1 - prior)))
+    biased = usage.where((share >= (3 + prior) / 4) & (F.col("n_toxic") > 1))
+    biased = biased.select("form", (F.col("n_texts") * divergence).alias("evidence"))
     needed = min(CUE_EVIDENCE, 0.7 * (biased.agg(F.max("evidence")).first()[0] or 0))
 
-    ballots = uses.where("toxic").join(biased.where(F.col("evidence") >= needed), "word").distinct()
-    place = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc("evidence"), "word"))
-    votes = ballots.withColumn("place", place).where(F.col("place") <= CUES_PER_TEXT).groupBy("word").count()
-    return [row.word for row in votes.orderBy(F.desc("count"), "word").take(params.n_landmarks // 2)]
+    ballots = _forms(sentences.where("toxic")).join(biased.where(F.col("evidence") >= needed), "form").distinct()
+    ballots = ballots.groupBy("digest", "word").agg(F.sum("evidence").alias("evidence"))
+    strongest_first = Window.partitionBy("digest").orderBy(F.desc("evidence"), "word")
+    is_strong = CUES_PER_TEXT * F.col("evidence") >= F.first("evidence").over(strongest_first)
+    votes = ballots.withColumn("counts", is_strong & (F.row_number().over(strongest_first) <= CUES_PER_TEXT))
+    ranked = votes.where("counts").groupBy("word").count().orderBy(F.desc("count"), "word")
+    return [row.word for row in ranked.take(params.n_landmarks)]
 
 
-def _fit_sentences(sentences: DataFrame, cues: list[str], params: ToxicityParams) -> KernelMachine:
+def _fit_sentences(sentences: DataFrame, usage: DataFrame, cues: list[str], params: ToxicityParams) -> KernelMachine:
     """Choose the training sentences and the landmarks, and fit the machine."""
-    likeness = KernelMachine(Landmarks(cues), np.ones(len(cues), np.float32), -1.0)
+    insults = Landmarks(cues[: params.n_landmarks // 2])
     if not cues:
-        return likeness
+        return KernelMachine(insults, np.zeros(0, np.float32), -1.0)
 
-    @F.arrow_udf("double")
-    def nearest_cue(words: pa.Array) -> pa.Array:
-        distinct = pc.dictionary_encode(words.flatten())
-        values = _nearness(likeness.landmarks, distinct.dictionary)[distinct.indices.to_numpy()]
-        return pa.array(np.maximum.reduceat(values, offsets_of(words.value_lengths())[:-1]), pa.float64())
+    @F.arrow_udf("float")
+    def nearness(words: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([block.max(1) for block in insults.kernel_blocks(words)]))
 
     def first(rows: DataFrame, *order: Column) -> pa.ListArray:
         ordered = rows.orderBy(*order, F.xxhash64(F.lit(params.seed), "words")).limit(params.max_sentences)
         return ordered.toArrow()["words"].combine_chunks().cast(pa.list_(pa.string()))
 
-    clean = sentences.where("not toxic")
     toxic = first(sentences.where("toxic").where(F.exists("words", lambda word: word.isin(cues))))
-    similar = first(clean.withColumn("nearness", nearest_cue("words")), F.desc("nearness"))
-
-    harmless = pc.unique(similar.flatten())
-    harmless = harmless.take(np.argsort(-_nearness(likeness.landmarks, harmless), kind="stable")[: params.n_landmarks])
-    landmarks = Landmarks(list(dict.fromkeys([*cues, *harmless.to_pylist()]))[: params.n_landmarks])
+    harmless = usage.where("n_texts >= 2 * n_toxic").where(~F.col("form").endswith("-") & ~F.col("form").isin(cues))
+    look_alikes = first(harmless.select(F.array("form").alias("words"), nearness("form").alias("near")), F.desc("near"))
+    landmarks = Landmarks((insults.words + look_alikes.flatten().to_pylist())[: params.n_landmarks])
 
-    parts = [(toxic, 1, 1.0), (_disguised(toxic, cues, params.seed), 1, DISGUISE_COST), (similar, -1, 1.0), (first(clean), -1, 1.0)]
-    examples, signs, costs = zip(*parts, strict=True)
+    examples = [toxic, _disguised(toxic, cues, params.seed), look_alikes, first(sentences.where("not toxic"))]
     sizes = [len(own) for own in examples]
-    return fit_machine(landmarks, pa.concat_arrays(examples), np.repeat(signs, sizes), params.cost * np.repeat(costs, sizes))
-
-
-def _nearness(landmarks: Landmarks, words: pa.Array) -> np.ndarray:
-    """The kernel of each word with its nearest landmark."""
-    return np.concatenate([block.max(1) for block in landmarks.kernel_blocks(words)])
+    signs, costs = np.repeat([1, 1, -1, -1], sizes), params.cost * np.repeat([1, DISGUISE_COST, 1, 1], sizes)
+    return fit_machine(landmarks, pa.concat_arrays(examples), signs, costs)
 
 
 def _disguised(sentences: pa.ListArray, cues: list[str], seed: int) -> pa.ListArray:
@@ -237,15 +245,15 @@ def _disguised(sentences: pa.ListArray, cues: list[str], seed: int) -> pa.ListAr
 
 
 def _calibrate(judged: pa.Table) -> list[float]:
-    """Platt's scaling: a logistic fit of the labels, softened by the size of their class, on peak and mass."""
+    """Platt's scaling: a logistic fit of the labels, softened by the size of their class, on the evidence."""
     judged = judged.sort_by([(name, "ascending") for name in judged.column_names])
     toxic = judged["toxic"].to_numpy()
     n_toxic, n_clean = toxic.sum(), (~toxic).sum()
-    design = np.column_stack([np.ones(len(toxic)), judged["peak"], judged["mass"]])
+    design = np.column_stack([np.ones(len(toxic)), *(judged[name] for name in EVIDENCE)])
     if not (n_toxic and n_clean and np.ptp(design, axis=0).any()):
-        return [float(np.log((n_toxic + 1) / (n_clean + 1))), 0.0, 0.0]
-    targets, weights = np.where(toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2)), np.zeros(3)
-    ridge = np.diag([1e-6, 0.1, 0.1])
+        return [float(np.log((n_toxic + 1) / (n_clean + 1))), *[0.0] * len(EVIDENCE)]
+    targets = np.where(toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
+    weights, ridge = np.zeros(design.shape[1]), np.diag([1e-6] + [0.1] * len(EVIDENCE))
     for _ in range(100):
         fitted = 1 / (1 + np.exp(-design @ weights))
         curvature = design.T @ (design * (fitted * (1 - fitted))[:, None]) + ridge
