@@ -21,7 +21,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     keys = np.zeros(n, np.int64)
     for place in range(KEY_SYMBOLS):
         keys <<= SYMBOL_BITS
-        keys[: max(n - place, 0)] |= text[place:]
+        keys[: max(n - place, 0)] |= text[place:] + 1
     order = np.argsort(keys).astype(np.int32)
     keys, suffixes, rows = keys[order], order, np.arange(n, dtype=np.int32)
     ranks, known = np.zeros(n + 1, np.int32), KEY_SYMBOLS
