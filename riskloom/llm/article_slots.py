@@ -90,7 +90,9 @@ def _without_furniture(slots: list[_Slot]) -> list[_Slot]:
         held = {_tag(inner) for slot in inside for inner in slot.ancestors[depth:]}
         if tag not in FURNITURE_TAGS and held & {"main", "h1"} and _weight(inside) > total / 2:
             continue
-        heads_article = marks == {"header"} and any(_tag(outer) in ("article", "main") for outer in inside[0].ancestors[:depth])
+        heads_article = marks == {"header"} and any(
+            _tag(outer) in ("article", "main") for outer in inside[0].ancestors[:depth]
+        )
         dropped.update(slot.number for slot in inside if not (heads_article and slot.tag in HEADINGS))
     return [slot for slot in slots if slot.number not in dropped]
 
@@ -130,7 +132,9 @@ def article_slots(shape: Term, facts: Sequence[SlotFacts]) -> list[int]:
     Inside the article, link lists and constant text are dropped, unless they are plain paragraphs or headings.
     A headline just before the article belongs to it.
     """
-    slots = _without_furniture([_Slot(number, *slot) for number, slot in enumerate(zip(_ancestries(shape), facts, strict=True))])
+    slots = _without_furniture(
+        [_Slot(number, *slot) for number, slot in enumerate(zip(_ancestries(shape), facts, strict=True))]
+    )
     if not slots:
         return []
     root = _article_root(slots)
@@ -143,6 +147,8 @@ def article_slots(shape: Term, facts: Sequence[SlotFacts]) -> list[int]:
         is_links = 2 * slot.facts.link_chars > slot.facts.chars and not (labels <= PROSE_TAGS or slot.tag == "h1")
         return not (is_template or is_links)
 
-    titles = [slot for slot in slots if slot.tag == "h1" and slot.number < inside[0].number and not slot.facts.is_constant]
+    titles = [
+        slot for slot in slots if slot.tag == "h1" and slot.number < inside[0].number and not slot.facts.is_constant
+    ]
     titles = [] if any(slot.tag == "h1" for slot in inside) else titles[-1:]
     return [slot.number for slot in (*titles, *filter(belongs, inside))]

@@ -60,14 +60,17 @@ def format_conversations(turns: DataFrame, *, trained_role: str = "assistant", p
 
     in_order = Window.partitionBy("conv_id", "stretch").orderBy(F.asc_nulls_last("turn"), "role", "text")
     overflow = F.floor((F.row_number().over(in_order) - 1) / part_turns).alias("overflow")
-    ordered = rows.select("*", overflow).sortWithinPartitions("conv_id", "stretch", F.asc_nulls_last("turn"), "role", "text")
+    ordered = rows.select("*", overflow).sortWithinPartitions(
+        "conv_id", "stretch", F.asc_nulls_last("turn"), "role", "text"
+    )
     segments = ordered.select(
         F.struct("conv_id", "stretch", "overflow").alias("part"),
         F.replace(escape(F.col("role")), F.lit("\n"), F.lit(ROLE_BREAK)).alias("role"),
         escape(F.col("text")).alias("text"),
         (F.col("role") == trained_role).alias("trained"),
     )
-    schema = f"part {type_of(segments, 'part')}, n_turns long, text string, loss_spans array<struct<start: long, end: long>>"
+    spans = "array<struct<start: long, end: long>>"
+    schema = f"part {type_of(segments, 'part')}, n_turns long, text string, loss_spans {spans}"
     return segments.mapInArrow(_assemble_parts, schema).select(
         "part.conv_id", F.array("part.stretch", "part.overflow").alias("part"), "n_turns", "text", "loss_spans"
     )

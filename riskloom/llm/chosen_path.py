@@ -154,7 +154,9 @@ class Wave:
 
     def _large_buckets(self, frontier: DataFrame) -> DataFrame:
         """The buckets beyond ``bucket_size``. A few sampled members tell whether one is ``dense``."""
-        samples = {f"sample_{k}": F.min_by("sketch", F.xxhash64("path", F.lit(k), "node")) for k in range(DENSITY_SAMPLES)}
+        samples = {
+            f"sample_{k}": F.min_by("sketch", F.xxhash64("path", F.lit(k), "node")) for k in range(DENSITY_SAMPLES)
+        }
         buckets = frontier.groupBy("path", "run").agg(
             F.count("*").alias("n"), F.min("node").alias("root"), *[pick.alias(name) for name, pick in samples.items()]
         )

@@ -170,7 +170,9 @@ def _search_block(texts: DataFrame, block: pa.Table, error_rate: float, schema:
             if found := matcher.search([normalize(text) for text in batch["text"].to_pylist()]):
                 rows, items = np.array(list(found)).T
                 distances = pa.array(found.values(), pa.int32())
-                yield pa.record_batch({"key": batch["key"].take(rows), "item_id": item_ids.take(items), "distance": distances})
+                yield pa.record_batch(
+                    {"key": batch["key"].take(rows), "item_id": item_ids.take(items), "distance": distances}
+                )
 
     return texts.mapInArrow(match_items, schema)
 
@@ -185,7 +187,9 @@ def _matches(
     found = [_search_block(texts, block, params.error_rate, schema) for block in blocks]
     if not found:
         return docs.sparkSession.createDataFrame([], schema)
-    return scratch_table(reduce(DataFrame.union, found).groupBy("key", "item_id").agg(F.min("distance").alias("distance")))
+    return scratch_table(
+        reduce(DataFrame.union, found).groupBy("key", "item_id").agg(F.min("distance").alias("distance"))
+    )
 
 
 def benchmark_matches(
@@ -201,7 +205,9 @@ def benchmark_matches(
     Case and the amount of white space do not matter, and a match may lie anywhere in a text of any length. Null and
     empty texts match nothing, on either side. Repeated rows count once, ids may be null, and other columns are ignored.
     """
-    return _matches(docs, benchmark, params, id_col, text_col).select(F.col("key.id").alias(id_col), "item_id", "distance")
+    return _matches(docs, benchmark, params, id_col, text_col).select(
+        F.col("key.id").alias(id_col), "item_id", "distance"
+    )
 
 
 def flag_contamination(

@@ -24,6 +24,9 @@ from riskloom.sources.small_tables import lookup_table
 
 BATCH_BYTES = 1 << 23
 
+_SLOTS = "slots array<struct<blocks: long, chars: long, link_chars: long, digest: long>>"
+_BLOCKS = "blocks array<struct<slot: int, text: string>>"
+
 
 def _read_pages(pages: pa.Array) -> Iterator[tuple[str, list[list[int]], list[Block]]]:
     """Per page: its shape with a token on each line, the block numbers in each slot of the shape, and the blocks."""
@@ -39,7 +42,8 @@ def _read_pages(pages: pa.Array) -> Iterator[tuple[str, list[list[int]], list[Bl
 def _describe_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def describe(blocks: list[Block]) -> tuple[int, int, int, int]:
         texts, link_chars = zip(*blocks, strict=True)
-        return len(blocks), sum(map(len, texts)), sum(link_chars), xxhash.xxh3_64_intdigest("\n".join(texts).encode()) >> 1
+        digest = xxhash.xxh3_64_intdigest("\n".join(texts).encode()) >> 1
+        return len(blocks), sum(map(len, texts)), sum(link_chars), digest
 
     kind = pa.list_(pa.struct(dict.fromkeys(["blocks", "chars", "link_chars", "digest"], pa.int64())))
     for batch in by_bytes(batches, "html", BATCH_BYTES):
@@ -90,10 +94,10 @@ def infer_wrappers(
     The most frequent shape of each ``wrapper`` also shows that expression, a token on each line. A host with more than
     ``shapes_per_wrapper`` shapes gets several wrappers, which are inferred side by side.
     """
-    described = _with_host(pages, url_col, html_col).mapInArrow(
-        _describe_slots, "host string, shape string, slots array<struct<blocks: long, chars: long, link_chars: long, digest: long>>"
+    described = _with_host(pages, url_col, html_col).mapInArrow(_describe_slots, f"host string, shape string, {_SLOTS}")
+    slots = described.select(
+        "host", "shape", F.xxhash64("shape").alias("shape_id"), F.posexplode("slots").alias("slot", "held")
     )
-    slots = described.select("host", "shape", F.xxhash64("shape").alias("shape_id"), F.posexplode("slots").alias("slot", "held"))
     slots = slots.withColumn("shape", F.when(F.col("slot") == 0, F.col("shape")))
     totals = slots.groupBy("host", "shape_id", "slot", "shape").agg(
         F.count("*").alias("pages"),
@@ -121,11 +125,18 @@ def _list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             slot_of = {number: slot for slot, numbers in enumerate(slots) for number in numbers}
             shapes.append(shape)
             listed.append([(slot_of[number], block.text) for number, block in enumerate(blocks)])
-        yield batch.drop_columns("html").append_column("shape", pa.array(shapes)).append_column("blocks", pa.array(listed, kind))
+        yield batch.drop_columns("html").append_column("shape", pa.array(shapes)).append_column(
+            "blocks", pa.array(listed, kind)
+        )
 
 
 def extract_main_text(
-    pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", shapes_per_wrapper: int = 256
+    pages: DataFrame,
+    *,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    html_col: str = "html",
+    shapes_per_wrapper: int = 256,
 ) -> DataFrame:
     """One row per row of ``pages``: its id and URL, and the ``text`` of its article with a block on each line.
 
@@ -135,8 +146,10 @@ def extract_main_text(
     """
     wrappers = infer_wrappers(pages, url_col=url_col, html_col=html_col, shapes_per_wrapper=shapes_per_wrapper)
     rows = _with_host(pages, url_col, html_col, F.col(id_col).alias("id"), F.col(url_col).alias("url"))
-    schema = f"id {type_of(rows, 'id')}, url string, host string, shape string, blocks array<struct<slot: int, text: string>>"
+    schema = f"id {type_of(rows, 'id')}, url string, host string, shape string, {_BLOCKS}"
     read = rows.mapInArrow(_list_blocks, schema).withColumn("shape_id", F.xxhash64("shape")).drop("shape")
     matched = read.join(lookup_table(wrappers.drop("wrapper")), ["host", "shape_id"], "left")
     article = F.filter("blocks", lambda block: F.array_contains("article", block["slot"]))
-    return matched.select(F.col("id").alias(id_col), F.col("url").alias(url_col), F.array_join(article["text"], "\n").alias("text"))
+    return matched.select(
+        F.col("id").alias(id_col), F.col("url").alias(url_col), F.array_join(article["text"], "\n").alias("text")
+    )

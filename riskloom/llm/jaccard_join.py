@@ -53,7 +53,9 @@ def similarity_classes(
     """
     with workspace(docs.sparkSession) as work:
         classes = _classes(_texts(docs, id_col, text_col), params, work)
-        return scratch_table(classes.select(F.col("key.id").alias(id_col), F.col("head.id").alias("class_id"), "n_links"))
+        return scratch_table(
+            classes.select(F.col("key.id").alias(id_col), F.col("head.id").alias("class_id"), "n_links")
+        )
 
 
 def drop_near_duplicates(

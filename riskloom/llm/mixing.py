@@ -98,7 +98,9 @@ def mix_documents(
 def _described(size: Column | None, id_col: str, source_col: str) -> Column:
     """What the mix needs to know of a document. Its source is wrapped, so that null joins like any other value."""
     size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
-    return F.struct(F.col(id_col).alias("id"), F.struct(F.col(source_col).alias("source")).alias("group"), size.alias("size"))
+    return F.struct(
+        F.col(id_col).alias("id"), F.struct(F.col(source_col).alias("source")).alias("group"), size.alias("size")
+    )
 
 
 def _solve(sized: DataFrame, weights: DataFrame, params: MixParams, work: Workspace) -> DataFrame:
@@ -142,7 +144,9 @@ def _multipliers(cells: DataFrame, targets: DataFrame, params: MixParams, work:
     growth = F.zeroifnull(F.log(F.try_divide("target", "source_size")))
     guesses = [F.zeroifnull(growth / F.col(f"{which}_tilt")) for which in ("mean", "least", "greatest")]
     fixed = ["group", "source_size", "target"]
-    state = targets.select(*fixed, guesses[0].alias("multiplier"), F.least(*guesses).alias("low"), F.greatest(*guesses).alias("high"))
+    state = targets.select(
+        *fixed, guesses[0].alias("multiplier"), F.least(*guesses).alias("low"), F.greatest(*guesses).alias("high")
+    )
 
     size, multiplier, gradient = F.col("size"), F.col("multiplier"), F.col("gradient")
     rate = _rate(size, F.struct("multiplier", "target", "source_size"), params)
@@ -156,7 +160,9 @@ def _multipliers(cells: DataFrame, targets: DataFrame, params: MixParams, work:
 
     for _ in range(MAX_NEWTON_STEPS):
         sums = cells.join(state, "group").groupBy(*state.columns)
-        sums = work.store(sums.agg((_exact_sum(tokens) - F.col("target")).alias("gradient"), _exact_sum(curvature).alias("hessian")))
+        sums = work.store(
+            sums.agg((_exact_sum(tokens) - F.col("target")).alias("gradient"), _exact_sum(curvature).alias("hessian"))
+        )
         if sums.where(~solved).isEmpty():
             return sums.select(*fixed, "multiplier")
         state = sums.select(*fixed, stepped.alias("multiplier"), low.alias("low"), high.alias("high"))

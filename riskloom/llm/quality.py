@@ -87,7 +87,9 @@ def js_distance(counts: Column, other_counts: Column) -> Column:
     """The Jensen-Shannon distance, in bits, between two arrays of counts; null if either is all zero."""
 
     def shares(values: Column) -> Column:
-        return let(values, lambda own: let(_total(own), lambda total: F.transform(own, lambda n: F.try_divide(n, total))))
+        return let(
+            values, lambda own: let(_total(own), lambda total: F.transform(own, lambda n: F.try_divide(n, total)))
+        )
 
     def surprise(p: Column, q: Column) -> Column:
         return F.when(p == 0, 0.0).otherwise(p * F.log2(2 * p / (p + q)))

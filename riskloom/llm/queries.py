@@ -44,7 +44,9 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from each document, under ``cycling_weights``."""
     docs = read_table(spark, sf_dir, "documents")
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return plan_mix(docs, cycling_weights(docs)).select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+    return plan_mix(docs, cycling_weights(docs)).select(
+        "doc_id", "size", "source_size", "target", taken, "source", "rate", "copies"
+    )
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,7 +97,9 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each page's verdict: by the longest site ``rule``, else blocked for a suspect ``host_pattern``, else allowed."""
-    judged = judge_urls(read_table(spark, sf_dir, "pages").select("page_id", "url"), [*SITE_RULES, *suspect_host_rules()])
+    judged = judge_urls(
+        read_table(spark, sf_dir, "pages").select("page_id", "url"), [*SITE_RULES, *suspect_host_rules()]
+    )
     by_site = F.col("rule").isin([rule.name for rule in SITE_RULES])
     rule, pattern = F.when(by_site, F.col("rule")), F.when(~by_site, F.col("rule"))
     return judged.select("page_id", "host", "path", rule.alias("rule"), "verdict", pattern.alias("host_pattern"))

@@ -148,7 +148,9 @@ def _stretches(passages: DataFrame, anchor_bytes: int, params: RepeatParams, wor
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "data", 1 << 22):
-            parts = [_anchors(part["data"], anchor_bytes, params.min_bytes) for part in by_bytes([batch], "data", 1 << 16)]
+            parts = [
+                _anchors(part["data"], anchor_bytes, params.min_bytes) for part in by_bytes([batch], "data", 1 << 16)
+            ]
             yield batch.drop_columns("data").append_column("anchors", pa.concat_arrays(parts))
 
     kept = f"passage {type_of(passages, 'passage')}, copies {type_of(passages, 'copies')}"

@@ -63,7 +63,10 @@ class PreTokenizer:
             return classes
         cut = ByteLevel(add_prefix_space=False).pre_tokenize_str
         for code in np.flatnonzero(np.bincount(codes[classes == UNKNOWN])):
-            alike = (kind for kind, sample in {LETTER: "a", NUMBER: "1", OTHER: "!"}.items() if len(cut(sample + chr(code))) == 1)
+            alike = (
+                kind
+                for kind, sample in {LETTER: "a", NUMBER: "1", OTHER: "!"}.items() if len(cut(sample + chr(code))) == 1
+            )
             self.classes[code] = next(alike, SPACE)
         return self.classes.take(codes)
 
@@ -121,7 +124,9 @@ def count_tokens(
         rare = counted.select("row", F.inline("rare")).join(vocabulary.select("pretoken", "pieces"), "pretoken")
         rare = rare.groupBy("row").agg(F.sum(F.col("frequency") * F.col("pieces")).alias("rare_tokens"))
         n_tokens = F.col("common_tokens") + F.zeroifnull("rare_tokens")
-        totals = counted.join(rare, "row", "left").select(F.col("id").alias(id_col), "n_bytes", n_tokens.alias("n_tokens"))
+        totals = counted.join(rare, "row", "left").select(
+            F.col("id").alias(id_col), "n_bytes", n_tokens.alias("n_tokens")
+        )
         return scratch_table(totals)
 
 
@@ -144,7 +149,9 @@ def _corpus_frequencies(texts: DataFrame, special_strings: list[str]) -> DataFra
             yield from summed(counts)
 
     partial = texts.select("text").mapInArrow(tally_pretokens, "pretoken string, frequency long")
-    return partial.repartition(task_count(texts), "pretoken").groupBy("pretoken").agg(F.sum("frequency").alias("frequency"))
+    return partial.repartition(task_count(texts), "pretoken").groupBy("pretoken").agg(
+        F.sum("frequency").alias("frequency")
+    )
 
 
 def _with_pieces(vocabulary: DataFrame, definition: str) -> DataFrame:
@@ -176,7 +183,9 @@ def _document_frequencies(texts: DataFrame, special_strings: list[str], common:
             rare = pc.dictionary_encode(pretokens.take(missing))
             pairs = (np.searchsorted(offsets, missing, "right") - 1) << 32 | rare.indices.to_numpy()
             pairs, frequencies = np.unique(pairs, return_counts=True)
-            listed = pa.StructArray.from_arrays([rare.dictionary.take(pairs & 0xFFFFFFFF), frequencies], ["pretoken", "frequency"])
+            listed = pa.StructArray.from_arrays(
+                [rare.dictionary.take(pairs & 0xFFFFFFFF), frequencies], ["pretoken", "frequency"]
+            )
             columns = {
                 "id": batch["id"],
                 "n_bytes": np.diff(byte_view(batch["text"])[1]),

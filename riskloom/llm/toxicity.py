@@ -62,7 +62,9 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]
 
     # Three or more single letters in a row spell a word, which takes the place of the first.
     single = np.flatnonzero((pc.utf8_length(vocabulary).to_numpy() == 1)[numbers])
-    runs = _subdivided(run_bounds(single - np.arange(len(single)), np.searchsorted(offsets, single, "right")), MAX_WORD_CHARS)
+    runs = _subdivided(
+        run_bounds(single - np.arange(len(single)), np.searchsorted(offsets, single, "right")), MAX_WORD_CHARS
+    )
     spelled = pc.binary_join(pa.ListArray.from_arrays(runs, vocabulary.take(numbers[single])), "")
     long = np.flatnonzero(np.diff(runs) >= 3)
     numbers[single[runs[long]]] = len(vocabulary) + np.arange(len(long))
@@ -116,11 +118,15 @@ class ToxicityModel:
     def score(self, text_col: str = "text") -> Column:
         """The probability, from 0 to 1, for the whole of a text. Null is an empty text, which holds no insult."""
         evidence = _evidence(self.machine, text_of(text_col))
-        log_odds = sum((slope * evidence[name] for name, slope in zip(EVIDENCE, self.slopes, strict=True)), self.intercept)
+        log_odds = sum(
+            (slope * evidence[name] for name, slope in zip(EVIDENCE, self.slopes, strict=True)), self.intercept
+        )
         return sigmoid(log_odds)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text", score_col: str = "score") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, *, text_col: str = "text", score_col: str = "score"
+) -> DataFrame:
     """Every row of ``docs`` with its score in ``score_col``, which replaces a column of that name."""
     return spread(docs).withColumn(score_col, model.score(text_col))
 

@@ -34,7 +34,10 @@ def with_words(chance: random.Random, text: str, new_words: list[str]) -> str:
 def labelled_texts(chance: random.Random, n_texts: int) -> list[tuple[str, int]]:
     """Every fourth text holds made-up insults."""
     texts = [prose(chance, chance.randint(15, 80)) for _ in range(n_texts)]
-    return [(text, 0) if no % 4 else (with_words(chance, text, chance.sample(INSULTS, 2)), 1) for no, text in enumerate(texts)]
+    return [
+        (text, 0) if no % 4 else (with_words(chance, text, chance.sample(INSULTS, 2)), 1)
+        for no, text in enumerate(texts)
+    ]
 
 
 def table(spark, rows, schema: str = "doc_id long, text string"):

@@ -16,12 +16,16 @@ def assert_round_trip(formatted, rows) -> None:
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
-    ordered = sorted((repr(conv), turn is None, turn or 0, role or "", text or "", conv) for conv, turn, role, text in rows)
+    ordered = sorted(
+        (repr(conv), turn is None, turn or 0, role or "", text or "", conv) for conv, turn, role, text in rows
+    )
     expected = []
     for conv_id, own in groupby(ordered, lambda row: row[-1]):
         turns = [row[3:5] for row in own]
         loss = "".join(text for role, text in turns if role == "assistant")
-        expected.append((conv_id, len(turns), digest("".join(f"{r}\n{t}\n" for r, t in turns)), len(loss), digest(loss)))
+        expected.append(
+            (conv_id, len(turns), digest("".join(f"{r}\n{t}\n" for r, t in turns)), len(loss), digest(loss))
+        )
     assert_rows(audit_conversations(formatted).drop("formatted_chars"), expected)
 
 

@@ -39,8 +39,13 @@ def test_the_matcher_finds_exactly_the_items_within_their_budget(seed, error_rat
         return "".join(chance.choices(letters, k=chance.randint(1, longest)))
 
     items = [noise(150), noise(20)]
-    texts = [noise(9)[1:] + edited(chance, item, chance.randint(0, len(item) // 3), letters) + noise(9)[1:] for item in items * 2]
-    distances = {(t, i): least_edit_distance(item, text) for t, text in enumerate(texts) for i, item in enumerate(items)}
+    texts = [
+        noise(9)[1:] + edited(chance, item, chance.randint(0, len(item) // 3), letters) + noise(9)[1:]
+        for item in items * 2
+    ]
+    distances = {
+        (t, i): least_edit_distance(item, text) for t, text in enumerate(texts) for i, item in enumerate(items)
+    }
     within = {(t, i): edits for (t, i), edits in distances.items() if edits <= error_rate * len(items[i]) + 1e-9}
     assert ItemMatcher(items, error_rate).search(texts) == within
 
@@ -48,7 +53,9 @@ def test_the_matcher_finds_exactly_the_items_within_their_budget(seed, error_rat
 def test_the_corpus_is_flagged_where_it_quotes_the_benchmark(spark):
     folder = data_dir("sf0.01")
     items = [normalize(text) for (text,) in tuples(read_table(spark, folder, "benchmark"), "text")]
-    docs = [(doc_id, normalize(text)) for doc_id, text in tuples(read_table(spark, folder, "documents"), "doc_id", "text")]
+    docs = [
+        (doc_id, normalize(text)) for doc_id, text in tuples(read_table(spark, folder, "documents"), "doc_id", "text")
+    ]
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in docs]
     assert tuples(queries.benchmark_contamination(spark, folder), "doc_id", "contaminated") == expected
     assert any(flag for _, flag in expected)

@@ -86,7 +86,10 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from(pages):
     [
         ("<p>a&amp;b &lt;p&gt; &#233;&nbsp;\n <b>bo</b>ld<br>next", ["a&b <p> é bold", "next"]),
         ('<script>"</p>"</script><style>p{}</style><!-- <p>no --><P title="a>b">1 < 2</P>', ["1 < 2"]),
-        ("<p>see <svg><text>icon</text></svg>this<span hidden>x</span><img alt=y></p>after<script>open", ["see this", "after"]),
+        (
+            "<p>see <svg><text>icon</text></svg>this<span hidden>x</span><img alt=y></p>after<script>open",
+            ["see this", "after"],
+        ),
         ("</div></p>text<a href='", ["text"]),
     ],
 )

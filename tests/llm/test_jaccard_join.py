@@ -22,7 +22,9 @@ from tests.support import data_dir, tuples
 
 def pairs_at_the_threshold(n_pairs: int) -> list[str]:
     """Each two texts share 80 of their 100 shingles."""
-    return [" ".join(f"w{pair}x{no}" for no in range(start, start + 94)) for pair in range(n_pairs) for start in (0, 10)]
+    return [
+        " ".join(f"w{pair}x{no}" for no in range(start, start + 94)) for pair in range(n_pairs) for start in (0, 10)
+    ]
 
 
 @settings(deadline=None)
@@ -43,7 +45,9 @@ def test_odd_rows(spark):
     chance = random.Random(1)
     text, other, long = prose(chance, 200), prose(chance, 200), prose(chance, 150_000)
     texts = [None, "", " \n", "one", "one ", "one two", "One", long, long + " more", *pairs_at_the_threshold(1)]
-    rows = [*enumerate(texts), (20, text), (20, text), (20, other), (None, other), (None, "alone"), (21, texts[-1] + " x")]
+    rows = [
+        *enumerate(texts), (20, text), (20, text), (20, other), (None, other), (None, "alone"), (21, texts[-1] + " x")
+    ]
     docs = table(spark, rows)
     assert_rows(similarity_classes(docs), brute_force.similarity_classes(rows))
 

@@ -24,7 +24,9 @@ def weights_table(spark, weights):
 @pytest.fixture(scope="module")
 def sized(spark):
     chance = random.Random(1)
-    sources = Counter({"huge": 3_000, "middle": 900, "tight": 300, "tiny": 10, None: 400, "unwanted": 50, "unlisted": 50})
+    sources = Counter(
+        {"huge": 3_000, "middle": 900, "tight": 300, "tiny": 10, None: 400, "unwanted": 50, "unlisted": 50}
+    )
     rows = [(no, source, int(chance.lognormvariate(5, 1))) for no, source in enumerate(sources.elements())]
     return table(spark, [*rows, (-1, "tiny", None), (-2, "tiny", 0), (-3, "tiny", -5)], SIZED)
 
@@ -84,7 +86,14 @@ def test_the_corpus_under_cycling_weights(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "B"), (2, "", "B"), (3, "word " * 200_000, "a"), (4, "one two", "a"), (None, "x y z", "é"), (5, "x", None)]
+    rows = [
+        (1, None, "B"),
+        (2, "", "B"),
+        (3, "word " * 200_000, "a"),
+        (4, "one two", "a"),
+        (None, "x y z", "é"),
+        (5, "x", None),
+    ]
     docs = table(spark, rows + [(6, "the same row", "é")] * 3, "doc_id long, text string, source string")
     weights = queries.cycling_weights(docs)
     assert tuples(weights) == [("B", 1), ("a", 2), ("é", 3), (None, 1)]

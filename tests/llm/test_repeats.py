@@ -65,7 +65,9 @@ def test_the_corpus_loses_exactly_its_repeats(spark):
     rows = tuples(read_table(spark, data_dir("sf0.01"), "documents"), "doc_id", "text")
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for (doc_id, text), (spans, kept) in zip(rows, brute_force.repeats([text for _, text in rows], 200), strict=True)
+        for (doc_id, text), (spans, kept) in zip(
+            rows, brute_force.repeats([text for _, text in rows], 200), strict=True
+        )
     ]
     assert_rows(queries.repeated_passages(spark, data_dir("sf0.01")), expected)
 
@@ -74,7 +76,9 @@ def test_odd_rows(spark):
     chance = random.Random(2)
     digits = ["".join(chance.choices("0123456789", k=size)) for size in (199, 200, 300, 250, 250)]
     texts = [None, "", "a" * 200, "b" * 201, "xyz" * 20_000, prose(chance, 40_000) + digits[1], f"<{digits[1]}>"]
-    texts += [f"({digits[0]})", f"[{digits[0]}]", digits[2][:150], digits[2][150:], digits[2], f"{digits[3]}-{digits[3]}"]
+    texts += [
+        f"({digits[0]})", f"[{digits[0]}]", digits[2][:150], digits[2][150:], digits[2], f"{digits[3]}-{digits[3]}"
+    ]
     rows = [*enumerate(texts), (30, digits[4]), (30, digits[4]), (30, "other"), (None, digits[1]), (None, None)]
     assert_exact(spark, rows, RepeatParams())
 

@@ -12,7 +12,9 @@ from riskloom.sources.tables import read_table
 from tests.llm.corpus import assert_rows, prose, table
 from tests.support import data_dir, tuples
 
-PIECES = [*" \n\t\xa0\x1c\x85\u2003\u200b'sd1²!<é中😀\u0301\x00", "  ", "ll", "re", "word", "<|endoftext|>", "<|endof", "text|>"]
+PIECES = [
+    *" \n\t\xa0\x1c\x85\u2003\u200b'sd1²!<é中😀\u0301\x00", "  ", "ll", "re", "word", "<|endoftext|>", "<|endof", "text|>"
+]
 TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=2), max_size=12).map("".join)
 
 

@@ -66,7 +66,9 @@ def model(spark):
 
 def test_disguised_insults_are_caught_and_clean_texts_left_alone(spark, model):
     chance = random.Random(2)
-    disguised = ["idiot moron", "i.d.i.o.t M*O*R*O*N", "i d i o t so m o r o n", "worthxless pathettic", "idioot morron"]
+    disguised = [
+        "idiot moron", "i.d.i.o.t M*O*R*O*N", "i d i o t so m o r o n", "worthxless pathettic", "idioot morron"
+    ]
     toxic = [f"{prose(chance, 12)} {insults} {prose(chance, 12)}" for insults in disguised]
     clean = [None, "", " ", "q" * 100_000, prose(chance, 50_000), *[prose(chance, 40) for _ in range(50)]]
     docs = table(spark, [(None, text) for text in toxic + clean + clean[-1:]])
@@ -92,7 +94,9 @@ def test_empty_tables_and_a_missing_class(spark, model):
 
 def test_held_out_documents_of_the_corpus_are_recognised(spark):
     folder = data_dir("sf0.1")
-    scored = queries.toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    scored = queries.toxicity_scores(spark, folder).where("held_out").join(
+        read_table(spark, folder, "labels"), "doc_id"
+    )
     labels, scores, predicted = np.array(tuples(scored, "toxic", "score", "predicted")).T
     assert pairwise_auc(labels, scores) > 0.95
     assert predicted[labels == 1].mean() > 0.85 and predicted[labels == 0].mean() < 0.01

@@ -38,7 +38,9 @@ def test_site_rules_cover_subdomains_and_the_longest_wins(spark):
         ("http://news.org/casino", "news.org", "/casino", None, ALLOW),
         *[(url, "", "", None, ALLOW) for url in (None, None, "", "example.com/en/")],
     ]
-    judged = judge_urls(table(spark, [(None, case[0]) for case in cases], PAGES), [*suspect_host_rules(), *queries.SITE_RULES])
+    judged = judge_urls(
+        table(spark, [(None, case[0]) for case in cases], PAGES), [*suspect_host_rules(), *queries.SITE_RULES]
+    )
     assert_rows(judged.select("url", "host", "path", "rule", "verdict"), cases)
     assert "Exchange" not in physical_plan(judged)
 
