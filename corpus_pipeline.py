@@ -27,7 +27,7 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of copies and near copies. Repeated rows, and texts without words, are copies."""
+    """Keep the lowest id of each group of copies and near copies. Repeated rows and blank texts are copies."""
     return drop_near_duplicates(docs)
 
 
