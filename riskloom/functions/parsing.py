@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_ZERO_FRACTION = r"\A([+-]?[0-9]++)(?:\.0*+)?\z"
+_DECIMAL_PARTS = r"\A([+-]?)([0-9]*+)\.?([0-9]*+)[eE]?(.*)"
 
 
 def parse_integer(text: Column) -> Column:
@@ -22,11 +22,18 @@ def parse_decimal(text: Column) -> Column:
 
 
 def parse_whole_number(text: Column) -> Column:
-    """A decimal number without a fraction, such as ``2``, ``2.0`` or ``2e3``, as a bigint; else null."""
-    number = text.try_cast("double")
-    is_whole = text.rlike(_DECIMAL) & (number == F.rint(number)) & (F.abs(number) < 2.0**63)
-    plain = F.regexp_extract(text, _ZERO_FRACTION, 1)
-    return F.when(plain != "", plain.try_cast("bigint")).when(is_whole, number.try_cast("bigint"))
+    """A decimal number without a fraction, such as ``2``, ``2.0`` or ``2e3``, as a bigint; else null.
+
+    The digits themselves decide, since a double would round those beyond the sixteenth.
+    """
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL_PARTS, group) for group in (1, 2, 3, 4))
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    zeros = F.when(exponent == "", 0).otherwise(exponent.try_cast("double")) + F.length(whole) - F.length(digits)
+    written_out = F.when(zeros.between(0, 18), F.concat(sign, digits, F.repeat(F.lit("0"), zeros.try_cast("int"))))
+    plain = F.when(text.rlike(_INTEGER), text).when(
+        text.rlike(_DECIMAL), F.when(digits == "", "0").otherwise(written_out)
+    )
+    return plain.try_cast("bigint")
 
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:

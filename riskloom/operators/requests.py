@@ -19,6 +19,12 @@ REQUEST_ID = "request_id"
 # string gets this mark as its first character before the body is parsed.
 _MARK = "'"
 _JSON_STRING = r'\G([^"]*+")((?:[^"\\]++|\\.)*+")'
+# The parser would also pass a number with a fraction or an exponent through a double. Such numbers are put in
+# quotes, without the mark, so that they arrive with every digit.
+_JSON_FLOAT = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)"
+)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -67,7 +73,7 @@ def _with_members(requests: DataFrame) -> DataFrame:
     The parser ignores what follows the first value. So the body is read as the first element of an array,
     whose second element must be an end marker with an unmarked key, which no body can contain.
     """
-    marked = F.regexp_replace("body", _JSON_STRING, f"$1{_MARK}$2")
+    marked = F.regexp_replace(F.regexp_replace("body", _JSON_STRING, f"$1{_MARK}$2"), _JSON_FLOAT, '$1"$2"')
     members = ", ".join(f"`{_MARK}{name}` string" for name in FIELDS)
     objects = F.from_json(
         F.concat(F.lit("["), marked, F.lit(',{"done":true}]')), f"array<struct<{members}, done boolean>>", _STRICT_JSON

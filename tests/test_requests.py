@@ -36,6 +36,7 @@ def test_anything_but_one_json_object_is_a_fault_of_the_body(spark):
         plus(member)
         for member in ("", '"A": NaN', '"A": 01', "A: 1", '"A": "raw\nbreak"', '"A": "\\x"', '"A": 1 /* */')
     ]
+    bodies += [plus(member) for member in ('"A": 01.5', '"A": 1.', '"A": 1.5.5', "1.5: 2")]
     assert verdicts(spark, bodies) == dict.fromkeys(bodies, "body")
 
 
@@ -74,6 +75,27 @@ def test_offending_fields_are_named_once_in_order(spark):
     assert verdicts(spark, expected) == expected
 
 
+def test_integers_are_judged_by_their_digits_whether_bare_or_quoted(spark):
+    values = {
+        "9007199254740992.5": None,
+        "2.00000000000000000001": None,
+        "1e-400": None,
+        "9223372036854775807.0": 2**63 - 1,
+        "9007199254740993.0": 2**53 + 1,
+        "-92233720368547758.08e2": -(2**63),
+        "922337203685477580.8e1": None,
+        "1200e-2": 12,
+        "0.0e99999999999": 0,
+        "1e99999999999": None,
+    }
+    expected = {
+        plus(f'"DAYS_EMPLOYED": {sent}'): value for text, value in values.items() for sent in (text, f'"{text}"')
+    }
+    rows = tuples(check_requests(as_requests(spark, expected)), "body", "days_employed", "violations")
+    assert {body: value for body, value, _ in rows} == expected
+    assert all(violations == ("DAYS_EMPLOYED" if value is None else "") for _, value, violations in rows)
+
+
 def test_features_are_derived_as_in_training(spark):
     bodies = [VALID, plus('"DAYS_EMPLOYED": "365243", "CODE_GENDER": "XNA"'), plus('"DAYS_EMPLOYED": -1460')]
     columns = ["code_gender", "days_employed", "days_employed_anom", "employed_birth_ratio", "credit_income_ratio"]
