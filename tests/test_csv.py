@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.jobs.ingest import stage_raw_tables
 from riskloom.plans.features import application_csv_load
+from riskloom.session import session_setting
 from riskloom.sources.csv_files import parse_lines, read_csv, write_csv
 from riskloom.sources.schemas import RAW_SCHEMAS
 from riskloom.sources.small_tables import local_table
@@ -40,10 +41,38 @@ def test_both_null_tokens_count_quoted_or_not(spark, tmp_path, line_end):
     assert tuples(read_csv(spark, str(tmp_path / "t.csv"))) == expected
 
 
-def test_columns_are_found_by_name(spark, tmp_path):
-    (tmp_path / "t.csv").write_text("Amount,EXTRA,ID\n1,x,2\n")
+def test_columns_are_found_by_name_and_undeclared_ones_are_kept(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("Amount,EXTRA,ID,fee,zip\n1,x,2,3,07\n1,4,3,0.5,12\n")
     rows = read_csv(spark, str(tmp_path / "t.csv"), StructType.fromDDL(COLUMNS))
-    assert (rows.columns, tuples(rows)) == (["id", "amount"], [(2, 1.0)])
+    assert rows.columns == ["id", "amount", "extra", "fee", "zip"]
+    assert tuples(rows) == [(2, 1.0, "x", 3.0, "07"), (3, 1.0, "4", 0.5, "12")]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_line_breaks_in_fields_is_read_exactly_by_many_tasks(spark, tmp_path, line_end):
+    notes = [*LINE_BREAKS, "plain", "a\r\nb", '""\r\n' * 3, "spans several splits\r\n" * 400]
+    rows = [(no, no / 4, notes[no % len(notes)]) for no in range(200)]
+    with open(tmp_path / "t.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("ID", "AMOUNT", "NOTE"), *rows])
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "3001"):
+        read = read_csv(spark, str(tmp_path / "t.csv"), StructType.fromDDL(COLUMNS))
+        assert tuples(read) == rows
+        assert read.selectExpr("spark_partition_id()").distinct().count() > 10
+
+
+@pytest.mark.parametrize(
+    ("second_file", "complaint"),
+    [
+        ("amount,id,note\n", "header does not conform"),
+        ("id,amount,note\n1,x,\n", "MALFORMED"),
+        ('id,amount,note\n,,"\n', "never closed"),
+    ],
+)
+def test_faults_are_also_refused_among_records_that_span_lines(spark, tmp_path, second_file, complaint):
+    (tmp_path / "a.csv").write_text('id,amount,note\n1,2,"two\nlines"\n')
+    (tmp_path / "b.csv").write_text(second_file)
+    with pytest.raises(Exception, match=complaint):
+        read_csv(spark, str(tmp_path), StructType.fromDDL(COLUMNS)).collect()
 
 
 @pytest.mark.parametrize(
