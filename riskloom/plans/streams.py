@@ -20,7 +20,7 @@ from riskloom.sources.storage import is_complete
 from riskloom.sources.tables import read_table, table_path
 from riskloom.streaming import payments, requests
 from riskloom.streaming.feeds import read_feed
-from riskloom.streaming.sinks import read_result
+from riskloom.streaming.sinks import read_result, read_summary
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str = "score_requests") -> DataFrame:
@@ -50,7 +50,7 @@ def stream_outcome_counts(
     """The running count of accepted and refused requests."""
     out_dir = output_folder(spark, out_dir)
     requests.start_outcome_counts(_feed(spark, data_dir), out_dir, interval=interval).awaitTermination()
-    return read_result(spark, out_dir, requests.OUTCOME_COUNTS, "status string, n bigint")
+    return read_summary(spark, out_dir, requests.OUTCOME_COUNTS, "status string, n bigint")
 
 
 def stream_pd_histogram(
@@ -60,7 +60,7 @@ def stream_pd_histogram(
     out_dir, model = output_folder(spark, out_dir), inputs.champion(spark, data_dir)
     requests.start_pd_histogram(_feed(spark, data_dir), model, out_dir, interval=interval).awaitTermination()
     columns = "upper_bound double, n bigint, n_total bigint, pd_sum double"
-    return read_result(spark, out_dir, requests.PD_HISTOGRAM, columns)
+    return read_summary(spark, out_dir, requests.PD_HISTOGRAM, columns)
 
 
 def stream_daily_drift(

@@ -14,10 +14,9 @@ from riskloom.operators.long_form import numeric_cells, with_feature_name
 from riskloom.operators.requests import accepted_features, check_requests, refused
 from riskloom.operators.scoring import DEFAULT_POLICY, ScoringPolicy, score_rows
 from riskloom.sources.small_tables import local_table
-from riskloom.sources.storage import exists
-from riskloom.sources.tables import table_path, write_table
+from riskloom.sources.storage import exists, join_path
 from riskloom.streaming.feeds import first_deliveries, start
-from riskloom.streaming.sinks import append_once, replace_partitions
+from riskloom.streaming.sinks import append_once, replace_partitions, replace_summary
 
 OUTCOME_COUNTS = "outcome_counts"
 PD_HISTOGRAM = "pd_histogram"
@@ -60,8 +59,8 @@ def start_scoring(
 def _start_summary(summary: DataFrame, out_dir: str, name: str, interval: str | None) -> StreamingQuery:
     """Rewrite a table of a few rows after every batch."""
 
-    def rewrite(rows: DataFrame, _: int) -> None:
-        write_table(rows.repartition(1), out_dir, name)
+    def rewrite(rows: DataFrame, batch_id: int) -> None:
+        replace_summary(rows, batch_id, out_dir, name)
 
     return start(summary, "complete", rewrite, out_dir, name, interval)
 
@@ -88,8 +87,8 @@ def start_pd_histogram(
 ) -> StreamingQuery:
     """Keep ``pd_histogram``, the cumulative histogram of all PDs given so far. It starts at zero."""
     spark = requests.sparkSession
-    if not exists(spark, table_path(out_dir, PD_HISTOGRAM)):
-        write_table(cumulative_histogram(local_table(spark, [], f"{PD} double")), out_dir, PD_HISTOGRAM)
+    if not exists(spark, join_path(out_dir, PD_HISTOGRAM)):
+        replace_summary(cumulative_histogram(local_table(spark, [], f"{PD} double")), -1, out_dir, PD_HISTOGRAM)
     return _start_summary(cumulative_histogram(score_rows(_accepted(requests), model)), out_dir, PD_HISTOGRAM, interval)
 
 

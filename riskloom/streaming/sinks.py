@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.sources.small_tables import local_table
+from riskloom.sources.small_tables import collect_small, local_table
 from riskloom.sources.storage import exists, is_complete, join_path, list_folder
 from riskloom.sources.tables import table_path, write_table
 
@@ -15,6 +15,7 @@ BATCH_ID = "batch_id"
 # Reading an upserted table opens at most this many parts, so a key has at most this many versions.
 MAX_UPSERT_PARTS = 200
 _SNAPSHOT = "snapshot"
+_TURNS = ("even", "odd")
 
 
 def read_result(spark: SparkSession, out_dir: str, name: str, schema: str | StructType) -> DataFrame:
@@ -34,6 +35,25 @@ def append_once(rows: DataFrame, batch_id: int, out_dir: str, name: str) -> None
     replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)), out_dir, name, BATCH_ID)
 
 
+def replace_summary(rows: DataFrame, batch_id: int, out_dir: str, name: str) -> None:
+    """Store a table of a few rows in one of two places by turns, so that a reader always finds a finished one."""
+    write_table(
+        rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")).repartition(1),
+        join_path(out_dir, name),
+        _TURNS[batch_id % 2],
+    )
+
+
+def read_summary(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
+    """The rows that ``replace_summary`` stored last, as they are now; none before the first batch."""
+    paths = [table_path(join_path(out_dir, name), turn) for turn in _TURNS]
+    finished = [path for path in paths if is_complete(spark, path)]
+    stored = spark.read.schema(f"{schema}, {BATCH_ID} bigint")
+    rows = collect_small(stored.parquet(*finished), "summary rows") if finished else []
+    latest = max((row[BATCH_ID] for row in rows), default=None)
+    return local_table(spark, [row[:-1] for row in rows if row[BATCH_ID] == latest], schema)
+
+
 def _current_parts(spark: SparkSession, folder: str, before_batch: float = math.inf) -> list[str]:
     """The finished parts of an upserted table, from the newest back to its latest snapshot."""
     parts = []

@@ -21,8 +21,8 @@ from tests.support import assert_same_table, data_dir, tuples
 # Each stream with its source table, and the module and function through which it writes.
 STREAMS = {
     "stream_request_scoring": ("score_requests", requests, "append_once"),
-    "stream_outcome_counts": ("score_requests", requests, "write_table"),
-    "stream_pd_histogram": ("score_requests", requests, "write_table"),
+    "stream_outcome_counts": ("score_requests", requests, "replace_summary"),
+    "stream_pd_histogram": ("score_requests", requests, "replace_summary"),
     "stream_daily_drift": ("score_requests", requests, "replace_partitions"),
     "stream_daily_segments": ("score_requests", requests, "replace_partitions"),
     "stream_installments_rollup": ("installments_payments", sinks, "write_table"),
@@ -119,7 +119,15 @@ def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
             feed.deliver(piece)
             running.processAllAvailable()
             seen |= set(feed.pieces[piece]["request_id"].to_pylist())
-            assert sum(n for _, n in tuples(read_table(spark, str(tmp_path), "outcome_counts"))) == len(seen)
+            counts = sinks.read_summary(spark, str(tmp_path), "outcome_counts", "status string, n bigint")
+            assert sum(n for _, n in tuples(counts)) == len(seen)
     finally:
         running.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_summary_can_be_read_while_the_next_is_half_written(spark, tmp_path):
+    for batch_id in (0, 1):
+        sinks.replace_summary(local_table(spark, [(batch_id,)], "n bigint"), batch_id, str(tmp_path), "counts")
+    (tmp_path / "counts" / "even.parquet" / "_SUCCESS").unlink()
+    assert tuples(sinks.read_summary(spark, str(tmp_path), "counts", "n bigint")) == [(1,)]
