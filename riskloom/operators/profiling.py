@@ -1,5 +1,6 @@
 """Descriptive statistics. Every operator covers all of its columns in the same passes over the data."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -9,9 +10,16 @@ from riskloom.columns import LABEL, numeric_features
 from riskloom.functions.numeric import share_or_zero
 from riskloom.functions.text import quoted
 from riskloom.operators.applications import NO_JOB_PLACEHOLDER, labelled_rows
-from riskloom.operators.long_form import FEATURE_NO, PER_FEATURE, for_every_feature, numeric_values, with_feature_name
+from riskloom.operators.long_form import (
+    FEATURE_NO,
+    PER_FEATURE,
+    for_every_feature,
+    numeric_cells,
+    numeric_values,
+    with_feature_name,
+)
 from riskloom.operators.ordering import with_bin, with_rank
-from riskloom.operators.quantiles import covering, nearest, quantiles
+from riskloom.operators.quantiles import nearest, quantiles
 from riskloom.sources.small_tables import collect_small, local_table
 
 
@@ -46,23 +54,30 @@ def missingness(df: DataFrame) -> DataFrame:
 def describe(df: DataFrame, features: Sequence[str] | None = None, *, rank_error: float = 0.0) -> DataFrame:
     """Count, nulls, mean, sample deviation, extremes and quartiles of numeric columns.
 
-    Quartiles are values of the data. Allowing them a ``rank_error`` usually saves a pass.
+    Quartiles are values of the data. If they are allowed a ``rank_error``, everything takes one pass.
     """
     features = numeric_features(df) if features is None else features
-    values = numeric_values(df, features)
-    n, lowest, highest = F.count("*"), F.min("value"), F.max("value")
-    moments = values.groupBy(FEATURE_NO).agg(
-        F.avg("value").alias("mean"), F.when(lowest < highest, F.stddev_samp("value")).when(n > 1, 0.0).alias("std")
-    )
-    quartiles = quantiles(values, PER_FEATURE, 4, covering if rank_error else nearest, rank_error=rank_error)
-    summary = moments.join(quartiles, FEATURE_NO)
+    n, lowest, highest = F.count("value"), F.min("value"), F.max("value")
+    moments = [
+        F.count_if(F.col("value").isNull()).alias("null_count"),
+        F.avg("value").alias("mean"),
+        F.when(lowest < highest, F.stddev_samp("value")).when(n > 1, 0.0).alias("std"),
+    ]
+    cells = numeric_cells(df, features).groupBy(FEATURE_NO)
+    if rank_error:
+        inner = F.percentile_approx("value", [0.25, 0.5, 0.75], math.ceil(10 / rank_error))
+        summary = cells.agg(
+            *moments, n.alias("n"), F.concat(F.array(lowest), inner, F.array(highest)).alias("quantiles")
+        )
+    else:
+        summary = cells.agg(*moments).join(
+            quantiles(numeric_values(df, features), PER_FEATURE, 4, nearest), FEATURE_NO, "left"
+        )
 
-    filled = F.coalesce("n", F.lit(0))
     names = ("min_value", "p25", "p50", "p75", "max_value")
     return for_every_feature(summary, features).select(
         "feature",
-        filled.alias("n"),
-        (df.count() - filled).alias("null_count"),
+        *[F.coalesce(count, F.lit(0)).alias(count) for count in ("n", "null_count")],
         "mean",
         "std",
         *[F.get("quantiles", k).alias(name) for k, name in enumerate(names)],
