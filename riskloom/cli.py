@@ -91,6 +91,11 @@ def _ingest(spark: SparkSession, args: Args) -> DataFrame:
     return ingest.control_totals(ingest.stage_raw_tables(spark, args.raw, args.staging))
 
 
+def _audit(spark: SparkSession, args: Args) -> DataFrame:
+    """Look for orphans, repeated rows and future dates in the source tables."""
+    return ingest.audit_sources(spark, args.data, args.out).where("n_found > 0")
+
+
 def _mart(spark: SparkSession, args: Args) -> DataFrame:
     """Build and publish the feature mart, its catalog and the split."""
     options = {"test_share": args.test_share, "seed": args.seed, "jdbc_url": args.jdbc_url}
@@ -178,6 +183,7 @@ _TRAINING = ("registry", "tune", "trials", "tuning-rows", "sample", "patience",
 
 COMMANDS = {
     "ingest": (_ingest, ("raw", "staging")),
+    "audit": (_audit, ("data", "out")),
     "mart": (_mart, ("data", "out", "test-share", "seed", "jdbc-url")),
     "rollup": (_rollup, ("data", "spec", "out")),
     "explore": (_explore, ("mart", "data", "out")),

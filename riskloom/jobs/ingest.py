@@ -10,8 +10,10 @@ from pyspark.sql.types import StringType
 
 from riskloom.columns import KEY, LABEL
 from riskloom.functions.text import quoted, string_array
+from riskloom.operators.audit import audit_tables
 from riskloom.session import run_concurrently
 from riskloom.sources.csv_files import parse_lines, read_csv
+from riskloom.sources.reports import write_report
 from riskloom.sources.schemas import RAW_SCHEMAS
 from riskloom.sources.scratch import materialize
 from riskloom.sources.storage import exists, is_complete, join_path
@@ -34,7 +36,8 @@ def _delivery(spark: SparkSession, raw_dir: str, table: str) -> str | None:
 def stage_raw_tables(spark: SparkSession, raw_dir: str, staging_dir: str) -> dict[str, DataFrame]:
     """Convert each ``<table>.csv`` in ``raw_dir`` to Parquet, unless that was done before.
 
-    A table counts as staged only once its write has finished, so after a stop the job simply runs again.
+    A table has the columns of its file, undeclared ones too. It counts as staged only once its write has
+    finished, so after a stop the job simply runs again.
     """
     pending = [table for table in RAW_SCHEMAS if not is_complete(spark, table_path(staging_dir, table))]
     deliveries = {table: _delivery(spark, raw_dir, table) for table in pending}
@@ -47,7 +50,7 @@ def stage_raw_tables(spark: SparkSession, raw_dir: str, staging_dir: str) -> dic
         if ESSENTIAL_COLUMNS.intersection(absent):
             raise ValueError(f"{deliveries[table]} lacks the columns {', '.join(absent)}.")
         if absent:
-            log.warning("%s lacks the columns %s, which will be null.", deliveries[table], ", ".join(absent))
+            log.warning("%s lacks the columns %s.", deliveries[table], ", ".join(absent))
         write_table(rows, staging_dir, table)
 
     run_concurrently(spark, [partial(stage, table) for table in pending])
@@ -75,6 +78,15 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return totals.select("table_name", "column_name", "row_count", "null_count", "total")
 
 
+def audit_sources(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Audit the eight source tables, and store ``source_audit`` and ``source_audit.md``. No table is changed."""
+    audit = write_table(audit_tables(read_raw_tables(spark, data_dir)).repartition(1), out_dir, "source_audit")
+    listing = audit.orderBy("table_name", "check_name", "column_name")
+    sections = {"Findings": listing.where("n_found > 0"), "Checks that found nothing": listing.where("n_found = 0")}
+    write_report(spark, join_path(out_dir, "source_audit.md"), "Audit of the source tables", sections)
+    return audit
+
+
 def load_application_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     """Store the good records among delivered lines as ``applications`` and the rest as ``bad_lines``."""
     schema = RAW_SCHEMAS["application_test"]

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import IS_TRAIN, KEY, text_features
-from riskloom.jobs.ingest import load_application_lines
-from riskloom.jobs.mart import publish_mart, store_catalog
+from riskloom.jobs.ingest import audit_sources, load_application_lines
+from riskloom.jobs.mart import publish_mart, read_mart, store_catalog, store_mart
 from riskloom.operators import history
 from riskloom.operators.encoding import learn_dictionary, with_codes
 from riskloom.operators.rollups import Measure, RollupSpec, Tally, roll_up
@@ -31,6 +31,11 @@ def application_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None
     return load_application_lines(read_table(spark, data_dir, "application_csv"), output_folder(spark, out_dir))
 
 
+def audit_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Orphaned history, repeated rows and dates after the application in the source tables, with a written report."""
+    return audit_sources(spark, data_dir, output_folder(spark, out_dir))
+
+
 def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All applications with cleaned form fields, the no-job flag and six affordability ratios."""
     return inputs.applications(spark, data_dir)
@@ -88,8 +93,10 @@ def build_feature_mart(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def feature_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Type, source and description of every mart feature, also written as JSON and as a data dictionary."""
-    return store_catalog(inputs.mart(spark, data_dir), output_folder(spark, out_dir))
+    """Type, source and description of every feature of the stored mart, also as JSON and as a data dictionary."""
+    out_dir = output_folder(spark, out_dir)
+    store_mart(spark, data_dir, out_dir)
+    return store_catalog(read_mart(spark, out_dir), out_dir)
 
 
 def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Parquet tables in a folder, where table ``name`` is the file or directory ``name.parquet``."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from riskloom.session import run_concurrently
 from riskloom.sources.schemas import RAW_SCHEMAS, SCHEMAS
 from riskloom.sources.storage import join_path
 
@@ -14,14 +17,17 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table. Source tables use their declared schema, which saves a job over the file footers."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(folder, name))
+    """Read a table with the columns that it really has. Those that a source table declares get their declared type."""
+    stored = spark.read.parquet(table_path(folder, name))
+    declared = {field.name: field for field in SCHEMAS.get(name, ())}
+    schema = StructType([declared.get(field.name.lower(), field) for field in stored.schema])
+    return stored if schema == stored.schema else spark.read.schema(schema).parquet(table_path(folder, name))
 
 
 def read_raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The eight tables that the feature mart is built from, by name."""
-    return {name: read_table(spark, folder, name) for name in RAW_SCHEMAS}
+    tables = run_concurrently(spark, [partial(read_table, spark, folder, name) for name in RAW_SCHEMAS])
+    return dict(zip(RAW_SCHEMAS, tables, strict=True))
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
