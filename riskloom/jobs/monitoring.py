@@ -18,10 +18,13 @@ from riskloom.operators.drift import (
     FrozenBaseline,
     Shift,
     apply_shifts,
+    both_sides,
     feature_stability,
+    named_stability,
     shared_features,
     with_drift_rank,
 )
+from riskloom.operators.long_form import numeric_values
 from riskloom.sources.registry import CHAMPION, ModelRegistry
 from riskloom.sources.reports import write_report
 from riskloom.sources.scratch import materialize
@@ -35,15 +38,20 @@ MOST_DRIFTED = 20
 def input_and_score_drift(
     baseline: DataFrame, current: DataFrame, model: Model, threshold: float = ALERT_ABOVE
 ) -> DataFrame:
-    """PSI, alert and rank of every numeric feature that both tables have, and PSI of the model's PD."""
+    """PSI, alert and rank of every numeric feature that both tables have, and PSI of the model's PD.
+
+    The tables are read several times, so they should be stored ones.
+    """
     features = shared_features(baseline, current)
 
-    def scored(side: DataFrame, is_baseline: bool) -> DataFrame:
-        return side.select(*features, model.pd(side).alias(PD), F.lit(is_baseline).alias("is_baseline"))
+    # The baseline is read three times, and the model should run only once. So its PDs alone are stored.
+    pds = materialize(both_sides(*(model.apply(side, value=model.pd) for side in (baseline, current)), ["value"]))
+
+    def values(side: DataFrame, is_baseline: bool) -> DataFrame:
+        own_pds = pds.where(F.col("is_baseline") == is_baseline).select(F.lit(len(features)), "value")
+        return numeric_values(side, features).union(own_pds)
 
-    # The baseline is read three times, and the model should run only once.
-    both = materialize(scored(baseline, True).union(scored(current, False)))
-    indices = feature_stability(both.where("is_baseline"), both.where("not is_baseline"), threshold=threshold)
+    indices = named_stability(values(baseline, True), values(current, False), [*features, PD], threshold=threshold)
     return with_drift_rank(indices).select("feature", *PSI_COLUMNS, "drift_rank")
 
 
@@ -104,7 +112,7 @@ def stress_portfolio(
     watched = [name for name in shifts if name in portfolio.columns]
 
     def snapshot(df: DataFrame, name: str) -> DataFrame:
-        return df.withColumn(name, F.struct(*watched, model.pd(df).alias(PD)))
+        return model.apply(df, pd=model.pd).withColumn(name, F.struct(*watched, PD))
 
     stressed = snapshot(apply_shifts(snapshot(portfolio, "before"), shifts), "after")
     pairs = materialize(stressed.select(KEY, "before", "after"))

@@ -1,7 +1,7 @@
 """What scorecards and tree ensembles have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, ClassVar, NamedTuple
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from riskloom.functions.numeric import sigmoid
 from riskloom.functions.text import quoted
 from riskloom.models.calibrators import Calibrator
+from riskloom.sources.dictionaries import CategoryTable
 
 
 class Feature(NamedTuple):
@@ -23,13 +24,18 @@ class Feature(NamedTuple):
 
 @dataclass(frozen=True, kw_only=True)
 class Model(ABC):
-    """A model of the log-odds of default. Subclass it to score and monitor another kind of model."""
+    """A model of the log-odds of default. Subclass it to score and monitor another kind of model.
+
+    Its outputs are Column expressions. Text features with many categories are kept in a ``category_table``, which has
+    to be joined to the rows first; ``apply`` does both.
+    """
 
     flavor: ClassVar[str]
 
     features: Sequence[Feature]
     intercept: float
     calibrator: Calibrator | None = None
+    category_table: CategoryTable | None = None
     name: str | None = None
     version: str | None = None
     alias: str | None = None
@@ -58,6 +64,21 @@ class Model(ABC):
         """The uncalibrated probability of default for the rows of ``df``."""
         return sigmoid(self.log_odds(df))
 
+    def apply(self, df: DataFrame, **outputs: Callable[[DataFrame], Column]) -> DataFrame:
+        """Add outputs of this model to a table or a stream, as in ``model.apply(df, pd=model.pd)``."""
+        rows = self.category_table.attach(df) if self.category_table else df
+        computed = rows.withColumns({name: output(rows) for name, output in outputs.items()})
+        return computed.drop(*self.looked_up(rows).values())
+
+    def looked_up(self, df: DataFrame) -> dict[str, str]:
+        """For each feature of the ``category_table``, the column of ``df`` with the value of the row's category."""
+        columns = self.category_table.columns if self.category_table else {}
+        if columns and not set(columns.values()) <= set(df.columns):
+            raise ValueError(
+                f"The categories of {', '.join(columns)} lie in a table. Use model.apply(df, pd=model.pd)."
+            )
+        return columns
+
     def inputs(self, df: DataFrame) -> dict[str, str]:
         """A SQL expression per feature that reads it from ``df`` with the type that the model expects.
 

@@ -1,4 +1,4 @@
-"""A weight-of-evidence scorecard. Applying it is one generated expression, with no join and no Python."""
+"""A weight-of-evidence scorecard. Applying it is one generated expression, without any Python."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -16,7 +16,10 @@ NULL_BIN = 0
 
 
 class Bin(NamedTuple):
-    """Bin 0 takes nulls. Others take ``low <= number < high`` (None is open) or text in ``categories``."""
+    """Bin 0 takes nulls. Others take ``low <= number < high`` (None is open) or text in ``categories``.
+
+    The list is empty if the scorecard's category table names the feature's bins.
+    """
 
     feature: str
     bin_no: int
@@ -52,7 +55,7 @@ class Scorecard(Model):
         return {feature.name: feature.coef for feature in self.features} | {"intercept": self.intercept}
 
     def _look_up(self, df: DataFrame, result: Callable[[Bin], str], otherwise: str) -> list[Column]:
-        text = self.text_inputs
+        text, joined_bins = self.text_inputs, self.looked_up(df)
 
         def cases(feature: str, value: str) -> Column:
             bins = sorted(entry for entry in self.bins if entry.feature == feature)
@@ -60,7 +63,8 @@ class Scorecard(Model):
             if_missing = result(bins.pop(0)) if bins and bins[0].bin_no == NULL_BIN else otherwise
             branches, taken_below = [f"when {is_missing} then {if_missing}"], None
             for entry in bins:
-                branches.append(f"when {entry.condition(value, taken_below)} then {result(entry)}")
+                joined = feature in joined_bins and f"{joined_bins[feature]} = {entry.bin_no}"
+                branches.append(f"when {joined or entry.condition(value, taken_below)} then {result(entry)}")
                 taken_below = entry.high if entry.low == taken_below else taken_below
             return F.expr(f"case {' '.join(branches)} else {otherwise} end")
 

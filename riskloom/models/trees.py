@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.numeric import sql_double
 from riskloom.functions.reasons import NEGLIGIBLE
 from riskloom.functions.text import NULL_CATEGORY
 from riskloom.kernels.trees import Batch, Node, Tree, leaf_values, shapley_values
@@ -85,7 +86,8 @@ class TreeEnsemble(Model):
             batch = {name: _decode(column, rates.get(name)) for name, column in zip(used, columns, strict=True)}
             return compute(batch, len(columns[0]))
 
-        inputs = self.inputs(df)
+        joined = self.looked_up(df).items()
+        inputs = self.inputs(df) | {name: f"coalesce({rate}, {sql_double(rates[name][None])})" for name, rate in joined}
         return F.arrow_udf(apply_trees, result_type)(*[F.expr(inputs[name]) for name in used])
 
     def log_odds(self, df: DataFrame) -> Column:

@@ -6,6 +6,7 @@ a bounded number of counts per feature.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -15,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import LABEL, feature_columns, numeric_features, text_features
-from riskloom.functions.numeric import distinct_ascending, just_above
-from riskloom.functions.text import NULL_CATEGORY
+from riskloom.functions.numeric import distinct_ascending, just_above, sql_double
+from riskloom.functions.text import NULL_CATEGORY, quoted
 from riskloom.kernels.fitting import best_monotone_cuts
 from riskloom.models.scorecard import NULL_BIN
 from riskloom.operators.long_form import (
@@ -30,7 +31,10 @@ from riskloom.operators.long_form import (
 )
 from riskloom.operators.ordering import running_totals, with_bin, with_rank
 from riskloom.operators.quantiles import covering, quantiles
-from riskloom.sources.small_tables import lookup_table
+from riskloom.session import run_concurrently
+from riskloom.sources.dictionaries import dictionary_sizes, look_up
+from riskloom.sources.scratch import scratch_table
+from riskloom.sources.small_tables import collect_small, lookup_table
 
 FINE_BINS = 20
 # Supervised binning chooses among more cut points than the fine table shows. They need not be evenly spaced.
@@ -75,11 +79,15 @@ def with_evidence(bins: DataFrame, totals: ClassTotals) -> DataFrame:
     return bins.withColumns({"woe": woe, "iv": (good_share - bad_share) * woe})
 
 
-def _quantile_bins(labelled: DataFrame, features: Sequence[str], bins: int, rank_error: float = 0.0) -> DataFrame:
-    """Counts and extremes in right-closed bins between distinct quantiles. Nulls have a null ``bin_no``."""
+def _quantile_edges(labelled: DataFrame, features: Sequence[str], bins: int, rank_error: float = 0.0) -> DataFrame:
+    """Per ``feature_no``, the inner ``edges`` of right-closed bins between its distinct quantiles."""
     cuts = quantiles(numeric_values(labelled, features), PER_FEATURE, bins, covering, rank_error=rank_error)
     edges = F.transform(distinct_ascending(F.slice("quantiles", 2, bins - 1)), just_above)
-    layout = lookup_table(cuts.select(FEATURE_NO, edges.alias("edges")))
+    return lookup_table(cuts.select(FEATURE_NO, edges.alias("edges")))
+
+
+def _quantile_bins(labelled: DataFrame, features: Sequence[str], layout: DataFrame, bins: int) -> DataFrame:
+    """Counts and extremes in the bins of ``_quantile_edges``. Nulls have a null ``bin_no``."""
     cells = numeric_cells(labelled, features, [LABEL]).join(layout, FEATURE_NO, "left")
     return (
         with_bin(cells, "value", F.col("edges"), bins - 1, right_closed=True)
@@ -92,22 +100,54 @@ def _category_counts(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     return category_values(labelled, features, [LABEL]).groupBy(FEATURE_NO, "category").agg(*_counts())
 
 
-def fine_evidence(labelled: DataFrame, bins: int = FINE_BINS) -> DataFrame:
-    """Counts, ``woe`` and ``iv`` for every feature's fine bins: quantile bins, or single categories."""
-    numeric, text = numeric_features(labelled), text_features(labelled)
-    intervals = with_feature_name(_quantile_bins(labelled, numeric, bins), numeric).select(
-        "feature", F.coalesce(F.col("bin_no").cast("string"), F.lit(NULL_CATEGORY)).alias("bin"), "n", "bads"
-    )
-    categories = with_feature_name(_category_counts(labelled, text), text).select("feature", "category", "n", "bads")
-    return with_evidence(intervals.union(categories), class_totals(labelled)).select(
-        "feature",
-        "bin",
-        (F.col("n") - F.col("bads")).alias("goods"),
-        "bads",
-        (F.col("bads") / F.col("n")).alias("default_rate"),
-        "woe",
-        "iv",
-    )
+@dataclass(frozen=True)
+class FineBins:
+    """Every feature's fine bins: quantile bins between ``edges``, or single categories.
+
+    ``evidence`` has the counts, ``woe`` and ``iv`` of each ``feature`` and ``bin``.
+    """
+
+    edges: DataFrame
+    evidence: DataFrame
+
+    @classmethod
+    def learn(cls, labelled: DataFrame, bins: int = FINE_BINS) -> "FineBins":
+        """Bin ``labelled``, which is read several times and should be a stored table."""
+        numeric, text = numeric_features(labelled), text_features(labelled)
+        layout, totals = run_concurrently(
+            labelled.sparkSession, [lambda: _quantile_edges(labelled, numeric, bins), lambda: class_totals(labelled)]
+        )
+        intervals = with_feature_name(_quantile_bins(labelled, numeric, layout, bins), numeric).select(
+            "feature", F.coalesce(F.col("bin_no").cast("string"), F.lit(NULL_CATEGORY)).alias("bin"), "n", "bads"
+        )
+        categories = with_feature_name(_category_counts(labelled, text), text).select("feature", "category", "n", "bads")
+        goods, rate = F.col("n") - F.col("bads"), F.col("bads") / F.col("n")
+        evidence = with_evidence(intervals.union(categories), totals)
+        shown = evidence.select("feature", "bin", goods.alias("goods"), "bads", rate.alias("default_rate"), "woe", "iv")
+        return cls(with_feature_name(layout, numeric).select("feature", "edges"), shown)
+
+    def stored(self) -> "FineBins":
+        """The same bins with their evidence computed once, for callers that read it several times."""
+        return replace(self, evidence=scratch_table(self.evidence))
+
+    def weigh(self, df: DataFrame, features: Sequence[str]) -> DataFrame:
+        """The columns ``features`` of ``df``, each value replaced by the weight of evidence of its bin."""
+        entries = self.evidence.select("feature", F.col("bin").alias("category"), "woe")
+        df, sizes = df.select(*map(quoted, features)), dictionary_sizes(entries)
+        numeric, edges = numeric_features(df), dict(collect_small(self.edges, "bin edges"))
+        woe = {row[:2]: row["woe"] for row in collect_small(entries.where(F.col("feature").isin(numeric)), "bins")}
+
+        def by_interval(name: str) -> Column:
+            value, own = f"nanvl(double({quoted(name)}), null)", edges.get(name, [])
+            tests = {NULL_CATEGORY: f"{value} is null"}
+            tests |= {str(no): f"{value} <= {sql_double(edge)}" for no, edge in enumerate(own)} | {str(len(own)): "true"}
+            branches = [f"when {test} then {sql_double(woe.get((name, key), 0.0))}" for key, test in tests.items()]
+            return F.expr(f"case {' '.join(branches)} end")
+
+        for name in text_features(df):
+            own = entries.where(F.col("feature") == name).drop("feature")
+            df = look_up(df, name, own, sizes.get(name, 0), "_woe").withColumn(name, F.zeroifnull("_woe")).drop("_woe")
+        return df.withColumns({name: by_interval(name) for name in numeric})
 
 
 def rank_by_information(evidence: DataFrame, table: DataFrame, min_iv: float = MIN_INFORMATION_VALUE) -> DataFrame:
@@ -148,8 +188,9 @@ def bin_numbers(
             rows += [(feature_no, bin_no, *entry) for bin_no, entry in enumerate(merged, start=1)]
         return pd.DataFrame(rows)
 
+    layout = _quantile_edges(labelled, features, CANDIDATE_BINS, CANDIDATE_RANK_ERROR)
     bins = (
-        _quantile_bins(labelled, features, CANDIDATE_BINS, CANDIDATE_RANK_ERROR)
+        _quantile_bins(labelled, features, layout, CANDIDATE_BINS)
         .groupBy(FEATURE_NO)
         .applyInPandas(merge, f"{FEATURE_NO} int, bin_no int, low double, high double, n bigint, bads bigint")
     )

@@ -19,7 +19,7 @@ REASONS_PER_EXAMPLE = 6
 
 def contribution_rows(df: DataFrame, model: Model, keep: list[str]) -> DataFrame:
     """One row per row of ``df`` and model feature: ``keep``, ``feature_no``, ``feature``, ``contribution``."""
-    parts = df.withColumn("_parts", model.contributions(df))
+    parts = model.apply(df, _parts=model.contributions)
     rows = parts.select(*keep, F.posexplode_outer("_parts").alias(FEATURE_NO, "contribution"))
     name = F.get(string_array(model.feature_names), FEATURE_NO)
     return rows.dropna(subset=FEATURE_NO).select(*keep, FEATURE_NO, name.alias("feature"), "contribution")
@@ -104,7 +104,7 @@ def reasons_from(df: DataFrame, contributions: str, model: Model, top: int = REA
 
 def with_reasons(df: DataFrame, model: Model, top: int = REASONS_PER_SIDE) -> DataFrame:
     """Add the columns of ``reasons_from`` for the model's own contributions."""
-    return reasons_from(df.withColumn("_parts", model.contributions(df)), "_parts", model, top)
+    return reasons_from(model.apply(df, _parts=model.contributions), "_parts", model, top)
 
 
 def reason_rows(explained: DataFrame, keep: list[str]) -> DataFrame:

@@ -46,7 +46,7 @@ def score_rows(df: DataFrame, model: Model, policy: ScoringPolicy = DEFAULT_POLI
     """
     if policy.calibrated and model.calibrator is None:
         raise ValueError(f"Calibration was asked for, but model version {model.version} has no calibrator.")
-    predicted = df.withColumns({"raw_pd": model.pd(df), "_parts": model.contributions(df)})
+    predicted = model.apply(df, raw_pd=model.pd, _parts=model.contributions)
     pd = model.calibrator.apply(F.col("raw_pd")) if policy.calibrated else F.col("raw_pd")
     labelled = predicted.withColumns({PD: pd, "model_version": F.lit(model.version).cast("string")})
     return reasons_from(with_score_and_segment(labelled, policy), "_parts", model, policy.reasons_per_side)
@@ -54,15 +54,15 @@ def score_rows(df: DataFrame, model: Model, policy: ScoringPolicy = DEFAULT_POLI
 
 def predictions_of(df: DataFrame, models: Sequence[Model]) -> DataFrame:
     """``target``, ``model_no`` and uncalibrated ``pd`` per row and model, from a single pass over ``df``."""
-    predicted = df.select(LABEL, F.array(*[model.pd(df) for model in models]).alias("_pds"))
+    names = [f"_pd_{number}" for number in range(len(models))]
+    for name, model in zip(names, models, strict=True):
+        df = model.apply(df, **{name: model.pd}) if model.category_table else df
+    pds = [F.col(name) if model.category_table else model.pd(df) for name, model in zip(names, models, strict=True)]
+    predicted = df.select(LABEL, F.array(*pds).alias("_pds"))
     return predicted.select(LABEL, F.posexplode_outer("_pds").alias("model_no", PD))
 
 
-def segment_matrix(df: DataFrame, pds: dict[str, Column], measures: Sequence[Column]) -> DataFrame:
-    """Count applications by the risk segment that each of several PDs gives them.
-
-    For every name in ``pds``, the result has ``<name>_segment``, and ``measures`` may use ``<name>_pd``.
-    """
-    segments = [risk_segment(F.col(f"{name}_pd")).alias(f"{name}_segment") for name in pds]
-    predicted = df.withColumns({f"{name}_pd": pd for name, pd in pds.items()})
-    return predicted.groupBy(*segments).agg(F.count("*").alias("n"), *measures)
+def segment_matrix(df: DataFrame, names: Sequence[str], measures: Sequence[Column]) -> DataFrame:
+    """Count applications by ``<name>_segment``, the risk segment of column ``<name>_pd``, for all ``names``."""
+    segments = [risk_segment(F.col(f"{name}_pd")).alias(f"{name}_segment") for name in names]
+    return df.groupBy(*segments).agg(F.count("*").alias("n"), *measures)

@@ -13,7 +13,7 @@ from riskloom.operators.metrics import with_outcomes
 from riskloom.operators.requests import REQUEST_ID, accepted_features, distinct_requests
 from riskloom.operators.sampling import with_split
 from riskloom.sources.registry import CHALLENGER, CHAMPION, ModelRegistry
-from riskloom.sources.scratch import materialize, scratch_table
+from riskloom.sources.scratch import scratch_table
 from riskloom.sources.tables import read_raw_tables, read_table
 
 PER_MODEL = ("model_name",)
@@ -42,12 +42,12 @@ def mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's labelled rows, computed once for queries that make several passes."""
-    return materialize(labelled_rows(mart(spark, data_dir)))
+    return scratch_table(labelled_rows(mart(spark, data_dir)))
 
 
 def split_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's labelled rows with their ``split``, computed once for the many passes of a fit."""
-    return with_split(scratch_table(labelled_rows(mart(spark, data_dir))))
+    return with_split(labelled_mart(spark, data_dir))
 
 
 def outcomes(spark: SparkSession, data_dir: str, cohort: str | None = None, also: Sequence[str] = ()) -> DataFrame:

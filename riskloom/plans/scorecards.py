@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from riskloom.columns import IS_TRAIN, KEY, LABEL, PD, SPLIT
 from riskloom.jobs.training import scorecard_folds, store_points, store_scorecard_tables, with_holdout_metrics
 from riskloom.operators import scorecard
-from riskloom.operators.applications import labelled_rows
-from riskloom.operators.binning import bin_categories, bin_numbers, class_totals, fine_evidence, rank_by_information
+from riskloom.operators.applications import labelled_rows, unlabelled_rows
+from riskloom.operators.binning import FineBins, bin_categories, bin_numbers, class_totals, rank_by_information
+from riskloom.operators.collinearity import screen_collinear
 from riskloom.operators.explain import reason_rows, with_reasons
 from riskloom.operators.sampling import in_train
 from riskloom.plans import inputs
@@ -28,13 +29,18 @@ def categorical_binning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goods, bads, weight of evidence and information value for the fine bins of every mart feature."""
-    return fine_evidence(inputs.labelled_mart(spark, data_dir))
+    return FineBins.learn(inputs.labelled_mart(spark, data_dir)).evidence
 
 
 def iv_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """All mart features ranked by information value, with those that reach 0.02 selected."""
     labelled = inputs.labelled_mart(spark, data_dir)
-    return rank_by_information(fine_evidence(labelled), labelled)
+    return rank_by_information(FineBins.learn(labelled).evidence, labelled)
+
+
+def feature_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which selected features only repeat stronger ones, by the variance inflation of their weights of evidence."""
+    return screen_collinear(inputs.labelled_mart(spark, data_dir))
 
 
 def woe_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +81,13 @@ def scorecard_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return reason_rows(with_reasons(mart, model), [KEY, IS_TRAIN]).drop("description")
 
 
+def scorecard_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features and bins that explain why the mean points of new applications differ from those of old ones."""
+    model = inputs.challenger(spark, data_dir)
+    mart = materialize(inputs.mart(spark, data_dir).select(LABEL, *model.feature_names))
+    return scorecard.characteristic_stability(labelled_rows(mart), unlabelled_rows(mart), model)
+
+
 def scorecard_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and store a scorecard on the train rows, and give PD and points to train and holdout."""
     out_dir, split = output_folder(spark, out_dir), inputs.split_mart(spark, data_dir)

@@ -1,5 +1,7 @@
 """Queries that apply the stored models to requests and to the portfolio."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,9 +54,13 @@ def score_and_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_revalidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking power and calibration of every stored model on today's labelled applications."""
-    models = ModelRegistry(spark, data_dir).load_all()
-    scored = materialize(predictions_of(labelled_rows(inputs.mart(spark, data_dir)), models))
-    names = [(no, model.version, model.alias) for no, model in enumerate(models)]
+    labelled, parts, names = labelled_rows(inputs.mart(spark, data_dir)), [], []
+    for models in ModelRegistry(spark, data_dir).load_in_groups():
+        parts.append(
+            materialize(predictions_of(labelled, models).withColumn("model_no", F.col("model_no") + len(names)))
+        )
+        names += [(no, model.version, model.alias) for no, model in enumerate(models, start=len(names))]
+    scored = reduce(DataFrame.union, parts, local_table(spark, [], f"{LABEL} tinyint, model_no int, {PD} double"))
     return (
         local_table(spark, names, "model_no int, model_version string, model_alias string")
         .join(discrimination(scored, ["model_no"]), "model_no", "left")
@@ -67,22 +73,24 @@ def registry_revalidation(spark: SparkSession, data_dir: str) -> DataFrame:
 def champion_challenger_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications, exposure and defaults for each pair of champion and challenger risk segments."""
     mart, registry = inputs.mart(spark, data_dir), ModelRegistry(spark, data_dir)
-    pds = {alias: registry.load(alias).pd(mart) for alias in (CHAMPION, CHALLENGER)}
+    for alias in (CHAMPION, CHALLENGER):
+        model = registry.load(alias)
+        mart = model.apply(mart, **{f"{alias}_pd": model.pd})
     measures = [
         F.coalesce(F.sum("amt_credit"), F.lit(0.0)).alias("amt_credit_sum"),
         F.count(LABEL).alias("n_labelled"),
         F.avg(LABEL).alias("default_rate"),
     ]
-    return segment_matrix(mart, pds, measures)
+    return segment_matrix(mart, (CHAMPION, CHALLENGER), measures)
 
 
 def history_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the PD from request fields alone departs from the PD with full credit history."""
     mart, model = inputs.mart(spark, data_dir), inputs.champion(spark, data_dir)
-    pds = {"form": model.pd(mart.select(REQUEST_FEATURES)), "full": model.pd(mart)}
+    form_only = model.apply(mart, full_pd=model.pd).select(*REQUEST_FEATURES, "full_pd")
     measures = [
         F.avg("form_pd").alias("mean_form_pd"),
         F.avg("full_pd").alias("mean_full_pd"),
         F.avg(F.abs(F.col("form_pd") - F.col("full_pd"))).alias("mean_abs_gap"),
     ]
-    return segment_matrix(mart, pds, measures)
+    return segment_matrix(model.apply(form_only, form_pd=model.pd), ("form", "full"), measures)

@@ -1,5 +1,7 @@
 """Queries that fit, tune, choose and validate models."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from riskloom.jobs.training import store_search, train_models, with_holdout_metr
 from riskloom.operators.boosting import BOOSTED_TREES, CATEGORICAL_TREES, TreeParams, fit_trees
 from riskloom.operators.encoding import CategoryStatistics
 from riskloom.operators.sampling import in_train
-from riskloom.operators.tuning import TRIALS, cross_validate_trees, tune_trees
+from riskloom.operators.tuning import PATIENCE, TRIALS, cross_validate_trees, learning_curves, tune_trees
 from riskloom.plans import inputs
 from riskloom.sources.registry import ModelRegistry
 from riskloom.sources.scratch import output_folder
@@ -21,7 +23,7 @@ def _fit_and_predict(spark: SparkSession, data_dir: str, out_dir: str | None, pa
     split = inputs.split_mart(spark, data_dir)
     model = fit_trees(split.where(in_train()), params)
     ModelRegistry(spark, output_folder(spark, out_dir)).store(with_holdout_metrics(split, [model]))
-    return split.select(KEY, LABEL, SPLIT, model.pd(split).alias(PD), F.lit(len(model.trees)).alias("n_trees"))
+    return model.apply(split, pd=model.pd).select(KEY, LABEL, SPLIT, PD, F.lit(len(model.trees)).alias("n_trees"))
 
 
 def boosted_trees_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,7 +41,7 @@ def category_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     applications = inputs.applications(spark, data_dir)
     features = text_features(applications)
     statistics = CategoryStatistics.learn(applications.where(IS_TRAIN), features)
-    return statistics.encode(applications, was_counted=F.col(IS_TRAIN)).select(KEY, IS_TRAIN, *features)
+    return statistics.encode(applications.select(KEY, IS_TRAIN, *features), out_of_fold=F.col(IS_TRAIN))
 
 
 def boosted_trees_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +49,11 @@ def boosted_trees_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_validate_trees(inputs.split_mart(spark, data_dir), BOOSTED_TREES)
 
 
+def boosted_trees_learning_curve(spark: SparkSession, data_dir: str, patience: int = PATIENCE) -> DataFrame:
+    """How the ranking of each of three folds develops tree by tree, and where patient stopping ends the fit."""
+    return learning_curves(inputs.split_mart(spark, data_dir), replace(BOOSTED_TREES, patience=patience))
+
+
 def _trials(spark: SparkSession, data_dir: str, out_dir: str | None, base: TreeParams, trials: int) -> DataFrame:
     """The stored trials. MLlib's trees have no leaf penalty and no split noise, so those two are null."""
     search = tune_trees(inputs.split_mart(spark, data_dir), base, trials=trials)

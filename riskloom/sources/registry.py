@@ -2,25 +2,30 @@
 
 Storing a model appends a row with the next version. Giving it an alias appends the same version again
 under that alias, and the latest entry with an alias holds it. An exported model is a table with one row.
+The category tables of the models lie beside it, in the folder ``model_categories``.
 """
 
 import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models import Bin, CategoryRate, Feature, IsotonicMap, Model, Node, Scorecard, SigmoidMap, TreeEnsemble
+from riskloom.sources.dictionaries import CategoryTable
 from riskloom.sources.small_tables import collect_small, local_table
-from riskloom.sources.storage import exists
+from riskloom.sources.storage import exists, join_path
 from riskloom.sources.tables import table_path
 
 REGISTRY = "model_registry"
+CATEGORY_FOLDER = "model_categories"
 CHAMPION = "champion"
 CHALLENGER = "challenger"
 
-MAX_MODELS_AT_ONCE = 1_000
+MAX_PARTS_AT_ONCE = 200_000
 
 # The columns from `sigmoid` on are optional: a registry written by another tool may lack them.
 ENTRY_SCHEMA = """
@@ -33,6 +38,7 @@ ENTRY_SCHEMA = """
     calibrator array<struct<raw_pd double, calibrated_pd double>>,
     sigmoid struct<slope double, intercept double>,
     category_rates array<struct<feature string, category string, rate double>>,
+    category_table struct<name string, sizes map<string, bigint>>,
     model_name string, params string, metrics string, entry_no bigint
 """
 
@@ -45,7 +51,7 @@ def _to_entry(model: Model, entry_no: int) -> tuple:
     def records(field: str) -> list[dict]:
         return [item._asdict() for item in getattr(model, field, ())]
 
-    calibrator = model.calibrator
+    calibrator, table = model.calibrator, model.category_table
     return (
         model.version,
         model.alias,
@@ -57,6 +63,7 @@ def _to_entry(model: Model, entry_no: int) -> tuple:
         list(calibrator.knots) if isinstance(calibrator, IsotonicMap) else [],
         vars(calibrator) if isinstance(calibrator, SigmoidMap) else None,
         records("category_rates"),
+        table and {"name": table.name, "sizes": list(table.sizes.items())},
         model.name,
         json.dumps(model.params),
         json.dumps(model.metrics),
@@ -64,12 +71,14 @@ def _to_entry(model: Model, entry_no: int) -> tuple:
     )
 
 
-def _from_entry(entry: Row) -> Model:
+def _from_entry(entry: Row, category_folder: str) -> Model:
+    table = entry["category_table"]
     knots = [(knot["raw_pd"], knot["calibrated_pd"]) for knot in entry["calibrator"]]
     shared = {
         "features": [Feature(**feature) for feature in entry["features"]],
         "intercept": entry["intercept"],
         "calibrator": IsotonicMap(knots) if knots else entry["sigmoid"] and SigmoidMap(**entry["sigmoid"]),
+        "category_table": table and CategoryTable(table["name"], dict(table["sizes"]), category_folder),
         "name": entry["model_name"],
         "version": entry["model_version"],
         "alias": entry["model_alias"],
@@ -89,6 +98,7 @@ class ModelRegistry:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.path = spark, table_path(folder, REGISTRY)
+        self.category_folder = join_path(folder, CATEGORY_FOLDER)
 
     def _entries(self) -> DataFrame:
         if not exists(self.spark, self.path):
@@ -100,16 +110,32 @@ class ModelRegistry:
         column, wanted = ("model_alias", alias) if version is None else ("model_version", version)
         latest = self._entries().where(F.col(column) == wanted).orderBy(F.desc("entry_no")).limit(1)
         for entry in collect_small(latest, "models"):
-            return _from_entry(entry)
+            return _from_entry(entry, self.category_folder)
         raise ModelNotFoundError(f"There is no model with {column} {wanted!r} in {self.path}.")
 
-    def load_all(self) -> list[Model]:
-        """Every stored version, with the alias that it holds now."""
-        entries = collect_small(self._entries(), "models", MAX_MODELS_AT_ONCE)
-        models = [_from_entry(entry) for entry in sorted(entries, key=lambda entry: entry["entry_no"] or 0)]
-        holders = {model.alias: model.version for model in models if model.alias}
+    def load_in_groups(self, max_parts: int = MAX_PARTS_AT_ONCE) -> Iterator[list[Model]]:
+        """Every stored version, with the alias that it holds now, in groups of about ``max_parts`` nodes and bins."""
+        parts = sum(
+            F.coalesce(F.array_size(name), F.lit(0)) for name in ("features", "nodes", "bins", "category_rates")
+        )
+        entry_no = F.coalesce("entry_no", F.lit(0))
+        listing = self._entries().select(entry_no.alias("entry_no"), "model_version", "model_alias", parts)
+        entries = sorted(collect_small(listing, "registry entries"), key=lambda entry: entry["entry_no"])
+        holders = {alias: version for _, version, alias, _ in entries if alias}
         aliases = {version: alias for alias, version in holders.items()}
-        return list({model.version: replace(model, alias=aliases.get(model.version)) for model in models}.values())
+        latest = {version: (number, size) for number, version, _, size in entries}
+
+        groups = defaultdict(list)
+        for version, so_far in zip(latest, accumulate(size for _, size in latest.values()), strict=True):
+            groups[so_far // max_parts].append(version)
+        for versions in groups.values():
+            wanted = F.col("model_version").isin(versions) & entry_no.isin([latest[version][0] for version in versions])
+            found = {entry["model_version"]: entry for entry in collect_small(self._entries().where(wanted), "models")}
+            yield [replace(_from_entry(found[v], self.category_folder), alias=aliases.get(v)) for v in versions]
+
+    def load_all(self) -> list[Model]:
+        """All models of ``load_in_groups`` at once, for a registry that is known to be small."""
+        return [model for group in self.load_in_groups() for model in group]
 
     def store(self, models: Sequence[Model]) -> list[Model]:
         """Append the models in one atomic write. Those without a version get the next free ones."""
@@ -118,7 +144,8 @@ class ModelRegistry:
         stored = []
         for model in models:
             last_version += model.version is None
-            stored.append(replace(model, version=model.version or str(last_version)))
+            table = model.category_table and model.category_table.copy_to(self.spark, self.category_folder)
+            stored.append(replace(model, version=model.version or str(last_version), category_table=table))
         entries = [_to_entry(model, entry_no) for entry_no, model in enumerate(stored, start=last_entry + 1)]
         local_table(self.spark, entries, ENTRY_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
         return stored

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskloom.kernels.fitting import best_monotone_cuts
-from riskloom.operators.binning import bin_categories, bin_numbers, fine_evidence, rank_by_information
+from riskloom.operators.binning import FineBins, bin_categories, bin_numbers, rank_by_information
 from riskloom.plans import inputs, scorecards
 from riskloom.sources.small_tables import local_table
 from tests.support import data_dir, tuples
@@ -41,7 +41,7 @@ def test_the_cut_search_finds_the_best_of_all_binnings(fine, min_rows):
 def test_numeric_bins_are_true_large_monotone_and_informative(spark):
     labelled = inputs.labelled_mart(spark, data_dir("sf0.1"))
     mart, bins = labelled.toArrow().to_pandas(), bin_numbers(labelled).toArrow().to_pandas().sort_values("bin_no")
-    fine_iv = dict(tuples(rank_by_information(fine_evidence(labelled), labelled), "feature", "iv"))
+    fine_iv = dict(tuples(rank_by_information(FineBins.learn(labelled).evidence, labelled), "feature", "iv"))
     assert bins.feature.nunique() == 110
     for feature, own in bins.groupby("feature"):
         values, intervals = mart[feature], own[own.bin_no > 0]
@@ -69,14 +69,14 @@ def test_degenerate_features_get_a_single_bin_and_no_information(spark):
         ("flat", 1, None, None, 100, 50),
         ("noisy", 1, None, None, 100, 50),
     ]
-    ranking = rank_by_information(fine_evidence(table), table)
+    ranking = rank_by_information(FineBins.learn(table).evidence, table)
     assert tuples(ranking, "iv_rank", "feature", "iv") == [(1, "empty", 0.0), (2, "flat", 0.0), (3, "noisy", 0.0)]
 
 
 def test_evidence_is_undefined_without_both_classes(spark):
     table = local_table(spark, [(0, 1.0, "a"), (0, 2.0, None)], "target int, x double, kind string")
-    assert set(tuples(fine_evidence(table), "woe", "iv")) == {(None, None)}
-    assert set(tuples(rank_by_information(fine_evidence(table), table), "iv", "selected")) == {(None, False)}
+    assert set(tuples(FineBins.learn(table).evidence, "woe", "iv")) == {(None, None)}
+    assert set(tuples(rank_by_information(FineBins.learn(table).evidence, table), "iv", "selected")) == {(None, False)}
 
 
 def assert_valid_category_bins(binned):

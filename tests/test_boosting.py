@@ -6,18 +6,20 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from riskloom.operators.binning import ClassTotals
 from riskloom.operators.boosting import (
     BOOSTED_TREES,
     TreeParams,
-    best_stage,
     boost,
     export_trees,
     fit_trees,
     prepare_training,
+    step_size,
 )
 from riskloom.operators.explain import rank_features
+from riskloom.operators.learning_curves import best_stage, staged_areas
 from riskloom.operators.sampling import with_split
-from riskloom.operators.tuning import BOOSTED_SPACE, Search, cross_validate_trees, draw_settings
+from riskloom.operators.tuning import BOOSTED_SPACE, Search, cross_validate_trees, draw_settings, learning_curves
 from riskloom.plans import inputs, splits, training
 from riskloom.sources.registry import ModelRegistry
 from tests.support import data_dir, pairwise_auc, planted_signal, tuples
@@ -31,13 +33,13 @@ def test_exported_trees_predict_what_mllib_predicts(spark, category_rates):
     held_back = F.col("sk_id_curr") % 4 == 0
     data = prepare_training(rows, held_back, category_rates)
     fitted = boost(data, params)
-    model = export_trees(data, fitted)
+    model = replace(fit_trees(rows, params, decides_stop=held_back), intercept=0.0)
     assert model.text_inputs == {"kind", "employer"}
 
     by_mllib = fitted.transform(data.vectors.where(held_back)).select(
         "sk_id_curr", 2 * vector_to_array("rawPrediction")[1]
     )
-    by_export = rows.where(held_back).select("sk_id_curr", model.log_odds(rows))
+    by_export = model.apply(rows.where(held_back), log_odds=model.log_odds).select("sk_id_curr", "log_odds")
     assert np.allclose(tuples(by_export), tuples(by_mllib), rtol=0, atol=1e-12)
 
 
@@ -94,12 +96,39 @@ def test_a_patient_fit_keeps_the_trees_that_rank_the_stopping_rows_best(spark):
     params = replace(QUICK, patience=3, max_trees=30)
     data = prepare_training(rows, held_back, category_rates=False)
     every_tree = export_trees(data, boost(data, params))
-    labels, stages = zip(*tuples(rows.where(held_back).select("target", every_tree.staged_log_odds(rows))), strict=True)
+    stopping = data.encoded(stopping=True)
+    labels, stages = zip(*tuples(stopping.select("target", every_tree.staged_log_odds(stopping))), strict=True)
     kept = best_stage([pairwise_auc(labels, stage) for stage in np.transpose(stages)], 3)
     assert 1 < kept < 30
     assert fit_trees(rows, params, decides_stop=held_back).trees == every_tree.trees[:kept]
 
 
+def test_staged_areas_of_many_rows_are_nearly_exact(spark):
+    data = prepare_training(planted_signal(spark, 12_000), F.col("sk_id_curr") % 2 == 0, category_rates=False)
+    model, rows = export_trees(data, boost(data, replace(QUICK, depth=6, patience=1))), data.encoded(stopping=True)
+    labels, stages = zip(*tuples(rows.select("target", model.staged_log_odds(rows))), strict=True)
+    exact = [pairwise_auc(labels, stage) for stage in np.transpose(stages)]
+    assert staged_areas(rows.repartition(3), model) == pytest.approx(exact, abs=2e-4)
+    assert staged_areas(rows.where("target = 1"), model) == [None] * QUICK.max_trees
+
+
+def test_learning_curves_end_where_patient_cross_validation_stops(spark):
+    split, params = with_split(planted_signal(spark)), replace(QUICK, patience=2, max_trees=12)
+    curves = learning_curves(split, params).toArrow().to_pandas()
+    for _, curve in curves.groupby("fold"):
+        (best,) = curve.n_trees[curve.is_best]
+        assert list(curve.n_trees) == list(range(1, min(best + 2, 12) + 1))
+        assert best == curve.roc_auc.argmax() + 1
+    areas = [area for _, area in tuples(cross_validate_trees(split, params), "fold", "roc_auc")[:3]]
+    assert list(curves.roc_auc[curves.is_best]) == areas
+    assert learning_curves(split.withColumn("target", F.expr("int(sk_id_curr = 1)")), params).isEmpty()
+
+
+def test_every_learning_rate_has_its_own_step_when_defaults_are_rare():
+    steps = [step_size(rate, ClassTotals(9_900, 100)) for rate in (0.01, 0.05, 0.08, 0.2)]
+    assert 0 < steps[0] < steps[1] < steps[2] < steps[3] < 1
+
+
 def test_cross_validation_ignores_the_holdout(spark):
     split = with_split(planted_signal(spark))
     tampered = split.withColumn("target", F.expr("if(split = 'test', 1 - target, target)"))

@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import encoding
-from riskloom.operators.encoding import CategoryStatistics, Vocabulary, learn_dictionary, with_codes
+from riskloom.operators.encoding import CategoryStatistics, learn_dictionary, with_codes
 from riskloom.plans.training import category_default_rates
+from riskloom.sources import dictionaries
 from riskloom.sources.small_tables import local_table
 from tests.support import data_dir, planted_signal, tuples
 
@@ -16,17 +16,12 @@ def test_codes_follow_code_points_and_unseen_text_comes_last(spark):
 
 
 def test_a_dictionary_too_large_to_broadcast_gives_the_same_codes(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "ROWS_PER_SALT", 100)
     rows, features = planted_signal(spark), ["kind", "employer"]
     dictionary = learn_dictionary(rows.where("sk_id_curr < 2000"), features)
-    salted = with_codes(rows, dictionary, features, max_broadcast_bytes=0)
-    assert tuples(salted) == tuples(with_codes(rows, dictionary, features))
-
-
-def test_a_vocabulary_pools_what_it_has_no_room_for(spark):
-    rows = local_table(spark, zip(["c", "c", "c", None, None, "b", "a"], strict=True), "kind string")
-    vocabulary = Vocabulary.learn(rows, ["kind"], limit=3)
-    assert dict(tuples(rows.select("kind", vocabulary.place("kind")))) == {"c": 0, None: 1, "a": 2, "b": 3}
+    broadcast = tuples(with_codes(rows, dictionary, features))
+    monkeypatch.setattr(dictionaries, "ROWS_PER_SALT", 100)
+    monkeypatch.setattr(dictionaries, "MAX_BROADCAST_BYTES", 0)
+    assert tuples(with_codes(rows, dictionary, features)) == broadcast
 
 
 def test_a_rows_own_label_never_reaches_its_rates(spark):
@@ -43,7 +38,7 @@ def test_a_rows_own_label_never_reaches_its_rates(spark):
 def test_new_rows_get_smoothed_rates_and_unseen_text_the_overall_rate(spark):
     rows = [(no, "a", int(no < 15)) for no in range(30)] + [(no, None, int(no < 35)) for no in range(30, 100)]
     statistics = CategoryStatistics.learn(local_table(spark, rows, "sk_id_curr int, kind string, target int"), ["kind"])
-    rates = {category: rate for _, category, rate in statistics.category_rates()}
+    rates = {category: rate for _, category, rate in statistics.for_new_rows()[0]}
     assert rates == pytest.approx({"a": (15 + 4) / (30 + 20), "__NA__": (5 + 4) / (70 + 20), None: 0.2})
 
 

@@ -24,6 +24,7 @@ def test_stored_models_come_back_unchanged(spark, tmp_path, models):
     stored = registry.store(models) + registry.store([extended])
     assert [model.version for model in stored] == ["1", "2", "3", "4"]
     assert registry.load_all() == stored
+    assert list(registry.load_in_groups(max_parts=1)) == [[model] for model in stored]
 
 
 def test_an_alias_can_be_moved_moved_back_and_exported(spark, tmp_path, models):
