@@ -136,7 +136,7 @@ class Wave:
             "node", run_of_branch[F.col("branch")].alias("run"), F.xxhash64("branch", "token").alias("path")
         )
         # Most sets are alone after the first split, and are dropped before their sketches are moved.
-        shared = placed.groupBy("path").count().where("count > 1")
+        shared = work.store(placed.groupBy("path").count().where("count > 1").drop("count"))
         frontier = work.store(placed.join(shared, "path", "left_semi").join(sets.select("node", "sketch"), "node"))
 
         small, dense, depths = [], [], [1] * self.runs

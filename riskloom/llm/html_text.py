@@ -110,7 +110,8 @@ def infer_wrappers(
         shapes = work.store(totals.groupBy("host", "shape_id").agg(F.max("shape").alias("shape"), listed))
         shares = shapes.groupBy("host").agg(F.ceil(F.count("*") / shapes_per_wrapper).alias("n_wrappers"))
         site = F.struct("host", F.pmod("shape_id", "n_wrappers").alias("number"))
-        dealt = shapes.join(shares, "host").withColumns({"site": site, "rarity": -F.col("slots")[0]["pages"]})
+        dealt = shapes.join(work.store(shares), "host")
+        dealt = dealt.withColumns({"site": site, "rarity": -F.col("slots")[0]["pages"]})
         inferred = in_groups(dealt, "site", "rarity", "shape_id").mapInArrow(
             _infer_wrappers, "host string, shape_id long, article array<int>, wrapper string"
         )

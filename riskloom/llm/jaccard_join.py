@@ -124,7 +124,7 @@ def _classes(texts: DataFrame, params: JoinParams, work: Workspace) -> DataFrame
         .withColumns({"root": F.coalesce("root", "node"), "n_links": F.zeroifnull("partners") + F.col("copies") - 1})
     )
     heads = nodes.groupBy("root").agg(_lowest_key().alias("head"))
-    verdicts = nodes.join(heads, "root").select("fingerprint", "head", "n_links")
+    verdicts = nodes.join(work.store(heads), "root").select("fingerprint", "head", "n_links")
     return rows.join(verdicts, "fingerprint", "left").select(
         "key", F.coalesce("head", "key").alias("head"), F.zeroifnull("n_links").alias("n_links")
     )
@@ -173,11 +173,11 @@ def _seats(groups: DataFrame, sets: DataFrame, params: JoinParams, work: Workspa
     load = F.greatest(F.count("*") / params.bucket_size, F.sum("size") / params.tile_shingles)
     n_blocks = members.groupBy("component").agg(F.ceil(2 * load).alias("n_blocks"))
     block = F.pmod(F.xxhash64("key"), "n_blocks")
-    members = work.store(members.join(n_blocks, "component").withColumn("block", block))
+    members = work.store(members.join(work.store(n_blocks), "component").withColumn("block", block))
 
     divided = groups.join(members.where("n_blocks > 1").select("node", "block"), "node")
     touched = divided.groupBy("root").agg(F.collect_set("block").alias("blocks"))
-    visits = divided.join(touched, "root").select("node", F.explode("blocks").alias("other"))
+    visits = divided.join(work.store(touched), "root").select("node", F.explode("blocks").alias("other"))
     visits = visits.groupBy("node").agg(F.collect_set("other").alias("others"))
 
     def tile(other):

@@ -139,7 +139,8 @@ def _spans(passages: DataFrame, anchor_lengths: Sequence[int], params: RepeatPar
     found = _search_shards(distinct.where("shard is not null"), params.min_bytes)
     if longer and not (crowded := work.store(distinct.where("shard is null").drop("shard"))).isEmpty():
         found = found.union(_spans(crowded, longer, params, work))
-    placed = stretches.select("passage", "offset", "stretch").join(found.toDF("stretch", "start", "end"), "stretch")
+    found = work.store(found.toDF("stretch", "start", "end"))
+    placed = stretches.select("passage", "offset", "stretch").join(found, "stretch")
     return placed.select("passage", *[(F.col("offset") + F.col(side)).alias(side) for side in ("start", "end")])
 
 
@@ -161,10 +162,10 @@ def _stretches(passages: DataFrame, anchor_bytes: int, params: RepeatParams, wor
     uses = F.sum(F.col("copies") * F.col("places"))
     # Once the anchor is the whole window, stretches are alike and merge, however frequent they are.
     fits = (uses <= params.anchor_limit) | F.lit(anchor_bytes == params.min_bytes)
-    shard = F.when(fits, F.min(F.hash("passage")))
+    shard = F.when(fits, F.min(F.xxhash64("passage")))
     shared = anchors.groupBy("anchor").agg(uses.alias("uses"), shard.alias("shard")).where("uses > 1")
     windows = let(F.sort_array(F.collect_set(F.struct("first", "last", "shard"))), _joined).alias("windows")
-    wanted = anchors.join(shared.hint("shuffle_hash"), "anchor").groupBy("passage").agg(windows)
+    wanted = anchors.join(work.store(shared).hint("shuffle_hash"), "anchor").groupBy("passage").agg(windows)
 
     data = F.substring("data", F.col("first") + 1, F.col("last") - F.col("first") + params.min_bytes)
     cut = passages.join(wanted.hint("shuffle_hash"), "passage").select("*", F.inline_outer("windows"))
