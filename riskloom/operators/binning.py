@@ -120,9 +120,9 @@ class FineBins:
         intervals = with_feature_name(_quantile_bins(labelled, numeric, layout, bins), numeric).select(
             "feature", F.coalesce(F.col("bin_no").cast("string"), F.lit(NULL_CATEGORY)).alias("bin"), "n", "bads"
         )
-        categories = with_feature_name(_category_counts(labelled, text), text).select("feature", "category", "n", "bads")
+        categories = with_feature_name(_category_counts(labelled, text), text)
         goods, rate = F.col("n") - F.col("bads"), F.col("bads") / F.col("n")
-        evidence = with_evidence(intervals.union(categories), totals)
+        evidence = with_evidence(intervals.union(categories.select("feature", "category", "n", "bads")), totals)
         shown = evidence.select("feature", "bin", goods.alias("goods"), "bads", rate.alias("default_rate"), "woe", "iv")
         return cls(with_feature_name(layout, numeric).select("feature", "edges"), shown)
 
@@ -140,7 +140,8 @@ class FineBins:
         def by_interval(name: str) -> Column:
             value, own = f"nanvl(double({quoted(name)}), null)", edges.get(name, [])
             tests = {NULL_CATEGORY: f"{value} is null"}
-            tests |= {str(no): f"{value} <= {sql_double(edge)}" for no, edge in enumerate(own)} | {str(len(own)): "true"}
+            tests |= {str(no): f"{value} <= {sql_double(edge)}" for no, edge in enumerate(own)}
+            tests[str(len(own))] = "true"
             branches = [f"when {test} then {sql_double(woe.get((name, key), 0.0))}" for key, test in tests.items()]
             return F.expr(f"case {' '.join(branches)} end")
 

@@ -15,7 +15,8 @@ from riskloom.sources.storage import join_path, qualified, temporary_subfolder
 from riskloom.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ALWAYS_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 _choosing_folder = threading.Lock()
 
@@ -81,8 +82,9 @@ def workspace(spark: SparkSession) -> Iterator[Workspace]:
     """Room in the shared folder for a computation of many steps, given back when the ``with`` block ends.
 
     Inside the block, each step's shuffle files go as soon as its table is stored. Keep the final result with
-    ``scratch_table``.
+    ``scratch_table``. Adaptive execution can split the hot keys of a join only if neither side ends in an aggregation,
+    which is one more reason to store a step.
     """
     with temporary_subfolder(spark, shared_folder(spark)) as folder:
-        with session_setting(spark, RELEASE_SHUFFLES_SETTING, "true"):
+        with session_setting(spark, RELEASE_SHUFFLES, "true"), session_setting(spark, ALWAYS_SPLIT_HOT_KEYS, "true"):
             yield Workspace(folder)
