@@ -9,10 +9,9 @@ MAX_DEPTH = 64
 
 # HTML elements that start a new block, those that only end a line, and those that have no end tag.
 BLOCK_TAGS = frozenset(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table td template th tr ul".split(
-        
-    )
+    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table td "
+    "template th tr ul".split()
 )
 BREAK_TAGS = frozenset(["br", "hr"])
 VOID_TAGS = frozenset("area base col embed img input link meta source track wbr".split())

@@ -168,8 +168,8 @@ def _seats(groups: DataFrame, sets: DataFrame, params: JoinParams, work: Workspa
     blocks, so two sets can meet in one tile only. A set visits just those blocks that hold a member of its groups.
     """
     merged = connected_components(groups, work).withColumnRenamed("root", "component")
-    members = sets.select("node", "key", "copies", "size").join(groups, "node", "left_semi").join(merged, "node", "left")
-    members = members.withColumn("component", F.coalesce("component", "node"))
+    members = sets.select("node", "key", "copies", "size").join(groups, "node", "left_semi")
+    members = members.join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
     load = F.greatest(F.count("*") / params.bucket_size, F.sum("size") / params.tile_shingles)
     n_blocks = members.groupBy("component").agg(F.ceil(2 * load).alias("n_blocks"))
     block = F.pmod(F.xxhash64("key"), "n_blocks")

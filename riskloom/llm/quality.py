@@ -232,7 +232,8 @@ def _judge(measured: DataFrame, references: DataFrame, rules: QualityRules) -> D
         return (n >= least) & (F.col(f"{kind}_distance") > F.sqrt(limit**2 + noise))
 
     distances = {
-        f"{kind}_distance": js_distance(F.col(f"{kind}_counts"), F.col(f"{kind}_reference")) for kind in ("char", "word")
+        f"{kind}_distance": js_distance(F.col(f"{kind}_counts"), F.col(f"{kind}_reference"))
+        for kind in ("char", "word")
     }
     odd_chars = is_odd("char", rules.min_histogram_chars, rules.max_char_distance)
     odd_words = is_odd("word", rules.min_histogram_words, rules.max_word_distance)

@@ -101,9 +101,9 @@ class KernelMachine:
 
     def word_values(self, words: pa.Array) -> np.ndarray:
         """What each word adds to the margin of its sentence."""
-        blocks = self.landmarks.kernel_blocks(words)
+        values = [np.einsum("wl,l->w", block, self.coefficients) for block in self.landmarks.kernel_blocks(words)]
         # Values on a binary grid add up exactly, so that a margin does not depend on the batch it is computed in.
-        return np.round(np.concatenate([np.einsum("wl,l->w", block, self.coefficients) for block in blocks]) * 4096) / 4096
+        return np.round(np.concatenate(values) * 4096) / 4096
 
     def margins(self, sentences: Sequence[pa.ListArray]) -> list[np.ndarray]:
         """The margins of several portions of sentences, which are lists of dictionary-encoded words."""

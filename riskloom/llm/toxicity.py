@@ -153,8 +153,8 @@ def fit_toxicity(
         prior = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
         cues = [] if prior in (None, 0, 1) else _cue_words(sentences, usage, prior, params)
         machine = _fit_sentences(sentences, usage, cues, params)
-        judged = sample.select("toxic", _evidence(machine, F.col("text")).alias("evidence")).select("toxic", "evidence.*")
-        intercept, *slopes = _calibrate(judged.toArrow())
+        judged = sample.select("toxic", _evidence(machine, F.col("text")).alias("evidence"))
+        intercept, *slopes = _calibrate(judged.select("toxic", "evidence.*").toArrow())
     return ToxicityModel(machine, intercept, tuple(slopes))
 
 

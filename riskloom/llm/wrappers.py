@@ -101,9 +101,11 @@ def _align(
         yield from [(term, None) for term in ours] + [(None, term) for term in theirs]
         return
     left, right = list(map(views[0], ours)), list(map(views[0], theirs))
-    steps = [("equal", 0, len(left), 0, len(right))] if left == right else SequenceMatcher(None, left, right).get_opcodes()
-    for step, i, j, k, m in steps:
-        yield from zip(ours[i:j], theirs[k:m], strict=True) if step == "equal" else _align(ours[i:j], theirs[k:m], views[1:])
+    if left == right:
+        yield from zip(ours, theirs, strict=True)
+        return
+    for step, i, j, k, m in SequenceMatcher(None, left, right).get_opcodes():
+        yield from _align(ours[i:j], theirs[k:m], views if step == "equal" else views[1:])
 
 
 def _regrouped(terms: list[Term], others: list[Term]) -> list[Term]:

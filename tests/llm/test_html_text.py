@@ -32,16 +32,17 @@ SITES = {
     "tables": "<table><tr><td>{menu}<td><h1>{title}</h1>{lead}{rest}<td>{noise}<tr><td>Imprint</table>",
     "framed": """<form id="page"><div class="layout has-sidebar"><div class="postBody"><h1>{title}</h1>{lead}{rest}
         <div class="shareBar">{noise}</div></div><div id="sidebar-2">{noise}</div></div></form>""",
-    "sections": """<div>{menu}</div><div class="story"><h1>{title}</h1><section>{lead}</section><section>{rest}</section>
-        </div><div class="more"><article><h3><a href=x>{noise}</a></h3></article></div>""",
+    "sections": """<div>{menu}</div><div class="story"><h1>{title}</h1><section>{lead}</section>
+        <section>{rest}</section></div><div class="more"><article><h3><a href=x>{noise}</a></h3></article></div>""",
 }
 
 
 def page_of(chance: random.Random, site: str) -> tuple[str, str]:
     title, paragraphs = prose(chance, 5), [prose(chance, chance.randint(20, 60)) for _ in range(chance.randint(2, 6))]
     comments = [f'<div class="gg"><div>{prose(chance, 2)}</div><p>{prose(chance, 40)}</p></div>' for _ in range(8)]
+    links = "".join(f'<li><a href="/{no}">{prose(chance, 2)}</a>' for no in range(chance.randint(3, 6)))
     body = SITES[site].format(
-        menu="".join(f'<li><a href="/{no}">{prose(chance, 2)}</a>' for no in range(chance.randint(3, 6))).join(["<ul>", "</ul>"]),
+        menu=f"<ul>{links}</ul>",
         title=title,
         lead=f"<p>{paragraphs[0]}</p>",
         rest="".join(f"<p>{text}</p>" for text in paragraphs[1:]),

@@ -56,7 +56,8 @@ def test_near_copies_add_few_runs():
 def assert_exact(spark, rows, params: RepeatParams) -> None:
     found = repeated_spans(table(spark, rows), params).collect()
     expected = brute_force.repeats([text for _, text in rows], params.min_bytes)
-    assert sorted(repr((row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept))) for row in found) == sorted(
+    found = [(row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in found]
+    assert sorted(map(repr, found)) == sorted(
         repr((doc_id, len((text or "").encode()), *own)) for (doc_id, text), own in zip(rows, expected, strict=True)
     )
 

@@ -32,7 +32,8 @@ def ids(tokenizer, text: str | None) -> list[int]:
 def test_pretokens_give_the_tokens_of_the_whole_text(tokenizer, texts):
     pretokens, offsets = PreTokenizer(["<|endoftext|>"]).split(pa.array(texts))
     for text, first, last in zip(texts, offsets, offsets[1:], strict=False):
-        assert [token for own in pretokens[first:last].to_pylist() for token in ids(tokenizer, own)] == ids(tokenizer, text)
+        pieces = [token for own in pretokens[first:last].to_pylist() for token in ids(tokenizer, own)]
+        assert pieces == ids(tokenizer, text)
 
 
 def test_pretokens_by_hand():

@@ -60,7 +60,8 @@ def test_sentences_are_lists_of_plain_words():
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = labelled_texts(random.Random(1), 800) + [(None, 0), ("", 0), ("idiot", None), ("moron", 7)] + [("fine", 0)] * 3
+    rows = labelled_texts(random.Random(1), 800)
+    rows += [(None, 0), ("", 0), ("idiot", None), ("moron", 7)] + [("fine", 0)] * 3
     return fit_toxicity(table(spark, rows, LABELLED), ToxicityParams(max_texts=300))
 
 
