@@ -7,6 +7,8 @@ from riskloom.llm.html_tokens import HEADINGS, TEXT
 from riskloom.llm.wrappers import GROUP, Term
 
 MIN_TEMPLATE_PAGES = 3
+# How much text counts towards being the article, depending on where it stands.
+ARTICLE_FACTOR, HEADLINE_FACTOR, RECORD_FACTOR = 10, 3, 0.2
 
 # Elements, and words in class names, ids and roles, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav template".split())
@@ -56,6 +58,13 @@ class _Slot(NamedTuple):
     def tag(self) -> str:
         return _tag(self.ancestors[-1])
 
+    @property
+    def is_headline(self) -> bool:
+        return self.tag == "h1" and not self.facts.is_constant
+
+    def below(self, root: Term) -> tuple[Term, ...]:
+        return self.ancestors[self.ancestors.index(root) + 1 :]
+
 
 def _tag(term: Term) -> str:
     return term.label.partition(" ")[0]
@@ -111,19 +120,35 @@ def _container(slot: _Slot) -> tuple[Term, bool]:
 
 
 def _article_root(slots: list[_Slot]) -> Term:
-    """The page's own ``article`` element, or else the container of most varying text.
+    """The container of most varying text, within the page's ``main`` element if it has one.
 
-    A headline speaks for a container. Repeated records, as comments and teasers are, count for little.
+    An ``article`` tag and a headline speak for a container. Repeated records, as comments and teasers are, count for
+    little.
     """
-    below = _by_ancestor(slots)
-    scores = {term: _weight(inside) for term, inside in below.items() if _tag(term) == "article" and not term.repeated}
-    if not scores:
-        main = next((inside for term, inside in below.items() if _tag(term) == "main"), slots)
-        for slot in main:
-            term, in_records = _container(slot)
-            scores[term] = scores.get(term, 0.0) + slot.facts.weight * (0.2 if in_records else 1)
-    titled = {term for slot in slots if slot.tag == "h1" and not slot.facts.is_constant for term in slot.ancestors[1:]}
-    return max(scores, key=lambda term: scores[term] * (3 if term in titled else 1))
+    main = next((inside for term, inside in _by_ancestor(slots).items() if _tag(term) == "main"), slots)
+    scores = {}
+    for slot in main:
+        term, in_records = _container(slot)
+        scores[term] = scores.get(term, 0.0) + slot.facts.weight * (RECORD_FACTOR if in_records else 1)
+    for term, inside in _by_ancestor(main).items():
+        if _tag(term) == "article" and not term.repeated:
+            scores[term] = ARTICLE_FACTOR * _weight(inside)
+    titled = {term for slot in main if slot.is_headline for term in slot.ancestors[1:]}
+    return max(scores, key=lambda term: scores[term] * (HEADLINE_FACTOR if term in titled else 1))
+
+
+def _without_trailing_records(inside: list[_Slot], root: Term) -> list[_Slot]:
+    """Drop a list of records that follows the last paragraph of the article, as unmarked comments do."""
+
+    def is_record(slot: _Slot) -> bool:
+        return any(term.repeated and _tag(term) in ("div", "article") for term in slot.below(root)[:-1])
+
+    paragraphs = [slot for slot in inside if slot.tag == "p" and not is_record(slot)]
+    records = [slot for slot in inside if is_record(slot) and paragraphs and slot.number > paragraphs[-1].number]
+    if any(slot.tag in HEADINGS for slot in records) or all(slot.tag == "p" for slot in records):
+        return inside
+    boxes = {term for slot in records for term in slot.ancestors} - set(paragraphs[-1].ancestors)
+    return [slot for slot in inside if boxes.isdisjoint(slot.ancestors)]
 
 
 def article_slots(shape: Term, facts: Sequence[SlotFacts]) -> list[int]:
@@ -138,17 +163,17 @@ def article_slots(shape: Term, facts: Sequence[SlotFacts]) -> list[int]:
     if not slots:
         return []
     root = _article_root(slots)
-    inside = [slot for slot in slots if root in slot.ancestors]
+    inside = _without_trailing_records([slot for slot in slots if root in slot.ancestors], root)
     varies = not all(slot.facts.is_constant for slot in inside)
 
     def belongs(slot: _Slot) -> bool:
-        labels = {term.label for term in slot.ancestors[slot.ancestors.index(root) + 1 :]} - {GROUP, "section"}
+        labels = {term.label for term in slot.below(root)} - {GROUP, "section"}
         is_template = varies and slot.facts.is_constant and not labels <= PROSE_TAGS | PART_TAGS
         is_links = 2 * slot.facts.link_chars > slot.facts.chars and not (labels <= PROSE_TAGS or slot.tag == "h1")
         return not (is_template or is_links)
 
     titles = [
-        slot for slot in slots if slot.tag == "h1" and slot.number < inside[0].number and not slot.facts.is_constant
+        slot for slot in slots if slot.is_headline and slot.number < inside[0].number
     ]
     titles = [] if any(slot.tag == "h1" for slot in inside) else titles[-1:]
     return [slot.number for slot in (*titles, *filter(belongs, inside))]

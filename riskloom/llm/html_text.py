@@ -6,7 +6,7 @@ wrapper, yet no page is moved to learn it, however large its host.
 """
 
 from collections.abc import Iterator
-from itertools import count, pairwise, repeat
+from itertools import pairwise
 
 import pyarrow as pa
 import xxhash
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.article_slots import SlotFacts, article_slots
 from riskloom.llm.batches import by_bytes, whole_groups
 from riskloom.llm.frames import in_groups, spread, text_of, type_of
-from riskloom.llm.html_tokens import Block, tokenize
+from riskloom.llm.html_tokens import TEXT, Block, tokenize
 from riskloom.llm.url_filter import url_host
 from riskloom.llm.wrappers import fold_lists, generalise, parse
 from riskloom.sources.scratch import scratch_table, workspace
@@ -57,17 +57,22 @@ def _describe_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _infer(shapes: list[dict]) -> tuple[str, list[list[int]]]:
     """Align shapes, in the given order, into one wrapper. Returns it, and the article's slots in each shape."""
-    wrapper = None
-    for number, shape in enumerate(shapes):
-        sample = parse(shape["shape"].split("\n"), zip(repeat(number), count()))
+    wrapper, originals, facts = None, [], {}
+    for shape in shapes:
+        original, sample = (parse(shape["shape"].split("\n")) for _ in range(2))
+        for own, term in zip(original.walk(), sample.walk(), strict=True):
+            term.members = [own]
+        for own, totals in zip(original.slots(), shape["slots"], strict=True):
+            facts[own] = SlotFacts(*(totals[name] for name in SlotFacts._fields))
         wrapper = generalise(wrapper, sample) if wrapper else sample
-
-    facts = [[SlotFacts(*(slot[name] for name in SlotFacts._fields)) for slot in shape["slots"]] for shape in shapes]
-    for slot in wrapper.slots():
-        pooled = SlotFacts.pooled(facts[number][own] for number, own in slot.members)
-        for number, own in slot.members:
-            facts[number][own] = pooled
-    chosen = [article_slots(parse(shape["shape"].split("\n")), own) for shape, own in zip(shapes, facts, strict=True)]
+        originals.append(original)
+
+    # Every term of a shape learns what the wrapper knows about the term that it was aligned with.
+    for term in wrapper.walk():
+        pooled = SlotFacts.pooled(facts[own] for own in term.members) if term.label == TEXT else None
+        for own in term.members:
+            own.repeated, facts[own] = term.repeated, pooled
+    chosen = [article_slots(original, [facts[slot] for slot in original.slots()]) for original in originals]
     return "\n".join(wrapper.tokens()), chosen
 
 

@@ -19,7 +19,7 @@ LAYOUT_LABELS = frozenset(["div", "td", "tr", "table"])
 
 @dataclass(eq=False)
 class Term:
-    """An element, a text slot, or a ``GROUP`` of terms. A slot's ``members`` name the texts that fell into it."""
+    """An element, a text slot, or a ``GROUP`` of terms. Its ``members`` name what has been merged into it."""
 
     label: str
     children: list["Term"] = field(default_factory=list)
@@ -44,9 +44,9 @@ class Term:
             yield from [REPEATED] * child.repeated + [OPTIONAL] * child.optional
 
 
-def parse(tokens: Iterable[str], members: Iterator | None = None) -> Term:
-    """The expression that ``tokens`` spell. Each slot gets the next of ``members``, by default its own number."""
-    path, members = [Term("body")], members or count()
+def parse(tokens: Iterable[str]) -> Term:
+    """The expression that ``tokens`` spell. The member of each slot is its own number."""
+    path, numbers = [Term("body")], count()
     for token in tokens:
         siblings = path[-1].children
         if token == CLOSE:
@@ -56,7 +56,7 @@ def parse(tokens: Iterable[str], members: Iterator | None = None) -> Term:
         elif token == OPTIONAL:
             siblings[-1].optional = True
         elif token == TEXT:
-            siblings.append(Term(TEXT, members=[next(members)]))
+            siblings.append(Term(TEXT, members=[next(numbers)]))
         else:
             siblings.append(Term(token))
             path.append(siblings[-1])
