@@ -108,11 +108,11 @@ class Wave:
 
         The sketch keeps one byte of the first token in each of its orders. Deeper levels sample from those.
         """
-        _, root_orders, sketch_orders = self._draw()
+        (_, root_orders, sketch_orders), n_words = self._draw(), self.params.n_words
 
         def sketch_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in by_bytes(batches, "text", 1 << 19):
-                sets = shingle_sets(batch["text"], self.params.n_words)
+                sets = shingle_sets(batch["text"], n_words)
                 sketches = scramble(_first_tokens(sets, sketch_orders).astype(np.uint64)).astype(np.int8)
                 columns = {
                     "key": batch["key"],

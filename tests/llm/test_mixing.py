@@ -14,7 +14,7 @@ from tests.llm.corpus import table
 from tests.support import data_dir, tuples
 
 SIZED = "doc_id long, source string, tokens long"
-WEIGHTS = {"huge": 1.0, "middle": 3.0, "tight": 1.45, "tiny": 2.0, None: 1.0, "unwanted": 0.0, "absent": 5.0}
+WEIGHTS = {"huge": 1.0, "middle": 3.0, "tight": 1.1, "tiny": 2.0, None: 1.0, "unwanted": 0.0, "absent": 5.0}
 
 
 def weights_table(spark, weights):
