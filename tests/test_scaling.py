@@ -56,7 +56,8 @@ def test_splitting_and_scoring_need_no_shuffle(spark):
 
 def test_a_request_body_is_parsed_once(spark):
     plan = physical_plan(accepted_features(read_table(spark, data_dir("sf0.001"), "score_requests")))
-    assert plan.count("regexp_replace") == plan.count("jsonObjectKeys") == 1
+    # One replacement marks the strings, and one quotes the decimals.
+    assert (plan.count("regexp_replace"), plan.count("jsonObjectKeys")) == (2, 1)
 
 
 def test_a_hot_group_of_crowded_values_is_summed_by_many_tasks(spark, many_ranges):
