@@ -24,6 +24,7 @@ from riskloom.sources.scratch import Workspace, scratch_table, workspace
 SPANS = "array<struct<start: int, end: int>>"
 INDEX_BYTES = 1 << 19
 POSITION_BITS = 18
+LAST_SHARD_WINDOWS = 64
 
 
 @dataclass(frozen=True)
@@ -160,9 +161,12 @@ def _stretches(passages: DataFrame, anchor_bytes: int, params: RepeatParams, wor
     anchors = anchored.select("passage", "copies", F.inline("anchors"))
 
     uses = F.sum(F.col("copies") * F.col("places"))
-    # Once the anchor is the whole window, stretches are alike and merge, however frequent they are.
-    fits = (uses <= params.anchor_limit) | F.lit(anchor_bytes == params.min_bytes)
-    shard = F.when(fits, F.min(F.xxhash64("passage")))
+    if anchor_bytes < params.min_bytes:
+        shard = F.when(uses <= params.anchor_limit, F.min(F.xxhash64("passage")))
+    else:
+        # A stretch now spells out a few neighbouring windows of that first passage, and equal stretches merge. So a
+        # shard stays small however frequent its windows are.
+        shard = F.min(F.shiftleft(F.xxhash64("passage"), POSITION_BITS) + F.floor(F.col("first") / LAST_SHARD_WINDOWS))
     shared = anchors.groupBy("anchor").agg(uses.alias("uses"), shard.alias("shard")).where("uses > 1")
     windows = let(F.sort_array(F.collect_set(F.struct("first", "last", "shard"))), _joined).alias("windows")
     wanted = anchors.join(work.store(shared).hint("shuffle_hash"), "anchor").groupBy("passage").agg(windows)

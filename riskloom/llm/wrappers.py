@@ -1,7 +1,7 @@
 """Wrappers: union-free regular expressions that describe a site's pages (Crescenzi, Mecca and Merialdo, 2001).
 
 A wrapper starts as one page and is aligned with the others in turn. Text becomes a slot. What only one side has
-becomes a repeated group if it is another round of its neighbour, and an optional one if it is not.
+becomes a repeated group if it is like its neighbour, and an optional one if it is not.
 """
 
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
@@ -13,7 +13,7 @@ from riskloom.llm.html_tokens import CLOSE, TEXT
 
 GROUP, REPEATED, OPTIONAL = "#group", "+", "?"
 MAX_PERIOD = 4
-# Unnamed elements that lay a page out. Two of them are rounds of one group only if their number varies between pages.
+# Unnamed elements that lay a page out. Two of them form a repeated group only if their number varies between pages.
 LAYOUT_LABELS = frozenset(["div", "td", "tr", "table"])
 
 
@@ -109,20 +109,20 @@ def _align(
 
 
 def _regrouped(terms: list[Term], others: list[Term]) -> list[Term]:
-    """``terms`` with a group put around each single round of a group that ``others`` have."""
-    rounds = {_name(term) for term in others if term.label == GROUP}
-    if not rounds:
+    """``terms`` with a group put around each single occurrence of a group that ``others`` have."""
+    known = {_name(term) for term in others if term.label == GROUP}
+    if not known:
         return terms
     grouped = []
     for term in terms:
         grouped.append(term)
         for period in range(2, MAX_PERIOD + 1):
-            if tuple(map(_name, grouped[-period:])) in rounds:
+            if tuple(map(_name, grouped[-period:])) in known:
                 grouped[-period:] = [Term(GROUP, grouped[-period:])]
     return grouped
 
 
-def _is_another_round(earlier: list[Term], later: list[Term], known_to_vary: bool) -> bool:
+def _occurs_again(earlier: list[Term], later: list[Term], known_to_vary: bool) -> bool:
     if [term.label for term in earlier] != [term.label for term in later]:
         return False
     may_repeat = known_to_vary or any(t.optional or t.repeated or t.label not in LAYOUT_LABELS for t in earlier + later)
@@ -136,9 +136,9 @@ def _fold_squares(terms: list[Term]) -> list[Term]:
         folded.append(term)
         for period in range(1, min(MAX_PERIOD + 1, len(folded))):
             later, before = folded[-period:], folded[-period - 1]
-            extends_group = before.label == GROUP and _is_another_round(before.children, later, True)
+            extends_group = before.label == GROUP and _occurs_again(before.children, later, True)
             earlier = [before] if extends_group else folded[-2 * period : -period]
-            if extends_group or _is_another_round(earlier, later, False):
+            if extends_group or _occurs_again(earlier, later, False):
                 folded[-period - len(earlier) :] = [_repeat(earlier, later)]
                 break
     return folded
