@@ -137,18 +137,25 @@ def _article_root(slots: list[_Slot]) -> Term:
     return max(scores, key=lambda term: scores[term] * (HEADLINE_FACTOR if term in titled else 1))
 
 
-def _without_trailing_records(inside: list[_Slot], root: Term) -> list[_Slot]:
-    """Drop a list of records that follows the last paragraph of the article, as unmarked comments do."""
+def _without_trailing_boxes(inside: list[_Slot], root: Term) -> list[_Slot]:
+    """Drop what follows the article's last paragraph and is built as unmarked comments are.
 
-    def is_record(slot: _Slot) -> bool:
-        return any(term.repeated and _tag(term) in ("div", "article") for term in slot.below(root)[:-1])
+    That is a list of records with more than paragraphs in them, or a box that opens with text of the template.
+    """
+
+    def boxes_around(slot: _Slot) -> list[Term]:
+        return [term for term in slot.below(root) if _tag(term) in ("div", "article")]
 
-    paragraphs = [slot for slot in inside if slot.tag == "p" and not is_record(slot)]
-    records = [slot for slot in inside if is_record(slot) and paragraphs and slot.number > paragraphs[-1].number]
-    if any(slot.tag in HEADINGS for slot in records) or all(slot.tag == "p" for slot in records):
+    last = max((slot.number for slot in inside if slot.tag in PROSE_TAGS and not boxes_around(slot)), default=None)
+    if last is None or not any(slot.tag == "p" and slot.number <= last for slot in inside):
         return inside
-    boxes = {term for slot in records for term in slot.ancestors} - set(paragraphs[-1].ancestors)
-    return [slot for slot in inside if boxes.isdisjoint(slot.ancestors)]
+    dropped = set()
+    for box, held in _by_ancestor([slot for slot in inside if slot.number > last]).items():
+        tags = {slot.tag for slot in held}
+        is_record = box.repeated and len(tags) > 1 and tags.isdisjoint(HEADINGS)
+        if box in boxes_around(held[0]) and (is_record or held[0].facts.is_constant and held[0].tag in HEADINGS):
+            dropped.update(slot.number for slot in held)
+    return [slot for slot in inside if slot.number not in dropped]
 
 
 def article_slots(shape: Term, facts: Sequence[SlotFacts]) -> list[int]:
@@ -163,7 +170,7 @@ def article_slots(shape: Term, facts: Sequence[SlotFacts]) -> list[int]:
     if not slots:
         return []
     root = _article_root(slots)
-    inside = _without_trailing_records([slot for slot in slots if root in slot.ancestors], root)
+    inside = _without_trailing_boxes([slot for slot in slots if root in slot.ancestors], root)
     varies = not all(slot.facts.is_constant for slot in inside)
 
     def belongs(slot: _Slot) -> bool:

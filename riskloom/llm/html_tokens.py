@@ -16,6 +16,7 @@ BLOCK_TAGS = frozenset(
 BREAK_TAGS = frozenset(["br", "hr"])
 VOID_TAGS = frozenset("area base col embed img input link meta source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SUBHEADINGS = HEADINGS - {"h1"}
 # Inline elements whose content is not running text.
 SILENT_TAGS = frozenset("audio button canvas datalist label object select svg video".split())
 # For an element whose end tag may be left out: the open elements that it ends, and those that it stays inside.
@@ -35,9 +36,15 @@ _MARKUP = re.compile(
         | [!?/][^>]*+>?)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAMING = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
+_NAMING = re.compile(r"""(?:^|\s)(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:$|[\s=/])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 _MODIFIER = re.compile("(?:has|with|no|is|tag|category)[-_]")
+# Headings that name the box which they open as well as a class would.
+_WIDGET_TITLE = re.compile(
+    r"(?:\d+ |reader )?(?:comments?|replies)(?: \(\d+\))?|leave a (?:comment|reply)|related (?:articles|posts|stories)"
+    r"|share(?: this)?|advertisement",
+    re.IGNORECASE,
+)
 _NAME_PART = re.compile("[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 
 
@@ -52,9 +59,10 @@ def _label(tag: str, attributes: str) -> str:
     """The tag followed by the words of its class, id and role. Serial numbers and layout switches are left out."""
     if not attributes:
         return tag
-    names = [name for values in _NAMING.findall(attributes) for name in "".join(values).split()]
+    values = {key.lower(): "".join(spellings) for key, *spellings in _NAMING.findall(attributes)}
+    names = " ".join([re.sub(r"\d+", "-", values.pop("id", "")), *values.values()]).split()
     parts = {part.lower() for name in names if not _MODIFIER.match(name) for part in _NAME_PART.findall(name)}
-    words = {part for part in parts if part.isalpha()} | ({"hidden"} if _HIDDEN.search(attributes) else set())
+    words = {part for part in parts if not part.isdigit()} | ({"hidden"} if _HIDDEN.search(attributes) else set())
     return " ".join([tag, *sorted(words)])
 
 
@@ -80,6 +88,9 @@ def tokenize(html: str) -> tuple[tuple[str, ...], list[Block]]:
     def end_block() -> None:
         nonlocal link_chars
         if text := " ".join("".join(pieces).split()):
+            is_box_title = len(stack) > 1 and stack[-1] in SUBHEADINGS and {TEXT, CLOSE}.isdisjoint(tokens[-2:])
+            if is_box_title and _WIDGET_TITLE.fullmatch(text):
+                tokens[-2] += " widget"
             tokens.append(TEXT)
             blocks.append(Block(text, min(link_chars, len(text))))
         pieces.clear()

@@ -30,6 +30,8 @@ SITES = {
     "bare": "<div>{menu}</div><div>Our long legal notice. " + "It never changes. " * 60 + """</div>
         <div><h1>{title}</h1></div><div>{lead}{rest}</div><div>{noise}</div>""",
     "threaded": """<div class="entry"><h1>{title}</h1>{lead}{rest}<div class="hh">{comments}</div></div>""",
+    "titled": """<div class="k1">{noise}</div><div class="k2"><h1>{title}</h1>{lead}
+        <div><h4>Related stories</h4><p>{noise}</p></div>{rest}<div><h3>Leserbriefe</h3><p>{noise}</p></div></div>""",
     "tables": "<table><tr><td>{menu}<td><h1>{title}</h1>{lead}{rest}<td>{noise}<tr><td>Imprint</table>",
     "framed": """<form id="page"><div class="layout has-sidebar"><div class="postBody"><h1>{title}</h1>{lead}{rest}
         <div class="shareBar">{noise}</div></div><div id="sidebar-2">{noise}</div></div></form>""",
