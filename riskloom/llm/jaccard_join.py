@@ -13,7 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import byte_view, portions, run_bounds, whole_groups
@@ -98,7 +98,7 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(row_key(id_col, text_col).alias("key"), text_of(text_col).alias("text"))
 
 
-def _lowest_key():
+def _lowest_key() -> Column:
     return F.min_by("key", F.struct(F.col("key.id").isNull(), "key"))
 
 
@@ -180,7 +180,7 @@ def _seats(groups: DataFrame, sets: DataFrame, params: JoinParams, work: Workspa
     visits = divided.join(work.store(touched), "root").select("node", F.explode("blocks").alias("other"))
     visits = visits.groupBy("node").agg(F.collect_set("other").alias("others"))
 
-    def tile(other):
+    def tile(other: Column) -> Column:
         return F.struct("component", F.least("block", other).alias("low"), F.greatest("block", other).alias("high"))
 
     tiles = F.transform(F.coalesce("others", F.array("block")), tile).alias("tiles")
