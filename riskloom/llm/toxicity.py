@@ -68,7 +68,12 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]
     spelled = pc.binary_join(pa.ListArray.from_arrays(runs, vocabulary.take(numbers[single])), "")
     long = np.flatnonzero(np.diff(runs) >= 3)
     numbers[single[runs[long]]] = len(vocabulary) + np.arange(len(long))
-    vocabulary = pa.concat_arrays([vocabulary, spelled.take(long)])
+    vocabulary = pa.concat_arrays([vocabulary, spelled.take(long), pa.array([""])])
+
+    # A word that is said again at once adds nothing, or a harmless look-alike could add up to an insult.
+    echoes = np.append(False, numbers[1:] == numbers[:-1])
+    echoes[offsets[:-1]] = False
+    numbers[echoes] = len(vocabulary) - 1
     return pa.DictionaryArray.from_arrays(numbers, vocabulary), closing[spellings], offsets
 
 
@@ -81,7 +86,8 @@ def _subdivided(offsets: np.ndarray, size: int) -> np.ndarray:
 def split_sentences(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
     """All sentences as lists of words, and the offsets of each text's sentences, of which it has one at least.
 
-    Signs and digits inside words are dropped. Overlong words and sentences are divided, never shortened.
+    Signs and digits inside words are dropped, and so is a word that repeats the one before it. Overlong words and
+    sentences are divided, never shortened.
     """
     words, closing, offsets = _words(texts)
     opening = np.append(False, closing)
