@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.plans import scorecards, training
+from riskloom.operators.boosting import BOOSTED_TREES, CATEGORICAL_TREES
+from riskloom.operators.tuning import integers, log_uniform, tune_trees
+from riskloom.plans import inputs, scorecards, training
 from riskloom.sources.tables import read_table
 from tests.support import data_dir, tuples
 
@@ -13,9 +15,10 @@ def test_cross_validated_trees_rank_well(spark):
     assert report.n == 24_000 and report.roc_auc > 0.7
 
 
-@pytest.mark.parametrize("query", [training.boosted_trees_tuning, training.categorical_trees_tuning])
-def test_even_a_search_of_one_trial_ranks_well(spark, query):
-    assert query(spark, data_dir("sf0.1"), trials=1).first().cv_auc > 0.7
+@pytest.mark.parametrize("base", [BOOSTED_TREES, CATEGORICAL_TREES])
+def test_even_the_cheapest_corner_of_the_search_space_ranks_well(spark, base):
+    corner = {"learning_rate": log_uniform(0.15, 0.2), "depth": integers(4, 4)}
+    assert tune_trees(inputs.split_mart(spark, data_dir("sf0.1")), base, space=corner, trials=1).areas[0] > 0.7
 
 
 def test_retraining_chooses_among_good_models_and_scores_with_the_winner(spark, tmp_path):

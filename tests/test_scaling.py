@@ -21,8 +21,9 @@ from riskloom.operators.scoring import score_rows
 from riskloom.plans import drift, features, inputs, scorecards, validation
 from riskloom.session import run_concurrently, session_setting
 from riskloom.sources import small_tables
-from riskloom.sources.scratch import shared_folder
+from riskloom.sources.scratch import RELEASE_SHUFFLES, scratch_table, shared_folder, workspace
 from riskloom.sources.small_tables import collect_small, join_groups, lookup_table
+from riskloom.sources.storage import exists
 from riskloom.sources.tables import read_table
 from tests.support import assert_same_table, data_dir, physical_plan, tuples
 
@@ -131,3 +132,12 @@ def test_executors_do_not_need_the_package_installed(tmp_path):
     subprocess.run(
         [sys.executable, "-c", textwrap.dedent(script)], cwd=tmp_path, env=environment, check=True, timeout=300
     )
+
+
+def test_a_workspace_removes_its_own_tables_and_nothing_else(spark):
+    with pytest.raises(InterruptedError), workspace(spark) as work:
+        result = scratch_table(work.store(spark.range(3)))
+        raise InterruptedError
+    assert not exists(spark, work.folder)
+    assert result.count() == 3
+    assert spark.conf.get(RELEASE_SHUFFLES, None) is None
