@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import by_bytes, offsets_of
-from riskloom.llm.frames import row_key, spread, text_of, type_of, unused_name
+from riskloom.llm.frames import for_python, row_key, text_of, type_of, unused_name
 from riskloom.sources.scratch import scratch_table
 from riskloom.sources.small_tables import lookup_table
 
@@ -181,7 +181,7 @@ def _matches(
     docs: DataFrame, benchmark: DataFrame, params: MatchParams, id_col: str, text_col: str
 ) -> DataFrame:
     """``key, item_id, distance``, stored, once for every text and item that match."""
-    texts = spread(docs.select(row_key(id_col, text_col).alias("key"), text_of(text_col).alias("text")))
+    texts = for_python(docs.select(row_key(id_col, text_col).alias("key"), text_of(text_col).alias("text")))
     schema = f"key {type_of(texts, 'key')}, item_id {type_of(benchmark, 'item_id')}, distance int"
     blocks = _item_blocks(benchmark.select("item_id", text_of("text").alias("text")), params)
     found = [_search_block(texts, block, params.error_rate, schema) for block in blocks]

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from riskloom.sources.small_tables import MAX_BROADCAST_BYTES
 
+BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Words are separated by ASCII white space: the blank, and the tab up to the carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -64,6 +66,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if len(df.inputFiles()) == 1 else df
 
 
+def for_python(texts: DataFrame) -> DataFrame:
+    """``spread`` texts that Python tasks will read, and have the session send them in batches of moderate size.
+
+    A batch is held several times over, outside the heap. A size that the session has chosen itself is respected.
+    """
+    if texts.sparkSession.conf.get(BATCH_SIZE_SETTING, None) is None:
+        texts.sparkSession.conf.set(BATCH_SIZE_SETTING, "16m")
+    return spread(texts)
+
+
 def broadcast_if_small(per_group: DataFrame) -> DataFrame:
     """Broadcast a stored table if it proves small. Otherwise adaptive execution splits the hot keys of its join."""
     n_bytes = per_group.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

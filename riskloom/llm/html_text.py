@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.article_slots import SlotFacts, article_slots
 from riskloom.llm.batches import by_bytes, whole_groups
-from riskloom.llm.frames import in_groups, spread, text_of, type_of
+from riskloom.llm.frames import for_python, in_groups, text_of, type_of
 from riskloom.llm.html_tokens import TEXT, Block, tokenize
 from riskloom.llm.url_filter import url_host
 from riskloom.llm.wrappers import fold_lists, generalise, parse
@@ -88,7 +88,7 @@ def _infer_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _with_host(pages: DataFrame, url_col: str, html_col: str, *kept) -> DataFrame:
-    return spread(pages.select(*kept, url_host(text_of(url_col)).alias("host"), text_of(html_col).alias("html")))
+    return for_python(pages.select(*kept, url_host(text_of(url_col)).alias("host"), text_of(html_col).alias("html")))
 
 
 def infer_wrappers(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import byte_view, portions, run_bounds, whole_groups
 from riskloom.llm.chosen_path import PLANNED_DEPTH, JoinParams, Wave
 from riskloom.llm.components import connected_components, local_roots
-from riskloom.llm.frames import in_groups, row_key, spread, text_of, type_of, unused_name
+from riskloom.llm.frames import for_python, in_groups, row_key, text_of, type_of, unused_name
 from riskloom.llm.shingles import shingle_sets
 from riskloom.sources.scratch import Workspace, scratch_table, workspace
 from riskloom.sources.small_tables import lookup_table
@@ -136,7 +136,7 @@ def _candidates(texts: DataFrame, params: JoinParams, work: Workspace) -> tuple[
     Runs are added until the depths that they really reached leave a pair no more than the allowed chance of a miss.
     """
     wave = Wave(params, 0, params.runs_needed(1.0, PLANNED_DEPTH))
-    rows = work.store(wave.sketch(spread(texts)))
+    rows = work.store(wave.sketch(for_python(texts)))
     distinct = rows.groupBy("fingerprint").agg(
         _lowest_key().alias("key"),
         F.count("*").alias("copies"),
@@ -152,7 +152,7 @@ def _candidates(texts: DataFrame, params: JoinParams, work: Workspace) -> tuple[
         wave = Wave(params, wave.number + 1, params.runs_needed(missed, max(depths)))
         if not wave.runs:
             break
-        again = wave.sketch(spread(texts)).dropDuplicates(["fingerprint"])
+        again = wave.sketch(for_python(texts)).dropDuplicates(["fingerprint"])
         sketches = work.store(again.join(sets.select("fingerprint", "node"), "fingerprint"))
 
     seats = _seats(work.store(reduce(DataFrame.union, groups).distinct()), sets, params, work)

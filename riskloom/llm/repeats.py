@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import by_bytes, byte_view, lists_from, offsets_of, portions, ranges, run_bounds, whole_groups
-from riskloom.llm.frames import in_groups, let, row_key, spread, type_of, unused_name
+from riskloom.llm.frames import for_python, in_groups, let, row_key, type_of, unused_name, with_computed
 from riskloom.llm.run_index import RunLengthIndex
 from riskloom.sources.scratch import Workspace, scratch_table, workspace
 
@@ -83,17 +83,17 @@ def remove_repeats(
 
     @F.arrow_udf("string")
     def cut_text(data: pa.Array, spans: pa.Array) -> pa.Array:
-        def rest(text: bytes, own: list[dict]) -> str:
+        def remainder(text: bytes, own: list[dict]) -> str:
             return "".join(part.decode(errors="ignore") for part in _between(text, _merged(own)))
 
         rows = zip(data.to_pylist(), spans.to_pylist(), strict=True)
-        return pa.array([rest(text, own) if own else None for text, own in rows], pa.string())
+        return pa.array([remainder(text, own) if own else None for text, own in rows], pa.string())
 
-    key, spans = unused_name(docs, "key"), unused_name(docs, "spans")
+    key, spans, rest = (unused_name(docs, stem) for stem in ("key", "spans", "rest"))
     found = _find(_texts(docs, id_col, text_col), params).toDF(key, spans)
     marked = docs.join(found, row_key(id_col, text_col) == F.col(key), "left")
     cut = cut_text(F.when(F.col(spans).isNotNull(), F.col(text_col).cast("binary")), spans)
-    return marked.withColumn(text_col, F.coalesce(cut, text_col)).drop(key, spans)
+    return with_computed(marked, rest, cut).withColumn(text_col, F.coalesce(rest, text_col)).drop(key, spans, rest)
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -122,7 +122,7 @@ def _find(texts: DataFrame, params: RepeatParams) -> DataFrame:
     last_window = F.length("data") - params.min_bytes
     offsets = F.explode(F.sequence(F.lit(0), last_window, F.lit(params.passage_bytes))).alias("offset")
     data = F.substring("data", F.col("offset") + 1, params.passage_bytes + params.min_bytes - 1)
-    cut = spread(texts).where(last_window >= 0).select("key", "data", offsets)
+    cut = for_python(texts).where(last_window >= 0).select("key", "data", offsets)
     passages = cut.select(F.struct("key", "offset").alias("passage"), data.alias("data"), F.lit(1).alias("copies"))
     with workspace(texts.sparkSession) as work:
         found = _spans(passages, params.anchor_lengths(), params, work)

@@ -19,8 +19,9 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from riskloom.llm.batches import by_bytes, byte_view, lists_from, offsets_of, strings_from
-from riskloom.llm.frames import spread, task_count, text_of, type_of
+from riskloom.llm.frames import for_python, task_count, text_of, type_of
 from riskloom.sources.scratch import scratch_table, workspace
+from riskloom.sources.small_tables import collect_small
 
 BATCH_BYTES = 1 << 22
 MAX_LOCAL_PRETOKENS = 1 << 20
@@ -113,12 +114,10 @@ def count_tokens(
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     special_strings = _special_strings(definition)
-    texts = spread(docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")))
+    texts = for_python(docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")))
     with workspace(docs.sparkSession) as work:
         vocabulary = work.store(_with_pieces(_corpus_frequencies(texts, special_strings), definition))
-        short = vocabulary.where(F.octet_length("pretoken") <= MAX_COMMON_BYTES)
-        common = short.orderBy(F.desc("frequency"), "pretoken").limit(n_common).select("pretoken", "pieces").toArrow()
-        counted = _document_frequencies(texts, special_strings, common)
+        counted = _document_frequencies(texts, special_strings, _most_frequent(vocabulary, n_common))
         counted = work.store(counted.withColumn("row", F.monotonically_increasing_id()))
 
         rare = counted.select("row", F.inline("rare")).join(vocabulary.select("pretoken", "pieces"), "pretoken")

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import sigmoid
 from riskloom.llm.batches import byte_view, portions, ranges, run_bounds
-from riskloom.llm.frames import spread, task_count, text_of
+from riskloom.llm.frames import for_python, task_count, text_of
 from riskloom.llm.string_kernel import KernelMachine, Landmarks, fit_machine
 from riskloom.sources.scratch import Workspace, workspace
+from riskloom.sources.small_tables import lookup_table
 
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 22
 MAX_WORD_CHARS = 48
 MAX_SENTENCE_WORDS = 32
 CUES_PER_TEXT = 3
@@ -134,12 +135,12 @@ def score_toxicity(
     docs: DataFrame, model: ToxicityModel, *, text_col: str = "text", score_col: str = "score"
 ) -> DataFrame:
     """Every row of ``docs`` with its score in ``score_col``, which replaces a column of that name."""
-    return spread(docs).withColumn(score_col, model.score(text_col))
+    return for_python(docs).withColumn(score_col, model.score(text_col))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, *, text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, with all their columns, whose score is below ``threshold``."""
-    return spread(docs).where(model.score(text_col) < threshold)
+    return for_python(docs).where(model.score(text_col) < threshold)
 
 
 def fit_toxicity(
