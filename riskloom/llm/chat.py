@@ -47,7 +47,7 @@ def format_conversations(turns: DataFrame, *, trained_role: str = "assistant", p
 
     ``loss_spans`` has one range of UTF-8 bytes, without its ``end``, for the content of each turn of ``trained_role``.
     A conversation is one row. Only one with more than ``part_turns`` turns comes in several rows, formatted side by
-    side, whose texts give the whole when joined in the order of ``part``.
+    side, whose texts give the whole when joined in the order of ``part``. Elsewhere ``part`` is null.
 
     A null role or text is empty. Rows with a null ``conv_id`` are one conversation. Null turns come last, ties follow
     role and then text, and repeated rows are repeated turns. Texts are never cut. Other columns are ignored.
@@ -56,7 +56,7 @@ def format_conversations(turns: DataFrame, *, trained_role: str = "assistant", p
     long_ones = lookup_table(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
     stretch = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit((1 << 63) - 1))
     rows = join_groups(rows, long_ones, ["conv_id"], "left")
-    rows = rows.withColumn("stretch", F.when(F.col("count").isNull(), 0).otherwise(stretch))
+    rows = rows.withColumn("stretch", F.when(F.col("count").isNotNull(), stretch))
 
     in_order = Window.partitionBy("conv_id", "stretch").orderBy(F.asc_nulls_last("turn"), "role", "text")
     overflow = F.floor((F.row_number().over(in_order) - 1) / part_turns).alias("overflow")
@@ -71,9 +71,8 @@ def format_conversations(turns: DataFrame, *, trained_role: str = "assistant", p
     )
     spans = "array<struct<start: long, end: long>>"
     schema = f"part {type_of(segments, 'part')}, n_turns long, text string, loss_spans {spans}"
-    return segments.mapInArrow(_assemble_parts, schema).select(
-        "part.conv_id", F.array("part.stretch", "part.overflow").alias("part"), "n_turns", "text", "loss_spans"
-    )
+    part = F.when(F.col("part.stretch").isNotNull(), F.array("part.stretch", "part.overflow")).alias("part")
+    return segments.mapInArrow(_assemble_parts, schema).select("part.conv_id", part, "n_turns", "text", "loss_spans")
 
 
 def _assemble_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +120,7 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` of role, line break, text and line break of each turn; ``loss_chars``
     and ``loss_sha256`` of the unescaped text under the mask; ``formatted_chars``. A digest cannot be computed in
-    pieces, so the parts of a conversation stream through one task, which holds one batch of them at a time.
+    pieces, so the parts of a divided conversation stream through one task, which holds a batch of them at a time.
     """
     schema = StructType.fromDDL(
         f"conv_id {type_of(formatted, 'conv_id')}, n_turns long, turns_sha256 string, "
@@ -135,7 +134,8 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
         while rows := list(islice(audits, 4096)):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    divided = formatted.where("part is not null").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    ordered = formatted.where("part is null").union(divided)
     return ordered.select("conv_id", "text", "loss_spans").mapInArrow(read_back, schema)
 
 
