@@ -8,6 +8,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -109,7 +110,7 @@ def count_tokens(
     Nothing is added, padded or truncated, and a special string inside a text is one token. Null is an empty text.
     Repeated rows and null or shared ids are counted row by row. Other columns are ignored.
 
-    The ``n_common`` most frequent short pre-tokens are joined in place, by broadcast. So the keys that would be hot,
+    Up to ``n_common`` most frequent short pre-tokens are joined in place, by broadcast. So the keys that would be hot,
     which are also most of the text, are never shuffled. The rest go through an ordinary join.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -129,6 +130,15 @@ def count_tokens(
         return scratch_table(totals)
 
 
+def _most_frequent(vocabulary: DataFrame, n_entries: int) -> pa.Table:
+    """At most ``n_entries`` short pre-tokens with their pieces. A histogram finds the cut, so nothing is sorted."""
+    short = vocabulary.where(F.octet_length("pretoken") <= MAX_COMMON_BYTES)
+    graded = short.withColumn("grade", F.floor(8 * F.log2("frequency")))
+    grades = sorted(collect_small(graded.groupBy("grade").count(), "frequency grades"), reverse=True)
+    fitting = [grade for (grade, _), n in zip(grades, accumulate(n for _, n in grades), strict=True) if n <= n_entries]
+    return graded.where(F.col("grade").isin(fitting)).select("pretoken", "pieces").toArrow()
+
+
 def _corpus_frequencies(texts: DataFrame, special_strings: list[str]) -> DataFrame:
     """Each distinct ``pretoken`` with its ``frequency``."""
 
