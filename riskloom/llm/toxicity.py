@@ -158,7 +158,7 @@ def fit_toxicity(
         sentences = work.store(_sentences(sample))
         usage = work.store(_usage(sentences))
         prior = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-        cues = [] if prior in (None, 0, 1) else _cue_words(sentences, usage, prior, params)
+        cues = [] if prior in (None, 0, 1) else _cue_words(sentences, work.store(_biased(usage, prior)), params)
         machine = _fit_sentences(sentences, usage, cues, params)
         judged = sample.select("toxic", _evidence(machine, F.col("text")).alias("evidence"))
         intercept, *slopes = _calibrate(judged.select("toxic", "evidence.*").toArrow())
@@ -200,18 +200,22 @@ def _usage(sentences: DataFrame) -> DataFrame:
     return uses.groupBy("form").agg(F.count("*").alias("n_texts"), F.count_if("toxic").alias("n_toxic"))
 
 
-def _cue_words(sentences: DataFrame, usage: DataFrame, prior: float, params: ToxicityParams) -> list[str]:
+def _biased(usage: DataFrame, prior: float) -> DataFrame:
+    """The forms that mostly toxic texts hold, with the log-likelihood ratio against chance as their ``evidence``."""
+    share = F.col("n_toxic") / F.col("n_texts")
+    divergence = share * F.log(share / prior) + F.zeroifnull((1 - share) * F.log((1 - share) / (1 - prior)))
+    biased = usage.where((share >= (3 + prior) / 4) & (F.col("n_toxic") > 1))
+    return biased.select("form", (F.col("n_texts") * divergence).alias("evidence"))
+
+
+def _cue_words(sentences: DataFrame, biased: DataFrame, params: ToxicityParams) -> list[str]:
     """Each toxic text votes for its few words with the strongest bias towards toxic texts.
 
     Voting keeps out the many words that a toxic text merely shares with its near copies.
     """
-    share = F.col("n_toxic") / F.col("n_texts")
-    divergence = share * F.log(share / prior) + F.zeroifnull((1 - share) * F.log((1 - share) / (1 - prior)))
-    biased = usage.where((share >= (3 + prior) / 4) & (F.col("n_toxic") > 1))
-    biased = biased.select("form", (F.col("n_texts") * divergence).alias("evidence"))
     needed = min(CUE_EVIDENCE, 0.7 * (biased.agg(F.max("evidence")).first()[0] or 0))
-
-    ballots = _forms(sentences.where("toxic")).join(biased.where(F.col("evidence") >= needed), "form").distinct()
+    significant = lookup_table(biased.where(F.col("evidence") >= needed))
+    ballots = _forms(sentences.where("toxic")).join(significant, "form").distinct()
     ballots = ballots.groupBy("digest", "word").agg(F.sum("evidence").alias("evidence"))
     strongest_first = Window.partitionBy("digest").orderBy(F.desc("evidence"), "word")
     is_strong = CUES_PER_TEXT * F.col("evidence") >= F.first("evidence").over(strongest_first)
