@@ -51,12 +51,11 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     """
     while True:
         dealt = edges.select("node", "root").hint("rebalance", "node")
-        edges = work.store(dealt.mapInArrow(_contract, "node long, root long").distinct())
-        upward = edges.select("node", "root", F.lit(1).alias("is_child"))
-        downward = edges.select(F.col("root").alias("node"), "root", F.lit(0).alias("is_child"))
-        around = upward.union(downward).groupBy("node")
-        inner = around.agg(F.min("root").alias("lowest"), F.max("is_child").alias("is_child"), F.count("*").alias("n"))
-        inner = work.store(inner.where("is_child = 1 and n > 1").select(F.col("node").alias("root"), "lowest"))
+        edges = work.store(dealt.mapInArrow(_contract, "node long, root long"))
+        # A root counts as pointing at itself. The stars are final once no node points two ways.
+        pointers = edges.union(edges.select("root", "root")).groupBy("node")
+        targets = pointers.agg(F.min("root").alias("lowest"), F.max("root").alias("highest"))
+        inner = work.store(targets.where("lowest < highest").select(F.col("node").alias("root"), "lowest"))
         if inner.isEmpty():
-            return edges
+            return edges.groupBy("node").agg(F.min("root").alias("root"))
         edges = edges.join(inner, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
