@@ -136,21 +136,25 @@ class Wave:
             "node", run_of_branch[F.col("branch")].alias("run"), F.xxhash64("branch", "token").alias("path")
         )
         # Most sets are alone after the first split, and are dropped before their sketches are moved.
-        shared = work.store(placed.groupBy("path").count().where("count > 1").drop("count"))
-        frontier = work.store(placed.join(shared, "path", "left_semi").join(sets.select("node", "sketch"), "node"))
+        shared = work.store(placed.groupBy("path").count().where("count > 1"))
+        first = work.store(placed.join(shared, "path").join(sets.select("node", "sketch"), "node"))
+        frontier = first.where(F.col("count") > self.params.bucket_size).drop("count")
 
-        small, dense, depths = [], [], [1] * self.runs
+        levels, large, depths = [first.drop("count")], [], [1] * self.runs
         while True:
-            large = work.store(self._large_buckets(frontier))
-            small.append(frontier.join(large, "path", "left_anti"))
-            dense.append(frontier.join(large.where("dense"), "path").select("node", "root"))
-            unfinished = large.where("not dense")
+            large.append(work.store(self._large_buckets(frontier)))
+            unfinished = large[-1].where("not dense")
             runs = unfinished.agg(F.collect_set("run")).first()[0]
             if not runs:
                 break
             depths = [depth + (run in runs) for run, depth in enumerate(depths)]
             frontier = work.store(self._split(frontier.join(unfinished, "path", "left_semi")))
-        return reduce(DataFrame.unionByName, dense, self._brute_force(reduce(DataFrame.unionByName, small))), depths
+            levels.append(frontier)
+
+        # Paths differ from level to level, so one join settles the buckets of all levels.
+        members, large = reduce(DataFrame.unionByName, levels), reduce(DataFrame.union, large)
+        dense = members.join(large.where("dense"), "path").select("node", "root")
+        return self._brute_force(members.join(large, "path", "left_anti")).union(dense), depths
 
     def _large_buckets(self, frontier: DataFrame) -> DataFrame:
         """The buckets beyond ``bucket_size``. A few sampled members tell whether one is ``dense``."""

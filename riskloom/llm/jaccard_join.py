@@ -169,11 +169,11 @@ def _seats(groups: DataFrame, sets: DataFrame, params: JoinParams, work: Workspa
     """
     merged = connected_components(groups, work).withColumnRenamed("root", "component")
     members = sets.select("node", "key", "copies", "size").join(groups, "node", "left_semi")
-    members = members.join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = work.store(members.join(merged, "node", "left").withColumn("component", F.coalesce("component", "node")))
     load = F.greatest(F.count("*") / params.bucket_size, F.sum("size") / params.tile_shingles)
-    n_blocks = members.groupBy("component").agg(F.ceil(2 * load).alias("n_blocks"))
-    block = F.pmod(F.xxhash64("key"), "n_blocks")
-    members = work.store(members.join(work.store(n_blocks), "component").withColumn("block", block))
+    oversized = members.groupBy("component").agg(F.ceil(2 * load).alias("n_blocks")).where("n_blocks > 1")
+    block = F.zeroifnull(F.pmod(F.xxhash64("key"), "n_blocks"))
+    members = members.join(lookup_table(oversized), "component", "left").withColumn("block", block)
 
     divided = groups.join(members.where("n_blocks > 1").select("node", "block"), "node")
     touched = divided.groupBy("root").agg(F.collect_set("block").alias("blocks"))
