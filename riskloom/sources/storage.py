@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -56,6 +56,26 @@ def temporary_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
         files.delete(location, True)
 
 
+class OwnFolders:
+    """Remembers the folders that one run makes, so that it can give back those and no others."""
+
+    def __init__(self) -> None:
+        self._paths: set[str] = set()
+
+    def make(self, spark: SparkSession, path: str) -> None:
+        """Make a folder. One that is there already stays someone else's."""
+        files, location = _locate(spark, path)
+        if not files.exists(location) and files.mkdirs(location):
+            self._paths.add(path)
+
+    def release(self, spark: SparkSession, keep: Collection[str]) -> None:
+        """Remove the folders that ``make`` made, except those in ``keep``."""
+        for path in sorted(self._paths.difference(keep)):
+            files, location = _locate(spark, path)
+            files.delete(location, True)
+            self._paths.remove(path)
+
+
 def is_complete(spark: SparkSession, table_path: str) -> bool:
     """Whether a write to ``table_path`` ran to its end. Spark adds the marker file last."""
     return exists(spark, join_path(table_path, "_SUCCESS"))

@@ -9,7 +9,7 @@ from riskloom.columns import KEY
 from riskloom.operators.history import INSTALLMENTS, roll_up_installments
 from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.small_tables import local_table
-from riskloom.sources.storage import join_path
+from riskloom.sources.storage import OwnFolders, join_path
 from riskloom.streaming.feeds import start
 from riskloom.streaming.sinks import read_upserted, upsert
 
@@ -22,7 +22,7 @@ def start_payment_features(payments: DataFrame, out_dir: str, *, interval: str |
     The same aggregation runs with running sums, counts and extremes as its state, so no payment is read
     twice. After each batch, the clients that it changed are upserted.
     """
-    write = partial(upsert, folder=join_path(out_dir, PAYMENT_FEATURES), key=KEY)
+    write = partial(upsert, folder=join_path(out_dir, PAYMENT_FEATURES), key=KEY, own=OwnFolders())
     return start(roll_up_installments(payments), "update", write, out_dir, PAYMENT_FEATURES, interval)
 
 

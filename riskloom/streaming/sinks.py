@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.sources.small_tables import collect_small, local_table
-from riskloom.sources.storage import exists, is_complete, join_path, list_folder
+from riskloom.sources.storage import OwnFolders, exists, is_complete, join_path, list_folder
 from riskloom.sources.tables import table_path, write_table
 
 BATCH_ID = "batch_id"
@@ -70,12 +70,15 @@ def _newest_per_key(versions: DataFrame, key: str) -> DataFrame:
     return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
-def upsert(changed: DataFrame, batch_id: int, folder: str, key: str) -> None:
+def upsert(changed: DataFrame, batch_id: int, folder: str, key: str, own: OwnFolders | None = None) -> None:
     """Replace or add the rows of ``changed`` by ``key`` in the table that ``read_upserted`` returns.
 
     Rewriting the table for every batch would cost more the longer the stream has run. So a batch stores only
     its changed rows, until the changes since the last snapshot outnumber its rows or lie in too many parts.
-    Then it writes a new snapshot, and all earlier parts may be expired.
+    Then it writes a new snapshot.
+
+    Given the same ``own`` for all batches of a run, a snapshot removes the outdated parts that this run made. Those
+    that it was merged from stay until the next one, for a replay of the batch and for readers that are under way.
     """
     spark, rows = changed.sparkSession, changed.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
     stored = spark.read.schema(rows.schema).parquet
@@ -84,7 +87,11 @@ def upsert(changed: DataFrame, batch_id: int, folder: str, key: str) -> None:
     is_snapshot = not parts or outgrown or len(parts) >= MAX_UPSERT_PARTS
     if is_snapshot and parts:
         rows = _newest_per_key(stored(*parts).union(rows), key)
-    write_table(rows, folder, f"{batch_id:012d}-{_SNAPSHOT if is_snapshot else 'changes'}")
+    name, own = f"{batch_id:012d}-{_SNAPSHOT if is_snapshot else 'changes'}", own or OwnFolders()
+    own.make(spark, table_path(folder, name))
+    write_table(rows, folder, name)
+    if is_snapshot:
+        own.release(spark, keep=[table_path(folder, name), *parts])
 
 
 def read_upserted(spark: SparkSession, folder: str, key: str, schema: StructType) -> DataFrame:

@@ -12,6 +12,7 @@ from riskloom.operators.history import roll_up_installments
 from riskloom.plans import streams
 from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.small_tables import local_table
+from riskloom.sources.storage import OwnFolders
 from riskloom.sources.tables import read_table
 from riskloom.streaming import requests, sinks
 from riskloom.streaming.feeds import read_feed
@@ -110,6 +111,18 @@ def test_upserts_store_only_changes_until_a_snapshot_is_due(spark, tmp_path, mon
     assert [pq.read_table(part).num_rows for part in sorted(tmp_path.iterdir())] == [10, 1, 10, 15, 0, 1, 2, 16]
 
 
+def test_a_run_gives_back_its_own_outdated_parts_and_no_others(spark, tmp_path):
+    def rows(batch_id):
+        return local_table(spark, [(0, batch_id), (1, batch_id)], "k int, v int")
+
+    sinks.upsert(rows(0), 0, str(tmp_path), "k", OwnFolders())
+    restarted = OwnFolders()
+    for batch_id in [0, 1, 2, 3, 4, 5, 6, 6]:
+        sinks.upsert(rows(batch_id), batch_id, str(tmp_path), "k", restarted)
+    assert [int(part.name.partition("-")[0]) for part in sorted(tmp_path.iterdir())] == [0, 4, 5, 6]
+    assert tuples(sinks.read_upserted(spark, str(tmp_path), "k", rows(0).schema)) == [(0, 6), (1, 6)]
+
+
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
     feed = Feed(tmp_path / "in", "score_requests")
     source = read_feed(spark, str(feed.arrivals), SCHEMAS["score_requests"], files_per_batch=1)
