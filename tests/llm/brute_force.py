@@ -1,5 +1,6 @@
 """Slow and obvious statements of what the corpus operators compute."""
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 from itertools import combinations, groupby
@@ -100,3 +101,88 @@ def glob_matches(glob: str, text: str) -> bool:
 
 def run_lengths(symbols: list) -> list[tuple]:
     return [(symbol, len(list(run))) for symbol, run in groupby(symbols)]
+
+
+def earlier_windows(rows: list[tuple], window: int) -> list[tuple]:
+    """Id, words, removed spans and kept words for rows of id and text."""
+    split = [(doc_id, words(text)) for doc_id, text in rows]
+    windows = [[" ".join(own[at : at + window]) for at in range(len(own) - window + 1)] for _, own in split]
+    first = {}
+    for (doc_id, _), own in zip(split, windows, strict=True):
+        first.update({one: min(doc_id, first.get(one, doc_id)) for one in own if doc_id is not None})
+    results = []
+    for (doc_id, own), sequences in zip(split, windows, strict=True):
+        removed = bytearray(len(own))
+        for at, sequence in enumerate(sequences):
+            if doc_id is not None and first[sequence] < doc_id:
+                removed[at : at + window] = b"x" * window
+        kept = [word for word, gone in zip(own, removed, strict=True) if not gone]
+        results.append((doc_id, len(own), [run.span() for run in re.finditer(b"x+", removed)], kept))
+    return results
+
+
+def phrase_counts(rows: list[tuple], max_words: int) -> Counter:
+    """How often each language and tuple of words occurs in rows of id, text and language."""
+    counts = Counter()
+    for _, text, lang in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").encode().lower().decode()):
+            own = tuple(words(piece))
+            runs = (own[at : at + n] for n in range(1, max_words + 1) for at in range(len(own) - n + 1))
+            counts.update(("und" if lang is None else lang, run) for run in runs)
+    return counts
+
+
+def collocations(rows: list[tuple], min_count: int, max_words: int, percent: int, top: int) -> list[tuple]:
+    """Language, rank, phrase, count, cut, both parts' counts, words of the language and score."""
+    counts, results = phrase_counts(rows, max_words), []
+    for lang in {lang for lang, _ in counts}:
+        f = {run: n for (own, run), n in counts.items() if own == lang}
+        total, scored = sum(n for run, n in f.items() if len(run) == 1), []
+        candidates = {" ".join(run): run for run, n in f.items() if len(run) > 1 and n >= min_count}
+        for phrase, run in candidates.items():
+            around = [other for text, other in candidates.items() if other != run and f" {phrase} " in f" {text} "]
+            if all(100 * f[other] < percent * f[run] for other in around):
+                score, k = min((1000 * f[run] * total // (f[run[:k]] * f[run[k:]]), k) for k in range(1, len(run)))
+                scored.append((phrase, f[run], k, f[run[:k]], f[run[k:]], total, score))
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        results += [(lang, rank, *row) for rank, row in enumerate(scored[:top], start=1)]
+    return results
+
+
+def sha256(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def merkle_leaf(row: tuple) -> str:
+    return sha256(*["-" if value is None else f"{len(str(value).encode())}:{value}" for value in row])
+
+
+def merkle_tree(nodes: list[str], arity: int) -> tuple[str, list[list[tuple]]]:
+    """The top of a tree, and the slot and siblings at each level for every one of the nodes."""
+    proofs, places = [[] for _ in nodes], list(range(len(nodes)))
+    while len(nodes) > 1:
+        runs = [nodes[first : first + arity] for first in range(0, len(nodes), arity)]
+        for proof, (run, slot) in zip(proofs, (divmod(place, arity) for place in places), strict=True):
+            proof.append((slot, runs[run][:slot] + runs[run][slot + 1 :]))
+        nodes, places = [sha256(*run) for run in runs], [place // arity for place in places]
+    return nodes[0], proofs
+
+
+def merkle_manifest(rows: list[tuple], arity: int) -> list[tuple]:
+    """Id, leaf, subroot, root and proof for rows that begin with an id and a source."""
+    sources = sorted({row[1] for row in rows}, key=lambda source: (source is not None, (source or "").encode()))
+    entries = [(row[0] is not None, row[0] or 0, merkle_leaf(row), row[0], row[1]) for row in rows]
+    groups = [sorted(entry for entry in entries if entry[-1] == source) for source in sources]
+    trees = [merkle_tree([entry[2] for entry in group], arity) for group in groups]
+    root, upper = merkle_tree([subroot for subroot, _ in trees], arity)
+    return [
+        (doc_id, leaf, subroot, root, proof + above)
+        for group, (subroot, proofs), above in zip(groups, trees, upper, strict=True)
+        for (*_, leaf, doc_id, _), proof in zip(group, proofs, strict=True)
+    ]
+
+
+def merkle_fold(digest: str, proof: list[tuple]) -> str:
+    for slot, siblings in proof:
+        digest = sha256(*siblings[:slot], digest, *siblings[slot:])
+    return digest

@@ -12,7 +12,8 @@ INSULTS = "idiot moron worthless pathetic".split()
 # Names that the operators use for columns of their own.
 CLASHING = (
     "id key data node root size count copies spans passage stretch shard group doc plan target rate score host "
-    "path rule verdict words language part row shape blocks stays item_id distance n_words kept"
+    "path rule verdict words language part row shape blocks stays item_id distance n_words kept copy_no cut digest "
+    "tree position route phrase anchor n_removed"
 ).split()
 
 
