@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.collocations import score_collocations, top_collocations
 from riskloom.llm.decontamination import flag_contamination
+from riskloom.llm.frames import text_of, words_of
 from riskloom.llm.html_text import extract_main_text
 from riskloom.llm.jaccard_join import similarity_classes
 from riskloom.llm.mixing import plan_mix
+from riskloom.llm.phrase_counts import count_phrases
 from riskloom.llm.quality import judge_quality
 from riskloom.llm.repeats import repeated_spans
+from riskloom.llm.substrings import dedup_substrings
 from riskloom.llm.token_counts import count_tokens, tokenizer_path
 from riskloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from riskloom.llm.url_filter import ALLOW, BLOCK, judge_urls, site_rule, suspect_host_rules
@@ -19,6 +23,7 @@ from riskloom.sources.tables import read_table
 TOXIC_FROM = 0.7
 TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
+PHRASES_PER_LANGUAGE = 2_000
 SITE_RULES = (
     site_rule(ALLOW, "com", "/"),
     site_rule(BLOCK, "example.com", "/en/"),
@@ -109,3 +114,17 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article text of each page, and its length."""
     extracted = extract_main_text(read_table(spark, sf_dir, "pages"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document repeat 50 or more of an earlier one, and a digest of the words that are kept."""
+    kept = F.sha2(F.array_join(words_of(text_of("text")), " "), 256)
+    cut = dedup_substrings(read_table(spark, sf_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's strongest phrases, with their count ``a``, their parts' ``l`` and ``r``, and its words ``n``."""
+    scored = score_collocations(count_phrases(read_table(spark, sf_dir, "documents")))
+    counts = ["count as a", "left_count as l", "right_count as r", "total as n"]
+    return top_collocations(scored, PHRASES_PER_LANGUAGE).selectExpr("lang", "rank", "phrase", *counts, "score")

@@ -6,19 +6,22 @@ import pytest
 from riskloom.llm import queries, sql
 from tests.support import assert_same_table, data_dir
 
+STATED = {
+    queries.near_duplicate_classes: sql.NEAR_DUPLICATE_CLASSES_SQL,
+    queries.url_verdicts: sql.URL_VERDICTS_SQL,
+    queries.substring_dedup: sql.SUBSTRING_DEDUP_SQL,
+    queries.phrase_collocations: sql.PHRASE_COLLOCATIONS_SQL,
+}
+
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize(
-    ("query", "statement"),
-    [(queries.near_duplicate_classes, sql.NEAR_DUPLICATE_CLASSES_SQL), (queries.url_verdicts, sql.URL_VERDICTS_SQL)],
-    ids=["near_duplicate_classes", "url_verdicts"],
-)
-def test_query_matches_sql(spark, scale, query, statement):
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_query_matches_sql(spark, scale, query):
     folder = data_dir(scale)
     if not Path(folder).is_dir():
         pytest.skip(f"There are no {scale} tables.")
     with duckdb.connect() as connection:
         for name in ("documents", "pages"):
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-        expected = connection.sql(statement).to_arrow_table()
+        expected = connection.sql(STATED[query]).to_arrow_table()
     assert_same_table(query(spark, folder).toArrow(), expected)
