@@ -1,8 +1 @@
 """The few NumPy helpers that run inside Spark tasks, on one Arrow batch or one bounded group at a time."""
-
-from pyspark import cloudpickle
-
-import riskloom
-
-# Tasks carry the helpers they call, so the package does not have to be installed on the executors.
-cloudpickle.register_pickle_by_value(riskloom)
