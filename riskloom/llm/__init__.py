@@ -1,8 +1 @@
 """Operators that prepare text corpora for training language models: extract, filter, deduplicate, count and mix."""
-
-from pyspark import cloudpickle
-
-import riskloom
-
-# Tasks carry the helpers they call, so the package does not have to be installed on the executors.
-cloudpickle.register_pickle_by_value(riskloom)
