@@ -5,11 +5,14 @@ quotes of every file split, which tells each split whether it starts inside a fi
 and only the records that straddle two splits are shuffled.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from riskloom.sources.small_tables import collect_small
 # A split is some 128 MB, so this is room for several hundred terabytes.
 MAX_SPLITS = 4_000_000
 
-_PIECES = "file string, split long, place long, is_header boolean, opens boolean, closes boolean, record string"
+_PIECES = "file string, split long, first boolean, opens boolean, closes boolean, record string"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -33,42 +36,58 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def splits_with_breaks(lines: DataFrame) -> dict[str, list[int]]:
-    """The files with line breaks in fields, each with the splits that hold an odd number of quotes."""
+    """The files with line breaks or U+0000 in fields, each with the splits that hold an odd number of quotes."""
     has_break = F.col("odd") | F.instr("line", "\r").between(1, F.length("line") - 1)
-    parity = lines.where(F.col("line").contains('"') & has_break).groupBy("file", "split").agg(F.count_if("odd") % 2)
+    needs_care = F.col("line").contains('"') & has_break | F.col("line").contains("\0")
+    parity = lines.where(needs_care).groupBy("file", "split").agg(F.count_if("odd") % 2)
     splits = groupby(sorted(collect_small(parity, "file splits", MAX_SPLITS)), lambda row: row["file"])
     return {file: [split for _, split, odd in own if odd] for file, own in splits}
 
 
+def _with_split_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add whether a line is the ``first`` of its split."""
+    before = None
+    for lines in filter(len, batches):
+        files, splits = lines["file"], lines["split"].to_numpy()
+        changes = pc.not_equal(files[1:], files[:-1]).to_numpy(zero_copy_only=False) | (splits[1:] != splits[:-1])
+        yield lines.append_column("first", pa.array(np.append((files[0], splits[0]) != before, changes)))
+        before = files[-1], splits[-1]
+
+
+def _pieces(lines: pa.RecordBatch, odd_splits: dict[str, list[int]]) -> tuple[pa.RecordBatch, int]:
+    """Join lines that begin with a split or with a record. Also returns the line at which the last piece begins."""
+    odd, first = (lines[name].to_numpy(zero_copy_only=False) for name in ("odd", "first"))
+    inside = np.logical_xor.accumulate(odd) ^ odd
+    for start in np.flatnonzero(first):
+        file, split = lines["file"][start].as_py(), lines["split"][start].as_py()
+        inside[start:] ^= inside[start] != bisect_left(odd_splits.get(file, ()), split) % 2
+    bounds = np.append(np.flatnonzero(first | ~inside), len(lines)).astype(np.int32)
+    heads = lines.select(["file", "split", "first"]).take(bounds[:-1])
+    record = pc.binary_join(pa.ListArray.from_arrays(bounds, lines["line"]), "\n")
+    columns = [*heads.columns, inside[bounds[:-1]] == 0, (inside == odd)[bounds[1:] - 1], record]
+    return pa.record_batch(columns, [*heads.schema.names, "opens", "closes", "record"]), bounds[-2]
+
+
 def _rejoin(odd_splits: dict[str, list[int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the lines of each record. A record that began in an earlier split, or goes on in a later one, is a piece."""
-    names = [column.split()[0] for column in _PIECES.split(",")]
-    lines = (line for batch in batches for line in zip(*batch.to_pydict().values(), strict=True))
-    for (file, split), own in groupby(lines, lambda line: line[:2]):
-        inside = sum(earlier < split for earlier in odd_splits.get(file, ())) % 2 == 1
-        pieces, held, place, opens, size = [], [], 0, not inside, 0
-        for _, _, odd, line in own:
-            held.append(line)
-            inside, size = inside != odd, size + len(line)
-            if not inside:
-                pieces.append((file, split, place, split == place == 0, opens, True, "\n".join(held)))
-                held, place, opens = [], place + 1, True
-            if pieces and size > 1 << 22:
-                yield pa.record_batch(list(zip(*pieces, strict=True)), names)
-                pieces, size = [], 0
-        if held:
-            pieces.append((file, split, place, split == place == 0, opens, False, "\n".join(held)))
-        if pieces:
-            yield pa.record_batch(list(zip(*pieces, strict=True)), names)
+    unfinished = None
+    for lines in _with_split_starts(batches):
+        lines = lines if unfinished is None else pa.concat_batches([unfinished, lines])
+        pieces, last_start = _pieces(lines, odd_splits)
+        unfinished = lines[last_start:]
+        yield pieces[:-1]
+    if unfinished is not None:
+        yield _pieces(unfinished, odd_splits)[0]
 
 
 def whole_records(lines: DataFrame, odd_splits: dict[str, list[int]]) -> DataFrame:
     """``file``, ``is_header`` and ``record``, without its line end, for each record that is not blank."""
     if unclosed := [file for file, splits in odd_splits.items() if len(splits) % 2]:
         raise ValueError(f"A quote is never closed in {unclosed[0]}.")
-    records = pieces = lines.mapInArrow(partial(_rejoin, odd_splits), _PIECES)
+    pieces = lines.mapInArrow(partial(_rejoin, odd_splits), _PIECES)
+    records = pieces = pieces.withColumn("is_header", F.col("first") & (F.col("split") == 0))
     if any(odd_splits.values()):
-        number = F.count_if("opens").over(Window.partitionBy("file").orderBy("split", "place"))
+        number = F.count_if("opens").over(Window.partitionBy("file").orderBy("split", F.desc("first")))
         parts = pieces.where("not (opens and closes)").withColumn("number", number)
         in_order = F.sort_array(F.collect_list(F.struct("split", "record")))["record"]
         joined = parts.groupBy("file", "number").agg(

@@ -1,6 +1,9 @@
 """The malformed records in these tests are made up to provoke each fault."""
 
 import csv
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -161,3 +164,26 @@ def test_delivered_lines_agree_with_pythons_csv_module(spark, tmp_path):
 
     assert tuples(application_csv_load(spark, data_dir("sf0.1"), str(tmp_path))) == good
     assert tuples(read_table(spark, str(tmp_path), "bad_lines"), "file_name", "line_no") == sorted(bad) != []
+
+
+def test_every_code_point_survives_in_files_with_and_without_line_breaks(spark, tmp_path):
+    letters = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000 and chr(code) not in "\r\n"]
+    notes = ["".join(letters[first : first + 4_096]) for first in range(0, len(letters), 4_096)]
+    notes += ["x\uffffy", "\ufffe1\ufffe0\ufffe\uffff"]
+    files = {1: notes, 2: [*notes, "one\ntwo\n\nthree\nfour\nfive", "last"]}
+    for number, own in files.items():
+        with open(tmp_path / f"file {number}.csv", "w", encoding="utf-8", newline="") as file:
+            csv.writer(file).writerows([("id", "note"), *((number, note) for note in own)])
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "3"):
+        read = tuples(read_csv(spark, str(tmp_path), StructType.fromDDL(COLUMNS)))
+    assert read == sorted((number, note) for number, own in files.items() for note in own)
+
+
+def test_the_reader_imported_alone_sends_tasks_that_do_not_need_the_package(tmp_path):
+    send = (
+        "import sys; from pyspark import cloudpickle; from riskloom.sources import csv_records; "
+        "cloudpickle.dump(csv_records._rejoin, sys.stdout.buffer)"
+    )
+    task = subprocess.check_output([sys.executable, "-c", send], cwd=Path(__file__).parents[1])
+    receive = "import pickle, sys; sys.modules['riskloom'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", receive], input=task, cwd=tmp_path, check=True)
