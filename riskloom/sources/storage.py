@@ -108,6 +108,18 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     write_text(spark, path, json.dumps(content, indent=2, ensure_ascii=False) + "\n")
 
 
+def publish_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Make a new JSON document appear whole or not at all, by renaming a hidden draft.
+
+    An existing one is a ``FileExistsError``. In a race, that holds where renaming never replaces, as on HDFS.
+    """
+    files, location = _locate(spark, path)
+    draft = join_path(location.getParent().toString(), f"_draft-{uuid.uuid4().hex}")
+    write_json(spark, draft, content)
+    if files.exists(location) or not files.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON document."""
     return json.loads(read_text(spark, path))
