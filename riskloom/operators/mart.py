@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.columns import IS_TRAIN, KEY, LABEL, feature_columns
 from riskloom.operators import history
 from riskloom.operators.applications import prepare_applications
+from riskloom.sources.small_tables import lookup_table
 
 
 def _bundled(df: DataFrame, name: str) -> DataFrame:
@@ -32,7 +33,20 @@ def assemble_mart(tables: Mapping[str, DataFrame]) -> DataFrame:
         "pos": history.roll_up_pos(tables["pos_cash_balance"]),
         "cards": history.roll_up_cards(tables["credit_card_balance"]),
     }
-    mart = _bundled(prepare_applications(tables["application_train"], tables["application_test"]), "form")
+    return join_rollups(prepare_applications(tables["application_train"], tables["application_test"]), rollups)
+
+
+def join_rollups(
+    applications: DataFrame, rollups: Mapping[str, DataFrame], apart: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Prepared applications with the features of the named ``rollups``, in their order.
+
+    ``apart`` may hold, under the same names, the rows of a few clients who were rolled up on their own.
+    """
+    mart = _bundled(applications, "form")
     for name, rollup in rollups.items():
         mart = mart.join(_bundled(rollup, name).hint("merge"), KEY, "left")
+    for name, rollup in (apart or {}).items():
+        patched = mart.join(lookup_table(_bundled(rollup, "apart")), KEY, "left")
+        mart = patched.withColumn(name, F.coalesce(name, "apart")).drop("apart")
     return mart.select(KEY, "form.*", IS_TRAIN, LABEL, *[f"{name}.*" for name in rollups])

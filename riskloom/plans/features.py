@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import IS_TRAIN, KEY, text_features
+from riskloom.jobs.client_buckets import ClientBuckets
 from riskloom.jobs.ingest import audit_sources, load_application_lines
 from riskloom.jobs.mart import publish_mart, read_mart, store_catalog, store_mart
 from riskloom.operators import history
@@ -10,7 +11,7 @@ from riskloom.operators.encoding import learn_dictionary, with_codes
 from riskloom.operators.rollups import Measure, RollupSpec, Tally, roll_up
 from riskloom.plans import inputs
 from riskloom.sources.scratch import output_folder
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_raw_tables, read_table
 
 # A specification as a user would write it. Not every feed has penalties; that entry is then skipped.
 OFFER_HISTORY = RollupSpec(
@@ -92,6 +93,11 @@ def build_feature_mart(spark: SparkSession, data_dir: str, out_dir: str | None =
     return publish_mart(spark, data_dir, output_folder(spark, out_dir))
 
 
+def bucketed_feature_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The same mart, built without a shuffle from source tables that are first staged in buckets by client."""
+    return ClientBuckets.stage(read_raw_tables(spark, data_dir), output_folder(spark, out_dir)).mart()
+
+
 def feature_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type, source and description of every feature of the stored mart, also as JSON and as a data dictionary."""
     out_dir = output_folder(spark, out_dir)
