@@ -1,6 +1,6 @@
 """Source tables as streams, and the settings that every stream here runs with."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,19 +28,27 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, *, files_per_b
     return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
-def first_deliveries(requests: DataFrame) -> DataFrame:
-    """Each request of a stream once, however late or often it is delivered.
+def without_nearby_copies(requests: DataFrame) -> DataFrame:
+    """Drop the copies of a request within each Arrow batch.
 
-    No lateness is ruled out, so there is no watermark and the state keeps one key per request. Streaming
-    deduplication has no map-side step of its own. Copies are therefore dropped within each Arrow batch
-    first, which keeps a storm of retries of one request away from the task that owns its key.
+    Streaming deduplication has no map-side step of its own. This one keeps a storm of retries of one request away from
+    the task that owns its key.
     """
 
     def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch[REQUEST_ID], return_index=True)[1])
 
-    return requests.mapInArrow(without_copies, requests.schema).dropDuplicates([REQUEST_ID])
+    return requests.mapInArrow(without_copies, requests.schema)
+
+
+def first_deliveries(requests: DataFrame) -> DataFrame:
+    """Each request of a stream once, however late or often it is delivered, as input to a running aggregate.
+
+    No lateness is ruled out, so there is no watermark and the state keeps one key per request. A stream that only
+    appends needs no such state; it uses an ``IdLedger``.
+    """
+    return without_nearby_copies(requests).dropDuplicates([REQUEST_ID])
 
 
 def start(
@@ -68,3 +76,14 @@ def start(
         session_setting(stream.sparkSession, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
     ):
         return writer.start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for streams that belong together. If one fails, the others are stopped and its error is raised."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()

@@ -11,13 +11,15 @@ from riskloom.jobs.scoring import QUARANTINE, RESPONSES, responses_to, without_a
 from riskloom.models import Model
 from riskloom.operators.drift import ALERT_ABOVE, FrozenBaseline
 from riskloom.operators.long_form import numeric_cells, with_feature_name
-from riskloom.operators.requests import accepted_features, check_requests, refused
+from riskloom.operators.requests import REQUEST_ID, accepted_features, check_requests, refused
 from riskloom.operators.scoring import DEFAULT_POLICY, ScoringPolicy, score_rows
 from riskloom.sources.small_tables import local_table
 from riskloom.sources.storage import exists, join_path
 from riskloom.streaming.feeds import first_deliveries, start
+from riskloom.streaming.ledger import IdLedger
 from riskloom.streaming.sinks import append_once, replace_partitions, replace_summary
 
+ANSWERED_IDS = "answered_ids"
 OUTCOME_COUNTS = "outcome_counts"
 PD_HISTOGRAM = "pd_histogram"
 DAILY_DRIFT = "daily_drift"
@@ -42,18 +44,21 @@ def start_scoring(
     *,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append an answer to ``responses`` for each valid request, and each other one to the ``quarantine``."""
+    """Append an answer to ``responses`` for each valid request, and each other one to the ``quarantine``.
 
-    def answer(checked: DataFrame, batch_id: int) -> None:
-        checked.persist()
+    The stream has no state. Copies of a request, however late, are known by the stored ledger ``answered_ids``.
+    """
+
+    def answer(fresh: DataFrame, batch_id: int) -> None:
+        checked = without_accepted_bodies(check_requests(fresh)).persist()
         try:
             append_once(responses_to(checked, model, policy), batch_id, out_dir, RESPONSES)
             append_once(refused(checked), batch_id, out_dir, QUARANTINE)
         finally:
             checked.unpersist()
 
-    checked = without_accepted_bodies(check_requests(first_deliveries(requests)))
-    return start(checked, "append", answer, out_dir, RESPONSES, interval)
+    ledger = IdLedger(join_path(out_dir, ANSWERED_IDS), REQUEST_ID)
+    return start(requests, "append", ledger.once_each(answer), out_dir, RESPONSES, interval)
 
 
 def _start_summary(summary: DataFrame, out_dir: str, name: str, interval: str | None) -> StreamingQuery:
