@@ -18,8 +18,8 @@ from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.scratch import output_folder
 from riskloom.sources.storage import is_complete
 from riskloom.sources.tables import read_table, table_path
-from riskloom.streaming import payments, requests
-from riskloom.streaming.feeds import read_feed
+from riskloom.streaming import day_close, payments, requests
+from riskloom.streaming.feeds import await_all, read_feed
 from riskloom.streaming.sinks import read_result, read_summary
 
 
@@ -77,6 +77,18 @@ def stream_daily_drift(
     return read_result(spark, out_dir, requests.DAILY_DRIFT, columns)
 
 
+def stream_day_close(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """The final drift verdict on inputs and PD of each day whose deadline has passed, and its late requests."""
+    out_dir, feed = output_folder(spark, out_dir), _feed(spark, data_dir)
+    population, model = inputs.labelled_applications(spark, data_dir), inputs.champion(spark, data_dir)
+    yardstick = day_close.Yardstick.fixed_in(out_dir, population, model)
+    closing = day_close.start_closing_days(feed, yardstick, out_dir, interval=interval)
+    await_all([closing, day_close.start_keeping_late(feed, out_dir, interval=interval)])
+    return day_close.read_closed_days(spark, out_dir)
+
+
 def stream_daily_segments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
