@@ -19,6 +19,7 @@ from riskloom.columns import LABEL, feature_columns, numeric_features, text_feat
 from riskloom.functions.numeric import distinct_ascending, just_above, sql_double
 from riskloom.functions.text import NULL_CATEGORY, quoted
 from riskloom.kernels.fitting import best_monotone_cuts
+from riskloom.kernels.turning_bins import best_cuts_with_one_turn
 from riskloom.models.scorecard import NULL_BIN
 from riskloom.operators.long_form import (
     FEATURE_NO,
@@ -166,12 +167,17 @@ def rank_by_information(evidence: DataFrame, table: DataFrame, min_iv: float = M
 
 
 def bin_numbers(
-    labelled: DataFrame, totals: ClassTotals | None = None, *, min_share: float = MIN_BIN_SHARE
+    labelled: DataFrame,
+    totals: ClassTotals | None = None,
+    *,
+    min_share: float = MIN_BIN_SHARE,
+    allow_turn: bool = False,
 ) -> DataFrame:
     """Per numeric feature, the intervals with a monotone default rate that carry the most information.
 
     Bin 0 holds the nulls. Every other bin takes ``low <= value < high`` and at least ``min_share`` of the
     values. Cuts lie halfway between neighbouring values, so summation noise cannot move a row across one.
+    With ``allow_turn`` the rate may also have one peak or one valley.
     """
     features = numeric_features(labelled)
     total_goods, total_bads = totals or class_totals(labelled)
@@ -183,7 +189,8 @@ def bin_numbers(
         if not is_null.all():
             ordered = fine[~is_null].sort_values("bin_no")
             n, bads, lowest, highest = (ordered[name].to_numpy() for name in ("n", "bads", "lowest", "highest"))
-            starts = best_monotone_cuts(n, bads, total_goods, total_bads, max(math.ceil(share * int(n.sum())), 1))
+            problem = n, bads, total_goods, total_bads, max(math.ceil(share * int(n.sum())), 1)
+            starts = best_cuts_with_one_turn(*problem)[0] if allow_turn else best_monotone_cuts(*problem)
             cuts = [None, *(highest[start - 1] / 2 + lowest[start] / 2 for start in starts[1:]), None]
             merged = zip(cuts, cuts[1:], np.add.reduceat(n, starts), np.add.reduceat(bads, starts), strict=False)
             rows += [(feature_no, bin_no, *entry) for bin_no, entry in enumerate(merged, start=1)]
@@ -198,6 +205,38 @@ def bin_numbers(
     return with_feature_name(bins, features).select("feature", "bin_no", "low", "high", "n", "bads")
 
 
+def bin_with_one_turn(
+    labelled: DataFrame, *, fine_bins: int = FINE_BINS, min_share: float = MIN_BIN_SHARE
+) -> DataFrame:
+    """Per numeric feature, the most informative merging of its exact fine bins whose default rate turns at most once.
+
+    Monotone bins flatten a risk that is high at both ends, or in the middle; these keep it, and name it in ``trend``.
+    Bin 0 holds the nulls. Every other bin takes ``low < value <= high``, where a cut is the largest value below it, and
+    has both classes and at least ``min_share`` of the values. ``labelled`` should be a stored table.
+    """
+    features, share = numeric_features(labelled), Fraction(str(min_share))
+    layout, totals = run_concurrently(
+        labelled.sparkSession, [lambda: _quantile_edges(labelled, features, fine_bins), lambda: class_totals(labelled)]
+    )
+    total_goods, total_bads = totals
+
+    def merge(fine: pd.DataFrame) -> pd.DataFrame:
+        is_null = fine["bin_no"].isna()
+        rows = [(NULL_BIN, None, None, *counts) for counts in fine.loc[is_null, ["n", "bads"]].to_numpy()]
+        n, bads, highest = (fine[~is_null].sort_values("bin_no")[name].to_numpy() for name in ("n", "bads", "highest"))
+        starts, trend = best_cuts_with_one_turn(n, bads, total_goods, total_bads, math.ceil(share * int(n.sum())))
+        if len(n):
+            cuts = [None, *(highest[start - 1] for start in starts[1:]), None]
+            merged = zip(cuts, cuts[1:], np.add.reduceat(n, starts), np.add.reduceat(bads, starts), strict=False)
+            rows += [(bin_no, *entry) for bin_no, entry in enumerate(merged, start=1)]
+        return pd.DataFrame([(fine[FEATURE_NO].iloc[0], *row, trend) for row in rows])
+
+    schema = f"{FEATURE_NO} int, bin_no int, low double, high double, n bigint, bads bigint, trend string"
+    bins = _quantile_bins(labelled, features, layout, fine_bins).groupBy(FEATURE_NO).applyInPandas(merge, schema)
+    weighed = with_evidence(with_feature_name(bins, features), totals)
+    return weighed.select("feature", "bin_no", "low", "high", "n", "bads", "woe", "iv", "trend")
+
+
 def bin_categories(labelled: DataFrame, *, min_share: float = MIN_BIN_SHARE) -> DataFrame:
     """Per text feature and category: its counts and the bin that it joins. Null alone forms bin 0.
 

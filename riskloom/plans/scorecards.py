@@ -7,7 +7,14 @@ from riskloom.columns import IS_TRAIN, KEY, LABEL, PD, SPLIT
 from riskloom.jobs.training import scorecard_folds, store_points, store_scorecard_tables, with_holdout_metrics
 from riskloom.operators import scorecard
 from riskloom.operators.applications import labelled_rows, unlabelled_rows
-from riskloom.operators.binning import FineBins, bin_categories, bin_numbers, class_totals, rank_by_information
+from riskloom.operators.binning import (
+    FineBins,
+    bin_categories,
+    bin_numbers,
+    bin_with_one_turn,
+    class_totals,
+    rank_by_information,
+)
 from riskloom.operators.collinearity import screen_collinear
 from riskloom.operators.explain import reason_rows, with_reasons
 from riskloom.operators.sampling import in_train
@@ -22,6 +29,11 @@ def numeric_binning(spark: SparkSession, data_dir: str) -> DataFrame:
     return bin_numbers(inputs.labelled_mart(spark, data_dir))
 
 
+def peak_valley_binning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each numeric mart feature's most informative bins when its default rate may turn once, as in a U or a hump."""
+    return bin_with_one_turn(inputs.labelled_mart(spark, data_dir))
+
+
 def categorical_binning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories of every text feature, grouped into large enough bins of similar default rate."""
     return bin_categories(inputs.labelled_applications(spark, data_dir))
