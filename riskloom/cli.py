@@ -9,7 +9,10 @@ from dataclasses import astuple, fields
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.risk import HIGH_FROM, MEDIUM_FROM, SCORE_SCALE, PointScale
-from riskloom.jobs import evaluation, exploration, ingest, mart, monitoring, retraining, scoring, training
+from riskloom.jobs import evaluation, exploration, ingest, mart, monitoring, pipelines, retraining, scoring, training
+from riskloom.jobs.client_buckets import ClientBuckets
+from riskloom.jobs.mart_versions import MartStore, read_delivery
+from riskloom.jobs.search import search_adaptively
 from riskloom.models import Model
 from riskloom.operators.applications import labelled_rows
 from riskloom.operators.catalog import catalog_of
@@ -24,7 +27,7 @@ from riskloom.session import build_session
 from riskloom.sources.registry import CHAMPION, ModelNotFoundError, ModelRegistry
 from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.storage import read_json
-from riskloom.sources.tables import read_table, write_table
+from riskloom.sources.tables import read_raw_tables, read_table, write_table
 from riskloom.streaming.feeds import read_feed
 from riskloom.streaming.requests import start_scoring
 
@@ -34,7 +37,13 @@ OPTIONS = {
     "raw": {"required": True, "help": "folder of delivered CSV files"},
     "staging": {"required": True, "help": "folder for the staged Parquet tables"},
     "data": {"required": True, "help": "folder of source tables"},
-    "mart": {"required": True, "help": "folder that the mart was published to"},
+    "delivery": {"required": True, "help": "folder with new rows for some or all source tables"},
+    "delivery-name": {"help": "what tells this delivery from others (default: a digest of its rows)"},
+    "store": {"required": True, "help": "folder of the deliveries and mart versions"},
+    "buckets": {"type": int, "help": "buckets per table (default: by the size of the largest)"},
+    "bucketed": {"action": "store_true", "help": "--data was staged by the bucket command"},
+    "pipeline": {"required": True, "help": "folder of a saved Spark ML PipelineModel"},
+    "mart": {"required": True, "help": "folder that the mart was published to, or a store of its versions"},
     "out": {"required": True, "help": "folder for the results"},
     "input": {"required": True, "help": "Parquet file or folder of scoring requests"},
     "model": {"required": True, "help": "folder of a model registry or of an exported model"},
@@ -46,6 +55,7 @@ OPTIONS = {
     "test-share": {"type": float, "default": TEST_SHARE, "help": "size of the holdout (default: %(default)s)"},
     "jdbc-url": {"help": "also replace the mart's table in this database"},
     "tune": {"action": "store_true", "help": "search the trees' parameters first"},
+    "adaptive": {"action": "store_true", "help": "search them by successive halving, which resumes after a stop"},
     "trials": {"type": int, "default": TRIALS, "help": "settings to try per tree model (default: %(default)s)"},
     "tuning-rows": {"type": int, "default": TUNING_ROWS, "help": "rows to tune on (default: %(default)s)"},
     "sample": {"type": int, "help": "train on this many rows only, as a trial run"},
@@ -99,9 +109,23 @@ def _audit(spark: SparkSession, args: Args) -> DataFrame:
 def _mart(spark: SparkSession, args: Args) -> DataFrame:
     """Build and publish the feature mart, its catalog and the split."""
     options = {"test_share": args.test_share, "seed": args.seed, "jdbc_url": args.jdbc_url}
+    if args.bucketed:
+        return catalog_of(mart.publish_table(ClientBuckets.open(spark, args.data).mart(), args.out, **options))
     return catalog_of(mart.publish_mart(spark, args.data, args.out, **options))
 
 
+def _publish(spark: SparkSession, args: Args) -> DataFrame:
+    """Add a delivery to a store, and publish a complete new version of the mart."""
+    store, options = MartStore(spark, args.store), {"test_share": args.test_share, "seed": args.seed}
+    version = store.publish(read_delivery(spark, args.delivery), args.delivery_name, **options)
+    return store.feature_changes([version.number]).orderBy("n_changed", ascending=False)
+
+
+def _bucket(spark: SparkSession, args: Args) -> None:
+    """Stage the source tables in buckets by client, for mart builds without a shuffle."""
+    ClientBuckets.stage(read_raw_tables(spark, args.data), args.staging, args.buckets)
+
+
 def _rollup(spark: SparkSession, args: Args) -> DataFrame:
     """Roll a history table up by a specification of your own."""
     spec = RollupSpec.from_dict(read_json(spark, args.spec))
@@ -119,6 +143,20 @@ def _train(spark: SparkSession, args: Args) -> DataFrame:
     return training.train_models(spark, args.mart, args.out, _training_options(args), args.registry)
 
 
+def _search(spark: SparkSession, args: Args) -> DataFrame:
+    """Search the trees' parameters by successive halving; run it again to resume."""
+    search = search_adaptively(mart.read_modelling_table(spark, args.mart), args.out, seed=args.seed)
+    return search.store(spark, args.out).orderBy("round_no", "cv_auc", ascending=False)
+
+
+def _validate_pipeline(spark: SparkSession, args: Args) -> DataFrame:
+    """Score the stored mart with any saved Spark ML pipeline, and measure its ranking and drift."""
+    folder, fitted = mart.current_folder(spark, args.mart), pipelines.load_pipeline(spark, args.pipeline)
+    tables = (read_table(spark, folder, name) for name in (mart.MART_TABLE, mart.SPLIT_TABLE))
+    scores = write_table(pipelines.score_populations(fitted, *tables), args.out, scoring.SCORES)
+    return write_table(pipelines.validate_populations(scores, args.threshold), args.out, "pipeline_validation")
+
+
 def _evaluate(spark: SparkSession, args: Args) -> DataFrame:
     """Fit, calibrate, explain and audit a tree model."""
     options = {"params_file": args.params, "registry_dir": args.registry, "seed": args.seed}
@@ -179,15 +217,19 @@ def _query(spark: SparkSession, args: Args) -> DataFrame:
 
 
 _SCORING = ("alias", "calibrated", "scale", "segments", "reasons")
-_TRAINING = ("registry", "tune", "trials", "tuning-rows", "sample", "patience", "seed")
+_TRAINING = ("registry", "tune", "adaptive", "trials", "tuning-rows", "sample", "patience", "seed")
 
 COMMANDS = {
     "ingest": (_ingest, ("raw", "staging")),
     "audit": (_audit, ("data", "out")),
-    "mart": (_mart, ("data", "out", "test-share", "seed", "jdbc-url")),
+    "mart": (_mart, ("data", "out", "test-share", "seed", "jdbc-url", "bucketed")),
+    "publish": (_publish, ("delivery", "store", "delivery-name", "test-share", "seed")),
+    "bucket": (_bucket, ("data", "staging", "buckets")),
     "rollup": (_rollup, ("data", "spec", "out")),
     "explore": (_explore, ("mart", "data", "out")),
     "train": (_train, ("mart", "out", *_TRAINING)),
+    "search": (_search, ("mart", "out", "seed")),
+    "validate-pipeline": (_validate_pipeline, ("mart", "pipeline", "out", "threshold")),
     "evaluate": (_evaluate, ("mart", "out", "params", "registry", "seed")),
     "promote": (_promote, ("model", "version", "alias")),
     "export": (_export, ("model", "out", "alias")),

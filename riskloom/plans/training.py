@@ -6,17 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.columns import IS_TRAIN, KEY, LABEL, PD, SPLIT, text_features
+from riskloom.jobs import pipelines
 from riskloom.jobs.evaluation import validate_trees
 from riskloom.jobs.mart import publish_mart
 from riskloom.jobs.retraining import retrain
+from riskloom.jobs.search import search_adaptively
 from riskloom.jobs.training import store_search, train_models, with_holdout_metrics
 from riskloom.operators.boosting import BOOSTED_TREES, CATEGORICAL_TREES, TreeParams, fit_trees
 from riskloom.operators.encoding import CategoryStatistics
-from riskloom.operators.sampling import in_train
+from riskloom.operators.ordered_statistics import with_ordered_rates
+from riskloom.operators.sampling import in_train, with_split
 from riskloom.operators.tuning import PATIENCE, TRIALS, cross_validate_trees, learning_curves, tune_trees
 from riskloom.plans import inputs
 from riskloom.sources.registry import ModelRegistry
-from riskloom.sources.scratch import output_folder
+from riskloom.sources.scratch import output_folder, scratch_table
+from riskloom.sources.storage import join_path
+
+_BOOSTED_SETTING = ("learning_rate", "leaves", "min_leaf_rows", "row_share", "feature_share", "l2")
 
 
 def _fit_and_predict(spark: SparkSession, data_dir: str, out_dir: str | None, params: TreeParams) -> DataFrame:
@@ -44,6 +50,13 @@ def category_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.encode(applications.select(KEY, IS_TRAIN, *features), out_of_fold=F.col(IS_TRAIN))
 
 
+def ordered_category_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every application's text features as the default rates among the labelled ones before it in a seeded order."""
+    applications = inputs.applications(spark, data_dir)
+    features = text_features(applications)
+    return with_ordered_rates(applications, features, F.col(IS_TRAIN)).select(KEY, IS_TRAIN, *features)
+
+
 def boosted_trees_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area under the ROC curve of the default trees on three folds of the train rows."""
     return cross_validate_trees(inputs.split_mart(spark, data_dir), BOOSTED_TREES)
@@ -54,21 +67,23 @@ def boosted_trees_learning_curve(spark: SparkSession, data_dir: str, patience: i
     return learning_curves(inputs.split_mart(spark, data_dir), replace(BOOSTED_TREES, patience=patience))
 
 
+def _in_common_terms(trials: DataFrame) -> DataFrame:
+    """Add the settings of other tree learners. MLlib's have no leaf penalty and no split noise, so those are null."""
+    unavailable = F.lit(None).cast("double")
+    return trials.withColumns({"leaves": F.pow(2, "depth").cast("int"), "l2": unavailable, "split_noise": unavailable})
+
+
 def _trials(spark: SparkSession, data_dir: str, out_dir: str | None, base: TreeParams, trials: int) -> DataFrame:
-    """The stored trials. MLlib's trees have no leaf penalty and no split noise, so those two are null."""
     search = tune_trees(inputs.split_mart(spark, data_dir), base, trials=trials)
-    unavailable = F.lit(None).cast("double")
-    return store_search(spark, search, output_folder(spark, out_dir)).withColumns(
-        {"leaves": F.pow(2, "depth").cast("int"), "l2": unavailable, "split_noise": unavailable}
-    )
+    return _in_common_terms(store_search(spark, search, output_folder(spark, out_dir)))
 
 
 def boosted_trees_tuning(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, trials: int = TRIALS
 ) -> DataFrame:
     """Search tree parameters for the best cross-validated ranking, and write the winner's as JSON."""
-    setting = ["learning_rate", "leaves", "min_leaf_rows", "row_share", "feature_share", "l2"]
-    return _trials(spark, data_dir, out_dir, BOOSTED_TREES, trials).select("trial", *setting, "cv_auc", "is_best")
+    tried = _trials(spark, data_dir, out_dir, BOOSTED_TREES, trials)
+    return tried.select("trial", *_BOOSTED_SETTING, "cv_auc", "is_best")
 
 
 def categorical_trees_tuning(
@@ -79,6 +94,26 @@ def categorical_trees_tuning(
     return _trials(spark, data_dir, out_dir, CATEGORICAL_TREES, trials).select("trial", *setting, "cv_auc", "is_best")
 
 
+def adaptive_trees_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Search tree parameters in resumable rounds that spend further trees only on the promising settings."""
+    out_dir = output_folder(spark, out_dir)
+    rounds = search_adaptively(inputs.split_mart(spark, data_dir), out_dir).store(spark, out_dir)
+    return _in_common_terms(rounds).select("round_no", "trial", "tree_budget", *_BOOSTED_SETTING, "cv_auc", "is_best")
+
+
+def pipeline_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit and save a Spark ML pipeline of binning and a sparse regression, and score the mart with the saved copy."""
+    folder, mart = join_path(output_folder(spark, out_dir), "pipeline"), scratch_table(inputs.mart(spark, data_dir))
+    split = with_split(mart)
+    pipelines.publish_pipeline(spark, pipelines.sparse_scorecard().fit(split.where(in_train())), folder)
+    return pipelines.score_populations(pipelines.load_pipeline(spark, folder), mart, split)
+
+
+def pipeline_model_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ranking metrics and PD drift of that saved pipeline on train, holdout and the unlabelled applications."""
+    return pipelines.validate_populations(scratch_table(pipeline_model_scoring(spark, data_dir, out_dir)))
+
+
 def train_and_select_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and store a scorecard and two tree models, compare them on the holdout and choose one."""
     out_dir = output_folder(spark, out_dir)
