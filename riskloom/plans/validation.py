@@ -8,6 +8,8 @@ from riskloom.functions.numeric import safe_divide
 from riskloom.jobs.evaluation import store_calibration
 from riskloom.operators import fairness, metrics
 from riskloom.operators.calibration import apply_isotonic, compare_calibrators, fit_isotonic, fit_sigmoid
+from riskloom.operators.equalized_odds import equalized_odds_rules
+from riskloom.operators.significance import gini_gaps, latest_scores
 from riskloom.plans.inputs import PER_MODEL, PER_MODEL_AND_COHORT, outcomes
 from riskloom.sources.scratch import output_folder
 from riskloom.sources.tables import read_table
@@ -43,6 +45,11 @@ def champion_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.choose_champion(report.drop("defaults", "mean_pd"))
 
 
+def gini_gap_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two models, whether the gap between their holdout Ginis on shared clients is more than chance."""
+    return gini_gaps(latest_scores(outcomes(spark, data_dir, HOLDOUT)))
+
+
 def monthly_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default rate, mean PD, Gini and KS per model and UTC month, to reveal decay."""
     month = [*PER_MODEL, "month_start"]
@@ -100,3 +107,8 @@ def fairness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def fairness_cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval rate and fairness gaps at every cut-off from 1% to 50%."""
     return fairness.gaps_by_cutoff(_audited(spark, data_dir), PER_MODEL)
+
+
+def equalized_odds_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rejection rule per gender and age band that equalises error rates, keeping as much separation as it can."""
+    return equalized_odds_rules(_audited(spark, data_dir), PER_MODEL)
