@@ -7,23 +7,27 @@ and dropping the backslash after each ``<`` gives the content back. A line break
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby, islice
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from riskloom.llm.batches import byte_view, lists_from, offsets_of, portions, ranges, strings_from, whole_groups
-from riskloom.llm.frames import text_of, type_of
+from riskloom.llm.frames import let, text_of, type_of
+from riskloom.operators.ordering import running_totals
 from riskloom.sources.small_tables import join_groups, lookup_table
 
 TURN_START, TURN_END, ROLE_BREAK = "<|im_start|>", "<|im_end|>\n", "<|nl|>"
 BUFFER_BYTES = 1 << 20
+SPANS = "array<struct<start: long, end: long>>"
 
+_DIGESTS, _COUNTS = ("turns_sha256", "loss_sha256"), ("n_turns", "loss_chars", "formatted_chars")
 _TURN = re.compile(f"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}", re.DOTALL)
 
 
@@ -43,36 +47,38 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
 
 
 def format_conversations(turns: DataFrame, *, trained_role: str = "assistant", part_turns: int = 512) -> DataFrame:
-    """Turn rows of ``conv_id, turn, role, text`` into ``conv_id, part, n_turns, text, loss_spans``.
+    """Turn rows of ``conv_id, turn, role, text`` into ``conv_id, part, whole, n_turns, text, loss_spans``.
 
-    ``loss_spans`` has one range of UTF-8 bytes, without its ``end``, for the content of each turn of ``trained_role``.
-    A conversation is one row. Only one with more than ``part_turns`` turns comes in several rows, formatted side by
-    side, whose texts give the whole when joined in the order of ``part``. Elsewhere ``part`` is null.
+    Every ``part_turns`` turns of a conversation, in their order, are one row, and ``part`` numbers these rows from 0.
+    ``whole`` marks a row that is its conversation's only one. ``loss_spans`` has one range of UTF-8 bytes, without its
+    ``end``, for the content of each turn of ``trained_role``.
 
     A null role or text is empty. Rows with a null ``conv_id`` are one conversation. Null turns come last, ties follow
-    role and then text, and repeated rows are repeated turns. Texts are never cut. Other columns are ignored.
+    role and then text, and repeated rows are repeated turns. Texts are never cut. Other columns are ignored, and an
+    empty table gives no rows.
     """
     rows = turns.select("conv_id", "turn", text_of("role").alias("role"), text_of("text").alias("text"))
+    in_order = [F.asc_nulls_last("turn"), F.col("role"), F.col("text")]
+
+    def formatted(numbered: DataFrame, whole: bool) -> DataFrame:
+        keyed = numbered.withColumn("part", F.struct("conv_id", F.col("number").cast("long").alias("number")))
+        segments = keyed.repartition("part").sortWithinPartitions("part", *in_order).select(
+            "part",
+            F.replace(escape(F.col("role")), F.lit("\n"), F.lit(ROLE_BREAK)).alias("role"),
+            escape(F.col("text")).alias("text"),
+            (F.col("role") == trained_role).alias("trained"),
+        )
+        schema = f"part {type_of(segments, 'part')}, n_turns long, text string, loss_spans {SPANS}"
+        place = ["part.conv_id", F.col("part.number").alias("part"), F.lit(whole).alias("whole")]
+        return segments.mapInArrow(_assemble_parts, schema).select(*place, "n_turns", "text", "loss_spans")
+
+    # Only a conversation of several parts needs its turns ranked, and that is done by many tasks.
     long_ones = lookup_table(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
-    stretch = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit((1 << 63) - 1))
-    rows = join_groups(rows, long_ones, ["conv_id"], "left")
-    rows = rows.withColumn("stretch", F.when(F.col("count").isNotNull(), stretch))
-
-    in_order = Window.partitionBy("conv_id", "stretch").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    overflow = F.floor((F.row_number().over(in_order) - 1) / part_turns).alias("overflow")
-    ordered = rows.select("*", overflow).sortWithinPartitions(
-        "conv_id", "stretch", F.asc_nulls_last("turn"), "role", "text"
-    )
-    segments = ordered.select(
-        F.struct("conv_id", "stretch", "overflow").alias("part"),
-        F.replace(escape(F.col("role")), F.lit("\n"), F.lit(ROLE_BREAK)).alias("role"),
-        escape(F.col("text")).alias("text"),
-        (F.col("role") == trained_role).alias("trained"),
-    )
-    spans = "array<struct<start: long, end: long>>"
-    schema = f"part {type_of(segments, 'part')}, n_turns long, text string, loss_spans {spans}"
-    part = F.when(F.col("part.stretch").isNotNull(), F.array("part.stretch", "part.overflow")).alias("part")
-    return segments.mapInArrow(_assemble_parts, schema).select("part.conv_id", part, "n_turns", "text", "loss_spans")
+    short, long = (join_groups(rows, long_ones, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    long = long.withColumns({"turns": F.lit(1), "copy": F.monotonically_increasing_id()})
+    ranked = running_totals(long, ["conv_id"], [*in_order, F.col("copy")], ["turns"])
+    divided = formatted(ranked.withColumn("number", F.expr(f"(turns_so_far - 1) div {part_turns}")), whole=False)
+    return formatted(short.withColumn("number", F.lit(0)), whole=True).union(divided)
 
 
 def _assemble_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,37 +125,43 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     """Read the output of ``format_conversations`` back, to show that nothing was lost or smuggled in.
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` of role, line break, text and line break of each turn; ``loss_chars``
-    and ``loss_sha256`` of the unescaped text under the mask; ``formatted_chars``. A digest cannot be computed in
-    pieces, so the parts of a divided conversation stream through one task, which holds a batch of them at a time.
+    and ``loss_sha256`` of the unescaped text under the mask; ``formatted_chars``. All parts are parsed side by side.
+    Only a digest cannot be computed in pieces, so a divided conversation streams through one task for that.
     """
-    schema = StructType.fromDDL(
-        f"conv_id {type_of(formatted, 'conv_id')}, n_turns long, turns_sha256 string, "
-        "loss_chars long, loss_sha256 string, formatted_chars long"
+    turns = F.filter(F.split("text", re.escape(TURN_END)), lambda turn: turn.startswith(TURN_START))
+    contents = F.transform("turns", lambda turn: F.concat(F.substr(turn, F.lit(len(TURN_START) + 1)), F.lit("\n")))
+    spelled = _unescaped(F.replace(F.array_join(contents, ""), F.lit(ROLE_BREAK), F.lit("\n")))
+
+    def under_mask(data: Column) -> Column:
+        pieces = F.transform("loss_spans", lambda span: F.substring(data, span.start + 1, span.end - span.start))
+        return F.array_join(F.transform(pieces, lambda piece: _unescaped(piece.cast("string"))), "")
+
+    read = formatted.withColumns({"turns": turns, "loss": let(F.col("text").cast("binary"), under_mask)}).select(
+        "conv_id",
+        "part",
+        "whole",
+        F.size("turns").cast("long").alias("n_turns"),
+        spelled.cast("binary").alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.col("loss").cast("binary").alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
     )
-    arrow_schema = to_arrow_schema(schema)
-
-    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in batch.to_pylist())
-        audits = (_audit(*conversation) for conversation in groupby(parts, lambda part: part["conv_id"]))
-        while rows := list(islice(audits, 4096)):
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    divided = formatted.where("part is not null").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    ordered = formatted.where("part is null").union(divided)
-    return ordered.select("conv_id", "text", "loss_spans").mapInArrow(read_back, schema)
-
-
-def _audit(conv_id: object, parts: Iterator[dict]) -> dict:
-    turns, loss = hashlib.sha256(), hashlib.sha256()
-    counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars"], 0)
-    for part in parts:
-        counts["formatted_chars"] += len(part["text"])
-        for role, text in parse_turns(part["text"]):
-            counts["n_turns"] += 1
-            turns.update(f"{role}\n{text}\n".encode())
-        data = part["text"].encode()
-        for span in part["loss_spans"]:
-            text = unescape(data[span["start"] : span["end"]].decode())
-            counts["loss_chars"] += len(text)
-            loss.update(text.encode())
-    return {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **counts}
+    whole = read.where("whole").drop("part", "whole").withColumns({name: F.sha2(name, 256) for name in _DIGESTS})
+    divided = read.where("not whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.union(divided.mapInArrow(partial(_add_up_parts, to_arrow_schema(whole.schema)), whole.schema))
+
+
+def _unescaped(content: Column) -> Column:
+    return F.replace(content, F.lit("<\\"), F.lit("<"))
+
+
+def _add_up_parts(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (part for batch in batches for part in batch.to_pylist())
+    for conv_id, own in groupby(parts, lambda part: part["conv_id"]):
+        digests, counts = {name: hashlib.sha256() for name in _DIGESTS}, Counter()
+        for part in own:
+            counts.update({name: part[name] for name in _COUNTS})
+            for name, digest in digests.items():
+                digest.update(part[name])
+        row = {"conv_id": conv_id, **counts} | {name: digest.hexdigest() for name, digest in digests.items()}
+        yield pa.RecordBatch.from_pylist([row], schema)

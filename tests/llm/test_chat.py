@@ -7,7 +7,7 @@ from itertools import groupby
 from riskloom.llm.chat import audit_conversations, format_conversations, parse_turns
 from riskloom.sources.tables import read_table
 from tests.llm.corpus import assert_rows, table
-from tests.support import data_dir, tuples
+from tests.support import data_dir, physical_plan, tuples
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -70,5 +70,13 @@ def test_a_huge_conversation_is_formatted_in_bounded_parts(spark, many_ranges):
     assert_round_trip(formatted, rows)
 
 
+def test_parts_are_cut_by_rank_and_each_is_formatted_once(spark):
+    rows = [(size, 1_000 * turn, "user", "hi") for size in (512, 513) for turn in range(size)]
+    formatted = format_conversations(table(spark, rows, TURNS))
+    expected = [(512, 0, True, 512), (513, 0, False, 512), (513, 1, False, 1)]
+    assert tuples(formatted, "conv_id", "part", "whole", "n_turns") == expected
+    assert physical_plan(audit_conversations(formatted)).count("_assemble_parts") == 2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert audit_conversations(format_conversations(table(spark, [], TURNS))).isEmpty()
