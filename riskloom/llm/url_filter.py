@@ -5,6 +5,7 @@ stand for a site with all its subdomains.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -13,14 +14,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import offsets_of
+from riskloom.llm.batches import offsets_of, portions
+from riskloom.sources.scratch import scratch_table
 
 ALLOW, BLOCK = "allow", "block"
-MAX_AUTOMATON_BYTES = 64 << 20
+# Characters of rules in one automaton, and in all that are sent to the tasks for one pass over the pages.
+AUTOMATON_CHARS = 1 << 12
+PASS_CHARS = 1 << 23
 STATE_WORDS_AT_ONCE = 1 << 16
 
+_OUTCOME = "struct<rule: string, verdict: string>"
 _URL_PARTS = r"://([^/?#]*)([^?#]*)"
 _GLOB_TOKEN = re.compile(r"\\.|\*\*+|.", re.DOTALL)
+# The last two labels of the host, in a canonical URL or in a glob that spells them out and cannot skip past them.
+_URL_SITE = re.compile(r"[^/]*(\.[^./]*\.[^./]*)/")
+_GLOB_SITE = re.compile(r"(?:[^/*\\]|\*(?!\*))*(\.[^./*?\\]*\.[^./*?\\]*)/")
 
 # Words in host names that mark gambling, adult, pill, spam and advert-tracking sites.
 SUSPECT_HOSTS = (
@@ -76,8 +84,6 @@ class GlobAutomaton:
         not_slash = self.alphabet != ord("/")
 
         n_words = sum(1 + sum(token[0] != "*" for token in tokens) for tokens in patterns) // 64 + 1
-        if 16 * n_words * len(self.alphabet) > MAX_AUTOMATON_BYTES:
-            raise ValueError("These rules are too many to send to every task. Apply them in several steps.")
         self.advance, self.stay = np.zeros((2, len(self.alphabet), n_words), np.uint64)
         self.initial, self.accepting = np.zeros((2, n_words), np.uint64)
 
@@ -124,6 +130,38 @@ class GlobAutomaton:
         return states
 
 
+class GlobSet:
+    """Any number of globs, packed site by site into automata of bounded size, which are built when first needed.
+
+    A glob that names its site can match no URL of another. So a URL runs only through the automata with its own site's
+    globs and through those with the globs for any site, and a long block list costs little more than a short one.
+    """
+
+    def __init__(self, globs: Sequence[str]):
+        sites = [found[1] if (found := _GLOB_SITE.match(glob)) else "" for glob in globs]
+        by_site = sorted(range(len(globs)), key=sites.__getitem__)
+        cuts = portions(offsets_of([len(globs[number]) for number in by_site]), AUTOMATON_CHARS)
+        self.globs, self.packs = globs, [np.sort(by_site[first:last]) for first, last in cuts]
+        self.packs_of, self.automata = defaultdict(list), {}
+        for pack, numbers in enumerate(self.packs):
+            for site in {sites[number] for number in numbers}:
+                self.packs_of[site].append(pack)
+
+    def first_match(self, urls: Sequence[str]) -> np.ndarray:
+        """For each canonical URL the number of the first glob that matches it, or the number of globs."""
+        rows_of = defaultdict(list)
+        for row, found in enumerate(map(_URL_SITE.match, urls)):
+            for pack in self.packs_of.get(found and found[1], ()):
+                rows_of[pack].append(row)
+        first = np.full(len(urls), len(self.globs))
+        for pack, rows in (rows_of | dict.fromkeys(self.packs_of[""], np.arange(len(urls)))).items():
+            if pack not in self.automata:
+                self.automata[pack] = GlobAutomaton([self.globs[number] for number in self.packs[pack]])
+            matches = self.automata[pack].first_match([urls[row] for row in rows])
+            first[rows] = np.minimum(first[rows], np.append(self.packs[pack], len(self.globs))[matches])
+        return first
+
+
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to a slash, ``?`` or ``#``, with A to Z in lower case; else empty."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), _URL_PARTS, 1)
@@ -139,17 +177,28 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], *, default: str = ALLOW,
     """Add ``host``, ``path``, the name of the winning ``rule`` and the ``verdict`` to every row. Nothing is shuffled.
 
     Without a matching rule, ``rule`` is null and the verdict is ``default``. A null URL, or one without ``://``, has an
-    empty host and path. URLs of any length are read to the end. Columns that have one of the four names are replaced.
+    empty host and path. URLs of any length are read to the end, repeated rows get the same verdict, and an empty table
+    gives no rows. Columns that have one of the four names are replaced.
+
+    There may be any number of rules. Tasks receive them from the highest priority down, ``PASS_CHARS`` at a time, and
+    the pages are stored between such passes.
     """
     ranked = sorted(rules, key=lambda rule: -rule.priority)
-    automaton = GlobAutomaton([rule.glob for rule in ranked])
-    outcomes = [{"rule": None, "verdict": default}, *({"rule": rule.name, "verdict": rule.verdict} for rule in ranked)]
-    outcomes = pa.array(outcomes, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
+    parts = {"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))}
+    matched = pages.withColumns(parts | {"rule": F.lit(None).cast(_OUTCOME)})
+    for first, last in portions(offsets_of([len(rule.name + rule.glob) for rule in ranked]), PASS_CHARS):
+        outcome = _first_outcome(ranked[first:last], F.concat(F.lit("."), "host", "path"))
+        matched = (scratch_table(matched) if first else matched).withColumn("rule", F.coalesce("rule", outcome))
+    return matched.withColumns({"verdict": F.coalesce("rule.verdict", F.lit(default)), "rule": F.col("rule.rule")})
+
+
+def _first_outcome(rules: Sequence[Rule], canonical: Column) -> Column:
+    """Name and verdict of the first of ``rules`` that matches; null if none does."""
+    globs = GlobSet([rule.glob for rule in rules])
+    outcomes = pa.array([*({"rule": rule.name, "verdict": rule.verdict} for rule in rules), None])
 
-    @F.arrow_udf("rule string, verdict string")
-    def match_rules(canonical: pa.Array) -> pa.Array:
-        return outcomes.take(automaton.first_match(canonical.to_pylist()) + 1)
+    @F.arrow_udf(_OUTCOME)
+    def match_rules(urls: pa.Array) -> pa.Array:
+        return outcomes.take(globs.first_match(urls.to_pylist()))
 
-    parsed = pages.withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
-    matched = parsed.withColumn("rule", match_rules(F.concat(F.lit("."), "host", "path")))
-    return matched.withColumns({"verdict": F.col("rule.verdict"), "rule": F.col("rule.rule")})
+    return match_rules(canonical)

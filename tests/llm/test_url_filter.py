@@ -1,5 +1,7 @@
 """The addresses in these tests are made up."""
 
+from unittest import mock
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -57,9 +59,31 @@ def test_no_pages_and_no_rules(spark):
     assert tuples(judge_urls(table(spark, [(1, "http://a/")], PAGES), []), "rule", "verdict") == [(None, ALLOW)]
 
 
-def test_rules_that_cannot_be_applied_are_refused(monkeypatch):
+def test_an_unknown_verdict_is_refused():
     with pytest.raises(ValueError, match="verdict"):
         Rule("typo", "**", "deny")
-    monkeypatch.setattr(url_filter, "MAX_AUTOMATON_BYTES", 100)
-    with pytest.raises(ValueError, match="too many"):
-        GlobAutomaton(["abcdefgh"])
+
+
+@settings(deadline=None, max_examples=200)
+@given(
+    st.lists(st.lists(st.sampled_from([".a", ".b", ".a.b/", "/", "*", "**", "?", "\\."]), max_size=4).map("".join)),
+    st.lists(st.lists(st.sampled_from([".a", ".b", ".a.b/", "/", "."]), max_size=4).map("".join), max_size=30),
+)
+def test_packing_globs_by_site_changes_no_match(globs, urls):
+    expected = [next((no for no, glob in enumerate(globs) if glob_matches(glob, url)), len(globs)) for url in urls]
+    with mock.patch.object(url_filter, "AUTOMATON_CHARS", 8):
+        assert url_filter.GlobSet(globs).first_match(urls).tolist() == expected
+
+
+def test_the_longest_of_400_000_rules_wins_across_passes(spark):
+    rules = [site_rule(BLOCK, f"site{no}.org", "/") for no in range(400_000)]
+    rules += [site_rule(ALLOW, "www.site7.org", "/en/"), site_rule(ALLOW, "org", "/")]
+    cases = [
+        ("http://www.site7.org/en/a", "www.site7.org/en/", ALLOW),
+        ("http://www.site7.org/de/a", "site7.org/", BLOCK),
+        ("http://site399999.org/", "site399999.org/", BLOCK),
+        ("http://site400000.org/", "org/", ALLOW),
+        ("http://site7.com/", None, ALLOW),
+    ]
+    judged = judge_urls(table(spark, [(1, case[0]) for case in cases], PAGES), rules)
+    assert_rows(judged.select("url", "rule", "verdict"), cases)
