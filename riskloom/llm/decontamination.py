@@ -16,13 +16,14 @@ from itertools import chain, islice, pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import by_bytes, offsets_of
 from riskloom.llm.frames import for_python, row_key, text_of, type_of, unused_name
-from riskloom.sources.scratch import scratch_table
-from riskloom.sources.small_tables import lookup_table
+from riskloom.sources.scratch import scratch_table, workspace
+from riskloom.sources.small_tables import local_table, lookup_table
 
 WORD_BITS = 64
 HITS_AT_ONCE = 1 << 14
@@ -34,16 +35,14 @@ ALPHABET = 128
 class MatchParams:
     """An item of ``n`` characters matches with up to ``floor(error_rate * n)`` edits.
 
-    Items below ``min_chars`` turn up in innocent text by chance and are not searched. The benchmark is broadcast
-    in blocks of about ``block_chars``, with one pass over the documents for each.
+    The benchmark is broadcast one block of about ``block_chars`` at a time, with a pass over the documents for each.
     """
 
     error_rate: float = 0.1
-    min_chars: int = 20
     block_chars: int = 2_000_000
 
     def __post_init__(self) -> None:
-        if not 0 <= self.error_rate < 1 or min(self.min_chars, self.block_chars) < 1:
+        if not 0 <= self.error_rate < 1 or self.block_chars < 1:
             raise ValueError(f"Impossible parameters: {self}")
 
 
@@ -149,30 +148,31 @@ class ItemMatcher:
 
 
 def _item_blocks(items: DataFrame, params: MatchParams) -> Iterator[pa.Table]:
-    """The distinct ``item_id, text`` that are long enough, normalized, a block of bounded size at a time."""
+    """The distinct ``item_id, text`` that are not empty, normalized, a block of bounded size at a time."""
     items = items.distinct()
     n_blocks = math.ceil((items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) / params.block_chars)
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number).toArrow()
         texts = [normalize(text) for text in block["text"].to_pylist()]
-        searched = [len(text) >= params.min_chars for text in texts]
+        searched = list(map(bool, texts))
         if any(searched):
             yield pa.table({"item_id": block["item_id"], "text": texts}).filter(searched)
 
 
-def _search_block(texts: DataFrame, block: pa.Table, error_rate: float, schema: str) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(block)
-
+def _search_block(texts: DataFrame, shared: Broadcast, error_rate: float, schema: str) -> DataFrame:
     def match_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher, item_ids = None, shared.value["item_id"].combine_chunks()
         for batch in by_bytes(batches, "text", 1 << 21):
             matcher = matcher or ItemMatcher(shared.value["text"].to_pylist(), error_rate)
             if found := matcher.search([normalize(text) for text in batch["text"].to_pylist()]):
                 rows, items = np.array(list(found)).T
-                distances = pa.array(found.values(), pa.int32())
-                yield pa.record_batch(
-                    {"key": batch["key"].take(rows), "item_id": item_ids.take(items), "distance": distances}
-                )
+                columns = {
+                    "key": batch["key"].take(rows),
+                    "item_id": item_ids.take(items),
+                    "distance": pa.array(found.values(), pa.int32()),
+                    "item_chars": pa.array([len(matcher.items[item]) for item in items], pa.int32()),
+                }
+                yield pa.record_batch(columns)
 
     return texts.mapInArrow(match_items, schema)
 
@@ -180,16 +180,21 @@ def _search_block(texts: DataFrame, block: pa.Table, error_rate: float, schema:
 def _matches(
     docs: DataFrame, benchmark: DataFrame, params: MatchParams, id_col: str, text_col: str
 ) -> DataFrame:
-    """``key, item_id, distance``, stored, once for every text and item that match."""
+    """``key, item_id, distance, item_chars``, stored, once for every text and item that match."""
     texts = for_python(docs.select(row_key(id_col, text_col).alias("key"), text_of(text_col).alias("text")))
-    schema = f"key {type_of(texts, 'key')}, item_id {type_of(benchmark, 'item_id')}, distance int"
-    blocks = _item_blocks(benchmark.select("item_id", text_of("text").alias("text")), params)
-    found = [_search_block(texts, block, params.error_rate, schema) for block in blocks]
-    if not found:
-        return docs.sparkSession.createDataFrame([], schema)
-    return scratch_table(
-        reduce(DataFrame.union, found).groupBy("key", "item_id").agg(F.min("distance").alias("distance"))
-    )
+    schema = f"key {type_of(texts, 'key')}, item_id {type_of(benchmark, 'item_id')}, distance int, item_chars int"
+    spark = docs.sparkSession
+    with workspace(spark) as work:
+        found = local_table(spark, [], schema)
+        for block in _item_blocks(benchmark.select("item_id", text_of("text").alias("text")), params):
+            shared = spark.sparkContext.broadcast(block)
+            found = found.union(work.store(_search_block(texts, shared, params.error_rate, schema)))
+            shared.destroy()
+        return scratch_table(found.groupBy("key", "item_id").agg(*_strongest()))
+
+
+def _strongest() -> list[Column]:
+    return [F.min("distance").alias("distance"), F.max("item_chars").alias("item_chars")]
 
 
 def benchmark_matches(
@@ -200,13 +205,15 @@ def benchmark_matches(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The document's id, ``item_id`` and least ``distance`` for each item of ``item_id, text`` that a document holds.
+    """The document's id, ``item_id``, least ``distance`` and ``item_chars`` for each item that a document holds.
 
+    Items of every length are searched. A very short one turns up in innocent text too, which ``item_chars`` shows.
     Case and the amount of white space do not matter, and a match may lie anywhere in a text of any length. Null and
     empty texts match nothing, on either side. Repeated rows count once, ids may be null, and other columns are ignored.
+    An empty table on either side gives no matches.
     """
     return _matches(docs, benchmark, params, id_col, text_col).select(
-        F.col("key.id").alias(id_col), "item_id", "distance"
+        F.col("key.id").alias(id_col), "item_id", "distance", "item_chars"
     )
 
 
@@ -220,10 +227,10 @@ def flag_contamination(
 ) -> DataFrame:
     """``benchmark_matches`` summed up for every row of ``docs``: its id, ``contaminated``, ``n_items``, ``distance``.
 
-    The distance is that of the closest item, and null for a clean document.
+    The distance is that of the closest item, and ``item_chars`` the length of the longest. A clean row has nulls.
     """
     found = _matches(docs, benchmark, params, id_col, text_col)
-    found = found.groupBy("key").agg(F.count("*").alias("n_items"), F.min("distance").alias("distance"))
+    found = found.groupBy("key").agg(F.count("*").alias("n_items"), *_strongest())
     return (
         docs.select(row_key(id_col, text_col).alias("key"))
         .join(found, "key", "left")
@@ -232,6 +239,7 @@ def flag_contamination(
             F.col("n_items").isNotNull().alias("contaminated"),
             F.zeroifnull("n_items").alias("n_items"),
             "distance",
+            "item_chars",
         )
     )
 
@@ -244,7 +252,10 @@ def drop_contaminated(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that have no ``benchmark_matches``."""
+    """The rows of ``docs``, with all their columns, that have no ``benchmark_matches``.
+
+    Null and empty texts stay, repeated rows share their fate, and an empty benchmark drops nothing.
+    """
     key = unused_name(docs, "key")
     found = _matches(docs, benchmark, params, id_col, text_col).select(F.col("key").alias(key))
     return docs.join(lookup_table(found), row_key(id_col, text_col) == F.col(key), "left_anti")

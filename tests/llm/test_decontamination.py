@@ -78,14 +78,32 @@ def test_odd_rows_in_several_blocks(spark):
     docs = table(spark, rows)
     items = table(spark, [(1, QUESTION), (1, QUESTION), (2, None), (3, ""), (4, "yes"), (None, "z" * 40)], ITEMS)
     matches = benchmark_matches(docs, items, MatchParams(block_chars=40))
-    assert_rows(matches, [(2, 1, 0), (3, 1, 0), (4, 1, 5), (8, None, 0), (None, 1, 0)])
+    quoting = [(doc_id, 1, edits, len(QUESTION)) for doc_id, edits in [(2, 0), (3, 0), (4, 5), (None, 0)]]
+    assert_rows(matches, [*quoting, (7, 4, 0, 3), (8, None, 0, 40)])
     flags = flag_contamination(docs, items).select("doc_id", "contaminated")
-    assert_rows(flags, [(doc_id, doc_id in (2, 3, 4, 8, None)) for doc_id, _ in rows])
+    assert_rows(flags, [(doc_id, doc_id in (2, 3, 4, 7, 8, None)) for doc_id, _ in rows])
 
     kept = drop_contaminated(docs, items)
-    assert (kept.columns, tuples(kept, "doc_id")) == (docs.columns, [(0,), (1,), (5,), (6,), (7,)])
+    assert (kept.columns, tuples(kept, "doc_id")) == (docs.columns, [(0,), (1,), (5,), (6,)])
 
 
 def test_empty_tables(spark):
     assert flag_contamination(table(spark, []), table(spark, [(1, QUESTION)], ITEMS)).isEmpty()
-    assert tuples(flag_contamination(table(spark, [(1, QUESTION)]), table(spark, [], ITEMS))) == [(1, False, 0, None)]
+    clean = flag_contamination(table(spark, [(1, QUESTION)]), table(spark, [], ITEMS))
+    assert tuples(clean) == [(1, False, 0, None, None)]
+
+
+def test_counts_and_distances_of_edited_items_of_any_length_equal_brute_force(spark):
+    chance = random.Random(5)
+    items = [normalize(prose(chance, 30)[:length]) for length in (1, 5, 10, 19, 20, 21, 40, 70)]
+
+    def edited(item: str) -> str:
+        return "".join(chance.choice(["", "#", letter + "#"]) if chance.random() < 0.08 else letter for letter in item)
+
+    texts = [normalize(" ".join(map(edited, chance.sample(items, no % 3)))) for no in range(90)]
+    expected = []
+    for no, text in enumerate(texts):
+        held = {item: edits for item in items if (edits := least_edit_distance(item, text)) <= len(item) // 10}
+        closest, longest = min(held.values(), default=None), max(map(len, held), default=None)
+        expected.append((no, bool(held), len(held), closest, longest))
+    assert_rows(flag_contamination(table(spark, enumerate(texts)), table(spark, enumerate(items), ITEMS)), expected)
