@@ -16,6 +16,7 @@ from riskloom.sources.scratch import Workspace, scratch_table, workspace
 REPEAT_WINDOW = 8
 # The common words of a language are its most frequent short ones: articles, prepositions and the like.
 MAX_COMMON_WORD_CHARS = 4
+MEDIAN_STEPS = 2_000
 
 # Character classes besides the blank and "any other". Each is counted in what the earlier ones leave over.
 CHARACTER_CLASSES = {
@@ -152,12 +153,13 @@ def judge_quality(
     marks a text that is too short or too repetitive. Any other is ``kept``, unless ``char_distance`` or
     ``word_distance`` is beyond its limit.
 
-    The references are the summed histograms of the ``trusted`` texts, by default of ``docs`` themselves. They are
-    taken twice, the second time without the texts that the first reference rejects, so that junk does not shape them.
+    The references come from the ``trusted`` texts, by default from ``docs`` themselves. Each is the sum of that half of
+    the histograms which lie nearest to the language's median share in every bin. So it is never empty, and junk does
+    not shape it while most of the texts are sound.
 
     Null is an empty text, which fails, and also a language of its own. A distance is null, and not held against a
     text, if the text is empty or its language has no reference. Equally frequent common words follow the alphabet.
-    Rows are judged one by one, however long or often repeated. Other columns are ignored.
+    Rows are judged one by one, however long or often repeated. Other columns are ignored. No rows in give none out.
     """
 
     def texts_of(table: DataFrame, row_id: Column) -> DataFrame:
@@ -170,8 +172,7 @@ def judge_quality(
         common = broadcast_if_small(work.store(_common_words(models, rules)))
         measured = work.store(_measure(texts, common, rules))
         models = (measured if trusted is None else work.store(_measure(models, common, rules))).where("not base_failed")
-        typical = _judge(models, _references(models, work), rules).where("kept")
-        judged = _judge(measured, _references(typical, work), rules)
+        judged = _judge(measured, _references(_typical_half(models, rules, work), work), rules)
         counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
         verdicts = ["base_failed", "kept", "char_distance", "word_distance"]
         return scratch_table(judged.select(F.col("id").alias(id_col), *counts, *verdicts))
@@ -211,11 +212,32 @@ def _measure(texts: DataFrame, common: DataFrame, rules: QualityRules) -> DataFr
     return measured.withColumn("base_failed", (n_words < rules.min_words) | too_repetitive)
 
 
-def _references(measured: DataFrame, work: Workspace) -> DataFrame:
-    """Per language, ``char_reference`` and ``word_reference``: the sums of the histograms."""
+def _typical_half(measured: DataFrame, rules: QualityRules, work: Workspace) -> DataFrame:
+    """The histograms that are no further from the medians of their language than half of them are.
+
+    Shares and distances are rounded first, so that an exact median holds a bounded number of distinct values.
+    """
+
+    def shares(counts: str) -> Column:
+        return let(_total(F.col(counts)), lambda n: F.transform(counts, lambda own: _on_grid(F.try_divide(own, n))))
+
+    histograms = ["char_counts", "word_counts"]
+    medians = _references(measured.withColumns({name: shares(name) for name in histograms}), work, F.median)
+    distance = _on_grid(F.zeroifnull("char_distance") + F.zeroifnull("word_distance")).alias("distance")
+    placed = work.store(_judge(measured, medians, rules).select("language", *histograms, distance))
+    middle = work.store(placed.groupBy("language").agg(F.median("distance").alias("middle")))
+    return placed.join(broadcast_if_small(middle), "language").where("distance <= middle")
+
+
+def _on_grid(value: Column) -> Column:
+    return F.rint(MEDIAN_STEPS * value)
+
+
+def _references(measured: DataFrame, work: Workspace, combine: Callable[[str], Column] = F.sum) -> DataFrame:
+    """Per language, ``char_reference`` and ``word_reference``: the histograms combined bin by bin."""
     n_classes = len(CHARACTER_CLASSES) + 2
     both = F.concat("char_counts", F.coalesce("word_counts", F.array()))
-    sums = measured.select("language", F.posexplode(both)).groupBy("language", "pos").agg(F.sum("col").alias("n"))
+    sums = measured.select("language", F.posexplode(both)).groupBy("language", "pos").agg(combine("col").alias("n"))
     sums = sums.groupBy("language").agg(F.sort_array(F.collect_list(F.struct("pos", "n")))["n"].alias("sums"))
     chars, words = F.slice("sums", 1, n_classes), F.slice("sums", n_classes + 1, F.size("sums"))
     references = sums.select("language", chars.alias("char_reference"), words.alias("word_reference"))

@@ -2,8 +2,11 @@
 
 import hashlib
 import re
+import unicodedata
 from collections import Counter, defaultdict
-from itertools import combinations, groupby
+from itertools import combinations, compress, groupby
+
+import numpy as np
 
 
 def words(text: str | None) -> list[str]:
@@ -186,3 +189,41 @@ def merkle_fold(digest: str, proof: list[tuple]) -> str:
     for slot, siblings in proof:
         digest = sha256(*siblings[:slot], digest, *siblings[slot:])
     return digest
+
+
+def character_histogram(text: str) -> list[int]:
+    """Blanks, small letters, other letters, breaks, stops, symbols, exclamations, digits and the rest."""
+
+    def place(letter: str) -> int:
+        kind = unicodedata.category(letter)
+        letters = [kind in ("Ll", "Lo", "Lm") or kind[0] == "M", kind[0] == "L"]
+        signs = [letter in own for own in ("\t\n\v\f\r", ".,;:", "#*$%&|<>", "!?")]
+        return [letter == " ", *letters, *signs, kind[0] == "N", True].index(True)
+
+    uses = Counter(text)
+    return [sum(n for letter, n in uses.items() if place(letter) == number) for number in range(9)]
+
+
+def js_distance(counts, other_counts) -> float:
+    p, q = (np.divide(own, np.sum(own)) for own in (counts, other_counts))
+    return abs(sum(a * np.log2(2 * a / (a + b)) for a, b in zip([*p, *q], [*q, *p], strict=True) if a) / 2) ** 0.5
+
+
+def quality_verdicts(texts: list[str]) -> list[tuple[bool, float, float]]:
+    """Whether each non-empty text of one language is kept, and its two distances, under the default rules."""
+    uses = Counter(word for text in texts for word in words(text) if len(word) <= 4)
+    common = sorted(uses, key=lambda word: (-uses[word], word.encode()))[:16]
+    listed = [[*map(own.count, common), sum(word not in common for word in own)] for own in map(words, texts)]
+    histograms = list(zip(map(character_histogram, texts), listed, strict=True))
+    passes = [n_words >= 20 and 100 * repeats <= 30 * n_words for n_words, *_, repeats in map(quality_counts, texts)]
+    models = list(compress(histograms, passes))
+    medians = [np.median([np.rint(2000 * np.divide(h, sum(h))) for h in kind], 0) for kind in zip(*models, strict=True)]
+    apart = np.rint([2000 * sum(map(js_distance, own, medians)) for own in models])
+    references = [np.sum(kind, 0) for kind in zip(*compress(models, apart <= np.median(apart)), strict=True)]
+    verdicts = []
+    for own, sound in zip(histograms, passes, strict=True):
+        distances = list(map(js_distance, own, references))
+        for counts, distance, least, limit in zip(own, distances, (100, 40), (0.17, 0.2), strict=True):
+            sound &= sum(counts) < least or distance**2 <= limit**2 + (len(counts) - 1) / (4 * np.log(2) * sum(counts))
+        verdicts.append((bool(sound), *distances))
+    return verdicts
