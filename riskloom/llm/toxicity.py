@@ -2,8 +2,8 @@
 
 Labels may be given for single sentences or for whole documents. Every sentence of a clean text is clean. In a toxic
 text most sentences are harmless, so only those that hold a cue word are labelled toxic. Cue words are learned: they
-are the words that best explain why their texts were marked. They are also the first Nyström landmarks, joined by the
-harmless words that resemble them most.
+are the words that best explain why their texts were marked. Every cue of the training sentences is a Nyström landmark,
+so the machine covers all the insults that it was shown. The harmless words that resemble them most are landmarks too.
 """
 
 import random
@@ -26,12 +26,15 @@ from riskloom.sources.small_tables import lookup_table
 BATCH_BYTES = 1 << 22
 MAX_WORD_CHARS = 48
 MAX_SENTENCE_WORDS = 32
-CUES_PER_TEXT = 3
+# A word is no cue for a text that another word explains this many times better.
+OUTSHONE_BY = 3
 STEM_CHARS = 4
 # The log-likelihood ratio from which a word's bias towards toxic texts is not put down to chance.
 CUE_EVIDENCE = 7.5
 DISGUISE_COST = 0.1
 EVIDENCE = ["peak", "hits", "density"]
+# Digits and signs that stand in for letters inside a disguised word.
+STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
 
 @dataclass(frozen=True)
@@ -40,24 +43,36 @@ class ToxicityParams:
 
     The fit sees about ``max_texts`` labelled texts of each class, chosen by a hash of the text. From these it takes
     up to ``max_sentences`` toxic sentences, as many clean ones, and as many harmless words that look like insults.
+    The closest ``n_look_alikes`` of those join the insults as landmarks.
     """
 
     max_texts: int = 8_000
     max_sentences: int = 6_000
-    n_landmarks: int = 256
+    n_look_alikes: int = 128
     cost: float = 10.0
     seed: int = 42
 
 
+def _letters_of(written: pa.Array) -> pa.Array:
+    """Lower-case words without signs, except that ``STAND_INS`` before or among letters are read as letters."""
+    lower = pc.utf8_lower(written)
+    is_disguised = pc.match_substring_regex(lower, rf"[{''.join(STAND_INS)}]\pL")
+    read = pc.replace_substring_regex(lower.filter(is_disguised), r"[^\pL\pN]+$", "")
+    for stand_in, letter in STAND_INS.items():
+        read = pc.replace_substring(read, stand_in, letter)
+    return pc.replace_substring_regex(pc.replace_with_mask(lower, is_disguised, read), r"\PL+", "")
+
+
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
     """The lower-case letters of each word, whether it ends a sentence, and the offsets of each text's words."""
     tokens = pc.utf8_split_whitespace(texts)
     written = pc.dictionary_encode(tokens.flatten())
     if pc.any(pc.greater(pc.utf8_length(written.dictionary), MAX_WORD_CHARS)).as_py():
-        return _words(pc.replace_substring_regex(texts, rf"(\S{{{MAX_WORD_CHARS}}})", r"\1 "))
+        divided = pc.utf8_rtrim(pc.replace_substring_regex(written.dictionary, f"(.{{{MAX_WORD_CHARS}}})", r"\1 "), " ")
+        return _words(pc.binary_join(pa.ListArray.from_arrays(tokens.offsets, divided.take(written.indices)), " "))
     spellings = written.indices.to_numpy()
     closing = pc.match_substring_regex(written.dictionary, "[.!?]$").to_numpy(zero_copy_only=False)
-    plain = pc.dictionary_encode(pc.replace_substring_regex(pc.utf8_lower(written.dictionary), r"\PL+", ""))
+    plain = pc.dictionary_encode(_letters_of(written.dictionary))
     vocabulary, numbers = plain.dictionary, plain.indices.to_numpy()[spellings]
     offsets = tokens.offsets.to_numpy()
 
@@ -87,8 +102,8 @@ def _subdivided(offsets: np.ndarray, size: int) -> np.ndarray:
 def split_sentences(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
     """All sentences as lists of words, and the offsets of each text's sentences, of which it has one at least.
 
-    Signs and digits inside words are dropped, and so is a word that repeats the one before it. Overlong words and
-    sentences are divided, never shortened.
+    Signs inside words that stand for no letter are dropped, and so is a word that repeats the one before it. Overlong
+    words and sentences are divided, never shortened.
     """
     words, closing, offsets = _words(texts)
     opening = np.append(False, closing)
@@ -134,12 +149,18 @@ class ToxicityModel:
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, *, text_col: str = "text", score_col: str = "score"
 ) -> DataFrame:
-    """Every row of ``docs`` with its score in ``score_col``, which replaces a column of that name."""
+    """Every row of ``docs`` with its score in ``score_col``, which replaces a column of that name.
+
+    A score depends on the row's own text alone, of any length. Null is an empty text. No rows in give no rows out.
+    """
     return for_python(docs).withColumn(score_col, model.score(text_col))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, *, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose score is below ``threshold``."""
+    """The rows of ``docs``, with all their columns, whose score is below ``threshold``.
+
+    Null and empty texts score as harmless, repeated rows share their fate, and an empty table gives no rows.
+    """
     return for_python(docs).where(model.score(text_col) < threshold)
 
 
@@ -154,23 +175,24 @@ def fit_toxicity(
     rows = labelled.where(F.col(label_col).cast("int").isin(0, 1))
     rows = rows.select(text_of(text_col).alias("text"), F.col(label_col).cast("boolean").alias("toxic"))
     with workspace(labelled.sparkSession) as work:
-        sample = _sample(rows, params, work)
+        sizes = dict(rows.groupBy("toxic").count().collect())
+        stands_for = [max(sizes.get(toxic, 0) / params.max_texts, 1.0) for toxic in (False, True)]
+        sample = _sample(rows, stands_for, params.seed, work)
         sentences = work.store(_sentences(sample))
         usage = work.store(_usage(sentences))
         prior = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-        cues = [] if prior in (None, 0, 1) else _cue_words(sentences, work.store(_biased(usage, prior)), params)
-        machine = _fit_sentences(sentences, usage, cues, params)
+        biased = _biased(usage.limit(0), 0.5) if prior in (None, 0, 1) else _biased(usage, prior)
+        machine = _fit_sentences(sentences, usage, work.store(_cue_words(sentences, work.store(biased))), params)
         judged = sample.select("toxic", _evidence(machine, F.col("text")).alias("evidence"))
-        intercept, *slopes = _calibrate(judged.select("toxic", "evidence.*").toArrow())
+        intercept, *slopes = _calibrate(judged.select("toxic", "evidence.*").toArrow(), stands_for)
     return ToxicityModel(machine, intercept, tuple(slopes))
 
 
-def _sample(rows: DataFrame, params: ToxicityParams, work: Workspace) -> DataFrame:
-    """About ``max_texts`` distinct texts of each class, with a ``digest``."""
-    sizes = dict(rows.groupBy("toxic").count().collect())
-    size = F.when(F.col("toxic"), sizes.get(True, 0)).otherwise(sizes.get(False, 0))
-    hashed = rows.withColumn("digest", F.xxhash64(F.lit(params.seed), "text"))
-    drawn = hashed.where(F.pmod("digest", 1 << 40) / (1 << 40) * size < params.max_texts)
+def _sample(rows: DataFrame, stands_for: list[float], seed: int, work: Workspace) -> DataFrame:
+    """One in so many distinct texts of the clean and of the toxic class, with a ``digest``."""
+    one_in = F.when(F.col("toxic"), stands_for[True]).otherwise(stands_for[False])
+    hashed = rows.withColumn("digest", F.xxhash64(F.lit(seed), "text"))
+    drawn = hashed.where(F.pmod("digest", 1 << 40) / (1 << 40) * one_in < 1)
     return work.store(drawn.distinct().repartition(min(task_count(rows), 64)))
 
 
@@ -208,25 +230,33 @@ def _biased(usage: DataFrame, prior: float) -> DataFrame:
     return biased.select("form", (F.col("n_texts") * divergence).alias("evidence"))
 
 
-def _cue_words(sentences: DataFrame, biased: DataFrame, params: ToxicityParams) -> list[str]:
-    """Each toxic text votes for its few words with the strongest bias towards toxic texts.
+def _cue_words(sentences: DataFrame, biased: DataFrame) -> DataFrame:
+    """Each ``word`` whose bias towards toxic texts is not outshone by another word's in at least one of them.
 
-    Voting keeps out the many words that a toxic text merely shares with its near copies.
+    That keeps out the many words that a toxic text merely shares with its near copies.
     """
     needed = min(CUE_EVIDENCE, 0.7 * (biased.agg(F.max("evidence")).first()[0] or 0))
     significant = lookup_table(biased.where(F.col("evidence") >= needed))
-    ballots = _forms(sentences.where("toxic")).join(significant, "form").distinct()
-    ballots = ballots.groupBy("digest", "word").agg(F.sum("evidence").alias("evidence"))
-    strongest_first = Window.partitionBy("digest").orderBy(F.desc("evidence"), "word")
-    is_strong = CUES_PER_TEXT * F.col("evidence") >= F.first("evidence").over(strongest_first)
-    votes = ballots.withColumn("counts", is_strong & (F.row_number().over(strongest_first) <= CUES_PER_TEXT))
-    ranked = votes.where("counts").groupBy("word").count().orderBy(F.desc("count"), "word")
-    return [row.word for row in ranked.take(params.n_landmarks)]
-
-
-def _fit_sentences(sentences: DataFrame, usage: DataFrame, cues: list[str], params: ToxicityParams) -> KernelMachine:
-    """Choose the training sentences and the landmarks, and fit the machine."""
-    insults = Landmarks(cues[: params.n_landmarks // 2])
+    held = _forms(sentences.where("toxic")).join(significant, "form").distinct()
+    held = held.groupBy("digest", "word").agg(F.sum("evidence").alias("evidence"))
+    held = held.withColumn("strongest", F.max("evidence").over(Window.partitionBy("digest")))
+    return held.where(OUTSHONE_BY * F.col("evidence") >= F.col("strongest")).select("word").distinct()
+
+
+def _toxic_sentences(sentences: DataFrame, cues: DataFrame, params: ToxicityParams) -> tuple[pa.ListArray, list[str]]:
+    """The toxic training sentences and their cues. They are drawn for each cue in turn, to cover rare ones too."""
+    uses = sentences.where("toxic").select("words", F.explode(F.array_distinct("words")).alias("word"))
+    lot = F.xxhash64(F.lit(params.seed), "words")
+    turn = F.row_number().over(Window.partitionBy("word").orderBy(lot))
+    drawn = uses.join(lookup_table(cues), "word").withColumn("turn", turn).orderBy("turn", lot, "word")
+    chosen = drawn.limit(params.max_sentences).toArrow()
+    return chosen["words"].combine_chunks().cast(pa.list_(pa.string())), sorted(chosen["word"].unique().to_pylist())
+
+
+def _fit_sentences(sentences: DataFrame, usage: DataFrame, known: DataFrame, params: ToxicityParams) -> KernelMachine:
+    """Choose the training sentences and the landmarks from the ``known`` cue words, and fit the machine."""
+    toxic, cues = _toxic_sentences(sentences, known, params)
+    insults = Landmarks(cues)
     if not cues:
         return KernelMachine(insults, np.zeros(0, np.float32), -1.0)
 
@@ -238,10 +268,10 @@ def _fit_sentences(sentences: DataFrame, usage: DataFrame, cues: list[str], para
         ordered = rows.orderBy(*order, F.xxhash64(F.lit(params.seed), "words")).limit(params.max_sentences)
         return ordered.toArrow()["words"].combine_chunks().cast(pa.list_(pa.string()))
 
-    toxic = first(sentences.where("toxic").where(F.exists("words", lambda word: word.isin(cues))))
-    harmless = usage.where("n_texts >= 2 * n_toxic").where(~F.col("form").endswith("-") & ~F.col("form").isin(cues))
+    harmless = usage.where("n_texts >= 2 * n_toxic").where(~F.col("form").endswith("-"))
+    harmless = harmless.join(lookup_table(known), F.col("form") == F.col("word"), "left_anti")
     look_alikes = first(harmless.select(F.array("form").alias("words"), nearness("form").alias("near")), F.desc("near"))
-    landmarks = Landmarks((insults.words + look_alikes.flatten().to_pylist())[: params.n_landmarks])
+    landmarks = Landmarks(cues + look_alikes[: params.n_look_alikes].flatten().to_pylist())
 
     examples = [toxic, _disguised(toxic, cues, params.seed), look_alikes, first(sentences.where("not toxic"))]
     sizes = [len(own) for own in examples]
@@ -261,8 +291,11 @@ def _disguised(sentences: pa.ListArray, cues: list[str], seed: int) -> pa.ListAr
     return pa.array(changed, sentences.type)
 
 
-def _calibrate(judged: pa.Table) -> list[float]:
-    """Platt's scaling: a logistic fit of the labels, softened by the size of their class, on the evidence."""
+def _calibrate(judged: pa.Table, stands_for: list[float]) -> list[float]:
+    """Platt's scaling: a logistic fit of the labels, softened by the size of their class, on the evidence.
+
+    Each text weighs as many as it ``stands_for``, so a score means the same however thinly its class was sampled.
+    """
     judged = judged.sort_by([(name, "ascending") for name in judged.column_names])
     toxic = judged["toxic"].to_numpy()
     n_toxic, n_clean = toxic.sum(), (~toxic).sum()
@@ -271,8 +304,9 @@ def _calibrate(judged: pa.Table) -> list[float]:
         return [float(np.log((n_toxic + 1) / (n_clean + 1))), *[0.0] * len(EVIDENCE)]
     targets = np.where(toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
     weights, ridge = np.zeros(design.shape[1]), np.diag([1e-6] + [0.1] * len(EVIDENCE))
+    weighted = design.T * np.take(stands_for, toxic)
     for _ in range(100):
         fitted = 1 / (1 + np.exp(-design @ weights))
-        curvature = design.T @ (design * (fitted * (1 - fitted))[:, None]) + ridge
-        weights -= 0.5 * np.linalg.solve(curvature, design.T @ (fitted - targets) + ridge @ weights)
+        curvature = weighted @ (design * (fitted * (1 - fitted))[:, None]) + ridge
+        weights -= 0.5 * np.linalg.solve(curvature, weighted @ (fitted - targets) + ridge @ weights)
     return weights.tolist()

@@ -15,7 +15,7 @@ from riskloom.llm import queries
 from riskloom.llm.string_kernel import DECAY, MAX_SKIPPED, Landmarks, fit_machine
 from riskloom.llm.toxicity import ToxicityParams, drop_toxic, fit_toxicity, score_toxicity, split_sentences
 from riskloom.sources.tables import read_table
-from tests.llm.corpus import labelled_texts, prose, table
+from tests.llm.corpus import labelled_texts, prose, table, with_words
 from tests.support import data_dir, pairwise_auc, tuples
 
 LABELLED = "text string, toxic int"
@@ -54,7 +54,7 @@ def test_with_every_word_a_landmark_the_machine_solves_the_exact_problem():
 
 def test_sentences_are_lists_of_plain_words():
     sentences, offsets = split_sentences(pa.array(["You I.D.1OT! b a d one", "", "x" * 60, "go on " * 17 + "ON"]))
-    expected = [["you", "idot"], ["bad", "a", "d", "one"], [""], ["x" * 48, "x" * 12], ["go", "on"] * 16]
+    expected = [["you", "idiot"], ["bad", "a", "d", "one"], [""], ["x" * 48, "x" * 12], ["go", "on"] * 16]
     expected.append(["go", "on", ""])
     assert (sentences.to_pylist(), offsets.tolist()) == (expected, [0, 2, 3, 4, 6])
 
@@ -69,7 +69,8 @@ def model(spark):
 def test_disguised_insults_are_caught_and_clean_texts_left_alone(spark, model):
     chance = random.Random(2)
     disguised = [
-        "idiot moron", "i.d.i.o.t M*O*R*O*N", "i d i o t so m o r o n", "worthxless pathettic", "idioot morron"
+        *("idiot moron", "i.d.i.o.t M*O*R*O*N", "i d i o t so m o r o n", "1d10t m0r0n"),
+        *("worthxless pathettic", "idioot morron"),
     ]
     toxic = [f"{prose(chance, 12)} {insults} {prose(chance, 12)}" for insults in disguised]
     clean = [None, "", " ", "q" * 100_000, prose(chance, 50_000), *[prose(chance, 40) for _ in range(50)]]
@@ -87,6 +88,40 @@ def test_insults_at_the_end_of_a_long_text_count(spark, model):
     assert score_toxicity(table(spark, [(1, text)]), model).first().score > 0.7
 
 
+def test_scores_equal_plain_python_whatever_else_is_in_the_batch(spark, model):
+    machine = model.machine
+
+    def score(sentences: list[list[str]]) -> float:
+        terms = list(zip(machine.landmarks.words, machine.coefficients, strict=True))
+        margins = [machine.bias + sum(c * kernel(word, mark) for word in own for mark, c in terms) for own in sentences]
+        hits, n_words = sum(np.clip(np.add(margins, 0.5), 0, 3) / 1.5), max(sum(map(len, sentences)), 20)
+        evidence = np.clip(max(margins), -1, 1), np.log1p(hits), np.log1p(100 * hits / n_words)
+        return 1 / (1 + np.exp(-model.intercept - np.dot(model.slopes, evidence)))
+
+    joined = ["bafigo", "dekale"] * 3 + ["a", "worthless"]
+    cases = {"\xa0".join(joined): [joined], "Nice day. You idiom!": [["nice", "day"], ["you", "idiom"]]}
+    alone, beside_a_long_word = (
+        dict(tuples(score_toxicity(table(spark, enumerate(texts)).coalesce(1), model), "text", "score"))
+        for texts in (cases, [*cases, "x" * 49])
+    )
+    assert alone == pytest.approx({text: score(sentences) for text, sentences in cases.items()}, rel=0.01)
+    assert alone.items() <= beside_a_long_word.items()
+
+
+def test_six_hundred_unrelated_insults_are_all_learned(spark):
+    chance = random.Random(4)
+    insults = ["".join(chance.choices("bcdfghjklmpqrstvwxyzaeiou", k=8)) for _ in range(600)]
+
+    def texts(words: list[str]) -> list[tuple[str, int]]:
+        toxic = [(with_words(chance, prose(chance, 12), [word]), 1) for word in words]
+        return toxic + [(prose(chance, 12), 0) for _ in words]
+
+    fitted = fit_toxicity(table(spark, texts(insults * 13), LABELLED))
+    scored = score_toxicity(table(spark, texts(insults), LABELLED), fitted)
+    caught = dict(tuples(scored.groupBy("toxic").agg(F.avg((F.col("score") >= 0.7).cast("int")))))
+    assert caught[1] > 0.97 and caught[0] < 0.01
+
+
 def test_empty_tables_and_a_missing_class(spark, model):
     assert score_toxicity(table(spark, []), model).collect() == []
     for rows, share in ([], 1 / 2), ([("one", 0), ("two", 0)], 1 / 4), ([("one", 0), ("two", 0), ("six", 1)], 2 / 5):
