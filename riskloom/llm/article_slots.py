@@ -1,4 +1,9 @@
-"""Decide which text slots of a wrapper hold the article, from what fell into them on all pages of the site."""
+"""Decide which text slots of a wrapper hold the article, from what fell into them on all pages of the site.
+
+The article is the container with the most text that varies between pages and is no link, together with the containers
+beside it that read like it. What is constant, a list of records, or a fixed insert is left out. Class names can only
+speak against a box that does not read like the article, which matters most for a site with a single page.
+"""
 
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -6,22 +11,26 @@ from typing import NamedTuple
 from riskloom.llm.html_tokens import HEADINGS, TEXT
 from riskloom.llm.wrappers import GROUP, Term
 
-MIN_TEMPLATE_PAGES = 3
 # How much text counts towards being the article, depending on where it stands.
 ARTICLE_FACTOR, HEADLINE_FACTOR, RECORD_FACTOR = 10, 3, 0.2
 
 # Elements, and words in class names, ids and roles, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav template".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright discussion footer header hidden masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo "
+    "cookie cookies footer hidden masthead menu modal nav navbar newsletter pager pagination popup promo replies "
+    "sidebar signup sponsored subscribe toolbar topbar widget".split()
+)
+# Words that name such boxes too, but may as well be the subject of one of the article's own sections.
+DOUBTFUL_WORDS = frozenset(
+    "alert consent copyright discussion header navigation notice related reply share sharing social sponsor".split()
 )
 # Elements that are running text, and those that only structure a longer text.
 PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote"}
 PART_TAGS = frozenset([GROUP, *"blockquote dd dl dt figcaption figure li ol table td th tr ul".split()])
 
+_MARKING_TAGS, _MARKING_WORDS = FURNITURE_TAGS | {"form"}, FURNITURE_WORDS | DOUBTFUL_WORDS
+
 
 class SlotFacts(NamedTuple):
     """What a slot held, over all pages that have it. The digests are the lowest and highest of a page's text in it."""
@@ -40,8 +49,8 @@ class SlotFacts(NamedTuple):
 
     @property
     def is_constant(self) -> bool:
-        """Whether the text is the same on every page, and so a part of the template."""
-        return self.pages >= MIN_TEMPLATE_PAGES and self.low_digest == self.high_digest
+        """Whether several pages have the slot and its text is the same on all, as in a template."""
+        return self.pages > 1 and self.low_digest == self.high_digest
 
     @property
     def weight(self) -> float:
@@ -70,9 +79,14 @@ def _tag(term: Term) -> str:
     return term.label.partition(" ")[0]
 
 
-def _ancestries(term: Term, above: tuple[Term, ...] = ()) -> Iterator[tuple[Term, ...]]:
-    for child in term.children:
-        yield from [(*above, term)] if child.label == TEXT else _ancestries(child, (*above, term))
+def _ancestries(page: Term) -> Iterator[tuple[Term, ...]]:
+    """For each slot in page order, the terms above it from the page down."""
+    path, depths = [], {page: 0}
+    for term in page.walk():
+        path[depths.pop(term) :] = [term]
+        depths |= dict.fromkeys(term.children, len(path))
+        if term.label == TEXT:
+            yield tuple(path[:-1])
 
 
 def _by_ancestor(slots: list[_Slot]) -> dict[Term, list[_Slot]]:
@@ -87,22 +101,39 @@ def _weight(slots: Iterable[_Slot]) -> float:
     return sum(slot.facts.weight for slot in slots)
 
 
+def _paragraph_length(slots: Iterable[_Slot]) -> float:
+    """The mean length, without links, of the paragraphs that vary between pages and lie in no list of records."""
+    paragraphs = [slot for slot in slots if slot.tag in PROSE_TAGS - HEADINGS and not slot.facts.is_constant]
+    facts = [slot.facts for slot in paragraphs if not _container(slot)[1]]
+    return sum(own.chars - own.link_chars for own in facts) / max(sum(own.blocks for own in facts), 1)
+
+
+def _reads_like(box: list[_Slot], paragraph_length: float) -> bool:
+    """Whether a box holds nothing but running text, in paragraphs at least half as long as the article's."""
+    return all(slot.tag in PROSE_TAGS | PART_TAGS for slot in box) and 2 * _paragraph_length(box) > paragraph_length
+
+
 def _without_furniture(slots: list[_Slot]) -> list[_Slot]:
-    """Drop what the markup itself declares to be no article, but not a frame around the whole page, nor a headline."""
-    total, dropped = _weight(slots), set()
-    for term, inside in _by_ancestor(slots).items():
+    """Drop the boxes that the markup declares to be no article, unless what they hold says otherwise."""
+
+    def marks_of(term: Term) -> frozenset[str]:
         tag, *words = term.label.split()
-        marks = FURNITURE_WORDS.intersection(words) | ({tag} & (FURNITURE_TAGS | {"form"}))
-        if not marks:
-            continue
-        depth = inside[0].ancestors.index(term)
+        return _MARKING_WORDS.intersection(words) | _MARKING_TAGS.intersection([tag])
+
+    marked = {term: inside for term, inside in _by_ancestor(slots).items() if marks_of(term)}
+    suspect = {slot.number for inside in marked.values() for slot in inside}
+    usual_length = _paragraph_length(slot for slot in slots if slot.number not in suspect)
+    total, after_headline, dropped = _weight(slots), {slot.number + 1 for slot in slots if slot.is_headline}, set()
+    for term, inside in marked.items():
+        marks, depth = marks_of(term), inside[0].ancestors.index(term)
         held = {_tag(inner) for slot in inside for inner in slot.ancestors[depth:]}
-        if tag not in FURNITURE_TAGS and held & {"main", "h1"} and _weight(inside) > total / 2:
-            continue
-        heads_article = marks == {"header"} and any(
-            _tag(outer) in ("article", "main") for outer in inside[0].ancestors[:depth]
-        )
-        dropped.update(slot.number for slot in inside if not (heads_article and slot.tag in HEADINGS))
+        is_frame = held & {"main", "h1"} and _weight(inside) > total / 2
+        is_only_text = not usual_length and inside[0].number in after_headline
+        is_prose = (marks <= DOUBTFUL_WORDS or is_only_text) and _reads_like(inside, usual_length)
+        if _tag(term) in FURNITURE_TAGS or not (is_frame or is_prose):
+            above = {_tag(outer) for outer in inside[0].ancestors[:depth]}
+            heads_article = marks == {"header"} and above & {"article", "main"}
+            dropped.update(slot.number for slot in inside if not (heads_article and slot.tag in PROSE_TAGS))
     return [slot for slot in slots if slot.number not in dropped]
 
 
@@ -123,7 +154,7 @@ def _article_root(slots: list[_Slot]) -> Term:
     """The container of most varying text, within the page's ``main`` element if it has one.
 
     An ``article`` tag and a headline speak for a container. Repeated records, as comments and teasers are, count for
-    little.
+    little. The first container wins a tie.
     """
     main = next((inside for term, inside in _by_ancestor(slots).items() if _tag(term) == "main"), slots)
     scores = {}
@@ -137,27 +168,47 @@ def _article_root(slots: list[_Slot]) -> Term:
     return max(scores, key=lambda term: scores[term] * (HEADLINE_FACTOR if term in titled else 1))
 
 
-def _without_trailing_boxes(inside: list[_Slot], root: Term) -> list[_Slot]:
-    """Drop what follows the article's last paragraph and is built as unmarked comments are.
+def _without_inserts(inside: list[_Slot], root: Term) -> list[_Slot]:
+    """Drop the boxes after the article's first paragraph that the wrapper shows to be no part of it.
 
-    That is a list of records with more than paragraphs in them, or a box that opens with text of the template.
+    Those are a box that opens with a heading of the template or that most pages have just once for a few bare words,
+    unless it reads like the article, and a list of records after the last paragraph, as unmarked comments are.
     """
 
     def boxes_around(slot: _Slot) -> list[Term]:
         return [term for term in slot.below(root) if _tag(term) in ("div", "article")]
 
-    last = max((slot.number for slot in inside if slot.tag in PROSE_TAGS and not boxes_around(slot)), default=None)
-    if last is None or not any(slot.tag == "p" and slot.number <= last for slot in inside):
+    running = [slot for slot in inside if slot.tag in PROSE_TAGS and not boxes_around(slot)]
+    first = next((slot.number for slot in running if slot.tag == "p"), None)
+    if first is None:
         return inside
-    dropped = set()
-    for box, held in _by_ancestor([slot for slot in inside if slot.number > last]).items():
-        tags = {slot.tag for slot in held}
-        is_record = box.repeated and len(tags) > 1 and tags.isdisjoint(HEADINGS)
-        if box in boxes_around(held[0]) and (is_record or held[0].facts.is_constant and held[0].tag in HEADINGS):
+    usual_length, n_pages, dropped = _paragraph_length(running), max(slot.facts.pages for slot in running), set()
+    boxes = {box for slot in inside for box in boxes_around(slot)}
+    for box, held in _by_ancestor([slot for slot in inside if slot.number > first]).items():
+        tags, opening = {slot.tag for slot in held}, held[0].facts
+        is_record = box.repeated and len(tags) > 1 and tags.isdisjoint(HEADINGS) and held[0].number > running[-1].number
+        is_titled = opening.is_constant and held[0].tag in HEADINGS
+        is_fixed = opening.blocks == opening.pages > max(n_pages / 2, 1) and tags == {"div"}
+        is_insert = is_titled or is_fixed and 2 * _weight(held) < usual_length
+        if box in boxes and (is_record or is_insert and not _reads_like(held, usual_length)):
             dropped.update(slot.number for slot in held)
     return [slot for slot in inside if slot.number not in dropped]
 
 
+def _article_parts(slots: list[_Slot]) -> dict[Term, list[_Slot]]:
+    """The slots of the article's main container, and of the unmarked ones beside it that read like it."""
+    root, below = _article_root(slots), _by_ancestor(slots)
+    above = below[root][0].ancestors
+    if _tag(root) not in ("div", "section") or not (usual_length := _paragraph_length(below[root])):
+        return {root: below[root]}
+
+    def goes_on(term: Term) -> bool:
+        is_plain_box = _tag(term) in ("div", "section") and _MARKING_WORDS.isdisjoint(term.label.split())
+        return is_plain_box and term in below and _reads_like(below[term], usual_length)
+
+    return {term: below[term] for term in above[above.index(root) - 1].children if term is root or goes_on(term)}
+
+
 def article_slots(shape: Term, facts: Sequence[SlotFacts]) -> list[int]:
     """The numbers of the slots of ``shape`` that make up the article, given the wrapper's ``facts`` for each.
 
@@ -169,18 +220,16 @@ def article_slots(shape: Term, facts: Sequence[SlotFacts]) -> list[int]:
     )
     if not slots:
         return []
-    root = _article_root(slots)
-    inside = _without_trailing_boxes([slot for slot in slots if root in slot.ancestors], root)
-    varies = not all(slot.facts.is_constant for slot in inside)
+    parts = _article_parts(slots).items()
+    inside = [(slot, root) for root, held in parts for slot in _without_inserts(held, root)]
+    varies = not all(slot.facts.is_constant for slot, _ in inside)
 
-    def belongs(slot: _Slot) -> bool:
-        labels = {term.label for term in slot.below(root)} - {GROUP, "section"}
-        is_template = varies and slot.facts.is_constant and not labels <= PROSE_TAGS | PART_TAGS
+    def belongs(slot: _Slot, root: Term) -> bool:
+        labels = {term.label for term in slot.below(root) if _tag(term) not in (GROUP, "section")}
+        is_plain = labels <= PROSE_TAGS | PART_TAGS or slot.tag in HEADINGS
         is_links = 2 * slot.facts.link_chars > slot.facts.chars and not (labels <= PROSE_TAGS or slot.tag == "h1")
-        return not (is_template or is_links)
+        return not (varies and slot.facts.is_constant and not is_plain or is_links)
 
-    titles = [
-        slot for slot in slots if slot.is_headline and slot.number < inside[0].number
-    ]
-    titles = [] if any(slot.tag == "h1" for slot in inside) else titles[-1:]
-    return [slot.number for slot in (*titles, *filter(belongs, inside))]
+    titles = [slot.number for slot in slots if slot.is_headline and slot.number < inside[0][0].number]
+    titles = [] if any(slot.tag == "h1" for slot, _ in inside) else titles[-1:]
+    return titles + [slot.number for slot, root in inside if belongs(slot, root)]

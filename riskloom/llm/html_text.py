@@ -12,6 +12,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from riskloom.llm.article_slots import SlotFacts, article_slots
 from riskloom.llm.batches import by_bytes, whole_groups
@@ -19,13 +21,18 @@ from riskloom.llm.frames import for_python, in_groups, text_of, type_of
 from riskloom.llm.html_tokens import TEXT, Block, tokenize
 from riskloom.llm.url_filter import url_host
 from riskloom.llm.wrappers import fold_lists, generalise, parse
-from riskloom.sources.scratch import scratch_table, workspace
+from riskloom.sources.scratch import Workspace, scratch_table, workspace
 from riskloom.sources.small_tables import lookup_table
 
 BATCH_BYTES = 1 << 23
 
 _SLOTS = "slots array<struct<blocks: long, chars: long, link_chars: long, digest: long>>"
 _BLOCKS = "blocks array<struct<slot: int, text: string>>"
+_FACTS = f"struct<{', '.join(f'{name}: long' for name in SlotFacts._fields)}>"
+_ALIGNED = (
+    "site struct<host: string, part: long>, n_parts long, shape_id long, shape string, places array<int>, "
+    f"known array<struct<repeated: boolean, facts: {_FACTS}>>, wrapper string, totals array<{_FACTS}>"
+)
 
 
 def _read_pages(pages: pa.Array) -> Iterator[tuple[str, list[list[int]], list[Block]]]:
@@ -55,36 +62,71 @@ def _describe_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"host": batch["host"], "shape": shapes, "slots": pa.array(slots, kind)})
 
 
-def _infer(shapes: list[dict]) -> tuple[str, list[list[int]]]:
-    """Align shapes, in the given order, into one wrapper. Returns it, and the article's slots in each shape."""
-    wrapper, originals, facts = None, [], {}
-    for shape in shapes:
-        original, sample = (parse(shape["shape"].split("\n")) for _ in range(2))
-        for own, term in zip(original.walk(), sample.walk(), strict=True):
-            term.members = [own]
-        for own, totals in zip(original.slots(), shape["slots"], strict=True):
-            facts[own] = SlotFacts(*(totals[name] for name in SlotFacts._fields))
+def _align(shapes: list[dict]) -> Iterator[dict]:
+    """Align shapes, in the given order, into one wrapper, and tell each term of a shape what is ``known`` about it.
+
+    ``places`` are the numbers of those terms in the wrapper. The first shape also gets the wrapper and its totals.
+    """
+    wrapper, places, facts = None, [], {}
+    for number, shape in enumerate(shapes):
+        sample = parse(shape["shape"].split("\n"))
+        places.append([])
+        for position, term in enumerate(sample.walk()):
+            term.members = [(number, position)]
+            places[number].append(None)
+        for slot, totals in zip(sample.slots(), shape["slots"], strict=True):
+            facts[slot.members[0]] = SlotFacts(*(totals[name] for name in SlotFacts._fields))
         wrapper = generalise(wrapper, sample) if wrapper else sample
-        originals.append(original)
 
-    # Every term of a shape learns what the wrapper knows about the term that it was aligned with.
-    for term in wrapper.walk():
-        pooled = SlotFacts.pooled(facts[own] for own in term.members) if term.label == TEXT else None
-        for own in term.members:
-            own.repeated, facts[own] = term.repeated, pooled
-    chosen = [article_slots(original, [facts[slot] for slot in original.slots()]) for original in originals]
-    return "\n".join(wrapper.tokens()), chosen
+    known = []
+    for place, term in enumerate(wrapper.walk()):
+        known.append((term.repeated, SlotFacts.pooled(map(facts.get, term.members)) if term.label == TEXT else None))
+        for number, position in term.members:
+            places[number][position] = place
+    summary = {"wrapper": "\n".join(wrapper.tokens()), "totals": [pooled for _, pooled in known if pooled]}
+    for number, (shape, own) in enumerate(zip(shapes, places, strict=True)):
+        yield shape | {"places": own, "known": [known[place] for place in own]} | ({} if number else summary)
 
 
-def _infer_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, bounds in whole_groups(batches, "site"):
-        wrappers, articles = [], []
-        for first, last in pairwise(bounds):
-            wrapper, chosen = _infer(batch[first:last].to_pylist())
-            wrappers += [wrapper] + [None] * (len(chosen) - 1)
-            articles += chosen
-        columns = {"article": pa.array(articles, pa.list_(pa.int32())), "wrapper": pa.array(wrappers, pa.string())}
-        yield pa.record_batch({"host": batch["host"], "shape_id": batch["shape_id"], **columns})
+def _under_wrappers(shapes: DataFrame, at_once: int, work: Workspace) -> DataFrame:
+    """``host, shape_id, shape``, what is ``known`` from all pages of the host, and on one row its ``wrapper``.
+
+    A task aligns about ``at_once`` shapes. The partial wrappers of a host with more are aligned as shapes in their
+    turn, and what the final wrapper knows is handed back down.
+    """
+    shares = shapes.groupBy("host").agg(F.ceil(F.count("*") / at_once).alias("n_parts"))
+    site = F.struct("host", F.pmod("shape_id", "n_parts").alias("part"))
+    dealt = shapes.join(work.store(shares), "host").withColumns({"site": site, "rarity": -F.col("slots")[0]["pages"]})
+    schema = StructType.fromDDL(_ALIGNED)
+    arrow_schema = to_arrow_schema(schema)
+
+    def align_sites(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, bounds in whole_groups(batches, "site"):
+            rows = [row for first, last in pairwise(bounds) for row in _align(batch[first:last].to_pylist())]
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    aligned = work.store(in_groups(dealt, "site", "rarity", "shape_id").mapInArrow(align_sites, schema))
+    shown = ["site.host", "shape_id", "shape"]
+    complete, divided = aligned.where("n_parts = 1").select(*shown, "known", "wrapper"), aligned.where("n_parts > 1")
+    if divided.isEmpty():
+        return complete
+    parts = divided.dropna(subset="wrapper").select("site.*", "wrapper", "totals")
+    upper = _under_wrappers(parts.toDF("host", "shape_id", "shape", "slots"), at_once, work)
+    upper = upper.selectExpr("struct(host, shape_id as part) as site", "known as pooled", "wrapper as final")
+    known = F.transform("places", lambda place: F.get("pooled", place))
+    final = F.when(F.col("wrapper").isNotNull(), F.col("final"))
+    return complete.union(divided.join(upper, "site").select(*shown, known, final))
+
+
+def _choose_slots(shapes: pa.Array, knowledge: pa.Array) -> pa.Array:
+    def choose(shape: str, known: list[dict]) -> list[int]:
+        page = parse(shape.split("\n"))
+        for term, about in zip(page.walk(), known, strict=True):
+            term.repeated = about["repeated"]
+        return article_slots(page, [SlotFacts(**about["facts"]) for about in known if about["facts"]])
+
+    chosen = [choose(shape.as_py(), known.as_py()) for shape, known in zip(shapes, knowledge, strict=True)]
+    return pa.array(chosen, pa.list_(pa.int32()))
 
 
 def _with_host(pages: DataFrame, url_col: str, html_col: str, *kept) -> DataFrame:
@@ -92,13 +134,15 @@ def _with_host(pages: DataFrame, url_col: str, html_col: str, *kept) -> DataFram
 
 
 def infer_wrappers(
-    pages: DataFrame, *, url_col: str = "url", html_col: str = "html", shapes_per_wrapper: int = 256
+    pages: DataFrame, *, url_col: str = "url", html_col: str = "html", shapes_at_once: int = 256
 ) -> DataFrame:
     """Per ``host`` and ``shape_id``, the slots that hold the ``article``.
 
-    The most frequent shape of each ``wrapper`` also shows that expression, a token on each line. A host with more than
-    ``shapes_per_wrapper`` shapes gets several wrappers, which are inferred side by side.
+    One shape of each host also shows the host's ``wrapper``, a token on each line. ``shapes_at_once`` only bounds the
+    work of a task: every host has one wrapper, which all its pages have shaped.
     """
+    if shapes_at_once < 2:
+        raise ValueError("It takes at least two shapes to align any.")
     described = _with_host(pages, url_col, html_col).mapInArrow(_describe_slots, f"host string, shape string, {_SLOTS}")
     slots = described.select(
         "host", "shape", F.xxhash64("shape").alias("shape_id"), F.posexplode("slots").alias("slot", "held")
@@ -113,14 +157,9 @@ def infer_wrappers(
     listed = F.array_sort(F.collect_list(F.struct("slot", *SlotFacts._fields))).alias("slots")
     with workspace(pages.sparkSession) as work:
         shapes = work.store(totals.groupBy("host", "shape_id").agg(F.max("shape").alias("shape"), listed))
-        shares = shapes.groupBy("host").agg(F.ceil(F.count("*") / shapes_per_wrapper).alias("n_wrappers"))
-        site = F.struct("host", F.pmod("shape_id", "n_wrappers").alias("number"))
-        dealt = shapes.join(work.store(shares), "host")
-        dealt = dealt.withColumns({"site": site, "rarity": -F.col("slots")[0]["pages"]})
-        inferred = in_groups(dealt, "site", "rarity", "shape_id").mapInArrow(
-            _infer_wrappers, "host string, shape_id long, article array<int>, wrapper string"
-        )
-        return scratch_table(inferred)
+        article = F.arrow_udf(_choose_slots, "array<int>")("shape", "known").alias("article")
+        known = _under_wrappers(shapes, shapes_at_once, work)
+        return scratch_table(known.select("host", "shape_id", article, "wrapper"))
 
 
 def _list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,15 +181,16 @@ def extract_main_text(
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
-    shapes_per_wrapper: int = 256,
+    shapes_at_once: int = 256,
 ) -> DataFrame:
     """One row per row of ``pages``: its id and URL, and the ``text`` of its article with a block on each line.
 
     Character references are decoded and white space is reduced to single blanks; the text is never shortened. Null
     HTML, or a page without an article, gives an empty text. Pages without a host are one site. The only page of a
-    host is its own wrapper. Repeated rows and null ids are kept. Other columns are ignored.
+    host is its own wrapper. Repeated rows and null ids are kept. Other columns are ignored, and an empty table
+    gives no rows. Of two containers that are equally likely to be the article, the first is taken.
     """
-    wrappers = infer_wrappers(pages, url_col=url_col, html_col=html_col, shapes_per_wrapper=shapes_per_wrapper)
+    wrappers = infer_wrappers(pages, url_col=url_col, html_col=html_col, shapes_at_once=shapes_at_once)
     rows = _with_host(pages, url_col, html_col, F.col(id_col).alias("id"), F.col(url_col).alias("url"))
     schema = f"id {type_of(rows, 'id')}, url string, host string, shape string, {_BLOCKS}"
     read = rows.mapInArrow(_list_blocks, schema).withColumn("shape_id", F.xxhash64("shape")).drop("shape")

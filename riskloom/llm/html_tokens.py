@@ -1,11 +1,11 @@
 """A page as a balanced stream of block-level tokens, and the text blocks between them."""
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
 TEXT, CLOSE = "#text", "/"
-MAX_DEPTH = 64
 
 # HTML elements that start a new block, those that only end a line, and those that have no end tag.
 BLOCK_TAGS = frozenset(
@@ -36,9 +36,10 @@ _MARKUP = re.compile(
         | [!?/][^>]*+>?)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAMING = re.compile(r"""(?:^|\s)(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:$|[\s=/])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
-_MODIFIER = re.compile("(?:has|with|no|is|tag|category)[-_]")
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+# Class names that give a state or a topic, and do not say what the element is.
+_MODIFIER = re.compile(r"(?:has|with|no|is|tag|category)[-_]|.*[-_](?:open|closed|enabled|disabled|allowed)\Z")
 # Headings that name the box which they open as well as a class would.
 _WIDGET_TITLE = re.compile(
     r"(?:\d+ |reader )?(?:comments?|replies)(?: \(\d+\))?|leave a (?:comment|reply)|related (?:articles|posts|stories)"
@@ -55,15 +56,24 @@ class Block(NamedTuple):
     link_chars: int
 
 
+def _attributes(markup: str) -> dict[str, str]:
+    return {name.lower(): "".join(spellings) for name, *spellings in _ATTRIBUTE.findall(markup)}
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    styled_away = _NOT_DISPLAYED.search(values.get("style", "")) is not None
+    return styled_away or "hidden" in values or values.get("aria-hidden", "").lower() == "true"
+
+
 def _label(tag: str, attributes: str) -> str:
     """The tag followed by the words of its class, id and role. Serial numbers and layout switches are left out."""
     if not attributes:
         return tag
-    values = {key.lower(): "".join(spellings) for key, *spellings in _NAMING.findall(attributes)}
-    names = " ".join([re.sub(r"\d+", "-", values.pop("id", "")), *values.values()]).split()
-    parts = {part.lower() for name in names if not _MODIFIER.match(name) for part in _NAME_PART.findall(name)}
-    words = {part for part in parts if not part.isdigit()} | ({"hidden"} if _HIDDEN.search(attributes) else set())
-    return " ".join([tag, *sorted(words)])
+    values = _attributes(attributes)
+    names = [re.sub(r"\d+", "-", values.get("id", "")), *(values.get(key, "") for key in ("class", "role", "itemprop"))]
+    names = [name for name in " ".join(names).split() if not _MODIFIER.match(name)]
+    words = {part.lower() for name in names for part in _NAME_PART.findall(name) if not part.isdigit()}
+    return " ".join([tag, *sorted(words | {"hidden"} if _is_hidden(values) else words)])
 
 
 def _depth_after_implied_ends(stack: list[str], tag: str) -> int:
@@ -80,10 +90,10 @@ def _depth_after_implied_ends(stack: list[str], tag: str) -> int:
 def tokenize(html: str) -> tuple[tuple[str, ...], list[Block]]:
     """The tokens of a page, which are element labels, ``CLOSE`` and ``TEXT``, and the block for each ``TEXT``.
 
-    Missing end tags are supplied and stray ones ignored. Elements below ``MAX_DEPTH`` only separate blocks.
+    Missing end tags are supplied and stray ones ignored. Elements may nest to any depth.
     """
     tokens, blocks, stack, pieces = [], [], [], []
-    link_chars, in_link, silent, too_deep = 0, False, None, 0
+    link_chars, in_link, silent, n_open = 0, False, None, Counter()
 
     def end_block() -> None:
         nonlocal link_chars
@@ -97,8 +107,9 @@ def tokenize(html: str) -> tuple[tuple[str, ...], list[Block]]:
         link_chars = 0
 
     def close_down_to(depth: int) -> None:
-        tokens.extend([CLOSE] * (len(stack) - depth))
-        del stack[depth:]
+        while len(stack) > depth:
+            tokens.append(CLOSE)
+            n_open[stack.pop()] -= 1
 
     parts = [None, None, None, *_MARKUP.split(html)]
     for closing, tag, attributes, text in zip(parts[0::5], parts[1::5], parts[2::5], parts[3::5], strict=True):
@@ -106,15 +117,12 @@ def tokenize(html: str) -> tuple[tuple[str, ...], list[Block]]:
         if tag in BLOCK_TAGS:
             end_block()
             silent, in_link = None, in_link and not closing
-            if closing and too_deep:
-                too_deep -= 1
-            elif closing and tag in stack:
-                close_down_to(len(stack) - 1 - stack[::-1].index(tag))
-            elif not closing and len(stack) >= MAX_DEPTH:
-                too_deep += 1
+            if closing and n_open[tag]:
+                close_down_to(next(depth for depth in reversed(range(len(stack))) if stack[depth] == tag))
             elif not closing:
                 close_down_to(_depth_after_implied_ends(stack, tag))
                 stack.append(tag)
+                n_open[tag] += 1
                 tokens.append(_label(tag, attributes))
         elif tag in BREAK_TAGS:
             end_block()
@@ -123,7 +131,7 @@ def tokenize(html: str) -> tuple[tuple[str, ...], list[Block]]:
         elif closing:
             silent = None if tag == silent else silent
         elif tag and not silent and tag not in VOID_TAGS and not attributes.endswith("/"):
-            silent = tag if tag in SILENT_TAGS or _HIDDEN.search(attributes) else None
+            silent = tag if tag in SILENT_TAGS or _is_hidden(_attributes(attributes)) else None
         if text and not silent:
             pieces.append(unescape(text))
             link_chars += in_link * len(pieces[-1])

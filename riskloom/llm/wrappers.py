@@ -4,15 +4,15 @@ A wrapper starts as one page and is aligned with the others in turn. Text become
 becomes a repeated group if it is like its neighbour, and an optional one if it is not.
 """
 
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Generator, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
-from itertools import count
+from itertools import count, takewhile
+from typing import Any
 
 from riskloom.llm.html_tokens import CLOSE, TEXT
 
 GROUP, REPEATED, OPTIONAL = "#group", "+", "?"
-MAX_PERIOD = 4
 # Unnamed elements that lay a page out. Two of them form a repeated group only if their number varies between pages.
 LAYOUT_LABELS = frozenset(["div", "td", "tr", "table"])
 
@@ -29,9 +29,10 @@ class Term:
 
     def walk(self) -> Iterator["Term"]:
         """This term and all below it, in page order."""
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        waiting = [self]
+        while waiting:
+            yield (term := waiting.pop())
+            waiting += reversed(term.children)
 
     def slots(self) -> list["Term"]:
         """The text slots, in page order."""
@@ -39,9 +40,13 @@ class Term:
 
     def tokens(self) -> Iterator[str]:
         """The children written out, in a form that ``parse`` reads."""
-        for child in self.children:
-            yield from [TEXT] if child.label == TEXT else [child.label, *child.tokens(), CLOSE]
-            yield from [REPEATED] * child.repeated + [OPTIONAL] * child.optional
+        waiting: list[Term | str] = self.children[::-1]
+        while waiting:
+            if isinstance(item := waiting.pop(), Term):
+                waiting += [OPTIONAL] * item.optional + [REPEATED] * item.repeated + [CLOSE] * (item.label != TEXT)
+                waiting += [*reversed(item.children), item.label]
+            else:
+                yield item
 
 
 def parse(tokens: Iterable[str]) -> Term:
@@ -63,24 +68,44 @@ def parse(tokens: Iterable[str]) -> Term:
     return path[0]
 
 
-def fold_lists(term: Term) -> Term:
+def fold_lists(page: Term) -> Term:
     """Turn the lists that show within a single page, such as its paragraphs, into repeated groups."""
-    term.children = _fold_squares([fold_lists(child) for child in term.children])
-    return term
+    for term in reversed([term for term in page.walk() if len(term.children) > 1]):
+        term.children = _finish(_fold_squares(term.children))
+    return page
 
 
 def generalise(wrapper: Term, sample: Term) -> Term:
     """Widen ``wrapper`` in place until it also matches ``sample``, which is used up."""
+    return _finish(_merge(wrapper, sample))
+
+
+def _finish(step: Generator) -> Any:
+    """Run a step that yields the steps it needs and is sent their results. Unlike calls, these nest to any depth."""
+    steps, result = [step], None
+    while steps:
+        try:
+            steps.append(steps[-1].send(result))
+            result = None
+        except StopIteration as done:
+            steps.pop()
+            result = done.value
+    return result
+
+
+def _merge(wrapper: Term, sample: Term) -> Generator[Generator, Any, Term]:
     wrapper.members += sample.members
     wrapper.repeated |= sample.repeated
     wrapper.optional |= sample.optional
+    if wrapper.label == TEXT:
+        return wrapper
     merged = []
     ours, theirs = _regrouped(wrapper.children, sample.children), _regrouped(sample.children, wrapper.children)
     for one, other in _align(ours, theirs, (_outline, _name)):
         if not (one and other):
             (one or other).optional = True
-        merged.append(generalise(one, other) if one and other else one or other)
-    wrapper.children = _fold_squares(merged)
+        merged.append((yield _merge(one, other)) if one and other else one or other)
+    wrapper.children = (yield _fold_squares(merged)) if len(merged) > 1 else merged
     return wrapper
 
 
@@ -104,7 +129,10 @@ def _align(
     if left == right:
         yield from zip(ours, theirs, strict=True)
         return
-    for step, i, j, k, m in SequenceMatcher(None, left, right).get_opcodes():
+    same = len(list(takewhile(lambda pair: pair[0] == pair[1], zip(left, right, strict=False))))
+    yield from zip(ours[:same], theirs[:same], strict=True)
+    ours, theirs = ours[same:], theirs[same:]
+    for step, i, j, k, m in SequenceMatcher(None, left[same:], right[same:], autojunk=False).get_opcodes():
         yield from _align(ours[i:j], theirs[k:m], views if step == "equal" else views[1:])
 
 
@@ -113,10 +141,10 @@ def _regrouped(terms: list[Term], others: list[Term]) -> list[Term]:
     known = {_name(term) for term in others if term.label == GROUP}
     if not known:
         return terms
-    grouped = []
+    grouped, periods = [], sorted(set(map(len, known)))
     for term in terms:
         grouped.append(term)
-        for period in range(2, MAX_PERIOD + 1):
+        for period in periods:
             if tuple(map(_name, grouped[-period:])) in known:
                 grouped[-period:] = [Term(GROUP, grouped[-period:])]
     return grouped
@@ -125,29 +153,41 @@ def _regrouped(terms: list[Term], others: list[Term]) -> list[Term]:
 def _occurs_again(earlier: list[Term], later: list[Term], known_to_vary: bool) -> bool:
     if [term.label for term in earlier] != [term.label for term in later]:
         return False
-    may_repeat = known_to_vary or any(t.optional or t.repeated or t.label not in LAYOUT_LABELS for t in earlier + later)
+    may_repeat = known_to_vary or any(map(_suggests_list, earlier + later))
     return may_repeat and list(map(_outline, earlier)) == list(map(_outline, later))
 
 
-def _fold_squares(terms: list[Term]) -> list[Term]:
-    """Merge every run of terms that directly follows its like into one repeated term or group."""
-    folded = []
+def _suggests_list(term: Term) -> bool:
+    return term.optional or term.repeated or term.label not in LAYOUT_LABELS
+
+
+def _fold_squares(terms: list[Term]) -> Generator[Generator, Any, list[Term]]:
+    """Merge every run of terms, of any length, that directly follows its like into one repeated term or group."""
+    folded, n_plain, group_periods = [], 0, set()
     for term in terms:
         folded.append(term)
-        for period in range(1, min(MAX_PERIOD + 1, len(folded))):
+        n_plain = 0 if _suggests_list(term) else n_plain + 1
+        squares = (p for p in range(n_plain // 2 + 1, len(folded) // 2 + 1) if _labels_repeat(folded, p))
+        for period in sorted({*squares, *(p for p in group_periods if p < len(folded))}):
             later, before = folded[-period:], folded[-period - 1]
             extends_group = before.label == GROUP and _occurs_again(before.children, later, True)
             earlier = [before] if extends_group else folded[-2 * period : -period]
             if extends_group or _occurs_again(earlier, later, False):
-                folded[-period - len(earlier) :] = [_repeat(earlier, later)]
+                folded[-period - len(earlier) :], n_plain = [(yield _repeat(earlier, later))], 0
                 break
+        if folded[-1].label == GROUP:
+            group_periods.add(len(folded[-1].children))
     return folded
 
 
-def _repeat(earlier: list[Term], later: list[Term]) -> Term:
+def _labels_repeat(terms: list[Term], period: int) -> bool:
+    return all(terms[-back].label == terms[-back - period].label for back in range(1, period + 1))
+
+
+def _repeat(earlier: list[Term], later: list[Term]) -> Generator[Generator, Any, Term]:
     optional = all(term.optional for term in earlier + later)
     for term in earlier + later:
         term.optional = False
-    merged = generalise(*(own[0] if len(own) == 1 else Term(GROUP, own) for own in (earlier, later)))
+    merged = yield _merge(*(own[0] if len(own) == 1 else Term(GROUP, own) for own in (earlier, later)))
     merged.repeated, merged.optional = True, optional
     return merged

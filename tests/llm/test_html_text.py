@@ -101,16 +101,73 @@ def test_blocks_by_hand(page, blocks):
     assert [block.text for block in tokenize(page)[1]] == blocks
 
 
-@pytest.mark.parametrize("shapes_per_wrapper", [256, 3])
-def test_articles_are_found_in_many_layouts(spark, shapes_per_wrapper):
+@pytest.mark.parametrize("shapes_at_once", [256, 3])
+def test_articles_are_found_in_many_layouts(spark, shapes_at_once):
     chance = random.Random(1)
     pages = [(f"http://{site}.test/{no}", *page_of(chance, site)) for site in SITES for no in range(60)]
     pages += [(f"http://only-{site}.test/", *page_of(chance, site)) for site in ("semantic", "tables", "framed")]
     rows = table(spark, [(no, url, page) for no, (url, page, _) in enumerate(pages)], PAGES)
-    found = dict(tuples(extract_main_text(rows, shapes_per_wrapper=shapes_per_wrapper), "url", "text"))
+    found = dict(tuples(extract_main_text(rows, shapes_at_once=shapes_at_once), "url", "text"))
     assert {url: found[url] for url, _, text in pages if found[url] != text} == {}
 
 
+def wrong_hosts(spark, pages: list[tuple[str, str, str]], **options) -> set[str]:
+    """The hosts among ``(host, html, text)`` with a page that does not give its text."""
+    rows = table(spark, [(no, f"http://{host}/", page) for no, (host, page, _) in enumerate(pages)], PAGES)
+    found = tuples(extract_main_text(rows, **options), "page_id", "text")
+    return {pages[no][0] for no, text in found if text != pages[no][2]}
+
+
+def test_the_wrapper_decides_where_names_say_nothing_and_a_page_alone_cannot(spark):
+    def without_names(page: str) -> str:
+        return re.sub(r'(class|id)="([^"]*)"', lambda named: f'{named[1]}="x{named[2].encode().hex()}"', page)
+
+    chance, pages = random.Random(3), []
+    for site in SITES:
+        own = [(without_names(page), text) for page, text in (page_of(chance, site) for _ in range(30))]
+        pages += [(site, *page) for page in own] + [(f"alone.{site}", *own[0])]
+    wrong = wrong_hosts(spark, pages)
+    assert wrong.isdisjoint(SITES) and wrong >= {"alone.semantic", "alone.obfuscated", "alone.framed"}
+
+
+WHOLE_ARTICLES = {
+    "topics": """<article><h1>{}</h1><p>{}</p><section id="discussion"><h2>Discussion</h2><p>{}</p></section>
+        <div id="related-work"><h2>Related work</h2><p>{}</p><p>{}</p></div></article>""",
+    "state": """<h1>{}</h1><div class="post comments-open"><p>{}</p><p>{}</p></div>""",
+    "misnamed": """<h1>{}</h1><div class="sidebar-left"><p>{}</p><p>{}</p></div>""",
+    "siblings": """<div><h1>{}</h1><div class="a"><p>{}</p></div><div class="b"><p>{}</p><p>{}</p></div></div>""",
+    "lead": """<article><header><h1>{}</h1><p>{}</p></header><p>{}</p></article>""",
+    "attribute": """<article><h1>{}</h1><p title="a hidden gem">{}</p><p><i title="not hidden ">{}</i></p></article>""",
+    "deep": "<div>" * 3_000 + "<nav>menu</nav><article><h1>{}</h1><p>{}</p></article><footer>imprint</footer>",
+}
+
+
+def test_articles_come_back_whole_whatever_their_parts_are_called(spark):
+    chance, pages = random.Random(4), []
+    for site, layout in WHOLE_ARTICLES.items():
+        for no in range(20):
+            body = layout.format(*[prose(chance, chance.randint(15, 40)) for _ in range(5)])
+            blocks = [block.text for block in tokenize(body)[1] if block.text not in ("menu", "imprint")]
+            pages.append((site, f"<nav><a>Home</a></nav>{body}" + "<footer>f</footer>" * (no % 2), "\n".join(blocks)))
+    assert wrong_hosts(spark, pages) == set()
+
+
+def test_a_notice_goes_from_two_pages_on_and_however_many_shapes_the_host_has(spark):
+    chance, pages = random.Random(5), []
+    for n_pages in (2, 3, 4, 5, 40):
+        for no in range(n_pages):
+            text = prose(chance, 30)
+            page = f'<nav class="m{no}">x</nav><article><div class="zz">Read us daily.</div><p>{text}</p></article>'
+            pages.append((f"host{n_pages}", page, text))
+    assert wrong_hosts(spark, pages, shapes_at_once=4) == set()
+
+
+def test_a_repeated_group_may_have_any_length():
+    record = "".join(f'<p class="f{no}">x</p>' for no in range(9))
+    (group,) = wrapper_of(record * 3, record).children
+    assert (group.label, group.repeated, len(group.children)) == (GROUP, True, 9)
+
+
 def test_the_delivered_pages_give_their_article_elements(spark):
     def article(page: str) -> str:
         pieces = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
@@ -131,6 +188,7 @@ def test_odd_rows(spark):
         (4, "http://b/", "<nav>menu</nav><footer>imprint</footer>", ""),
         (5, "http://c/", "<div>" * 5_000 + "deep", "deep"),
         (6, "http://d/", "<article><p>" + "<p>".join(many), "\n".join(many)),
+        (7, "http://e/", "<article id=one><p>tie</p></article><article id=two><p>eit</p></article>", "tie"),
         *[(None, "http://copies/", page, text)] * 5,
     ]
     found = extract_main_text(table(spark, [case[:3] for case in cases], PAGES))

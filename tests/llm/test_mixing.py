@@ -65,7 +65,7 @@ def test_rates_are_exponential_in_the_size_up_to_the_limit(plan):
 def test_the_mix_is_the_same_in_any_layout_and_without_broadcasts(spark, sized, plan, many_ranges, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
     mixed = mix_documents(sized.repartition(5, "tokens"), weights_table(spark, WEIGHTS), size=F.col("tokens"))
-    assert mixed.columns == [*sized.columns, "copy_no"]
+    assert mixed.columns == list(dict.fromkeys([*sized.columns, "copy_no"]))
     expected = [(doc_id, copy + 1) for doc_id, copies in tuples(plan, "doc_id", "copies") for copy in range(copies)]
     assert tuples(mixed, "doc_id", "copy_no") == expected
 
