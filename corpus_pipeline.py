@@ -22,27 +22,45 @@ from riskloom.sources.tables import read_table, write_table
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled ones of ``docs``, and drop what the model rejects. Null is an empty text."""
+    """Learn toxicity from the labelled ones of ``docs``, and drop those that score at or above the limit.
+
+    Texts of any length are scored whole, null and empty ones as harmless. Repeated rows share their fate, extra
+    columns pass through, and no rows in give none out.
+    """
     return drop_toxic(docs, toxicity_model(docs, read_table(spark, sf_dir, "labels")), TOXIC_FROM)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of copies and near copies. Repeated rows and blank texts are copies."""
+    """Keep the lowest id of each group of copies and near copies, comparing whole texts. Equal ids follow a text hash.
+
+    Repeated rows are copies, and so are all null and blank texts. Extra columns pass through; no rows give none.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all repeats of 200 bytes or more, and correct ``n_chars``. A document that has no word left goes."""
+    """Cut out every occurrence of all repeats of 200 bytes or more, in texts of any length, and correct ``n_chars``.
+
+    A document that has no word left goes, as null and empty ones do. Repeated rows repeat each other. Extra columns
+    pass through, and no rows in give none out.
+    """
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long")).where(F.col("text").rlike(WORD))
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, even a lightly edited one. Null and empty texts stay."""
+    """Drop the documents that hold a benchmark item anywhere, even a lightly edited one.
+
+    Null and empty texts stay. Repeated rows share their fate, extra columns pass through, and no rows give none.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per copy that the mix takes, numbered in ``copy_no``. Null is a source; empty texts are not taken."""
+    """One row per whole copy that the mix takes, numbered in ``copy_no``, which replaces a column of that name.
+
+    Null is a source, and null and empty texts are not taken. Repeated rows each count, and reruns agree. Other extra
+    columns pass through, and no rows in give none out.
+    """
     return mix_documents(docs, cycling_weights(docs))
 
 
