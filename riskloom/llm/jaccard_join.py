@@ -61,7 +61,10 @@ def similarity_classes(
 def drop_near_duplicates(
     docs: DataFrame, params: JoinParams = JoinParams(), *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, but only the one with the lowest id of each similarity class."""
+    """The rows of ``docs``, with all their columns, but only the one with the lowest id of each similarity class.
+
+    Odd rows fare as in ``similarity_classes``, and equal ids follow a hash of the text. No rows in give none out.
+    """
     key, stays = unused_name(docs, "key"), unused_name(docs, "stays")
     with workspace(docs.sparkSession) as work:
         linked = _classes(_texts(docs, id_col, text_col), params, work).where("n_links > 0")
