@@ -75,8 +75,8 @@ def count_phrases(
     seeds = F.xxhash64(lang).alias("lang_seed"), F.xxhash64(id_col, text_col).alias("row_seed")
     texts = for_python(docs.select(lang.alias("lang"), text_of(text_col).alias("text"), *seeds))
     with workspace(docs.sparkSession) as work:
-        surveyed = texts.mapInArrow(partial(_survey, params), "lang string, lead long, n long")
-        loads = work.store(surveyed.groupBy("lang", "lead").agg(F.sum("n").alias("total")))
+        measured = texts.mapInArrow(partial(_measure_loads, params), "lang string, lead long, n long")
+        loads = work.store(measured.groupBy("lang", "lead").agg(F.sum("n").alias("total")))
         totals = scratch_table(loads.where("lead is null").drop("lead"))
         n_routes = math.ceil((totals.agg(F.sum("total")).first()[0] or 1) / params.route_suffixes)
         crowded = loads.where(F.col("lead").isNotNull() & (4 * F.col("total") > params.route_suffixes))
@@ -112,7 +112,7 @@ class _Suffixes:
         return suffixes
 
 
-def _survey(params: CountParams, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure_loads(params: CountParams, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The exact words of each text, under a null ``lead``, and an estimate of the suffixes that each phrase leads."""
     one_in = max(1, params.route_suffixes // 256)
     for batch in by_bytes(batches, "text", BATCH_BYTES):
