@@ -3,22 +3,24 @@
 Documents with the same shingle set are merged first, so any number of copies costs as much as one. The chosen-path
 search then proposes groups of sets, and an exact check decides within those groups. The check runs on tiles of
 bounded size, and reports counts and spanning trees, so a large group of near copies neither fills one task nor is
-written out as all of its pairs.
+written out as all of its pairs. Most of such a group's links are counted without any comparison; see ``crowds``.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import byte_view, portions, run_bounds, whole_groups
+from riskloom.llm.batches import byte_view, offsets_of, portions, run_bounds, whole_groups
 from riskloom.llm.chosen_path import PLANNED_DEPTH, JoinParams, Wave
 from riskloom.llm.components import connected_components, local_roots
+from riskloom.llm.crowds import OUTSIDE, Crowds, surely_linked
 from riskloom.llm.frames import for_python, in_groups, row_key, text_of, type_of, unused_name
 from riskloom.llm.shingles import shingle_sets
 from riskloom.sources.scratch import Workspace, scratch_table, workspace
@@ -39,6 +41,24 @@ class SimilarPairs:
     pairs: DataFrame
 
 
+class _Tiles(NamedTuple):
+    """A few whole tiles, which begin at the rows ``edges`` of ``batch``.
+
+    Set ``i`` has ``sizes[i]`` tokens and differs in ``distances[i]`` from a pivot that its tile shares, which may be
+    empty. Those of them that another set may share are ``tokens[offsets[i]:offsets[i + 1]]``.
+    """
+
+    batch: pa.RecordBatch
+    edges: np.ndarray
+    tokens: np.ndarray
+    offsets: np.ndarray
+    sizes: np.ndarray
+    distances: np.ndarray
+
+
+_TileReader = Callable[[Iterator[pa.RecordBatch]], Iterator[_Tiles]]
+
+
 def similarity_classes(
     docs: DataFrame, params: JoinParams = JoinParams(), *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -82,12 +102,14 @@ def similar_pairs(
     texts = _texts(docs, id_col, text_col)
 
     def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, left, right, similarity in _links(batches, params):
+        for batch, left, right, similarity in _links(_read_texts(batches, params.n_words), params.threshold):
             ids = batch["id"]
             yield pa.record_batch({"one": ids.take(left), "other": ids.take(right), "similarity": similarity})
 
     with workspace(docs.sparkSession) as work:
-        rows, sets, tiles = _candidates(texts, params, work)
+        rows, sets, groups = _candidates(texts, params, work)
+        unranked = _members(groups, sets, params, work).withColumns({"ring": F.lit(OUTSIDE), "load": F.col("size")})
+        tiles = _tiled(_with_texts(_seats(unranked, groups, params, work), texts), "key.id", "text")
         heads = sets.select("fingerprint", F.col("key.id").alias("representative"))
         members = rows.join(heads, "fingerprint").select(F.col("key.id").alias(id_col), "representative")
         kind = type_of(docs, id_col)
@@ -107,17 +129,8 @@ def _lowest_key() -> Column:
 
 def _classes(texts: DataFrame, params: JoinParams, work: Workspace) -> DataFrame:
     """``key, head, n_links`` per row, where ``head`` is the lowest key of the row's class."""
-
-    def summarise_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, left, right, _ in _links(batches, params):
-            nodes, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
-            partners = np.zeros(len(batch), np.int64)
-            np.add.at(partners, np.append(left, right), copies[np.append(right, left)])
-            summary = {"node": nodes, "root": nodes[local_roots(len(batch), left, right)], "partners": partners}
-            yield pa.record_batch(summary).filter(pa.array(partners > 0))
-
-    rows, sets, tiles = _candidates(texts, params, work)
-    linked = work.store(tiles.mapInArrow(summarise_links, "node long, root long, partners long"))
+    rows, sets, groups = _candidates(texts, params, work)
+    linked = work.store(_link_summaries(texts, _members(groups, sets, params, work), groups, params, work))
     nodes = work.store(
         linked.groupBy("node")
         .agg(F.sum("partners").alias("partners"))
@@ -134,7 +147,7 @@ def _classes(texts: DataFrame, params: JoinParams, work: Workspace) -> DataFrame
 
 
 def _candidates(texts: DataFrame, params: JoinParams, work: Workspace) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The fingerprint of each row, the distinct sets, and the tiles to check.
+    """The fingerprint of each row, the distinct sets, and the groups ``node, root`` that may hold similar ones.
 
     Runs are added until the depths that they really reached leave a pair no more than the allowed chance of a miss.
     """
@@ -158,36 +171,105 @@ def _candidates(texts: DataFrame, params: JoinParams, work: Workspace) -> tuple[
         again = wave.sketch(for_python(texts)).dropDuplicates(["fingerprint"])
         sketches = work.store(again.join(sets.select("fingerprint", "node"), "fingerprint"))
 
-    seats = _seats(work.store(reduce(DataFrame.union, groups).distinct()), sets, params, work)
-    seated = texts.join(lookup_table(seats), "key").dropDuplicates(["key"])
-    tiles = seated.select(F.explode("tiles").alias("tile"), "block", "node", "copies", "key.id", "text")
-    return rows.select("key", "fingerprint"), sets, in_groups(tiles, "tile", "block")
+    return rows.select("key", "fingerprint"), sets, work.store(reduce(DataFrame.union, groups).distinct())
 
 
-def _seats(groups: DataFrame, sets: DataFrame, params: JoinParams, work: Workspace) -> DataFrame:
-    """For each candidate set, its ``block`` and the ``tiles`` that it takes part in.
+def _blocks_needed(load: str, params: JoinParams) -> Column:
+    """Into how many blocks some sets must be cut, so that any two of the blocks fit a tile."""
+    return F.ceil(2 * F.greatest(F.count("*") / params.bucket_size, F.sum(load) / params.tile_shingles))
 
-    Overlapping groups are merged and cut into blocks of bounded size; nearly all fit into one. A tile is a pair of
-    blocks, so two sets can meet in one tile only. A set visits just those blocks that hold a member of its groups.
-    """
+
+def _members(groups: DataFrame, sets: DataFrame, params: JoinParams, work: Workspace) -> DataFrame:
+    """The candidate sets. Overlapping groups form a ``component``, which is ``crowded`` if it outgrows a block."""
     merged = connected_components(groups, work).withColumnRenamed("root", "component")
     members = sets.select("node", "key", "copies", "size").join(groups, "node", "left_semi")
     members = work.store(members.join(merged, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    load = F.greatest(F.count("*") / params.bucket_size, F.sum("size") / params.tile_shingles)
-    oversized = members.groupBy("component").agg(F.ceil(2 * load).alias("n_blocks")).where("n_blocks > 1")
-    block = F.zeroifnull(F.pmod(F.xxhash64("key"), "n_blocks"))
-    members = members.join(lookup_table(oversized), "component", "left").withColumn("block", block)
+    crowded = members.groupBy("component").agg((_blocks_needed("size", params) > 1).alias("crowded")).where("crowded")
+    return members.join(lookup_table(crowded), "component", "left").fillna({"crowded": False})
 
-    divided = groups.join(members.where("n_blocks > 1").select("node", "block"), "node")
-    touched = divided.groupBy("root").agg(F.collect_set("block").alias("blocks"))
-    visits = divided.join(work.store(touched), "root").select("node", F.explode("blocks").alias("other"))
-    visits = visits.groupBy("node").agg(F.collect_set("other").alias("others"))
 
-    def tile(other: Column) -> Column:
-        return F.struct("component", F.least("block", other).alias("low"), F.greatest("block", other).alias("high"))
+def _link_summaries(
+    texts: DataFrame, members: DataFrame, groups: DataFrame, params: JoinParams, work: Workspace
+) -> DataFrame:
+    """Rows ``node, root, partners`` that connect all linked sets, and whose ``partners`` add up to a set's own."""
+    one_block = F.lit(0).cast("long")
+    few = members.where("not crowded").withColumns({"block": one_block, "others": F.array(one_block)})
+    read_texts = partial(_read_texts, n_words=params.n_words)
+    linked = _summarise(_tiled(_with_texts(few, texts), "text"), read_texts, params.threshold)
+    if (many := members.where("crowded")).isEmpty():
+        return linked
+    crowds = Crowds.around_pivots(_with_texts(many, texts), params, work)
+    kinds = crowds.kinds.withColumn("load", F.size("tokens"))
+    seats = _seats(kinds, work.store(crowds.regrouped(groups)), params, work)
+    compared = _summarise(_tiled(seats, "size", "distance", "tokens"), _read_differences, params.threshold)
+    return linked.union(crowds.links(compared, work))
 
-    tiles = F.transform(F.coalesce("others", F.array("block")), tile).alias("tiles")
-    return work.store(members.join(visits, "node", "left").select("key", "node", "copies", "block", tiles))
+
+def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(lookup_table(members), "key").dropDuplicates(["key"])
+
+
+def _seats(members: DataFrame, groups: DataFrame, params: JoinParams, work: Workspace) -> DataFrame:
+    """The members that must be compared, each with its ``block`` and the ``others`` that it has to meet.
+
+    Each ``ring`` of a component is cut into blocks of bounded ``load``. A member visits just those blocks that hold
+    a member of its groups, and of these only the ones that are not linked with it for certain.
+    """
+
+    def ring_of(block: Column) -> Column:
+        return block % (OUTSIDE + 1)
+
+    cuts = members.groupBy("component", "ring").agg(_blocks_needed("load", params).alias("n_blocks"))
+    block = F.zeroifnull(F.pmod(F.xxhash64("node"), "n_blocks")) * (OUTSIDE + 1) + F.col("ring")
+    placed = members.join(work.store(cuts.where("n_blocks > 1")), ["component", "ring"], "left")
+    placed = placed.withColumn("block", block).drop("ring", "load", "n_blocks")
+
+    grouped = work.store(groups.join(placed.select("node", "block"), "node"))
+    touched = grouped.groupBy("root").agg(F.collect_set("block").alias("blocks"))
+    unsure = F.filter("blocks", lambda other: ~surely_linked(ring_of(F.col("block")), ring_of(other)))
+    routes = touched.withColumn("block", F.explode("blocks")).select("root", "block", unsure.alias("others"))
+    visits = grouped.join(work.store(routes), ["root", "block"]).select("node", F.explode("others").alias("other"))
+    return work.store(placed.join(visits.groupBy("node").agg(F.collect_set("other").alias("others")), "node"))
+
+
+def _tiled(seats: DataFrame, *contents: str) -> DataFrame:
+    """Bring the members of each tile together. A tile is a pair of blocks, so two sets can meet in one tile only."""
+    ends = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    visits = seats.withColumn("other", F.explode("others"))
+    tiles = visits.select(F.struct("component", *ends).alias("tile"), "block", "node", "copies", *contents)
+    return in_groups(tiles, "tile", "block")
+
+
+def _summarise(tiles: DataFrame, read: _TileReader, threshold: float) -> DataFrame:
+    """For each tile and linked ``node``, its ``partners`` there and the ``root`` that it is connected with."""
+
+    def summarise_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, left, right, _ in _links(read(batches), threshold):
+            nodes, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
+            partners = np.zeros(len(batch), np.int64)
+            np.add.at(partners, np.append(left, right), copies[np.append(right, left)])
+            summary = {"node": nodes, "root": nodes[local_roots(len(batch), left, right)], "partners": partners}
+            yield pa.record_batch(summary).filter(pa.array(partners > 0))
+
+    return tiles.mapInArrow(summarise_links, "node long, root long, partners long")
+
+
+def _read_texts(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[_Tiles]:
+    for tiles, bounds in whole_groups(batches, "tile"):
+        for first, last in portions(byte_view(tiles["text"])[1][bounds], 1 << 19):
+            batch = tiles[bounds[first] : bounds[last]]
+            tokens, offsets = shingle_sets(batch["text"], n_words)
+            sizes = np.diff(offsets)
+            yield _Tiles(batch, bounds[first : last + 1] - bounds[first], tokens, offsets, sizes, sizes)
+
+
+def _read_differences(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tiles]:
+    for tiles, bounds in whole_groups(batches, "tile"):
+        for first, last in portions(bounds, 1 << 11):
+            batch, edges = tiles[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
+            tokens, counts = batch["tokens"].flatten().to_numpy(), batch["tokens"].value_lengths().to_numpy()
+            sizes, distances = batch["size"].to_numpy(), batch["distance"].to_numpy()
+            yield _Tiles(batch, edges, tokens, offsets_of(counts), sizes, distances)
 
 
 def _overlaps(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -208,20 +290,17 @@ def _overlaps(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _links(
-    batches: Iterator[pa.RecordBatch], params: JoinParams
+    tiles: Iterator[_Tiles], threshold: float
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
     """A few whole tiles at a time, with the two row numbers and the exact similarity of each link in them."""
-    for tiles, bounds in whole_groups(batches, "tile"):
-        for first_tile, last_tile in portions(byte_view(tiles["text"])[1][bounds], 1 << 19):
-            batch = tiles[bounds[first_tile] : bounds[last_tile]]
-            edges = bounds[first_tile : last_tile + 1] - bounds[first_tile]
-            tokens, offsets = shingle_sets(batch["text"], params.n_words)
-            low, high = (batch["block"].to_numpy() == batch["tile"].field(end).to_numpy() for end in ("low", "high"))
-            found = []
-            for first, last in zip(edges[:-1], edges[1:], strict=True):
-                sizes = np.diff(offsets[first : last + 1])
-                overlaps = np.triu(_overlaps(tokens[offsets[first] : offsets[last]], sizes), 1)
-                similarity = overlaps / (sizes[:, None] + sizes - overlaps)
-                left, right = np.nonzero((similarity >= params.threshold) & low[first:last, None] & high[first:last])
-                found.append((first + left, first + right, similarity[left, right]))
-            yield batch, *map(np.concatenate, zip(*found, strict=True))
+    for batch, edges, tokens, offsets, all_sizes, all_distances in tiles:
+        low, high = (batch["block"].to_numpy() == batch["tile"].field(end).to_numpy() for end in ("low", "high"))
+        found = []
+        for first, last in zip(edges[:-1], edges[1:], strict=True):
+            sizes, distances = all_sizes[first:last], all_distances[first:last]
+            shared = _overlaps(tokens[offsets[first] : offsets[last]], np.diff(offsets[first : last + 1]))
+            overlaps = np.triu(((sizes - distances)[:, None] + sizes - distances) / 2 + shared, 1)
+            similarity = overlaps / (sizes[:, None] + sizes - overlaps)
+            left, right = np.nonzero((similarity >= threshold) & low[first:last, None] & high[first:last])
+            found.append((first + left, first + right, similarity[left, right]))
+        yield batch, *map(np.concatenate, zip(*found, strict=True))

@@ -69,6 +69,60 @@ def test_large_groups_are_split_and_tiled_without_losing_a_link(spark, many_rang
     assert_rows(similarity_classes(table(spark, rows), params), brute_force.similarity_classes(rows))
 
 
+@pytest.mark.parametrize("threshold", [0.6, 0.8])
+def test_crowds_with_sure_open_and_missing_links_equal_brute_force(spark, threshold):
+    chance = random.Random(5)
+    short, long, drifting = prose(chance, 52), prose(chance, 400), [prose(chance, 120)]
+    for no in range(60):
+        drifting.append(with_words(chance, drifting[-1], [f"step{no}"]))
+    texts = [
+        *[with_words(chance, short, [f"own{no}"]) for no in range(150)],
+        *[with_words(chance, long, [f"own{no}"] * chance.randint(1, 12)) for no in range(150)],
+        *[" ".join(long.split()[:length]) for length in range(300, 401, 4)],
+        *drifting,
+    ]
+    rows = list(enumerate(texts + chance.choices(texts, k=80)))
+    found = similarity_classes(table(spark, rows), JoinParams(threshold=threshold, bucket_size=64))
+    assert_rows(found, brute_force.similarity_classes(rows, threshold))
+
+
+@pytest.mark.parametrize(("n_words", "n_edits", "most_compared"), [(600, 3, 0), (60, 1, 600)])
+def test_the_rows_compared_do_not_grow_with_a_crowd(spark, monkeypatch, n_words, n_edits, most_compared):
+    chance, compared, summarise = random.Random(6), [], jaccard_join._summarise
+
+    def count_and_summarise(tiles, *arguments):
+        compared.append(tiles.count())
+        return summarise(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_summarise", count_and_summarise)
+    base = prose(chance, n_words)
+    texts = [base, *(with_words(chance, base, [f"own{no}"] * n_edits) for no in range(6_000))]
+    classes = tuples(similarity_classes(table(spark, enumerate(texts))))
+    assert classes[0] == (0, 0, 6_000) and {class_id for _, class_id, _ in classes} == {0}
+    assert sum(compared) <= most_compared
+
+
+def test_the_recall_holds_where_buckets_really_split_several_times(spark, monkeypatch):
+    depths, search = [], Wave.search
+
+    def search_and_note_depths(wave, sets, work):
+        groups, reached = search(wave, sets, work)
+        depths.extend(reached)
+        return groups, reached
+
+    monkeypatch.setattr(Wave, "search", search_and_note_depths)
+    # Each two texts share 80 of their 100 shingles, and all texts share 50 of those.
+    banner = [f"banner{no}" for no in range(54)]
+    texts = [
+        " ".join([*banner, *(f"p{pair}x{no}" for no in range(30)), *(f"p{pair}{side}{no}" for no in range(10))])
+        for pair in range(400)
+        for side in "ab"
+    ]
+    classes = similarity_classes(table(spark, enumerate(texts)), JoinParams(recall=0.9, bucket_size=64))
+    assert max(depths) >= 4
+    assert classes.where("n_links = 1").count() / len(texts) >= 0.9
+
+
 def test_pairs_come_with_exact_similarities_and_copies_as_members(spark):
     chance = random.Random(3)
     base = prose(chance, 100)
