@@ -60,6 +60,7 @@ OPTIONS = {
     "tuning-rows": {"type": int, "default": TUNING_ROWS, "help": "rows to tune on (default: %(default)s)"},
     "sample": {"type": int, "help": "train on this many rows only, as a trial run"},
     "patience": {"type": int, "help": "stop boosting after this many trees without a better ranking (slower)"},
+    "vet-text": {"action": "store_true", "help": "keep text features that only overfit out of the scorecard"},
     "params": {"help": "JSON file of tree parameters, as tuning writes it"},
     "calibrated": {"action": "store_true", "help": "pass the PD through the model's calibrator"},
     "scale": {
@@ -217,7 +218,7 @@ def _query(spark: SparkSession, args: Args) -> DataFrame:
 
 
 _SCORING = ("alias", "calibrated", "scale", "segments", "reasons")
-_TRAINING = ("registry", "tune", "adaptive", "trials", "tuning-rows", "sample", "patience", "seed")
+_TRAINING = ("registry", "tune", "adaptive", "trials", "tuning-rows", "sample", "patience", "vet-text", "seed")
 
 COMMANDS = {
     "ingest": (_ingest, ("raw", "staging")),

@@ -97,7 +97,8 @@ def _quantile_bins(labelled: DataFrame, features: Sequence[str], layout: DataFra
     )
 
 
-def _category_counts(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
+def category_counts(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The rows ``n`` and the defaults ``bads`` per ``feature_no`` and ``category``, from one pass."""
     return category_values(labelled, features, [LABEL]).groupBy(FEATURE_NO, "category").agg(*_counts())
 
 
@@ -121,7 +122,7 @@ class FineBins:
         intervals = with_feature_name(_quantile_bins(labelled, numeric, layout, bins), numeric).select(
             "feature", F.coalesce(F.col("bin_no").cast("string"), F.lit(NULL_CATEGORY)).alias("bin"), "n", "bads"
         )
-        categories = with_feature_name(_category_counts(labelled, text), text)
+        categories = with_feature_name(category_counts(labelled, text), text)
         goods, rate = F.col("n") - F.col("bads"), F.col("bads") / F.col("n")
         evidence = with_evidence(intervals.union(categories.select("feature", "category", "n", "bads")), totals)
         shown = evidence.select("feature", "bin", goods.alias("goods"), "bads", rate.alias("default_rate"), "woe", "iv")
@@ -248,7 +249,7 @@ def bin_categories(labelled: DataFrame, *, min_share: float = MIN_BIN_SHARE) ->
     features = text_features(labelled)
     share = Fraction(str(min_share))
     is_known = F.col("category") != NULL_CATEGORY
-    counts = _category_counts(labelled, features).withColumn("known", F.when(is_known, F.col("n")).otherwise(0))
+    counts = category_counts(labelled, features).withColumn("known", F.when(is_known, F.col("n")).otherwise(0))
     lined_up = running_totals(counts, PER_FEATURE, [F.col("bads") / F.col("n"), F.col("category")], ["known"])
 
     total, after = F.col("known_total"), F.col("known_so_far")

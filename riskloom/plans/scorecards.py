@@ -17,6 +17,7 @@ from riskloom.operators.binning import (
 )
 from riskloom.operators.collinearity import screen_collinear
 from riskloom.operators.explain import reason_rows, with_reasons
+from riskloom.operators.held_out_information import held_out_information
 from riskloom.operators.sampling import in_train
 from riskloom.plans import inputs
 from riskloom.sources.registry import ModelRegistry
@@ -50,6 +51,11 @@ def iv_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_by_information(FineBins.learn(labelled).evidence, labelled)
 
 
+def held_out_iv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text feature's information value when no row is weighed with its own label, beside the usual one."""
+    return held_out_information(inputs.labelled_applications(spark, data_dir))
+
+
 def feature_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which selected features only repeat stronger ones, by the variance inflation of their weights of evidence."""
     return screen_collinear(inputs.labelled_mart(spark, data_dir))
