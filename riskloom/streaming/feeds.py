@@ -42,15 +42,6 @@ def without_nearby_copies(requests: DataFrame) -> DataFrame:
     return requests.mapInArrow(without_copies, requests.schema)
 
 
-def first_deliveries(requests: DataFrame) -> DataFrame:
-    """Each request of a stream once, however late or often it is delivered, as input to a running aggregate.
-
-    No lateness is ruled out, so there is no watermark and the state keeps one key per request. A stream that only
-    appends needs no such state; it uses an ``IdLedger``.
-    """
-    return without_nearby_copies(requests).dropDuplicates([REQUEST_ID])
-
-
 def start(
     stream: DataFrame,
     mode: str,
@@ -62,8 +53,8 @@ def start(
     """Start a stream whose progress is kept in ``out_dir``, so that starting it again resumes it.
 
     It runs a batch every ``interval``, such as ``"30 seconds"``, or without one stops when it has caught up.
-    A batch can be handed to ``write_batch`` twice, so writing it must be idempotent. State grows with
-    requests or clients and is kept in RocksDB, off the heap, unless the session chooses otherwise.
+    A batch can be handed to ``write_batch`` twice, so writing it must be idempotent. State, where a
+    stream has any, is kept in RocksDB, off the heap, unless the session chooses otherwise.
     """
     writer = (
         stream.writeStream.outputMode(mode)

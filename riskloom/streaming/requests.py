@@ -1,6 +1,12 @@
-"""Streams over scoring requests. Each counts a request once, and resumes where it stopped."""
+"""Streams over scoring requests. Each counts a request once, and resumes where it stopped.
 
-from pyspark.sql import Column, DataFrame
+None of them has state on the executors: a stored ledger knows the copies of a request, however late they come.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,14 +16,15 @@ from riskloom.functions.numeric import double_array
 from riskloom.jobs.scoring import QUARANTINE, RESPONSES, responses_to, without_accepted_bodies
 from riskloom.models import Model
 from riskloom.operators.drift import ALERT_ABOVE, FrozenBaseline
-from riskloom.operators.long_form import numeric_cells, with_feature_name
+from riskloom.operators.long_form import FEATURE_NO, numeric_cells, with_feature_name
 from riskloom.operators.requests import REQUEST_ID, accepted_features, check_requests, refused
 from riskloom.operators.scoring import DEFAULT_POLICY, ScoringPolicy, score_rows
 from riskloom.sources.small_tables import local_table
 from riskloom.sources.storage import exists, join_path
-from riskloom.streaming.feeds import first_deliveries, start
-from riskloom.streaming.ledger import IdLedger
+from riskloom.streaming.feeds import start
+from riskloom.streaming.ledger import BatchHandler, IdLedger
 from riskloom.streaming.sinks import append_once, replace_partitions, replace_summary
+from riskloom.streaming.totals import RunningTotals
 
 ANSWERED_IDS = "answered_ids"
 OUTCOME_COUNTS = "outcome_counts"
@@ -26,14 +33,13 @@ DAILY_DRIFT = "daily_drift"
 DAILY_SEGMENTS = "daily_segments"
 
 REQUEST_DATE = "request_date"
-SEGMENTS = ("low", "medium", "high")
 
 # Upper bounds of the cumulative PD histogram.
 PD_BOUNDS = (0.01, 0.05, 0.1, 0.2, 0.3, 0.5, 1.0)
 
 
 def _accepted(requests: DataFrame) -> DataFrame:
-    return accepted_features(first_deliveries(requests)).withColumn(REQUEST_DATE, utc_date("submitted_at"))
+    return accepted_features(requests).withColumn(REQUEST_DATE, utc_date("submitted_at"))
 
 
 def start_scoring(
@@ -61,20 +67,39 @@ def start_scoring(
     return start(requests, "append", ledger.once_each(answer), out_dir, RESPONSES, interval)
 
 
-def _start_summary(summary: DataFrame, out_dir: str, name: str, interval: str | None) -> StreamingQuery:
-    """Rewrite a table of a few rows after every batch."""
+def _start_totals(
+    requests: DataFrame,
+    sum_up: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    publish: BatchHandler,
+    out_dir: str,
+    name: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """``sum_up`` each batch's new requests per ``keys``, and ``publish`` the totals: all, or those of its days."""
+    books = join_path(out_dir, "books", name)
+    totals = RunningTotals(join_path(books, "totals"), keys, REQUEST_DATE if REQUEST_DATE in keys else None)
 
-    def rewrite(rows: DataFrame, batch_id: int) -> None:
-        replace_summary(rows, batch_id, out_dir, name)
+    def add(fresh: DataFrame, batch_id: int) -> None:
+        publish(totals.add(sum_up(fresh), batch_id), batch_id)
 
-    return start(summary, "complete", rewrite, out_dir, name, interval)
+    ledger = IdLedger(join_path(books, "counted_ids"), REQUEST_ID)
+    return start(requests, "append", ledger.once_each(add), out_dir, name, interval)
 
 
 def start_outcome_counts(requests: DataFrame, out_dir: str, *, interval: str | None = None) -> StreamingQuery:
     """Keep ``outcome_counts``: how many requests were ``ok`` and how many an ``error``."""
-    status = F.when(F.col("accepted"), "ok").otherwise("error").alias("status")
-    counts = check_requests(first_deliveries(requests)).groupBy(status).agg(F.count("*").alias("n"))
-    return _start_summary(counts, out_dir, OUTCOME_COUNTS, interval)
+
+    def count(fresh: DataFrame) -> DataFrame:
+        status = F.when(F.col("accepted"), "ok").otherwise("error").alias("status")
+        return check_requests(fresh).groupBy(status).agg(F.count("*").alias("n"))
+
+    rewrite = partial(_rewrite_summary, out_dir, OUTCOME_COUNTS)
+    return _start_totals(requests, count, ["status"], rewrite, out_dir, OUTCOME_COUNTS, interval)
+
+
+def _rewrite_summary(out_dir: str, name: str, totals: DataFrame, batch_id: int) -> None:
+    replace_summary(totals, batch_id, out_dir, name)
 
 
 def cumulative_histogram(scored: DataFrame) -> DataFrame:
@@ -94,7 +119,12 @@ def start_pd_histogram(
     spark = requests.sparkSession
     if not exists(spark, join_path(out_dir, PD_HISTOGRAM)):
         replace_summary(cumulative_histogram(local_table(spark, [], f"{PD} double")), -1, out_dir, PD_HISTOGRAM)
-    return _start_summary(cumulative_histogram(score_rows(_accepted(requests), model)), out_dir, PD_HISTOGRAM, interval)
+
+    def count(fresh: DataFrame) -> DataFrame:
+        return cumulative_histogram(score_rows(_accepted(fresh), model))
+
+    rewrite = partial(_rewrite_summary, out_dir, PD_HISTOGRAM)
+    return _start_totals(requests, count, ["upper_bound"], rewrite, out_dir, PD_HISTOGRAM, interval)
 
 
 def _revise_days(days: DataFrame, out_dir: str, name: str) -> None:
@@ -111,16 +141,17 @@ def start_daily_drift(
 ) -> StreamingQuery:
     """Keep ``daily_drift``: each UTC day's PSI per feature. A late request revises its own day only.
 
-    The state holds bin counts per day and feature. Null values pass through it too, so a batch that touches
-    a day brings all of that day's features with it.
+    The stored totals are bin counts per day and feature. A feature without values on a day has its row too.
     """
 
+    def count(fresh: DataFrame) -> DataFrame:
+        return baseline.count(numeric_cells(_accepted(fresh), baseline.features, [REQUEST_DATE]), [REQUEST_DATE])
+
     def revise(counts: DataFrame, _: int) -> None:
         days = with_feature_name(baseline.assess(counts, threshold), baseline.features)
         _revise_days(days.select(REQUEST_DATE, "feature", "n_current", "psi", "alert"), out_dir, DAILY_DRIFT)
 
-    cells = numeric_cells(_accepted(requests), baseline.features, [REQUEST_DATE])
-    return start(baseline.count(cells, [REQUEST_DATE]), "update", revise, out_dir, DAILY_DRIFT, interval)
+    return _start_totals(requests, count, [REQUEST_DATE, FEATURE_NO], revise, out_dir, DAILY_DRIFT, interval)
 
 
 def start_daily_segments(
@@ -128,22 +159,17 @@ def start_daily_segments(
 ) -> StreamingQuery:
     """Keep ``daily_segments``: volume, share, mean PD and requested credit per UTC day and risk segment.
 
-    The state holds one row per day, because a request changes the shares of all of its day's segments.
+    A late request revises all rows of its day, because it changes the shares of all of that day's segments.
     """
 
-    def figures(segment: str) -> Column:
-        inside = F.col("segment") == segment
-        return F.struct(
-            F.lit(segment).alias("segment"),
-            F.count_if(inside).alias("n"),
-            (F.count_if(inside) / F.count("*")).alias("share"),
-            F.avg(F.when(inside, F.col(PD))).alias("mean_pd"),
-            F.sum(F.when(inside, F.col("amt_credit"))).alias("amt_credit_sum"),
-        )
-
-    def revise(days: DataFrame, _: int) -> None:
-        _revise_days(days.select(REQUEST_DATE, F.inline("segments")).where(F.col("n") > 0), out_dir, DAILY_SEGMENTS)
-
-    scored = score_rows(_accepted(requests), model)
-    days = scored.groupBy(REQUEST_DATE).agg(F.array(*map(figures, SEGMENTS)).alias("segments"))
-    return start(days, "update", revise, out_dir, DAILY_SEGMENTS, interval)
+    def sum_up(fresh: DataFrame) -> DataFrame:
+        sums = F.count("*").alias("n"), F.sum(PD).alias("pd_sum"), F.sum("amt_credit").alias("amt_credit_sum")
+        return score_rows(_accepted(fresh), model).groupBy(REQUEST_DATE, "segment").agg(*sums)
+
+    def revise(totals: DataFrame, _: int) -> None:
+        share = (F.col("n") / F.sum("n").over(Window.partitionBy(REQUEST_DATE))).alias("share")
+        mean_pd = (F.col("pd_sum") / F.col("n")).alias("mean_pd")
+        days = totals.select(REQUEST_DATE, "segment", "n", share, mean_pd, "amt_credit_sum")
+        _revise_days(days, out_dir, DAILY_SEGMENTS)
+
+    return _start_totals(requests, sum_up, [REQUEST_DATE, "segment"], revise, out_dir, DAILY_SEGMENTS, interval)

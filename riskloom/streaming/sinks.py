@@ -70,8 +70,8 @@ def _newest_per_key(versions: DataFrame, key: str) -> DataFrame:
     return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
-def upsert(changed: DataFrame, batch_id: int, folder: str, key: str, own: OwnFolders | None = None) -> None:
-    """Replace or add the rows of ``changed`` by ``key`` in the table that ``read_upserted`` returns.
+def upsert(changed: DataFrame, batch_id: int, folder: str, key: str, own: OwnFolders | None = None) -> DataFrame:
+    """Replace or add the rows of ``changed`` by ``key`` in the table of ``read_upserted``, and return them as stored.
 
     Rewriting the table for every batch would cost more the longer the stream has run. So a batch stores only
     its changed rows, until the changes since the last snapshot outnumber its rows or lie in too many parts.
@@ -89,13 +89,16 @@ def upsert(changed: DataFrame, batch_id: int, folder: str, key: str, own: OwnFol
         rows = _newest_per_key(stored(*parts).union(rows), key)
     name, own = f"{batch_id:012d}-{_SNAPSHOT if is_snapshot else 'changes'}", own or OwnFolders()
     own.make(spark, table_path(folder, name))
-    write_table(rows, folder, name)
+    written = write_table(rows, folder, name)
     if is_snapshot:
         own.release(spark, keep=[table_path(folder, name), *parts])
+    return written.where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
 
 
-def read_upserted(spark: SparkSession, folder: str, key: str, schema: StructType) -> DataFrame:
-    """The current row of every key that ``upsert`` has stored in ``folder``."""
-    parts = _current_parts(spark, folder)
+def read_upserted(
+    spark: SparkSession, folder: str, key: str, schema: StructType, before_batch: float = math.inf
+) -> DataFrame:
+    """The row of every key that ``upsert`` has stored in ``folder``: as it is now, or as it was before a batch."""
+    parts = _current_parts(spark, folder, before_batch)
     versions = spark.read.parquet(*parts) if parts else local_table(spark, [], schema)
     return (_newest_per_key(versions, key) if len(parts) > 1 else versions).select(schema.names)
