@@ -39,6 +39,7 @@ OPTIONS = {
     "data": {"required": True, "help": "folder of source tables"},
     "delivery": {"required": True, "help": "folder with new rows for some or all source tables"},
     "delivery-name": {"help": "what tells this delivery from others (default: a digest of its rows)"},
+    "added-in": {"required": True, "type": int, "help": "the mart version that the faulty delivery went into"},
     "store": {"required": True, "help": "folder of the deliveries and mart versions"},
     "buckets": {"type": int, "help": "buckets per table (default: by the size of the largest)"},
     "bucketed": {"action": "store_true", "help": "--data was staged by the bucket command"},
@@ -122,6 +123,13 @@ def _publish(spark: SparkSession, args: Args) -> DataFrame:
     return store.feature_changes([version.number]).orderBy("n_changed", ascending=False)
 
 
+def _withdraw(spark: SparkSession, args: Args) -> DataFrame:
+    """Publish a new version of the mart without a delivery that turned out to be faulty."""
+    store = MartStore(spark, args.store)
+    version = store.withdraw(args.added_in, test_share=args.test_share, seed=args.seed)
+    return store.feature_changes([version.number]).orderBy("n_changed", ascending=False)
+
+
 def _bucket(spark: SparkSession, args: Args) -> None:
     """Stage the source tables in buckets by client, for mart builds without a shuffle."""
     ClientBuckets.stage(read_raw_tables(spark, args.data), args.staging, args.buckets)
@@ -225,6 +233,7 @@ COMMANDS = {
     "audit": (_audit, ("data", "out")),
     "mart": (_mart, ("data", "out", "test-share", "seed", "jdbc-url", "bucketed")),
     "publish": (_publish, ("delivery", "store", "delivery-name", "test-share", "seed")),
+    "withdraw": (_withdraw, ("store", "added-in", "test-share", "seed")),
     "bucket": (_bucket, ("data", "staging", "buckets")),
     "rollup": (_rollup, ("data", "spec", "out")),
     "explore": (_explore, ("mart", "data", "out")),

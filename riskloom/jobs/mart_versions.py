@@ -3,6 +3,8 @@
 A version is a snapshot with the mart, its catalog and its split. Its commit also lists the deliveries that it was built
 from, so "this delivery is applied" and "this version is visible" become true in the same instant. A store can be given
 to every job in place of a mart folder, and stands for its latest version there.
+
+The list has one entry per version and only grows: a faulty delivery is taken back by a later entry that withdraws it.
 """
 
 import hashlib
@@ -31,6 +33,7 @@ CHANGE_REPORT = "feature_changes"
 APPLICATION_TABLES = ("application_train", "application_test")
 
 _DELIVERY_NO = "_delivery_no"
+_WITHDRAWS = "withdraws"
 
 
 def read_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -85,7 +88,25 @@ class MartStore:
                 return self.log.get(number)
 
         self._keep(delivery, self._delivery_folder(entry))
-        draft = self.log.draft(latest, {"deliveries": [*applied, entry]})
+        return self._build(latest, [*applied, entry], test_share, seed)
+
+    def withdraw(self, added_in: int, *, test_share: float = TEST_SHARE, seed: int = SEED) -> Snapshot:
+        """Take back the delivery that went into version ``added_in``, and return the first version without it.
+
+        Later deliveries stay in, and applications that it had replaced come back. Earlier versions remain as they
+        were, so models that were fitted on them can still be audited. Repeating the call adds nothing, and neither
+        does a replay of the withdrawn delivery; corrected rows come as a new one.
+        """
+        if _WITHDRAWS in self.log.get(added_in).details["deliveries"][-1]:
+            raise ValueError(f"Version {added_in} added no delivery; it withdrew one.")
+        latest = self.log.latest()
+        applied, entry = latest.details["deliveries"], {"name": None, "tables": [], _WITHDRAWS: added_in}
+        if entry in applied:
+            return self.log.get(applied.index(entry) + 1)
+        return self._build(latest, [*applied, entry], test_share, seed)
+
+    def _build(self, latest: Snapshot | None, entries: list[Mapping], test_share: float, seed: int) -> Snapshot:
+        draft = self.log.draft(latest, {"deliveries": entries})
         mart = write_table(assemble_mart(self.source_tables(draft)), draft.folder, MART_TABLE)
         report = _change_report(draft.number, mart, latest and read_mart(self.spark, latest.folder))
         companions = [
@@ -105,12 +126,14 @@ class MartStore:
 
     def source_tables(self, version: Snapshot) -> dict[str, DataFrame]:
         """The eight source tables as they stood for a version."""
+        entries = version.details["deliveries"]
+        withdrawn = {entry.get(_WITHDRAWS) for entry in entries}
 
         def delivered(name: str) -> DataFrame:
             parts = [
                 read_table(self.spark, self._delivery_folder(entry), name).withColumn(_DELIVERY_NO, F.lit(number))
-                for number, entry in enumerate(version.details["deliveries"])
-                if name in entry["tables"]
+                for number, entry in enumerate(entries, start=1)
+                if name in entry["tables"] and number not in withdrawn
             ]
             nothing = local_table(self.spark, [], RAW_SCHEMAS[name]).withColumn(_DELIVERY_NO, F.lit(0))
             return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts or [nothing])

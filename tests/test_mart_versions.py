@@ -73,6 +73,23 @@ def test_stops_and_replays_leave_exactly_one_complete_version_per_delivery(spark
     assert tuples(store.feature_changes().where("n_changed > 0")) == changed
 
 
+def test_a_withdrawn_delivery_goes_for_good_and_later_ones_stay(spark, tmp_path):
+    store, month = MartStore(spark, str(tmp_path)), {"sk_id_curr": 1, "sk_id_prev": 9, "months_balance": -1}
+    faulty = delivery(spark, application_train=[{"sk_id_curr": 1, "target": 1}], pos_cash_balance=[month] * 5)
+    store.publish(delivery(spark, application_train=[{"sk_id_curr": 1, "target": 0, "amt_credit": 10.0}]))
+    store.publish(faulty)
+    store.publish(delivery(spark, pos_cash_balance=[month]))
+
+    main(["withdraw", "--store", store.folder, "--added-in", "2"])
+    assert [store.withdraw(2).number, store.publish(faulty).number] == [4, 2] and store.log.numbers() == [1, 2, 3, 4]
+    assert tuples(read_mart(spark, store.folder), *SHOWN) == [(1, 0, 10.0, 1)]
+    assert tuples(store.mart(3), *SHOWN) == [(1, 1, None, 6)]
+    with pytest.raises(ValueError, match="added no delivery"):
+        store.withdraw(4)
+    with pytest.raises(FileNotFoundError):
+        store.withdraw(5)
+
+
 def test_of_two_writers_only_one_gets_the_number(spark, tmp_path):
     log = SnapshotLog(spark, str(tmp_path))
     one, other = log.draft(None, {"by": "one"}), log.draft(None, {"by": "other"})
