@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import by_bytes, scramble, whole_groups
+from riskloom.llm.batches import by_bytes, releasing_memory, scramble, whole_groups
 from riskloom.llm.components import local_roots
 from riskloom.llm.frames import in_groups, type_of
 from riskloom.llm.shingles import ShingleSets, shingle_sets
@@ -124,7 +124,7 @@ class Wave:
                 yield pa.record_batch(columns)
 
         described = "fingerprint binary, size long, paths array<long>, sketch array<byte>"
-        return texts.mapInArrow(sketch_sets, f"key {type_of(texts, 'key')}, {described}")
+        return texts.mapInArrow(releasing_memory(sketch_sets), f"key {type_of(texts, 'key')}, {described}")
 
     def search(self, sets: DataFrame, work: Workspace) -> tuple[DataFrame, list[int]]:
         """Groups of ``node, paths, sketch`` that may hold similar pairs, and the depth that each run reached.
@@ -188,7 +188,7 @@ class Wave:
                 yield pa.record_batch({"node": nodes[grouped], "root": nodes[roots[grouped]]})
 
         ordered = in_groups(members.select("path", "node", "sketch"), "path", "node")
-        return ordered.mapInArrow(compare_sketches, "node long, root long")
+        return ordered.mapInArrow(releasing_memory(compare_sketches), "node long, root long")
 
 
 def _agreement(left: str, right: str) -> Column:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import by_bytes
+from riskloom.llm.batches import by_bytes, releasing_memory
 from riskloom.llm.chosen_path import JoinParams
 from riskloom.llm.shingles import shingle_sets
 from riskloom.sources.scratch import Workspace
@@ -97,7 +97,7 @@ def _shingled(texts: DataFrame, n_words: int) -> DataFrame:
             yield batch.drop_columns("text").append_column("tokens", lists)
 
     columns = texts.select("component", "node", "copies", "text")
-    return columns.mapInArrow(shingle, "component long, node long, copies long, tokens array<long>")
+    return columns.mapInArrow(releasing_memory(shingle), "component long, node long, copies long, tokens array<long>")
 
 
 def _pivots(sets: DataFrame) -> DataFrame:

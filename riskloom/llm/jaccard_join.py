@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import byte_view, offsets_of, portions, run_bounds, whole_groups
+from riskloom.llm.batches import byte_view, offsets_of, portions, releasing_memory, run_bounds, whole_groups
 from riskloom.llm.chosen_path import PLANNED_DEPTH, JoinParams, Wave
 from riskloom.llm.components import connected_components, local_roots
 from riskloom.llm.crowds import OUTSIDE, Crowds, surely_linked
@@ -113,7 +113,7 @@ def similar_pairs(
         heads = sets.select("fingerprint", F.col("key.id").alias("representative"))
         members = rows.join(heads, "fingerprint").select(F.col("key.id").alias(id_col), "representative")
         kind = type_of(docs, id_col)
-        links = tiles.mapInArrow(list_links, f"one {kind}, other {kind}, similarity double")
+        links = tiles.mapInArrow(releasing_memory(list_links), f"one {kind}, other {kind}, similarity double")
         ends = F.array_sort(F.array("one", "other"))
         pairs = links.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "similarity")
         return SimilarPairs(scratch_table(members), scratch_table(pairs))
@@ -251,7 +251,7 @@ def _summarise(tiles: DataFrame, read: _TileReader, threshold: float) -> DataFra
             summary = {"node": nodes, "root": nodes[local_roots(len(batch), left, right)], "partners": partners}
             yield pa.record_batch(summary).filter(pa.array(partners > 0))
 
-    return tiles.mapInArrow(summarise_links, "node long, root long, partners long")
+    return tiles.mapInArrow(releasing_memory(summarise_links), "node long, root long, partners long")
 
 
 def _read_texts(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[_Tiles]:
