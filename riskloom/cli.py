@@ -12,7 +12,7 @@ from riskloom.functions.risk import HIGH_FROM, MEDIUM_FROM, SCORE_SCALE, PointSc
 from riskloom.jobs import evaluation, exploration, ingest, mart, monitoring, pipelines, retraining, scoring, training
 from riskloom.jobs.client_buckets import ClientBuckets
 from riskloom.jobs.mart_versions import MartStore, read_delivery
-from riskloom.jobs.search import search_adaptively
+from riskloom.jobs.search import GUIDED_WAVES, search_adaptively
 from riskloom.models import Model
 from riskloom.operators.applications import labelled_rows
 from riskloom.operators.catalog import catalog_of
@@ -57,6 +57,7 @@ OPTIONS = {
     "jdbc-url": {"help": "also replace the mart's table in this database"},
     "tune": {"action": "store_true", "help": "search the trees' parameters first"},
     "adaptive": {"action": "store_true", "help": "search them by successive halving, which resumes after a stop"},
+    "guided": {"action": "store_true", "help": "propose later settings from the results of earlier ones"},
     "trials": {"type": int, "default": TRIALS, "help": "settings to try per tree model (default: %(default)s)"},
     "tuning-rows": {"type": int, "default": TUNING_ROWS, "help": "rows to tune on (default: %(default)s)"},
     "sample": {"type": int, "help": "train on this many rows only, as a trial run"},
@@ -154,7 +155,8 @@ def _train(spark: SparkSession, args: Args) -> DataFrame:
 
 def _search(spark: SparkSession, args: Args) -> DataFrame:
     """Search the trees' parameters by successive halving; run it again to resume."""
-    search = search_adaptively(mart.read_modelling_table(spark, args.mart), args.out, seed=args.seed)
+    waves = GUIDED_WAVES if args.guided else ()
+    search = search_adaptively(mart.read_modelling_table(spark, args.mart), args.out, waves=waves, seed=args.seed)
     return search.store(spark, args.out).orderBy("round_no", "cv_auc", ascending=False)
 
 
@@ -238,7 +240,7 @@ COMMANDS = {
     "rollup": (_rollup, ("data", "spec", "out")),
     "explore": (_explore, ("mart", "data", "out")),
     "train": (_train, ("mart", "out", *_TRAINING)),
-    "search": (_search, ("mart", "out", "seed")),
+    "search": (_search, ("mart", "out", "guided", "seed")),
     "validate-pipeline": (_validate_pipeline, ("mart", "pipeline", "out", "threshold")),
     "evaluate": (_evaluate, ("mart", "out", "params", "registry", "seed")),
     "promote": (_promote, ("model", "version", "alias")),
