@@ -1,15 +1,17 @@
 """Fit, save and validate any Spark ML pipeline on the mart, with the measures that the built-in models get."""
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.columns import KEY, LABEL, PD, SPLIT
 from riskloom.ml import DefaultProbability, ScoreAndSegment, WoeEncoder, predict_pd
+from riskloom.ml.calibration import RAW_PD
 from riskloom.operators.drift import ALERT_ABOVE, FrozenBaseline
 from riskloom.operators.long_form import numeric_values
-from riskloom.operators.metrics import RANKING_METRICS, discrimination
+from riskloom.operators.metrics import RANKING_METRICS, calibration_errors, discrimination
+from riskloom.operators.sampling import SEED
 from riskloom.operators.scoring import with_score_and_segment
 from riskloom.sources.snapshots import Snapshot, SnapshotLog
 
@@ -23,6 +25,12 @@ def sparse_scorecard(penalty: float = 0.001) -> Pipeline:
     return Pipeline(stages=[WoeEncoder(), regression, DefaultProbability(), ScoreAndSegment()])
 
 
+def binned_forest(n_trees: int = 60, seed: int = SEED) -> Pipeline:
+    """A random forest on weights of evidence. Its averaged votes crowd around the mean PD, so it needs calibration."""
+    forest = RandomForestClassifier(labelCol=LABEL, numTrees=n_trees, maxDepth=7, minInstancesPerNode=20, seed=seed)
+    return Pipeline(stages=[WoeEncoder(), forest])
+
+
 def publish_pipeline(spark: SparkSession, fitted: PipelineModel, folder: str) -> Snapshot:
     """Save a fitted pipeline as the next version in ``folder``. Readers never see half of it."""
     log = SnapshotLog(spark, folder)
@@ -59,3 +67,11 @@ def validate_populations(scored: DataFrame, threshold: float = ALERT_ABOVE) -> D
         .join(ranking.select(POPULATION, "defaults", *RANKING_METRICS), POPULATION, "left")
         .join(drift.select(POPULATION, "psi", "alert"), POPULATION, "left")
     )
+
+
+def calibration_gain(scored: DataFrame) -> DataFrame:
+    """Brier score, calibration error and ranking of labelled rows, for the ``variant`` raw and calibrated."""
+    both = scored.select(LABEL, F.col(RAW_PD).alias("raw"), F.col(PD).alias("calibrated"))
+    variants = both.unpivot(LABEL, ["raw", "calibrated"], "variant", PD)
+    ranking = discrimination(variants, ["variant"]).select("variant", "defaults", *RANKING_METRICS)
+    return calibration_errors(variants, ["variant"]).join(ranking, "variant")
