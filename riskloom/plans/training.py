@@ -1,5 +1,6 @@
 """Queries that fit, tune, choose and validate models."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,9 @@ from riskloom.jobs import pipelines
 from riskloom.jobs.evaluation import validate_trees
 from riskloom.jobs.mart import publish_mart
 from riskloom.jobs.retraining import retrain
-from riskloom.jobs.search import search_adaptively
+from riskloom.jobs.search import GUIDED_WAVES, search_adaptively
 from riskloom.jobs.training import store_search, train_models, with_holdout_metrics
+from riskloom.ml.calibration import RAW_PD, fit_calibrated
 from riskloom.operators.boosting import BOOSTED_TREES, CATEGORICAL_TREES, TreeParams, fit_trees
 from riskloom.operators.encoding import CategoryStatistics
 from riskloom.operators.ordered_statistics import with_ordered_rates
@@ -94,13 +96,22 @@ def categorical_trees_tuning(
     return _trials(spark, data_dir, out_dir, CATEGORICAL_TREES, trials).select("trial", *setting, "cv_auc", "is_best")
 
 
-def adaptive_trees_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Search tree parameters in resumable rounds that spend further trees only on the promising settings."""
+def _rounds(spark: SparkSession, data_dir: str, out_dir: str | None, waves: Sequence[int]) -> DataFrame:
     out_dir = output_folder(spark, out_dir)
-    rounds = search_adaptively(inputs.split_mart(spark, data_dir), out_dir).store(spark, out_dir)
+    rounds = search_adaptively(inputs.split_mart(spark, data_dir), out_dir, waves=waves).store(spark, out_dir)
     return _in_common_terms(rounds).select("round_no", "trial", "tree_budget", *_BOOSTED_SETTING, "cv_auc", "is_best")
 
 
+def adaptive_trees_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Search tree parameters in resumable rounds that spend further trees only on the promising settings."""
+    return _rounds(spark, data_dir, out_dir, ())
+
+
+def guided_trees_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Search in the same rounds, but propose the last 20 of the 30 settings from the results of those before them."""
+    return _rounds(spark, data_dir, out_dir, GUIDED_WAVES)
+
+
 def pipeline_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save a Spark ML pipeline of binning and a sparse regression, and score the mart with the saved copy."""
     folder, mart = join_path(output_folder(spark, out_dir), "pipeline"), scratch_table(inputs.mart(spark, data_dir))
@@ -114,6 +125,14 @@ def pipeline_model_validation(spark: SparkSession, data_dir: str, out_dir: str |
     return pipelines.validate_populations(scratch_table(pipeline_model_scoring(spark, data_dir, out_dir)))
 
 
+def pipeline_model_calibration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit, calibrate and save a random forest, and compare the saved copy's raw and calibrated PD on the holdout."""
+    folder, split = join_path(output_folder(spark, out_dir), "forest"), inputs.split_mart(spark, data_dir)
+    pipelines.publish_pipeline(spark, fit_calibrated(pipelines.binned_forest(), split.where(in_train())), folder)
+    scored = pipelines.load_pipeline(spark, folder).transform(split.where(~in_train()))
+    return pipelines.calibration_gain(scratch_table(scored.select(LABEL, RAW_PD, PD)))
+
+
 def train_and_select_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and store a scorecard and two tree models, compare them on the holdout and choose one."""
     out_dir = output_folder(spark, out_dir)
