@@ -14,6 +14,7 @@ from riskloom.llm.frames import WORD
 from riskloom.llm.jaccard_join import drop_near_duplicates
 from riskloom.llm.mixing import mix_documents
 from riskloom.llm.queries import TOXIC_FROM, cycling_weights, toxicity_model
+from riskloom.llm.remnants import drop_remnants
 from riskloom.llm.repeats import remove_repeats
 from riskloom.llm.toxicity import drop_toxic
 from riskloom.session import build_session
@@ -48,11 +49,12 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item anywhere, even a lightly edited one.
+    """Drop the documents that hold a benchmark item anywhere, even a lightly edited one, or what cutting left of it.
 
     Null and empty texts stay. Repeated rows share their fate, extra columns pass through, and no rows give none.
     """
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    uncut, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return drop_remnants(drop_contaminated(docs, benchmark), uncut, benchmark)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
