@@ -154,7 +154,7 @@ class Wave:
         # Paths differ from level to level, so one join settles the buckets of all levels.
         members, large = reduce(DataFrame.unionByName, levels), reduce(DataFrame.union, large)
         dense = members.join(large.where("dense"), "path").select("node", "root")
-        return self._brute_force(members.join(large, "path", "left_anti")).union(dense), depths
+        return self._brute_force(members.join(large, "path", "left_anti"), work).union(dense), depths
 
     def _large_buckets(self, frontier: DataFrame) -> DataFrame:
         """The buckets beyond ``bucket_size``. A few sampled members tell whether one is ``dense``."""
@@ -176,7 +176,7 @@ class Wave:
         branched = frontier.withColumn("branch", F.explode(branches))
         return branched.withColumn("path", F.xxhash64("path", "branch", token)).drop("branch")
 
-    def _brute_force(self, members: DataFrame) -> DataFrame:
+    def _brute_force(self, members: DataFrame, work: Workspace) -> DataFrame:
         """Compare all sketches within each small bucket, and keep the groups that close pairs connect."""
         least = self.params.least_agreement()
 
@@ -187,7 +187,7 @@ class Wave:
                 nodes, grouped = batch["node"].to_numpy(), np.bincount(roots)[roots] > 1
                 yield pa.record_batch({"node": nodes[grouped], "root": nodes[roots[grouped]]})
 
-        ordered = in_groups(members.select("path", "node", "sketch"), "path", "node")
+        ordered = work.coalesced(in_groups(members.select("path", "node", "sketch"), "path", "node"))
         return ordered.mapInArrow(releasing_memory(compare_sketches), "node long, root long")
 
 

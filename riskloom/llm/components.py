@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     the number of passes is polylogarithmic, and the neighbours of a node are never gathered.
     """
     while True:
-        dealt = edges.select("node", "root").hint("rebalance", "node")
+        dealt = work.coalesced(edges.select("node", "root").hint("rebalance", "node"))
         edges = work.store(dealt.mapInArrow(_contract, "node long, root long"))
         # A root counts as pointing at itself. The stars are final once no node points two ways.
         pointers = edges.union(edges.select("root", "root")).groupBy("node")

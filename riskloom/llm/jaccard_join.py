@@ -8,7 +8,7 @@ written out as all of its pairs. Most of such a group's links are counted withou
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import byte_view, offsets_of, portions, releasing_memory, run_bounds, whole_groups
-from riskloom.llm.chosen_path import PLANNED_DEPTH, JoinParams, Wave
+from riskloom.llm.chosen_path import PLANNED_DEPTH, SKETCH_LENGTH, JoinParams, Wave
 from riskloom.llm.components import connected_components, local_roots
 from riskloom.llm.crowds import OUTSIDE, Crowds, surely_linked
 from riskloom.llm.frames import for_python, in_groups, row_key, text_of, type_of, unused_name
@@ -27,6 +27,7 @@ from riskloom.sources.scratch import Workspace, scratch_table, workspace
 from riskloom.sources.small_tables import lookup_table
 
 MATRIX_CELLS = 1 << 22
+SHINGLES_PER_TASK = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -107,9 +108,9 @@ def similar_pairs(
             yield pa.record_batch({"one": ids.take(left), "other": ids.take(right), "similarity": similarity})
 
     with workspace(docs.sparkSession) as work:
-        rows, sets, groups = _candidates(texts, params, work)
+        rows, sets, groups, work = _candidates(texts, params, work)
         unranked = _members(groups, sets, params, work).withColumns({"ring": F.lit(OUTSIDE), "load": F.col("size")})
-        tiles = _tiled(_with_texts(_seats(unranked, groups, params, work), texts), "key.id", "text")
+        tiles = _tiled(_with_texts(_seats(unranked, groups, params, work), texts), work, "key.id", "text")
         heads = sets.select("fingerprint", F.col("key.id").alias("representative"))
         members = rows.join(heads, "fingerprint").select(F.col("key.id").alias(id_col), "representative")
         kind = type_of(docs, id_col)
@@ -129,7 +130,7 @@ def _lowest_key() -> Column:
 
 def _classes(texts: DataFrame, params: JoinParams, work: Workspace) -> DataFrame:
     """``key, head, n_links`` per row, where ``head`` is the lowest key of the row's class."""
-    rows, sets, groups = _candidates(texts, params, work)
+    rows, sets, groups, work = _candidates(texts, params, work)
     linked = work.store(_link_summaries(texts, _members(groups, sets, params, work), groups, params, work))
     nodes = work.store(
         linked.groupBy("node")
@@ -141,18 +142,33 @@ def _classes(texts: DataFrame, params: JoinParams, work: Workspace) -> DataFrame
     )
     heads = nodes.groupBy("root").agg(_lowest_key().alias("head"))
     verdicts = nodes.join(work.store(heads), "root").select("fingerprint", "head", "n_links")
-    return rows.join(verdicts, "fingerprint", "left").select(
+    return work.coalesced(rows.join(verdicts, "fingerprint", "left")).select(
         "key", F.coalesce("head", "key").alias("head"), F.zeroifnull("n_links").alias("n_links")
     )
 
 
-def _candidates(texts: DataFrame, params: JoinParams, work: Workspace) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _sized_for(rows: DataFrame, work: Workspace) -> Workspace:
+    """``work`` with as many tasks as the sketched ``rows`` are worth, and at least one per core.
+
+    The join stores dozens of narrow tables. A file or a call to Python for every shuffle partition of each would take
+    far longer than the work on its rows.
+    """
+    load = rows.agg(F.sum(F.col("size") + SKETCH_LENGTH)).first()[0] or 0
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return replace(work, max_tasks=max(math.ceil(load / SHINGLES_PER_TASK), cores))
+
+
+def _candidates(
+    texts: DataFrame, params: JoinParams, work: Workspace
+) -> tuple[DataFrame, DataFrame, DataFrame, Workspace]:
     """The fingerprint of each row, the distinct sets, and the groups ``node, root`` that may hold similar ones.
 
     Runs are added until the depths that they really reached leave a pair no more than the allowed chance of a miss.
+    The workspace comes back sized for this corpus.
     """
     wave = Wave(params, 0, params.runs_needed(1.0, PLANNED_DEPTH))
     rows = work.store(wave.sketch(for_python(texts)))
+    work = _sized_for(rows, work)
     distinct = rows.groupBy("fingerprint").agg(
         _lowest_key().alias("key"),
         F.count("*").alias("copies"),
@@ -171,7 +187,7 @@ def _candidates(texts: DataFrame, params: JoinParams, work: Workspace) -> tuple[
         again = wave.sketch(for_python(texts)).dropDuplicates(["fingerprint"])
         sketches = work.store(again.join(sets.select("fingerprint", "node"), "fingerprint"))
 
-    return rows.select("key", "fingerprint"), sets, work.store(reduce(DataFrame.union, groups).distinct())
+    return rows.select("key", "fingerprint"), sets, work.store(reduce(DataFrame.union, groups).distinct()), work
 
 
 def _blocks_needed(load: str, params: JoinParams) -> Column:
@@ -195,13 +211,13 @@ def _link_summaries(
     one_block = F.lit(0).cast("long")
     few = members.where("not crowded").withColumns({"block": one_block, "others": F.array(one_block)})
     read_texts = partial(_read_texts, n_words=params.n_words)
-    linked = _summarise(_tiled(_with_texts(few, texts), "text"), read_texts, params.threshold)
+    linked = _summarise(_tiled(_with_texts(few, texts), work, "text"), read_texts, params.threshold)
     if (many := members.where("crowded")).isEmpty():
         return linked
-    crowds = Crowds.around_pivots(_with_texts(many, texts), params, work)
+    crowds = Crowds.around_pivots(work.coalesced(_with_texts(many, texts)), params, work)
     kinds = crowds.kinds.withColumn("load", F.size("tokens"))
     seats = _seats(kinds, work.store(crowds.regrouped(groups)), params, work)
-    compared = _summarise(_tiled(seats, "size", "distance", "tokens"), _read_differences, params.threshold)
+    compared = _summarise(_tiled(seats, work, "size", "distance", "tokens"), _read_differences, params.threshold)
     return linked.union(crowds.links(compared, work))
 
 
@@ -232,12 +248,12 @@ def _seats(members: DataFrame, groups: DataFrame, params: JoinParams, work: Work
     return work.store(placed.join(visits.groupBy("node").agg(F.collect_set("other").alias("others")), "node"))
 
 
-def _tiled(seats: DataFrame, *contents: str) -> DataFrame:
+def _tiled(seats: DataFrame, work: Workspace, *contents: str) -> DataFrame:
     """Bring the members of each tile together. A tile is a pair of blocks, so two sets can meet in one tile only."""
     ends = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     visits = seats.withColumn("other", F.explode("others"))
     tiles = visits.select(F.struct("component", *ends).alias("tile"), "block", "node", "copies", *contents)
-    return in_groups(tiles, "tile", "block")
+    return work.coalesced(in_groups(tiles, "tile", "block"))
 
 
 def _summarise(tiles: DataFrame, read: _TileReader, threshold: float) -> DataFrame:

@@ -12,7 +12,7 @@ from riskloom.llm.chosen_path import JoinParams, Wave
 from riskloom.llm.components import connected_components
 from riskloom.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from riskloom.llm.shingles import shingle_sets
-from riskloom.sources.scratch import workspace
+from riskloom.sources.scratch import Workspace, workspace
 from riskloom.sources.small_tables import local_table
 from riskloom.sources.tables import read_table
 from tests.llm import brute_force
@@ -164,3 +164,19 @@ def test_components_of_a_long_chain_and_a_large_star(spark, many_ranges):
     with workspace(spark) as work:
         found = tuples(connected_components(local_table(spark, edges, "node long, root long"), work))
     assert found == [(node, 0) for node in range(1, 200)] + [(node, 1_000) for node in [*range(1_001, 3_000), 9_000]]
+
+
+def test_the_files_of_each_step_follow_the_corpus_and_not_the_shuffle_partitions(spark, many_ranges, monkeypatch):
+    chance, files, store = random.Random(7), [], Workspace.store
+
+    def store_and_count_files(work, df):
+        stored = store(work, df)
+        files.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(Workspace, "store", store_and_count_files)
+    texts, cores = [prose(chance, 100) for _ in range(100)], spark.sparkContext.defaultParallelism
+    rows = list(enumerate(texts + [with_words(chance, text, ["edit"]) for text in texts]))
+    monkeypatch.setattr("riskloom.llm.frames.task_count", lambda _: 4 * cores)
+    assert_rows(similarity_classes(table(spark, rows)), brute_force.similarity_classes(rows))
+    assert max(files[1:]) <= cores
