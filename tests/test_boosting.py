@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from riskloom.operators import ordering
 from riskloom.operators.binning import ClassTotals
 from riskloom.operators.boosting import (
     BOOSTED_TREES,
@@ -22,7 +23,8 @@ from riskloom.operators.sampling import with_split
 from riskloom.operators.tuning import BOOSTED_SPACE, Search, cross_validate_trees, draw_settings, learning_curves
 from riskloom.plans import inputs, splits, training
 from riskloom.sources.registry import ModelRegistry
-from tests.support import data_dir, pairwise_auc, planted_signal, tuples
+from riskloom.sources.scratch import scratch_table
+from tests.support import data_dir, pairwise_auc, physical_plan, planted_signal, tuples
 
 QUICK = TreeParams(learning_rate=0.2, depth=3, min_leaf_rows=20, max_trees=6)
 
@@ -168,3 +170,11 @@ def test_tuning_delivers_the_winners_complete_parameters(spark, tmp_path, name):
     assert best.cv_auc == max(trial.cv_auc for trial in trials)
     params = TreeParams(**json.loads((tmp_path / f"{name}_params.json").read_text()))
     assert (params.model_name, params.learning_rate, params.max_trees) == (name, best.learning_rate, 3_000)
+
+
+def test_ordering_the_categories_reads_no_numeric_feature(spark, monkeypatch):
+    plans, materialize = [], ordering.materialize
+    monkeypatch.setattr(ordering, "materialize", lambda df: plans.append(physical_plan(df)) or materialize(df))
+    prepare_training(scratch_table(planted_signal(spark, 300)), F.col("sk_id_curr") % 4 == 0, category_rates=False)
+    (plan,) = plans
+    assert "employer" in plan and "noise" not in plan
