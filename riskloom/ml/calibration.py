@@ -61,9 +61,10 @@ class PdCalibrator(Stage, ml.Estimator):
         method, label = self.values("method", "labelCol")
         if method not in _METHODS:
             raise ValueError(f"The method must be {' or '.join(_METHODS)}, not {method!r}.")
-        rows = dataset.select(F.lit(0).alias(_GROUP), PD, F.col(quoted(label)).cast("int").alias(LABEL)).dropna()
+        rows = dataset.select(F.lit(0).alias(_GROUP), PD, F.col(quoted(label)).cast("int").alias(LABEL))
         with workspace(dataset.sparkSession) as work:
-            scored = work.store(rows)
+            # Filtering before the rows are stored would run the classifier twice on each.
+            scored = work.store(rows).dropna()
             if scored.agg(F.min(LABEL), F.max(LABEL)).first() != (0, 1):
                 raise ValueError("Calibration needs rows with both outcomes, 0 and 1, and no others.")
             return _METHODS[method](scored)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs.pipelines import calibration_gain
 from riskloom.ml import DefaultProbability, PdCalibrator, ScoreAndSegment, fit_calibrated
+from riskloom.sources.scratch import Workspace
 from riskloom.sources.small_tables import local_table
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 SCORED = "pd double, bad int"
 
@@ -49,3 +50,10 @@ def test_a_saved_pipeline_undoes_the_bias_of_class_weights(spark, tmp_path, meth
     assert report["calibrated"].brier == pytest.approx(scored.agg(F.expr("avg(pow(pd - target, 2))")).first()[0])
     assert report["calibrated"].roc_auc > report["raw"].roc_auc - 0.01
     assert scored.where("(segment = 'high') != (pd >= 0.15)").isEmpty()
+
+
+def test_the_calibration_rows_are_scored_once(spark, monkeypatch):
+    plans, store = [], Workspace.store
+    monkeypatch.setattr(Workspace, "store", lambda work, df: plans.append(physical_plan(df)) or store(work, df))
+    PdCalibrator().fit(spark.range(50).selectExpr("abs(sin(id)) as pd", "id % 2 as target"))
+    assert plans[0].count("SIN(") == 1
