@@ -52,8 +52,11 @@ def content_digest(tables: Mapping[str, DataFrame]) -> str:
         return tables[name].select(F.lit(name).alias("table"), F.expr(f"xxhash64({', '.join(cells)})").alias("hash"))
 
     hashes = reduce(DataFrame.union, map(row_hashes, tables))
-    sums = collect_small(hashes.groupBy("table").agg(F.count("*"), F.sum(F.col("hash").cast("decimal(28)"))), "tables")
-    return hashlib.sha256(json.dumps(sorted(sums), default=str).encode()).hexdigest()[:24]
+    # A sum of decimals is slow. The thirds of a hash add up exactly as longs, for trillions of rows.
+    thirds = [F.expr(f"sum({third})") for third in ("hash >> 42", "(hash >> 21) & 2097151", "hash & 2097151")]
+    parts = collect_small(hashes.groupBy("table").agg(F.count("*"), F.array(*thirds)), "tables")
+    sums = [(name, n_rows, str((high << 42) + (middle << 21) + low)) for name, n_rows, (high, middle, low) in parts]
+    return hashlib.sha256(json.dumps(sorted(sums)).encode()).hexdigest()[:24]
 
 
 class MartStore:

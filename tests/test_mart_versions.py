@@ -1,5 +1,7 @@
 """Versions of the mart appear whole, stay unchanged and are never doubled. Deliveries and crashes are made up."""
 
+import hashlib
+import json
 from pathlib import Path
 
 import pytest
@@ -14,7 +16,7 @@ from riskloom.sources.schemas import RAW_SCHEMAS
 from riskloom.sources.small_tables import local_table
 from riskloom.sources.snapshots import SnapshotLog
 from riskloom.sources.tables import write_table
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 SHOWN = ("sk_id_curr", "target", "amt_credit", "pos_count")
 
@@ -117,3 +119,18 @@ def test_changes_by_hand(spark):
     new = [(1, 1e12 + 900, "A"), (2, 2e-6, "a"), (3, 0.0, None), (4, infinity, ""), (5, 1.0, ""), (7, 0.0, "new")]
     later = local_table(spark, new, schema).selectExpr("*", "nullif(sk_id_curr, 1) as added")
     assert tuples(count_changes(local_table(spark, old, schema), later)) == [("added", 4), ("kind", 2), ("x", 3)]
+
+
+def test_a_digest_holds_the_exact_sum_of_the_row_hashes_without_decimal_arithmetic(spark, monkeypatch):
+    plans, collect = [], mart_versions.collect_small
+
+    def note_plan_and_collect(df, what):
+        plans.append(physical_plan(df))
+        return collect(df, what)
+
+    monkeypatch.setattr(mart_versions, "collect_small", note_plan_and_collect)
+    rows = spark.range(5_000)
+    total = sum(value for (value,) in tuples(rows.selectExpr("xxhash64(id is null, id)")))
+    expected = hashlib.sha256(json.dumps([["bureau", 5_000, str(total)]]).encode()).hexdigest()[:24]
+    assert content_digest({"bureau": rows}) == expected
+    assert "decimal" not in plans[0]
